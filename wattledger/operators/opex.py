@@ -1,0 +1,207 @@
+"""Operating costs per month, either from the workbook's lifetime totals or built up from rates.
+
+A cost is a ``Component``: a formula for one month, the inputs it reads and the months in which it may change.
+Every component is rounded to cents before components are added up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame
+
+from wattledger.functions.months import last_whole_month, month_end, month_index
+from wattledger.functions.numbers import cents, escalation, rounded
+from wattledger.functions.sql import derive, first_match
+from wattledger.operators import generation, inputs, silver
+from wattledger.operators.method import OpexSource
+from wattledger.operators.timeline import operating_spans
+
+
+@dataclass(frozen=True)
+class Component:
+    """One operating cost.
+
+    Attributes:
+        amount: Dollars in the span's first month.
+        parts: The workbook inputs that the formulas read, besides those of generation.
+        per_plant: Columns that the formulas use and that are computed once per plant.
+        changes: Arrays of month indexes, besides anniversaries, at which the amount may change.
+    """
+
+    amount: str
+    parts: Sequence[inputs.Part]
+    per_plant: Mapping[str, str] = field(default_factory=dict)
+    changes: Sequence[str] = ()
+
+
+def _spread_evenly(lifetime_usd: str) -> Component:
+    return Component(cents(f"try_divide(nvl({lifetime_usd}, 0), total_operating_months)"), inputs.OPEX_TAB_PARTS)
+
+
+def _escalated(yearly_usd: str, rate: str) -> str:
+    return cents(f"nvl({yearly_usd}, 0) * {escalation(rate)} / 12")
+
+
+def _sum_in_cents(amounts: str) -> str:
+    return f"aggregate({amounts}, 0D, (total, amount) -> total + {cents('amount')}, total -> {cents('total')})"
+
+
+_ITEM_GROWTH = escalation("item.terms.annual_escalation")
+
+# What an expense item costs in a month, by its unit. Prices escalate from operating year 1, whenever the item starts.
+_PRICE_BY_UNIT = {
+    "$/Yr": f"item.terms.yr1_rate * {_ITEM_GROWTH} / 12",
+    "$/Month": f"item.terms.yr1_rate * {_ITEM_GROWTH}",
+    "$/kW-mo": f"item.terms.yr1_rate * nvl({silver.COSTED_CAPACITY_MW}, 0) * 1000 * {_ITEM_GROWTH}",
+    "$/MWh": f"item.terms.yr1_rate * nvl(monthly_generation_mwh, 0) * {_ITEM_GROWTH}",
+    "$": "IF(month = item.opens, item.terms.yr1_rate, 0)",
+}
+ITEM_PRICE = first_match([(f"item.terms.unit = '{unit}'", price) for unit, price in _PRICE_BY_UNIT.items()], otherwise="0")
+ACTIVE_ITEMS = "filter(items, item -> nvl(item.opens <= month, true) AND nvl(month <= item.closes, true))"
+
+
+def _line_items(counts: str) -> Component:
+    """The sum of the expense items that have a unit, a positive rate and ``terms`` for which ``counts`` holds."""
+    priced = f"filter(other_expenses, terms -> terms.unit IS NOT NULL AND terms.yr1_rate > 0 AND {counts})"
+    dated = f"struct(terms AS terms, {month_index('terms.start_date')} AS opens, {month_index('terms.end_date')} AS closes)"
+    edges = "array(item.opens, IF(item.terms.unit = '$', item.opens + 1, NULL), item.closes + 1)"
+    return Component(
+        amount=f"nvl({_sum_in_cents(f'transform({ACTIVE_ITEMS}, item -> {ITEM_PRICE})')}, 0)",
+        parts=(inputs.OTHER_EXPENSES.filled(), inputs.ANY_UNIT_COST),
+        per_plant={"items": f"transform({priced}, terms -> {dated})"},
+        changes=[f"flatten(transform(items, item -> {edges}))"],
+    )
+
+
+# The lifetime totals already hold the gas plant's O&M, so its O&M items, and its unnamed ones, are left out.
+ITEMS_BESIDE_TOTALS = _line_items("NOT (technology = 'Gas' AND terms.expense_name IN ('Fixed O&M', 'Variable O&M'))")
+DATED_ITEMS = _line_items("terms.start_date IS NOT NULL")
+
+_OTHER_TOTAL = _spread_evenly("other_exp_lifetime_usd")
+_OTHER_TOTAL_OR_ITEMS = replace(
+    ITEMS_BESIDE_TOTALS,
+    amount=f"IF(other_exp_lifetime_usd > 0, {_OTHER_TOTAL.amount}, {ITEMS_BESIDE_TOTALS.amount})",
+    parts=(*ITEMS_BESIDE_TOTALS.parts, *_OTHER_TOTAL.parts),
+)
+
+_LEASE_BY_ACREAGE = Component(
+    f"IF(dollar_per_acre > 0 AND total_acres > 0, {_escalated('dollar_per_acre * total_acres', 'land_lease_escalator')}, 0)",
+    (inputs.LAND_LEASE,),
+)
+
+_SCHEDULED_LEASE = Component(
+    "IF(technology NOT IN ('Gas', 'DTC') AND nvl(land_lease_toggle, 1) = 1,"
+    f" {_escalated('land_lease_yr1_total', 'land_lease_escalator')}, 0)",
+    (inputs.LAND_LEASE, inputs.PROPERTY_TAX),
+    silver.SITE_AMOUNTS,
+)
+
+_LOAD_PARTS = (inputs.OPEX_RATES, inputs.DTC_OPEX.filled())
+
+_HV_MAINTENANCE = Component(
+    _escalated("dtc_hv_maintenance_yr1", "dtc_hv_maintenance_escalation"), _LOAD_PARTS, silver.LOAD_RATES
+)
+
+_INSURANCE_PREMIUM = Component(
+    _escalated(
+        "IF(technology = 'DTC', dtc_insurance_yr1, annual_premium_usd)",
+        "IF(technology = 'DTC', dtc_insurance_escalation, premium_rate)",
+    ),
+    (inputs.INSURANCE, *_LOAD_PARTS),
+    silver.LOAD_RATES,
+)
+
+_ABATED_TAX = "property_tax_full_annual - nvl(annual_abatement_payment_usd, 0) - nvl(annual_ag_value_lost_usd, 0)"
+_PROPERTY_TAX = Component(
+    cents(f"nvl(IF(month >= abated_from AND month < abated_until, {_ABATED_TAX}, property_tax_full_annual), 0) / 12"),
+    (inputs.LAND_LEASE, inputs.PROPERTY_TAX),
+    {
+        **silver.SITE_AMOUNTS,
+        "abated_from": f"12 * {rounded('abatement_start_year', 0)}",
+        "abated_until": f"12 * ({rounded('abatement_start_year', 0)} + {rounded('abatement_tenor_years', 0)})",
+    },
+    changes=["try_cast(array(abated_from, abated_until) AS array<bigint>)"],
+)
+
+
+def _reservation(line: str) -> str:
+    days = f"day({month_end('month')})"
+    return f"{line}_ft_volume_mmbtu_day * {line}_reservation_rate * {days} * {escalation(f'{line}_escalator')}"
+
+
+# The heat rate is entered in BTU per kWh. Pipeline capacity is paid by the day, so every month has its own cost.
+_FUEL_BURNED = "nvl(monthly_generation_mwh, 0) * (mmbtu_per_mwh / 1000) * gas_effective_fuel_price_per_mmbtu"
+_FUEL = Component(
+    cents(f"nvl({_FUEL_BURNED} * {escalation('fuel_price_escalation')} + {_reservation('trunk')} + {_reservation('lateral')}, 0)"),
+    (inputs.GAS_OPEX, inputs.OPEX_RATES),
+    silver.FUEL_RATES,
+    changes=["IF(technology = 'Gas', sequence(first_month, last_month), NULL)"],
+)
+
+_LETTER = (
+    f"struct(terms.lc_amount_usd AS yearly_usd, terms.escalation AS growth, {month_index('terms.start_period')} AS opens,"
+    f" {last_whole_month('terms.end_period')} AS closes)"
+)
+_OPEN_LETTERS = "filter(letters, letter -> letter.opens <= month AND month <= letter.closes)"
+_LETTER_COSTS = f"transform({_OPEN_LETTERS}, letter -> letter.yearly_usd / 12 * {escalation('letter.growth')})"
+_LETTERS_OF_CREDIT = Component(
+    f"nvl({_sum_in_cents(_LETTER_COSTS)}, 0)",
+    (inputs.OPERATING_LCS.filled(),),
+    {"letters": f"transform(filter(operating_lcs, terms -> terms.lc_amount_usd > 0), terms -> {_LETTER})"},
+    changes=["flatten(transform(letters, letter -> array(letter.opens, letter.closes + 1)))"],
+)
+
+_GAS_OM = "nvl(gas_fixed_om_lifetime_usd, 0) + nvl(gas_variable_om_lifetime_usd, 0)"
+
+COMPONENTS: Mapping[OpexSource, Mapping[str, Component]] = {
+    OpexSource.LIFETIME_TOTALS: {
+        "om_monthly_usd": _spread_evenly(f"IF(technology = 'Gas', {_GAS_OM}, total_om_lifetime_usd)"),
+        "land_lease_monthly_usd": _LEASE_BY_ACREAGE,
+        "insurance_monthly_usd": _spread_evenly("insurance_lifetime_usd"),
+        "property_tax_monthly_usd": _spread_evenly("property_tax_lifetime_usd"),
+        "other_expenses_monthly_usd": _OTHER_TOTAL_OR_ITEMS,
+        "gas_fuel_monthly_usd": _spread_evenly("IF(technology = 'Gas', gas_fuel_lifetime_usd, 0)"),
+        "dtc_hv_monthly_usd": _HV_MAINTENANCE,
+        "wake_losses_monthly_usd": _spread_evenly("IF(technology = 'Wind', wake_losses_lifetime_usd, 0)"),
+        "lcs_monthly_usd": _spread_evenly("operating_lcs_lifetime_usd"),
+    },
+    OpexSource.RATES: {
+        "land_lease_monthly_usd": _SCHEDULED_LEASE,
+        "insurance_monthly_usd": _INSURANCE_PREMIUM,
+        "property_tax_monthly_usd": _PROPERTY_TAX,
+        "other_expenses_monthly_usd": DATED_ITEMS,
+        "gas_fuel_monthly_usd": _FUEL,
+        "dtc_hv_monthly_usd": _HV_MAINTENANCE,
+        "lcs_monthly_usd": _LETTERS_OF_CREDIT,
+    },
+}
+
+# Batteries and the load always cost something to run, so these zeros mean that inputs are missing.
+_LOOKS_UNCOSTED = {
+    OpexSource.LIFETIME_TOTALS: "om_monthly_usd = 0",
+    OpexSource.RATES: "land_lease_monthly_usd = 0 AND insurance_monthly_usd = 0",
+}
+
+
+def parts_of(components: Mapping[str, Component]) -> list[inputs.Part]:
+    """All workbook inputs that ``priced_spans`` needs for these components."""
+    return [*generation.PARTS, *(part for component in components.values() for part in component.parts)]
+
+
+def priced_spans(plants: DataFrame, components: Mapping[str, Component]) -> DataFrame:
+    """The operating spans of scheduled plants, with their generation and one column per component."""
+    per_plant = {name: formula for component in components.values() for name, formula in component.per_plant.items()}
+    changes = [months for component in components.values() for months in component.changes]
+    spans = generation.with_generation(operating_spans(derive(plants, **per_plant), changes))
+    return derive(spans, **{name: component.amount for name, component in components.items()})
+
+
+def opex_spans(plants: DataFrame, source: OpexSource) -> DataFrame:
+    """``priced_spans`` for all components of a source, with their total and a flag for missing inputs."""
+    return derive(
+        priced_spans(plants, COMPONENTS[source]),
+        total_opex_monthly_usd=cents(" + ".join(COMPONENTS[source])),
+        has_missing_om_inputs=f"technology IN ('BESS', 'DTC') AND {_LOOKS_UNCOSTED[source]}",
+    )
