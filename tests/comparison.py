@@ -16,14 +16,14 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     database.sql("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', union_by_name = true)")
     return database
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str, slack: float = 1e-6) -> None:
-    """Both must have the same columns, types and rows, in any order.
+def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """Both must have the same columns, types and rows, in any order. Returns the number of rows.
 
-    Doubles may differ by ``slack`` plus one part in 10^12, since the engines add them up in different orders.
+    Doubles may differ by a millionth plus one part in 10^12, since the engines add them up in different orders.
     """
     actual, expected = database.from_arrow(result.toArrow()), database.sql(sql)
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
@@ -36,13 +36,14 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     for name in actual.column_names:
         if name in doubles:
             left, right = (rows[name].to_numpy() for rows in (actual, expected))
-            same = np.isclose(left, right, rtol=1e-12, atol=slack, equal_nan=True)
+            same = np.isclose(left, right, rtol=1e-12, atol=1e-6, equal_nan=True)
             same &= actual[name].is_null().to_numpy() == expected[name].is_null().to_numpy()
         elif actual[name].equals(expected[name]):
             continue
         else:
             same = np.array([left == right for left, right in zip(actual[name].to_pylist(), expected[name].to_pylist())])
         assert same.all(), _difference(name, actual, expected, np.flatnonzero(~same))
+    return actual.num_rows
 
 
 def _difference(column: str, actual: pa.Table, expected: pa.Table, positions: np.ndarray) -> str:

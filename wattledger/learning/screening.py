@@ -11,8 +11,9 @@ from wattledger.functions.sql import derive, is_in
 from wattledger.learning.splits import PROJECT_SPLIT
 from wattledger.operators import inputs, lcoe
 from wattledger.operators.portfolio import Portfolio
+from wattledger.operators.tax import DEFAULT_TAX_RATE
 from wattledger.sources.scratch import Scratch
-from wattledger.technologies import CREDITED, PLANT, TECHNOLOGIES
+from wattledger.technologies import CREDITED, FIVE_YEAR_PROPERTY, PLANT, TECHNOLOGIES
 
 _PARTS = (
     inputs.TIMELINE,
@@ -23,10 +24,24 @@ _PARTS = (
     inputs.INSURANCE,
     inputs.PROPERTY_TAX,
     inputs.UNIT_COSTS,
+    inputs.OTHER_EXPENSES.filled(),
 )
 
 _DOLLARS_PER_WATT = "aggregate(sort_array(capex_unit_cost), 0D, (total, part) -> total + part.dollar_per_w)"
-_SITE_COSTS = "nvl(dollar_per_acre * total_acres, 0) + nvl(annual_premium_usd, 0) + nvl(project_basis_at_sc_usd * total_millage_rate, 0)"
+_LEASE = "nvl(dollar_per_acre * total_acres, 0)"
+_SITE_COSTS = f"{_LEASE} + nvl(annual_premium_usd, 0) + nvl(project_basis_at_sc_usd * total_millage_rate, 0)"
+_OPERATING_YEARS = "(datediff(end_of_useful_life_date, substantial_completion_date) / 365.25D)"
+_DEPRECIATED_SHARE = f"IF({is_in('technology', FIVE_YEAR_PROPERTY)}, five_yr_macrs_basis, twenty_yr_macrs_basis)"
+
+_UNITS_PER_YEAR = "map('$/Yr', 1D, '$/Month', 12D, '$/kW-mo', 12000 * installed_capacity_mw, '$/MWh', y1_generation_mwh)"
+_ITEM_COST = f"greatest(0, item.yr1_rate * {_UNITS_PER_YEAR}[item.unit])"
+_ITEM_COSTS = f"nvl(aggregate(other_expenses, 0D, (total, item) -> total + {_ITEM_COST}), 0)"
+
+
+def _on_top_of_capex(yearly_usd: str) -> str:
+    capex = f"{_DOLLARS_PER_WATT} * installed_capacity_mw * 1E6D"
+    return f"log1p(try_divide({yearly_usd} * {_OPERATING_YEARS}, {capex}))"
+
 
 # A levelized cost is close to a product of these quantities, so its logarithm is close to linear in them.
 SIGNALS = {
@@ -35,9 +50,11 @@ SIGNALS = {
     "log_site_cost_per_mw": f"ln(try_divide({_SITE_COSTS}, installed_capacity_mw))",
     "log_capacity": "ln(installed_capacity_mw)",
     "log_stated_life": "ln(useful_life_years)",
-    "log_operating_days": "ln(datediff(end_of_useful_life_date, substantial_completion_date))",
+    "log_operating_years": f"ln({_OPERATING_YEARS})",
+    "log_lease_markup": _on_top_of_capex(_LEASE),
+    "log_item_markup": _on_top_of_capex(_ITEM_COSTS),
     "credit_share": f"IF({is_in('technology', CREDITED)}, nvl(itc_eligibility_pct * itc_rate, 0), 0)",
-    "tax_rate": "effective_tax_rate",
+    "shield_share": f"nvl(effective_tax_rate, {DEFAULT_TAX_RATE}D) * nvl({_DEPRECIATED_SHARE}, 0)",
     "degradation": "cumulative_degradation_at_ul",
 }
 

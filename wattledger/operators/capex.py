@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from wattledger.functions.numbers import cents
 from wattledger.functions.sql import derive, summarize
 from wattledger.functions.text import strict_number
-from wattledger.operators.periods import unpivot_periods
+from wattledger.operators.partitioning import distinct_within
+from wattledger.operators.periods import spend_blocks, spend_by_period
 from wattledger.technologies import PLANT
 
 _IS_COMPONENT = f"""
@@ -35,14 +36,11 @@ def monthly_spend(raw_capex: DataFrame) -> DataFrame:
 
     Empty months are dropped before anything is shuffled, so the cost follows the spend, not the sheet's width.
     """
-    cells = unpivot_periods(raw_capex.where(_IS_COMPONENT), [*PLANT, "row_label", "source_row"], keep_idle_rows=True)
-    cells = derive(
-        cells.distinct().repartition(*PLANT),
-        first_row="min(source_row) OVER (PARTITION BY run_id, technology, row_label)",
-        calendar_month_end="last_day(period_date)",
-    )
+    blocks = distinct_within(spend_blocks(raw_capex.where(_IS_COMPONENT), [*PLANT, "row_label", "source_row"]), PLANT)
+    ranked = derive(blocks, first_row="min(source_row) OVER (PARTITION BY run_id, technology, row_label)")
+    cells = spend_by_period(ranked.where("source_row = first_row"), [*PLANT, "row_label"])
     return summarize(
-        cells.where("source_row = first_row AND amount <> 0"),
+        derive(cells, calendar_month_end="last_day(period_date)"),
         [*PLANT, "calendar_month_end"],
         monthly_capex_usd=cents("sum(amount)"),
         component_count="count(DISTINCT row_label)",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.months import months_apart
 from wattledger.functions.sql import derive, first_match, is_in, literal, running_total, summarize
-from wattledger.operators.periods import unpivot_periods
+from wattledger.operators.periods import spend_blocks, spend_by_period
 from wattledger.operators.runs import beside_previous_run, distinct_runs, latest_runs, successive_runs
 from wattledger.technologies import PLANT
 
@@ -77,7 +77,7 @@ def with_category(lines: DataFrame) -> DataFrame:
 
 def long_form(raw_forecast: DataFrame) -> DataFrame:
     """One row per budget line and month with spend. This is the ``spend`` that the roll-ups take."""
-    cells = unpivot_periods(raw_forecast, _LINE)
+    cells = spend_by_period(spend_blocks(raw_forecast, _LINE), _LINE)
     return cells.withColumnsRenamed({"period_date": "forecast_date", "amount": "monthly_spend_usd"})
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import any_of, derive, first_match, is_in, literal, summarize
 from wattledger.functions.text import strict_number
+from wattledger.operators.partitioning import distinct_within
 from wattledger.technologies import GENERATING, PLANT, TECHNOLOGIES
 
 
@@ -95,7 +96,7 @@ class Blocks:
         )
         # Copies go first, so a plant is never more than its sheet rows. All later steps reuse this partitioning.
         numbered = derive(
-            cells.distinct().repartition(*PLANT),
+            distinct_within(cells, PLANT),
             item="last(line_item_num, true) OVER "
             "(PARTITION BY run_id, technology, kind ORDER BY source_row ROWS UNBOUNDED PRECEDING)",
             is_header=first_match((f"kind = {number}", blocks.is_header) for number, blocks in enumerate(kinds)),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import derive
+from wattledger.functions.sql import derive, summarize
 
 SALTS = 32
 
@@ -22,6 +22,17 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
 
 
+def distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, partitioned by ``keys``, for one shuffle instead of the two of ``distinct`` and ``repartition``.
+
+    Copies are dropped before the shuffle, so a load that was retried any number of times adds nothing to it.
+    The distinct rows of a key travel as one array, so ``keys`` must identify part of a single sheet.
+    """
+    values = ", ".join(name for name in rows.columns if name not in keys)
+    gathered = summarize(rows, keys, gathered=f"sort_array(collect_set(struct({values})))")
+    return gathered.selectExpr(*keys, "inline(gathered)")
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join in which one key may hold a large share of ``many`` but only a few rows of ``few``.
 

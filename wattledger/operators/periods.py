@@ -1,37 +1,52 @@
-"""Turning sheets with a column per month into rows."""
+"""Turning sheets with a column per month into rows.
+
+A sheet's months are its ``period_yyyy_MM_dd`` columns, or its ``periods`` array if it has one. Nearly all of
+them are empty, so they are first cut into blocks and only the blocks with spend go any further.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from wattledger.functions.text import strict_number
 from wattledger.sources.tables import period_columns
 
+_MONTHS_PER_BLOCK = 24
+
 
-def unpivot_periods(sheet: DataFrame, keep: Sequence[str], keep_idle_rows: bool = False) -> DataFrame:
-    """The ``keep`` columns with ``period_date`` and ``amount``, for each month that is neither null nor 0.
+def spend_blocks(sheet: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with the parallel arrays ``dates`` and ``amounts``, for each block that has spend.
 
-    The months are the sheet's ``period_yyyy_MM_dd`` columns, or its ``periods`` array if it has one. With
-    ``keep_idle_rows`` every sheet row also gives its first month whatever the amount, so none disappears.
+    Every sheet row also gives its first block, with null arrays if it is empty, so that no row disappears.
     """
     types = dict(sheet.dtypes)
     if "periods" in types:
-        dated = "filter(periods, period -> period.period_date IS NOT NULL)"
-        cells = sheet.selectExpr(*keep, f"posexplode_outer({dated}) AS (position, period)")
-        cells = cells.selectExpr(*keep, "position", "period.period_date", "period.amount")
-    else:
-        dates = period_columns(types)
-        amounts = ", ".join(_as_double(name, types[name]) for name in dates)
-        # One array and one constant list of dates, where ``unpivot`` would plan a projection for every month.
-        cells = (
-            sheet.selectExpr(*keep, f"CAST(array({amounts}) AS array<double>) AS amounts")
-            .selectExpr(*keep, "posexplode_outer(amounts) AS (position, amount)")
-            .selectExpr("*", f"try_cast(split('{','.join(dates.values())}', ',') AS array<date>)[position] AS period_date")
+        dated = sheet.selectExpr(*keep, "filter(periods, period -> period.period_date IS NOT NULL) AS dated")
+        return dated.selectExpr(*keep, "dated.period_date AS dates", "dated.amount AS amounts")
+
+    # Nested arrays make one projection, where ``unpivot`` would plan one for each of the hundreds of months.
+    blocks = list(batched(period_columns(types).items(), _MONTHS_PER_BLOCK))
+    amounts = ", ".join(f"array({', '.join(_as_double(name, types[name]) for name, _ in block)})" for block in blocks)
+    dates = ", ".join(f"split('{' '.join(date for _, date in block)}', ' ')" for block in blocks)
+    return (
+        sheet.selectExpr(*keep, f"CAST(array({amounts}) AS array<array<double>>) AS blocks")
+        .selectExpr(*keep, "posexplode_outer(blocks) AS (block, amounts)")
+        .selectExpr("*", "array_max(amounts) <> 0 OR array_min(amounts) <> 0 AS has_spend")
+        .where("block = 0 OR has_spend")
+        .selectExpr(
+            *keep,
+            f"IF(has_spend, try_cast(array({dates}) AS array<array<date>>)[block], NULL) AS dates",
+            "IF(has_spend, amounts, NULL) AS amounts",
         )
-    wanted = "amount <> 0 OR nvl(position, 0) = 0" if keep_idle_rows else "amount <> 0"
-    return cells.where(wanted).selectExpr(*keep, "period_date", "amount")
+    )
+
+
+def spend_by_period(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of ``spend_blocks`` with ``period_date`` and ``amount``, for each month that has spend."""
+    return blocks.selectExpr(*keep, "inline_outer(arrays_zip(dates, amounts)) AS (period_date, amount)").where("amount <> 0")
 
 
 def _as_double(column: str, kind: str) -> str:

@@ -45,7 +45,8 @@ class Portfolio:
     def plants(self, *parts: inputs.Part) -> DataFrame:
         """One row with the columns of all parts for at least every plant that has the first part."""
         pieces = map(self.restrict, inputs.gather(self.raw, parts))
-        return self.stamp(reduce(lambda plants, piece: plants.join(piece, PLANT, "left"), pieces))
+        plants = reduce(lambda gathered, piece: gathered.join(piece, PLANT, "left"), pieces)
+        return self.stamp(plants, parts[0].rows if parts[0].table == "raw_inputs" else "true")
 
     def capex_spend(self) -> DataFrame:
         """Capital spend per plant and month."""
@@ -59,9 +60,11 @@ class Portfolio:
         """
         return aggregate if self.only is None else aggregate.join(self.only.select("run_id"), "run_id", "left_semi")
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        """Add the lineage columns."""
-        return rows.join(self.runs(*self.lineage), "run_id") if self.lineage else rows
+    def stamp(self, rows: DataFrame, witnesses: str = "true") -> DataFrame:
+        """Add the lineage columns. ``witnesses`` may narrow the search to input rows that all the runs have."""
+        if not self.lineage:
+            return rows
+        return rows.join(self.restrict(distinct_runs(self.raw["raw_inputs"].where(witnesses), *self.lineage)), "run_id")
 
     def result(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The given columns or expressions, followed by the lineage."""

@@ -79,7 +79,7 @@ def push_workbooks(
 
     stored = union_all(for_each(spark, tables, push).values())
     report = warehouse.table(REPORT_TABLE)
-    return report.read_load(report.append(_report(cells, runs, stored, tables)))
+    return report.read_loads(report.append(_report(cells, runs, stored, tables)))
 
 
 def workbook_lcoe(source: Mapping[str, DataFrame], method: Method = STANDARD) -> DataFrame:

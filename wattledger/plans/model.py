@@ -99,7 +99,7 @@ def build_runs(
             processed_at="current_timestamp()",
         )
         audit_table = warehouse.table(AUDIT_TABLE)
-        return {**stored, AUDIT_TABLE: audit_table.read_load(audit_table.append(audit))}
+        return {**stored, AUDIT_TABLE: audit_table.read_loads(audit_table.append(audit))}
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,7 @@ def _write_tables(
 ) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         table = warehouse.table(name)
-        return table.read_load(write(name, table, tables[name](portfolio)))
+        return table.read_loads(write(name, table, tables[name](portfolio)))
 
     return for_each(warehouse.spark, tables, store)
 

@@ -12,6 +12,11 @@ _USES = "-- uses:"
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def is_stated(name: str) -> bool:
+    """Whether there is SQL for the named query. Estimates and fitted models have none."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The complete SQL for the named query."""
     return with_definitions(f"SELECT * FROM {name}", name)

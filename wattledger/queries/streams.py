@@ -21,7 +21,7 @@ def stream_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lcoe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep LCOE current as input rows arrive, recomputing runs that receive late rows."""
     warehouse = Warehouse.fresh(spark)
-    drain(lcoe.maintain_lcoe(stream_table(spark, data_dir, "raw_inputs"), data_dir, warehouse))
+    drain(lcoe.maintain_lcoe(stream_table(spark, data_dir, "raw_inputs"), warehouse, data_dir))
     return warehouse.read(lcoe.RESULT_TABLE).selectExpr(*PLANT, *HEADLINE)
 
 

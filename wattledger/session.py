@@ -14,10 +14,14 @@ SETTINGS = {
     # Many tables share the same steps. Without stage ids in class names they also share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Shorter batches keep all of the capex sheet's several hundred columns in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, spark-submit decides where it runs."""
+    """Start a session, or return the running one as it is. Without ``master``, spark-submit decides where it runs."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("wattledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

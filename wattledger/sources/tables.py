@@ -26,9 +26,11 @@ def has_table(spark: SparkSession, location: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or folder that another system exported, or else the table our jobs wrote."""
-    path = _export(location, name)
+    path, stored = _export(location, name), Warehouse(spark, location).table(name)
     if not SharedPath(spark, path).exists():
-        return Warehouse(spark, location).read(name)
+        return stored.read()
+    if stored.exists():
+        raise ValueError(f"{location} has both {name}.parquet and a table {name}; keep them in separate locations")
     return spark.read.schema(_schema(spark, path, name)).parquet(path)
 
 

@@ -69,9 +69,13 @@ class Table:
             rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
         return rows.selectExpr(*[f"`{name}`" for name in version.columns], *(["load"] if with_load else []))
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one write added."""
-        return self._scan(self.location, [load], self._version().columns).drop("load")
+    def loads(self) -> list[str]:
+        """The names of the loads that make up the table. They sort in the order in which they were written."""
+        return self._version().loads
+
+    def read_loads(self, *loads: str) -> DataFrame:
+        """The rows that some writes added, without listing or scanning the rest of the table."""
+        return self._scan(self.location, loads, self._version().columns).drop("load")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows by column name, creating the table or widening it with new columns as needed."""
@@ -83,9 +87,9 @@ class Table:
             return rows
         return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str] = _RUN) -> str:
+    def append_new(self, rows: DataFrame, key: Sequence[str] = _RUN, batch: str | None = None) -> str:
         """Add the rows of runs that the table lacks, and leave stored runs untouched."""
-        return self.append(self.lacking(rows, key))
+        return self.append(self.lacking(rows, key), batch)
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table."""
@@ -100,7 +104,7 @@ class Table:
         return self._write(rows, replaced=keys, batch=batch)
 
     def last_batch(self) -> str | None:
-        """The newest ``batch`` name given to a write, by which a stream recognizes a batch it already stored."""
+        """The newest ``batch`` name given to a write, which tells an incremental job how far it has got."""
         return self._version().batch
 
     def compact(self) -> None:
@@ -109,7 +113,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped loads, for a retention job to remove while nothing is running."""
-        used = {f"load={load}" for load in self._version().loads}
+        used = {f"load={load}" for load in self.loads()}
         return [
             f"{parent}/{name}"
             for parent in (self.location, f"{self.location}/_replaced")

@@ -21,7 +21,7 @@ _MODEL_COLUMNS = [*PLANT, "section", "source_row", "input_name", "line_item_num"
 _STATIC_TABLES = ("raw_capex", "raw_opex", "raw_lcoe_calcs")
 
 
-def maintain_lcoe(raw_inputs: DataFrame, raw_location: str, warehouse: Warehouse, method: Method = STANDARD) -> DataStreamWriter:
+def maintain_lcoe(raw_inputs: DataFrame, warehouse: Warehouse, raw_location: str, method: Method = STANDARD) -> DataStreamWriter:
     """Recompute every run that a batch touches from all its input rows so far, and replace its stored results.
 
     The other raw tables are read from ``raw_location`` as they are at the time of each batch. A run that late
