@@ -41,7 +41,9 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
         elif actual[name].equals(expected[name]):
             continue
         else:
-            same = np.array([left == right for left, right in zip(actual[name].to_pylist(), expected[name].to_pylist())])
+            same = np.array(
+                [left == right for left, right in zip(actual[name].to_pylist(), expected[name].to_pylist())]
+            )
         assert same.all(), _difference(name, actual, expected, np.flatnonzero(~same))
     return actual.num_rows
 

@@ -16,8 +16,8 @@ RUN_TYPES = ("budget", "current_forecast", "current_forecast", "proposed_forecas
 
 _NOT_QUITE_NUMBERS = ("12abc", "5F", "1,250", "NaN", "Infinity", "0x10", "", " 700 ", "1e5", "-300", ".5", "0", "+8.")
 _OPEX_LABELS = (
-    *("O&M & Asset Management", "Generator Fixed O&M", "Generator Variable O&M", "Insurance", "Property Taxes"),
-    *("Total Other Expenses", "Fuel OpEx", "Inputted Wake Losses", "Total Operating LCs", "Covered O&M"),
+    "O&M & Asset Management", "Generator Fixed O&M", "Generator Variable O&M", "Insurance", "Property Taxes",
+    "Total Other Expenses", "Fuel OpEx", "Inputted Wake Losses", "Total Operating LCs", "Covered O&M",
 )
 
 
@@ -31,6 +31,13 @@ def messy_runs(count: int, seed: int) -> list[Run]:
             _add_costs(run, technology, random)
         if random.random() < 0.7:
             run.consumption(random.choice([None, 0.0, 81_234.567, 2e6]))
+        for technology in ("Facility", "Solar"):
+            stated = {
+                "technology": technology, "metric": "Capex", "lcoe_value": random.choice([None, 50.0, 50.005, 61.0])
+            }
+            yearly = [{**run.lineage, **stated, "source_row": 7, "year": year} for year in range(2024, 2028)]
+            stray = {**yearly[0], "project_id": "elsewhere"}
+            run.tables["raw_lcoe_calcs"] += random.choice([[], yearly, [*yearly, stray]])
         for name, records in run.tables.items():
             kept = [record for record in records if random.random() < 0.95]
             run.tables[name] = kept + random.sample(kept, len(kept) // 5)
@@ -42,14 +49,18 @@ def messy_forecasts(count: int, seed: int) -> list[Record]:
     random = Random(seed)
     codes = (
         *(None, "", " 1.10", "1", "07.20 - Works", "07.20 - works", "13.20", "13.205", "14.00 x", "14.10", "014.5"),
-        *("6.", "9.99", "8.10", "22.80 - Firing", "11.15", "10.1", "99999999999999999999.1", "１.5"),
+        "6.", "9.99", "8.10", "22.80 - Firing", "11.15", "10.1", "99999999999999999999.1", "１.5",
     )
     lines = []
     for number in range(count):
         run = lineage(f"forecast-{number:02d}", **_attributes(random))
         for row in range(random.randint(1, 14)):
-            spend = {_month_end(random, 2024, 2026): random.choice([None, 0.0, -250.5, 1e6, 7_345.678]) for _ in range(3)}
-            details = {"cat": random.choice([None, "OPR", "opr", "CON"]), "vendor": random.choice([None, "", "Acme", " ACME "])}
+            spend = {
+                _month_end(random, 2024, 2026): random.choice([None, 0.0, -250.5, 1e6, 7_345.678]) for _ in range(3)
+            }
+            details = {
+                "cat": random.choice([None, "OPR", "opr", "CON"]), "vendor": random.choice([None, "", "Acme", " ACME "])
+            }
             line = forecast_line(run, row, random.choice(codes), spend, random.choice(TECHNOLOGIES), **details)
             lines += [line] * random.choice([1, 1, 2])
     return lines
@@ -60,10 +71,26 @@ def messy_workbooks(count: int, seed: int) -> tuple[list[Record], list[Record]]:
     random = Random(seed)
     texts = (
         *_NOT_QUITE_NUMBERS,
-        *(" ", " ", "N/A", "n/a", " N/A", "\tUnit ", "Expense", "KILL", "kill – ops", "KILL - - x", "Killian"),
-        *("Total CAPEX", "Total Attributable x", "Total x", "Insurance", "$/Wp", "$/Yr", "Static Inputs", "MW Plan", " Yes "),
-        *("CTG  Cost (real) Total (net)", "ctgx", "(only)", "FY26", "2025 (act.)", "2025-01-31", "col_4", "Solar", "Über #1"),
-        *("period 2025 01 01", "###", "it's \\ \"quoted\"\n"),
+        " ", " ", "N/A", "n/a", " N/A", "\tUnit ", "Expense", "KILL", "kill – ops", "KILL - - x", "Killian",
+        "Total CAPEX",
+        "Total Attributable x",
+        "Total x",
+        "Insurance",
+        "$/Wp",
+        "$/Yr",
+        "Static Inputs",
+        "MW Plan",
+        " Yes ",
+        "CTG  Cost (real) Total (net)",
+        "ctgx",
+        "(only)",
+        "FY26",
+        "2025 (act.)",
+        "2025-01-31",
+        "col_4",
+        "Solar",
+        "Über #1",
+        "period 2025 01 01", "###", "it's \\ \"quoted\"\n",
     )
     values = [
         *(("text", text) for text in texts if text),
@@ -90,7 +117,9 @@ def messy_workbooks(count: int, seed: int) -> tuple[list[Record], list[Record]]:
             for row, column in ((row, column) for row in range(1, 57) for column in range(1, 17)):
                 if random.random() < density:
                     kind, text = random.choice(values)
-                    address = {"workbook_id": number, "project_id": "test", "tab": tab, "row_num": row, "col_num": column}
+                    address = {
+                        "workbook_id": number, "project_id": "test", "tab": tab, "row_num": row, "col_num": column
+                    }
                     cells += [{**address, "kind": kind, "cell_text": text}] * random.choice([1, 1, 1, 2])
     return pushes, cells
 
@@ -179,7 +208,11 @@ def _add_inputs(run: Run, technology: str, random: Random) -> None:
         }
         run.inputs(technology, 217 + 6 * slot, item, line=pick(1, 2, 3, 4, 5, 6.5))
     for slot in range(2):
-        item = {"Expense": pick("HV Maintenance", "Insurance"), "Year 1 Rate": pick(94_007), "Annual Escalation": pick(0.0219)}
+        item = {
+            "Expense": pick("HV Maintenance", "Insurance"),
+            "Year 1 Rate": pick(94_007),
+            "Annual Escalation": pick(0.0219),
+        }
         run.inputs(technology, 359 + 5 * slot, item, line=pick(1, 2))
 
 

@@ -29,7 +29,7 @@ _ARROW_TYPES = {
 
 _FIVE_YEAR = (0.06666666667, 0.3733333333, 0.224, 0.1344, 0.1344, 0.0672, *[0.0] * 15)
 _TWENTY_YEAR = (
-    *(0.0125, 0.0740625, 0.0685078125, 0.06336972656, 0.05861699707, 0.05422072229, 0.05015416812, 0.04639260551),
+    0.0125, 0.0740625, 0.0685078125, 0.06336972656, 0.05861699707, 0.05422072229, 0.05015416812, 0.04639260551,
     *[0.04577403744] * 12,
     0.02288701872,
 )
@@ -114,7 +114,9 @@ class Run:
 
     def capex(self, technology: str | None, label: str | None, total: Any, spend: Mapping, **columns: Any) -> None:
         columns = {"row_type": "forecast", "dollar_per_unit": "1.0", **columns}
-        self._add("raw_capex", technology=technology, row_label=label, total_usd=str(total), **periods(spend), **columns)
+        self._add(
+            "raw_capex", technology=technology, row_label=label, total_usd=str(total), **periods(spend), **columns
+        )
 
     def opex(self, technology: str, label: str, total: Any, row_type: str = "calculated") -> None:
         self._add("raw_opex", technology=technology, row_label=label, total_value=str(total), row_type=row_type)
@@ -139,7 +141,9 @@ def write_runs(folder: Path, runs: Iterable[Run]) -> str:
 def small_facility(run_id: str, **attributes: Any) -> Run:
     """Solar, gas and a load with 25 operating months each, small enough to check by hand."""
     run = Run(run_id, **attributes)
-    for technology, megawatts, mwh, capex in (("Solar", 10, 24_000, 1e7), ("Gas", 5, 12_000, 4e6), ("DTC", 8, None, 2e6)):
+    for technology, megawatts, mwh, capex in (
+        ("Solar", 10, 24_000, 1e7), ("Gas", 5, 12_000, 4e6), ("DTC", 8, None, 2e6)
+    ):
         dates = {
             "Development Start Date": date(2024, 1, 31),
             "Construction Start Date": date(2024, 4, 30),
@@ -157,7 +161,9 @@ def small_facility(run_id: str, **attributes: Any) -> Run:
     run.input("Solar", 4, "Discount Rate", 0.08)
     run.input("Solar", 34, "1", 0.07)
     run.input("Solar", 46, "Cumulative Deg. at UL", 0.02)
-    credit = {"ITC Eligibility %": 0.9, "ITC Rate": 0.3, "ITCs or PTCs Transferred": 1, "ITC or PTC Transfer Price": 0.95}
+    credit = {
+        "ITC Eligibility %": 0.9, "ITC Rate": 0.3, "ITCs or PTCs Transferred": 1, "ITC or PTC Transfer Price": 0.95
+    }
     run.inputs("Solar", 50, credit)
     run.inputs("Solar", 100, {"Underwriting Fee": 100_000, "Transfer Transaction Cost (incl. Legal)": 50_000})
     run.input("Solar", 125, "CAPEX Contingency Amount", 400_000)
@@ -179,5 +185,7 @@ def small_facility(run_id: str, **attributes: Any) -> Run:
     return run
 
 
-def forecast_line(run: Record, row: int, code: str | None, spend: Mapping, technology: str = "Solar", **columns: Any) -> Record:
+def forecast_line(
+    run: Record, row: int, code: str | None, spend: Mapping, technology: str = "Solar", **columns: Any
+) -> Record:
     return {**run, "source_row": row, "technology": technology, "acct_code": code, **periods(spend), **columns}

@@ -16,7 +16,8 @@ def test_help_lists_the_queries(capsys):
 
 def test_a_query_can_be_written_as_parquet(spark, sample_dir, tmp_path):
     assert cli.main(["query", sample_dir, "check_tabs", "--output", str(tmp_path / "tabs")]) == 0
-    assert spark.read.parquet(str(tmp_path / "tabs")).count() == 10 * spark.read.parquet(f"{sample_dir}/pushes.parquet").count()
+    pushes = spark.read.parquet(f"{sample_dir}/pushes.parquet").count()
+    assert spark.read.parquet(str(tmp_path / "tabs")).count() == 10 * pushes
 
 
 def test_the_method_is_an_option_of_the_lcoe_command(spark, tmp_path):

@@ -20,7 +20,8 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
         return str(data_root / "sf0.01")
     folder = tmp_path_factory.mktemp("messy")
     lines = messy_forecasts(10, seed=6)
-    write_table(folder, "raw_forecast", lines + [{**lines[number % 9], "vendor": f"Firm {number}"} for number in range(50_000)])
+    many_vendors = [{**lines[number % 9], "vendor": f"Firm {number}"} for number in range(50_000)]
+    write_table(folder, "raw_forecast", lines + many_vendors)
     return write_runs(folder, messy_runs(80, seed=6))
 
 
@@ -61,7 +62,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
 
 def test_vendor_and_project_counts_are_within_five_percent(spark, data_dir):
     counts = """
-        SELECT category, year(forecast_date), count(*), count(DISTINCT nullif(lower(trim(vendor)), '')), count(DISTINCT project_id)
+        SELECT
+            category, year(forecast_date), count(*),
+            count(DISTINCT nullif(lower(trim(vendor)), '')), count(DISTINCT project_id)
         FROM coded_spend GROUP BY ALL
     """
     exact = sorted(duckdb_over(data_dir).sql(sql.with_definitions(counts, "coded_spend")).fetchall())

@@ -31,7 +31,9 @@ def edited_sheets(random: Random, count: int) -> list[dict]:
     while len(sheets) < count:
         sheet = dict(random.choice(sheets))
         for row in random.sample(range(2, 9), random.choice([0, 1, 1, 2, 3])):
-            sheet[row] = {name: random.choice([None, "", "1", "2"]) for name in ("Solar", "Wind") if random.random() < 0.6}
+            sheet[row] = {
+                name: random.choice([None, "", "1", "2"]) for name in ("Solar", "Wind") if random.random() < 0.6
+            }
         sheets.append({row: cells for row, cells in sheet.items() if cells})
     return sheets
 

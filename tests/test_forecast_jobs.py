@@ -37,7 +37,11 @@ def test_a_forecast_keeps_the_model_run_it_was_first_paired_with(spark, tmp_path
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "output"))
     write_runs(raw, [small_facility("model-1")])
     early = lineage("early")
-    write_table(raw, "raw_forecast", [forecast_line(early, 1, "15.10", {MAY: 1e7}), forecast_line(early, 2, "14.10", {MAY: 5e5})])
+    write_table(
+        raw,
+        "raw_forecast",
+        [forecast_line(early, 1, "15.10", {MAY: 1e7}), forecast_line(early, 2, "14.10", {MAY: 5e5})],
+    )
     with stopped_at("reforecast_lcoe"):
         refresh_reforecast_tables(spark, str(raw), warehouse.location)
 

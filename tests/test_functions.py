@@ -67,7 +67,9 @@ def test_trimming_covers_unicode_white_space(evaluate):
 
 def test_plain_decimals_are_the_shortest_that_read_back(evaluate):
     random = Random(2)
-    numbers = [0.1, 5.0, 1e7, 12345678.9, 1e-4, 1.5e-7, 1e15, 1e21, 2e23, 2.82879384806159e17, 0.1 + 0.2, -1 / 3, 5e-324]
+    numbers = [
+        0.1, 5.0, 1e7, 12345678.9, 1e-4, 1.5e-7, 1e15, 1e21, 2e23, 2.82879384806159e17, 0.1 + 0.2, -1 / 3, 5e-324
+    ]
     numbers += [round(random.uniform(-1, 1) * 10 ** random.randint(-3, 12), random.randint(0, 9)) for _ in range(1000)]
     numbers += [random.uniform(0.001, 1e7) for _ in range(1000)]
     expected = [f"{Decimal(repr(number + 0.0)).normalize():f}" for number in numbers]

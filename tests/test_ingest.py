@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from pathlib import Path
@@ -12,10 +13,10 @@ import pytest
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.tables import rows_of, write_table
 from wattledger import Portfolio, Warehouse, facility_lcoe
-from wattledger.operators.history import snapshot_fingerprints
 from wattledger.plans.ingest import push_workbooks, workbook_lcoe
 from wattledger.plans.snapshots import load_snapshots
 from wattledger.queries import sql
+from wattledger.queries.history import snapshot_fingerprints
 from wattledger.sources.landing import read_landed_lines
 from wattledger.sources.schemas import LINEAGE
 from wattledger.sources.sheets import read_sheet_exports
@@ -36,8 +37,8 @@ def direct_results(spark, sample_dir):
 
 
 def test_landed_records_keep_lineage_nulls_and_months(pushed):
-    files = list(Path(pushed.location).glob("landing/opex/*/snapshot_date=2026-07-*/*.json"))
-    records = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    files = list(Path(pushed.location).glob("landing/opex/*/snapshot_date=2026-07-*/*.json.gz"))
+    records = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
     assert len(records) == pushed.read("raw_opex").count() > 0
     assert all(set(LINEAGE) <= set(record) and record["source_table"] == "raw_opex" for record in records)
     assert any(record["total_value"] is None for record in records)
@@ -47,7 +48,8 @@ def test_landed_records_keep_lineage_nulls_and_months(pushed):
 def test_snapshot_ids_come_from_the_content(pushed):
     inputs = pushed.read("raw_inputs")
     stamped = inputs.selectExpr("run_id", "right(snapshot_id, 12)").distinct()
-    assert rows_of(stamped) == rows_of(snapshot_fingerprints(inputs).select("run_id", "content_hash"))
+    fingerprints = snapshot_fingerprints(pushed.spark, pushed.location)
+    assert rows_of(stamped) == rows_of(fingerprints.select("run_id", "content_hash"))
 
 
 def test_pushing_again_loads_nothing_twice(spark, sample_dir, pushed):
@@ -89,7 +91,9 @@ def test_workbooks_that_share_a_run_id_are_costed_apart(spark, sample_dir, tmp_p
 
 def test_sheet_exports_become_typed_cells(spark, tmp_path):
     values = ["", None, " ", "12", 12.5, 1e21, "2027-09-30T00:00:00.000Z", "2027-09-30", True]
-    (tmp_path / "mesa.jsonl").write_text(json.dumps({"workbook_id": 7, "tab": "Inputs", "row_num": 3, "values": values}))
+    (tmp_path / "mesa.jsonl").write_text(
+        json.dumps({"workbook_id": 7, "tab": "Inputs", "row_num": 3, "values": values})
+    )
     assert rows_of(read_sheet_exports(spark, str(tmp_path)).select("col_num", "kind", "cell_text")) == [
         (3, "text", " "),
         (4, "text", "12"),
@@ -110,9 +114,9 @@ GOOD_LINES = (
 
 # Deliberately corrupted lines, made up for this test.
 BAD_LINES = (
-    *('{"source_row": 1', '{"source_row": 1} tail', "{}{}", "{},{}", '{}],"records":[{}', "{}]}", "[{}]", "null", "7"),
-    *("{'source_row': 1}", '{"source_row": 1.5}', '{"source_row": "1"}', '{"line_item_num": "NaN"}', "timed out"),
-    *('{"line_item_num": NaN}', '{"pushed_at": 1780000000}', '{"pushed_at": "2026"}', '{"pushed_at": "2026-13-40T00:00"}'),
+    '{"source_row": 1', '{"source_row": 1} tail', "{}{}", "{},{}", '{}],"records":[{}', "{}]}", "[{}]", "null", "7",
+    "{'source_row': 1}", '{"source_row": 1.5}', '{"source_row": "1"}', '{"line_item_num": "NaN"}', "timed out",
+    '{"line_item_num": NaN}', '{"pushed_at": 1780000000}', '{"pushed_at": "2026"}', '{"pushed_at": "2026-13-40T00:00"}',
 )
 
 
@@ -126,7 +130,9 @@ def test_only_whole_well_typed_objects_are_loaded(spark, tmp_path):
     assert set_aside == list(enumerate(BAD_LINES, start=len(GOOD_LINES) + 3))
     loaded = warehouse.read("raw_opex").selectExpr("line_num", "total_value", "line_item_num", "unix_millis(pushed_at)")
     instant = 1_782_992_500_383
-    assert rows_of(loaded) == [(1, "12.5", None, instant), (2, None, 3, instant), (3, None, None, None), (4, None, None, None)]
+    assert rows_of(loaded) == [
+        (1, "12.5", None, instant), (2, None, 3, instant), (3, None, None, None), (4, None, None, None)
+    ]
 
 
 def test_a_file_is_rejected_only_beyond_the_limit_and_loaded_only_once(spark, tmp_path):
@@ -140,6 +146,8 @@ def test_a_file_is_rejected_only_beyond_the_limit_and_loaded_only_once(spark, tm
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for _ in range(2):
         report = load_snapshots(InputTables(spark, str(tmp_path))["landed_lines"], warehouse)
-        assert rows_of(report) == [("at-limit", 1, 100, "loaded"), ("blank", 0, 0, "loaded"), ("over-limit", 1, 101, "rejected")]
+        assert rows_of(report) == [
+            ("at-limit", 1, 100, "loaded"), ("blank", 0, 0, "loaded"), ("over-limit", 1, 101, "rejected")
+        ]
         assert rows_of(warehouse.read("raw_opex").select("file_path")) == [("at-limit",)]
         assert warehouse.read("raw_opex_bad_lines").count() == 201

@@ -24,14 +24,15 @@ def test_screening_beats_the_median_and_scores_broken_runs(spark, data_root, tmp
     assert len(train) > 1000 and len(test) > 200
     assert error < 0.4 * baseline
 
-    new_runs = Portfolio({"raw_inputs": read_table(spark, write_runs(tmp_path / "new", messy_runs(20, seed=10)), "raw_inputs")})
+    folder = write_runs(tmp_path / "new", messy_runs(20, seed=10))
+    new_runs = Portfolio({"raw_inputs": read_table(spark, folder, "raw_inputs")})
     estimates = [row.predicted_lcoe for row in screening.screen(new_runs, model_path).collect()]
     assert len(estimates) > 20 and all(0 < estimate < math.inf for estimate in estimates)
 
 
 def test_screening_learns_from_one_run_and_not_from_none(spark, tmp_path):
     folder = write_runs(tmp_path, [small_facility("unseen", project=HELD_OUT_PROJECT)])
-    assert [(row.data_split, row.predicted_lcoe) for row in lcoe_screening_model(spark, folder).collect()] == [("test", None)] * 3
+    assert rows_of(lcoe_screening_model(spark, folder).select("data_split", "predicted_lcoe")) == [("test", None)] * 3
 
     write_runs(tmp_path, [small_facility("seen", project=TRAINING_PROJECT)])
     ratios = [row.predicted_lcoe / row.actual_lcoe for row in lcoe_screening_model(spark, folder).collect()]
@@ -44,7 +45,8 @@ def test_most_held_out_lines_get_their_category_and_the_saved_model_agrees(spark
     test = scored.where("data_split = 'test'").toPandas()
     assert len(test) > 200
     assert (test.suggested_category == test.known_category).mean() > 0.85
-    assert rows_of(categories.suggest(read_table(spark, data_dir, "raw_forecast"), model_path)) == rows_of(scored.drop("data_split"))
+    rescored = categories.suggest(read_table(spark, data_dir, "raw_forecast"), model_path)
+    assert rows_of(rescored) == rows_of(scored.drop("data_split"))
 
 
 def test_suggestions_come_from_training_only_and_survive_nulls(spark, tmp_path):

@@ -80,6 +80,11 @@ def test_refreshing_keeps_fact_history_without_duplicates(spark, tmp_path):
     assert rows_of(history) == [("mesa-1",), ("mesa-2",), ("ridge-1",)]
 
 
+def test_a_refresh_will_not_empty_a_caught_up_warehouse(spark, raw, undisturbed):
+    with pytest.raises(ValueError, match="maintained by process_new_runs"):
+        refresh_latest_runs(spark, raw, undisturbed.location)
+
+
 @pytest.mark.parametrize(("run", "exit_status"), [("label-new", 0), ("no such run", 1)])
 def test_the_health_command_signals_failure(spark, raw, undisturbed, capsys, run, exit_status):
     assert cli.main(["check-health", undisturbed.location, "--raw", raw, "--run", run]) == exit_status
@@ -94,7 +99,8 @@ def test_one_broken_table_does_not_stop_the_other_checks(spark, tmp_path):
     write_table(tmp_path, "raw_opex", [])
     write_table(tmp_path, "raw_inputs", [lineage("a")] * 2)
 
-    checks = {(row.table_name, row.check_name): (row.observed, row.passed) for row in check_health(spark, str(tmp_path), "a").collect()}
+    report = check_health(spark, str(tmp_path), "a").collect()
+    checks = {(row.table_name, row.check_name): (row.observed, row.passed) for row in report}
     assert checks["stg_insurance", "row count"] == (1, True)
     assert checks["stg_insurance", "null run_id"] == (None, False)
     assert checks["stg_land_lease", "null run_id"] == (1, False)

@@ -38,7 +38,10 @@ def test_forecast_rollup_counts_every_row_once_even_if_a_batch_is_replayed(spark
 
     # The saved progress as it is if the job stops after storing batch 1 but before Spark confirms it.
     shutil.copytree(
-        tmp_path / "progress", tmp_path / "stopped", ignore=lambda folder, _: ["1", ".1.crc"] * folder.endswith("commits")
+        tmp_path / "progress",
+        tmp_path / "stopped",
+        ignore=lambda folder,
+        _: ["1", ".1.crc"] * folder.endswith("commits"),
     )
     write_table(raw, "raw_forecast", third)
     run_job(tmp_path / "stopped")

@@ -11,6 +11,8 @@ from tests.tables import rows_of, small_facility, write_runs
 from wattledger import STANDARD, Portfolio, facility_lcoe
 from wattledger.operators import facts
 from wattledger.operators.method import Depreciation, FacilityUnit
+from wattledger.operators.selection import Selection
+from wattledger.sources.tables import InputTables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,14 @@ def test_method_choices_combine(portfolio):
     assert rows["Facility"].total_opex_usd == 1_727_524.15
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_a_selection_is_exact_whether_or_not_it_can_be_broadcast(spark, tmp_path, max_broadcast_bytes):
+    raw = InputTables(spark, write_runs(tmp_path, map(small_facility, "abcd")))
+    chosen = Selection(spark.sql("SELECT explode(array('a', 'c')) AS run_id"), max_broadcast_bytes)
+    headlines = facility_lcoe(Portfolio(raw, only=chosen)).where("technology = 'Facility'")
+    assert rows_of(headlines.select("run_id", "lcoe_usd_per_unit")) == [("a", 202.5255), ("c", 202.5255)]
+
+
 def test_a_run_is_unchanged_by_other_runs_and_by_repeated_loads(spark, tmp_path, results):
     crowd = write_runs(tmp_path, [*messy_runs(5, seed=4), *[small_facility("example")] * 40])
     among_others = facility_lcoe(Portfolio.load(spark, crowd)).where("run_id = 'example'")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,12 @@ from wattledger.sources.warehouse import Warehouse
 
 METHODS = {"standard": STANDARD, "from-rates": FROM_RATES}
 
+LAYERS = {
+    "staging": model.build_staging,
+    "silver": model.build_silver,
+    "calendars": partial(model.replace_tables, tables=model.CALENDAR_TABLES),
+}
+
 # Each streaming job with the input table that it follows.
 STREAMS = {
     "snapshot-loads": ("landed_lines", streaming.load_landed_lines),
@@ -35,7 +42,8 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def import_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add exported workbooks to the table sheet_cells."""
-    Warehouse(spark, args.warehouse).table("sheet_cells").append_new(read_sheet_exports(spark, args.source), ["workbook_id"])
+    cells = read_sheet_exports(spark, args.source)
+    Warehouse(spark, args.warehouse).table("sheet_cells").append_new(cells, ["workbook_id"])
 
 
 def push(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,7 +54,8 @@ def push(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of JSON-lines files into a raw table. Fails if a file is rejected."""
-    files = snapshots.load_snapshots(read_landed_lines(spark, args.source), Warehouse(spark, args.warehouse), args.table)
+    lines = read_landed_lines(spark, args.source)
+    files = snapshots.load_snapshots(lines, Warehouse(spark, args.warehouse), args.table)
     files.groupBy("status").count().show()
     return int(not files.where("status = 'rejected'").isEmpty())
 
@@ -62,9 +71,15 @@ def refresh_latest(spark: SparkSession, args: argparse.Namespace) -> None:
     model.refresh_latest_runs(spark, args.source, args.warehouse, METHODS[args.method])
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one layer of the warehouse with all runs."""
+    LAYERS[args.layer](Portfolio.load(spark, args.source), Warehouse(spark, args.warehouse))
+
+
 def lcoe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new runs to the table lcoe_facility, without storing the layers below it."""
-    model.append_fact(Portfolio.load(spark, args.source), Warehouse(spark, args.warehouse), "lcoe_facility", METHODS[args.method])
+    portfolio = Portfolio.load(spark, args.source)
+    model.append_fact(portfolio, Warehouse(spark, args.warehouse), "lcoe_facility", METHODS[args.method])
 
 
 def refresh_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +96,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep results current as files are added to an input table."""
     table, job = STREAMS[args.job]
     static_tables = {"raw_location": args.source} if job is streaming.maintain_lcoe else {}
-    writer = job(stream_table(spark, args.source, table, args.files_per_batch), Warehouse(spark, args.warehouse), **static_tables)
+    rows = stream_table(spark, args.source, table, args.files_per_batch)
+    writer = job(rows, Warehouse(spark, args.warehouse), **static_tables)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -121,7 +137,9 @@ def build_parser() -> argparse.ArgumentParser:
     locations = {"source": "folder to read from", "warehouse": "folder of the stored tables"}
 
     def add(command: Command, *positionals: str, with_method: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        options = commands.add_parser(
+            command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__
+        )
         options.set_defaults(command=command)
         for name in positionals or locations:
             options.add_argument(name, help=locations[name])
@@ -134,12 +152,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_snapshots).add_argument("--table", choices=ingest.EXTRACTIONS, default="raw_opex")
     for command in (catch_up, refresh_latest, lcoe):
         add(command, with_method=True)
+    add(rebuild).add_argument("layer", choices=LAYERS)
     add(refresh_forecasts)
     add(reforecast)
 
     options = add(stream)
     options.add_argument("job", choices=STREAMS)
-    options.add_argument("--every", metavar="INTERVAL", help="keep running, for example '5 minutes'; default: catch up and stop")
+    options.add_argument(
+        "--every", metavar="INTERVAL", help="keep running, for example '5 minutes'; default: catch up and stop"
+    )
     options.add_argument("--files-per-batch", type=int)
 
     options = add(check_health, "warehouse", with_method=True)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,11 @@ def array_of(values: Iterable[Scalar]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def struct_of(fields: Mapping[str, str]) -> str:
+    """A struct of the named expressions."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def is_in(value: str, choices: Iterable[Scalar]) -> str:
     """Whether ``value`` equals one of the literal ``choices``."""
     return f"({value} IN ({', '.join(map(literal, choices))}))"
@@ -47,6 +51,11 @@ def running_total(amount: str, keys: Sequence[str], order: str) -> str:
     return f"sum({amount}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
+def fill_down(value: str, keys: Sequence[str], order: str) -> str:
+    """The current row's ``value`` or, if that is null, the nearest one before it, per ``keys``."""
+    return f"last({value}, true) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+
+
 def derive(frame: DataFrame, /, **formulas: str) -> DataFrame:
     """Add or replace the named columns."""
     return frame.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
@@ -58,5 +67,10 @@ def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of one or more frames, matched by column name."""
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Each union analyzes everything below it again, so halves are cheaper to plan than a long chain.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))

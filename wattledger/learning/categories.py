@@ -45,7 +45,8 @@ def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 def suggest(raw_forecast: DataFrame, model_path: str) -> DataFrame:
     """Suggest a category for every line of new forecasts with a saved model."""
-    return predict(PipelineModel.load(model_path), _labelled_lines(raw_forecast)).select(*_LINE, "known_category", "suggested_category")
+    scored = predict(PipelineModel.load(model_path), _labelled_lines(raw_forecast))
+    return scored.select(*_LINE, "known_category", "suggested_category")
 
 
 def train(raw_forecast: DataFrame, model_path: str, scratch: Scratch) -> DataFrame:
@@ -62,5 +63,6 @@ def train(raw_forecast: DataFrame, model_path: str, scratch: Scratch) -> DataFra
 
 
 def _labelled_lines(raw_forecast: DataFrame) -> DataFrame:
-    lines = forecast.with_category(raw_forecast.select("run_id", "source_row", "project_id", "acct_code", *CLUES).distinct())
-    return derive(lines, known_category=f"nullif(major_category, {literal(forecast.UNCLASSIFIED)})")
+    lines = raw_forecast.select("run_id", "source_row", "project_id", "acct_code", *CLUES).distinct()
+    known = f"nullif(major_category, {literal(forecast.UNCLASSIFIED)})"
+    return derive(forecast.with_category(lines), known_category=known)

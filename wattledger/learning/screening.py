@@ -33,7 +33,9 @@ _SITE_COSTS = f"{_LEASE} + nvl(annual_premium_usd, 0) + nvl(project_basis_at_sc_
 _OPERATING_YEARS = "(datediff(end_of_useful_life_date, substantial_completion_date) / 365.25D)"
 _DEPRECIATED_SHARE = f"IF({is_in('technology', FIVE_YEAR_PROPERTY)}, five_yr_macrs_basis, twenty_yr_macrs_basis)"
 
-_UNITS_PER_YEAR = "map('$/Yr', 1D, '$/Month', 12D, '$/kW-mo', 12000 * installed_capacity_mw, '$/MWh', y1_generation_mwh)"
+_UNITS_PER_YEAR = (
+    "map('$/Yr', 1D, '$/Month', 12D, '$/kW-mo', 12000 * installed_capacity_mw, '$/MWh', y1_generation_mwh)"
+)
 _ITEM_COST = f"greatest(0, item.yr1_rate * {_UNITS_PER_YEAR}[item.unit])"
 _ITEM_COSTS = f"nvl(aggregate(other_expenses, 0D, (total, item) -> total + {_ITEM_COST}), 0)"
 
@@ -113,4 +115,5 @@ def _with_features(signals: DataFrame) -> DataFrame:
         usable = f"abs({name}) < 100"
         block += [f"IF({usable}, {name}, 0D)", f"IF({usable}, 0D, 1D)"]
     blocks = ", ".join(f"IF(technology = '{name}', block, array_repeat(0D, {len(block)}))" for name in TECHNOLOGIES)
-    return derive(signals, block=f"array({', '.join(block)})").withColumn("features", array_to_vector(F.expr(f"concat({blocks})")))
+    with_block = derive(signals, block=f"array({', '.join(block)})")
+    return with_block.withColumn("features", array_to_vector(F.expr(f"concat({blocks})")))

@@ -24,7 +24,9 @@ def component_lines(raw_capex: DataFrame) -> DataFrame:
     unit cost or a positive total, and rows labelled with a number, are not components.
     """
     first = summarize(
-        raw_capex.where(_IS_COMPONENT), [*PLANT, "row_label"], line="min(struct(source_row, dollar_per_unit, total_usd))"
+        raw_capex.where(_IS_COMPONENT),
+        [*PLANT, "row_label"],
+        line="min(struct(source_row, dollar_per_unit, total_usd))",
     )
     return first.selectExpr(
         *PLANT, "row_label", "line.source_row", "line.dollar_per_unit", "double(line.total_usd) AS total_usd"

@@ -1,14 +1,14 @@
 """Connected components of a graph whose edges never leave their ``group``.
 
-An edge always points from the greater id, ``child``, to the smaller, ``parent``. The graph is solved when it
-is a set of stars, each around the smallest id of its component.
+Groups and ids are strings. An edge always points from the greater id, ``child``, to the smaller, ``parent``.
+The graph is solved when it is a set of stars, each around the smallest id of its component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import summarize, union_all
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, nodes_in_memory: in
 def _merge_within_tasks(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
     """Replace each task's edges by stars with the same connections, using union-find on a bounded number of nodes."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[tuple, tuple] = {}
 
         def root(node: tuple) -> tuple:
@@ -44,13 +44,13 @@ def _merge_within_tasks(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
                 parents[node] = node = parents.get(parent, parent)
             return node
 
-        def flush() -> pd.DataFrame:
+        def flush() -> pa.RecordBatch:
             stars = [(*node, root(node)[1]) for node in list(parents)]
             parents.clear()
-            return pd.DataFrame(stars, columns=["group", "child", "parent"])
+            return pa.record_batch([pa.array(column) for column in zip(*stars)], names=["group", "child", "parent"])
 
         for batch in batches:
-            for group, child, parent in batch.itertuples(index=False):
+            for group, child, parent in zip(*batch.to_pydict().values()):
                 low, high = sorted((root((group, child)), root((group, parent))))
                 if low != high:
                     parents[high] = low
@@ -60,7 +60,7 @@ def _merge_within_tasks(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
             yield flush()
 
     ordered = edges.select("group", "child", "parent")
-    return ordered.mapInPandas(merge, ordered.schema)
+    return ordered.mapInArrow(merge, ordered.schema)
 
 
 def _tangled_nodes(edges: DataFrame) -> DataFrame:

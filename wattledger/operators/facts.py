@@ -64,7 +64,8 @@ def generation_monthly(portfolio: Portfolio) -> DataFrame:
 
 def capex_monthly(portfolio: Portfolio) -> DataFrame:
     """Capital spend in each month that has any."""
-    return portfolio.result(portfolio.stamp(portfolio.capex_spend()), *PLANT_MONTH, "monthly_capex_usd", "component_count")
+    spend = portfolio.stamp(portfolio.capex_spend())
+    return portfolio.result(spend, *PLANT_MONTH, "monthly_capex_usd", "component_count")
 
 
 def opex_monthly(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
@@ -90,12 +91,17 @@ def opex_components(portfolio: Portfolio, source: OpexSource, names: Sequence[st
 
 def opex_line_items(portfolio: Portfolio, source: OpexSource = OpexSource.LIFETIME_TOTALS) -> DataFrame:
     """The detail behind other expenses: one row per item and operating month in which it is in force."""
-    components = {"items_usd": opex.DATED_ITEMS if source == OpexSource.RATES else opex.ITEMS_BESIDE_TOTALS}
-    spans = opex.priced_spans(scheduled(portfolio.plants(*opex.parts_of(components))), components)
-    items = spans.selectExpr("*", f"explode({opex.ACTIVE_ITEMS}) AS item")
-    terms = ("line_item_num", "expense_name", "expense_type", "unit")
-    priced = derive(items, amount_usd=cents(opex.ITEM_PRICE), **{name: f"item.terms.{name}" for name in terms})
-    return portfolio.result(each_month(priced), *PLANT, *terms[:-1], "calendar_month_end", "unit", "amount_usd")
+    items = opex.DATED_ITEMS if source == OpexSource.RATES else opex.ITEMS_BESIDE_TOTALS
+    return portfolio.result(
+        opex.priced_items(scheduled(portfolio.plants(*generation.PARTS, *items.parts)), items),
+        *PLANT,
+        "terms.line_item_num",
+        "terms.expense_name",
+        "terms.expense_type",
+        "calendar_month_end",
+        "terms.unit",
+        "amount_usd",
+    )
 
 
 def tax_credit_monthly(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
@@ -159,4 +165,5 @@ def production_credit_monthly(portfolio: Portfolio) -> DataFrame:
 
 
 def _taxed_plants(portfolio: Portfolio, method: Method) -> DataFrame:
-    return silver.with_tax_basis(scheduled(portfolio.plants(inputs.TIMELINE, *silver.TAX_BASIS_PARTS)), method.include_fees)
+    plants = scheduled(portfolio.plants(inputs.TIMELINE, *silver.TAX_BASIS_PARTS))
+    return silver.with_tax_basis(plants, method.include_fees)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import derive, summarize, union_all
+from wattledger.functions.sql import any_of, derive, summarize, union_all
 from wattledger.operators.components import connected_components
-from wattledger.operators.partitioning import salted_join
+from wattledger.operators.partitioning import distinct_within, salted_join
 from wattledger.sources.scratch import Scratch
 
 # Contents are compared by two independent 64-bit hashes, so a chance match is out of reach even for billions of runs.
 _HALVES = ("high", "low")
-_CONTENT = ["project_id", *_HALVES]
+_CONTENT = [*_HALVES, "project_id"]
 
 
 def scenario_families(raw_inputs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -36,14 +36,17 @@ def _row_hashes(raw_inputs: DataFrame) -> DataFrame:
     """Per run and sheet row: the row's hash, and as ``high`` and ``low`` the run's signature without that row."""
     keys = ["project_id", "run_id", "source_row"]
     hashes = [f"xxhash64('{half}', source_row, technology, input_name, value_raw) AS {half}" for half in _HALVES]
-    cells = raw_inputs.selectExpr(*keys, *hashes).distinct()
-    rows = summarize(cells.repartition("run_id"), keys, **{f"row_{half}": f"bit_xor({half})" for half in _HALVES})
-    return derive(rows, **{half: f"bit_xor(row_{half}) OVER (PARTITION BY run_id) ^ row_{half}" for half in _HALVES})
+    cells = distinct_within(raw_inputs.selectExpr(*keys, *hashes), ["project_id", "run_id"])
+    rows = summarize(cells, keys, **{f"row_{half}": f"bit_xor({half})" for half in _HALVES})
+    whole_run = "OVER (PARTITION BY project_id, run_id)"
+    return derive(rows, **{half: f"bit_xor(row_{half}) {whole_run} ^ row_{half}" for half in _HALVES})
 
 
 def _links(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Edges that connect linked runs: those with equal signatures, and those equal apart from one row."""
     remainder = [*_CONTENT, "source_row"]
-    meetings = summarize(rows, remainder, other="min(run_id)", edited="min(row_high) <> max(row_high) OR min(row_low) <> max(row_low)")
+    row_differs = any_of(f"min(row_{half}) <> max(row_{half})" for half in _HALVES)
+    meetings = summarize(rows, remainder, other="min(run_id)", edited=row_differs)
     copies = summarize(runs, _CONTENT, other="min(run_id)", copies="count(*)")
     identical = salted_join(runs, copies.where("copies > 1"), _CONTENT, salt_by="run_id")
     one_row_edited = salted_join(rows, meetings.where("edited"), remainder, salt_by="run_id")

@@ -58,21 +58,26 @@ CATEGORIES = {
 AMBIGUOUS_PREFIXES = (6,)
 AMBIGUOUS_ACCOUNTS = ("9.99", "13.20", "14.00", "22.80")
 
-ACCOUNT_PREFIX = r"try_cast(regexp_substr(acct_code, r'^[0-9]+(?=\.)') AS bigint)"
-
 _RUN_ATTRIBUTES = ("run_label", "run_type", "project_id")
-_LINE = ("run_id", *_RUN_ATTRIBUTES, "technology", "cat", "acct_code", "budget_item", "vendor", "cost_type", "source_row")
+_LINE = (
+    "run_id", *_RUN_ATTRIBUTES, "technology", "cat", "acct_code", "budget_item", "vendor", "cost_type", "source_row"
+)
 _SPEND = {"monthly_spend_usd": "sum(monthly_spend_usd)"}
 _LINE_COUNT = {"source_line_count": "count(*)"}
 
 
 def _by_prefix(groups: Mapping[str, Sequence[int]], otherwise: str) -> str:
-    return first_match([(is_in("acct_prefix", prefixes), literal(name)) for name, prefixes in groups.items()], literal(otherwise))
+    branches = [(is_in("acct_prefix", prefixes), literal(name)) for name, prefixes in groups.items()]
+    return first_match(branches, literal(otherwise))
+
+
+def _with_prefix(lines: DataFrame) -> DataFrame:
+    return derive(lines, acct_prefix=r"try_cast(regexp_substr(acct_code, r'^[0-9]+(?=\.)') AS bigint)")
 
 
 def with_category(lines: DataFrame) -> DataFrame:
     """Add the cost category of each line's account code as ``major_category``."""
-    return derive(derive(lines, acct_prefix=ACCOUNT_PREFIX), major_category=_by_prefix(CATEGORIES, UNCLASSIFIED))
+    return derive(_with_prefix(lines), major_category=_by_prefix(CATEGORIES, UNCLASSIFIED))
 
 
 def long_form(raw_forecast: DataFrame) -> DataFrame:
@@ -90,13 +95,13 @@ def by_bucket(spend: DataFrame) -> DataFrame:
     """Monthly spend per account prefix, named by its payment bucket. Each unknown prefix keeps its own row."""
     keys = [*PLANT, "forecast_date", "acct_prefix", *_RUN_ATTRIBUTES]
     bucket = _by_prefix({name: [prefix] for prefix, name in BUCKETS.items()}, UNCLASSIFIED)
-    totals = summarize(derive(spend, acct_prefix=ACCOUNT_PREFIX), keys, **_SPEND)
+    totals = summarize(_with_prefix(spend), keys, **_SPEND)
     return totals.selectExpr(*keys, f"{bucket} AS pmt_bucket", *_SPEND)
 
 
 def by_milestone(spend: DataFrame) -> DataFrame:
     """Monthly spend per payment milestone."""
-    lines = derive(derive(spend, acct_prefix=ACCOUNT_PREFIX), major_category=_by_prefix(MILESTONES, "UNCLASSIFIED_MILESTONE"))
+    lines = derive(_with_prefix(spend), major_category=_by_prefix(MILESTONES, "UNCLASSIFIED_MILESTONE"))
     return summarize(lines, [*PLANT, "forecast_date", "major_category", *_RUN_ATTRIBUTES], **_SPEND, **_LINE_COUNT)
 
 
@@ -129,7 +134,10 @@ def drift(raw_forecast: DataFrame) -> DataFrame:
     """How each category's cost and last month of spend moved since the project's previous forecast."""
     keys = [*PLANT, "major_category"]
     totals = summarize(
-        with_category(long_form(raw_forecast)), keys, spend_usd="sum(monthly_spend_usd)", last_month="max(forecast_date)"
+        with_category(long_form(raw_forecast)),
+        keys,
+        spend_usd="sum(monthly_spend_usd)",
+        last_month="max(forecast_date)",
     )
     compared = summarize(
         beside_previous_run(totals, successive_runs(raw_forecast)),
@@ -149,9 +157,13 @@ def portfolio_liquidity(raw_forecast: DataFrame) -> DataFrame:
     spend = derive(long_form(current), quarter_end="last_day(add_months(trunc(forecast_date, 'quarter'), 2))")
     # Each project has one newest run, so counting its quarterly rows counts projects.
     per_run = summarize(spend, [*PLANT, "quarter_end"], **_SPEND).join(newest, "run_id", "left_semi")
-    quarters = summarize(per_run, ["technology", "quarter_end"], spend_usd="sum(monthly_spend_usd)", project_count="count(*)")
+    quarters = summarize(
+        per_run, ["technology", "quarter_end"], spend_usd="sum(monthly_spend_usd)", project_count="count(*)"
+    )
     to_date = running_total("spend_usd", ["technology"], "quarter_end")
-    return quarters.selectExpr("technology", "quarter_end", "spend_usd", f"{to_date} AS cumulative_spend_usd", "project_count")
+    return quarters.selectExpr(
+        "technology", "quarter_end", "spend_usd", f"{to_date} AS cumulative_spend_usd", "project_count"
+    )
 
 
 def vendor_reach(spend: DataFrame) -> DataFrame:
@@ -178,8 +190,9 @@ def _with_cost_class(lines: DataFrame) -> DataFrame:
         ],
         otherwise="'capex'",
     )
-    return derive(derive(lines, acct_prefix=ACCOUNT_PREFIX), cost_classification=cost_class)
+    return derive(_with_prefix(lines), cost_classification=cost_class)
 
 
 def _by_month_end(lines: DataFrame, **aggregates: str) -> DataFrame:
-    return summarize(lines.withColumnRenamed("forecast_date", "calendar_month_end"), [*PLANT, "calendar_month_end"], **aggregates)
+    dated = lines.withColumnRenamed("forecast_date", "calendar_month_end")
+    return summarize(dated, [*PLANT, "calendar_month_end"], **aggregates)

@@ -17,4 +17,6 @@ GENERATES = is_in("technology", GENERATING)
 def with_generation(spans: DataFrame) -> DataFrame:
     """Add a twelfth of the first year's output, degraded once per operating year. Null if nothing is generated."""
     degraded = derive(spans, degradation_factor=f"pow(1 - {DEGRADATION_RATE}, operating_year_num - 1)")
-    return derive(degraded, monthly_generation_mwh=f"IF({GENERATES}, y1_generation_mwh / 12 * degradation_factor, NULL)")
+    return derive(
+        degraded, monthly_generation_mwh=f"IF({GENERATES}, y1_generation_mwh / 12 * degradation_factor, NULL)"
+    )

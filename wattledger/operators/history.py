@@ -9,6 +9,7 @@ from wattledger.operators.partitioning import salted_join
 from wattledger.operators.runs import beside_previous_run, distinct_runs, latest_runs, successive_runs
 from wattledger.operators.workbook.lineage import content_fields, content_hashes
 from wattledger.sources.schemas import SCHEMAS
+from wattledger.sources.scratch import Scratch
 from wattledger.technologies import PLANT
 
 _SCENARIOS = {"budget": "budget_lcoe", "current_forecast": "current_lcoe", "proposed_forecast": "proposed_lcoe"}
@@ -23,7 +24,9 @@ def scenario_runs(raw_inputs: DataFrame) -> DataFrame:
 
 def scenario_scorecard(results: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The LCOE of the ``scenario_runs`` side by side, per project and technology."""
-    columns = {name: f"max(IF(run_type = '{run_type}', lcoe_usd_per_unit, NULL))" for run_type, name in _SCENARIOS.items()}
+    columns = {
+        name: f"max(IF(run_type = '{run_type}', lcoe_usd_per_unit, NULL))" for run_type, name in _SCENARIOS.items()
+    }
     return derive(
         summarize(results.join(scenarios, "run_id"), ["project_id", "technology"], **columns),
         current_to_budget="try_divide(current_lcoe, budget_lcoe)",
@@ -64,16 +67,17 @@ def lcoe_changes(results: DataFrame, successions: DataFrame, material_usd: float
 def input_changes(raw_inputs: DataFrame) -> DataFrame:
     """The input cells whose label or value differs from the project's previous run.
 
-    A plant's column of the sheet travels as one sorted array, so the many plants that did not change are
-    dismissed with a single comparison and only the others are compared cell by cell.
+    A plant's column of the sheet travels as one sorted array. Cells that are equal at the same position in both
+    runs, which is nearly all of them, are dropped there, and only the rest are matched up by row.
     """
     columns = summarize(raw_inputs, PLANT, cells="sort_array(collect_set(struct(source_row, input_name, value_raw)))")
     keys = [*PLANT, "project_id", "previous_run_id"]
     sides = beside_previous_run(columns, successive_runs(raw_inputs))
-    pair = "OVER (PARTITION BY run_id, technology)"
-    edited = derive(sides, same=f"count(*) {pair} = 2 AND min(cells) {pair} = max(cells) {pair}").where("NOT same")
+    pair = "OVER (PARTITION BY run_id, technology ORDER BY is_previous)"
+    facing = derive(sides, opposite=f"nvl(lag(cells) {pair}, lead(cells) {pair})")
+    unmatched = "filter(cells, (cell, position) -> NOT cell <=> get(opposite, position))"
     cells = summarize(
-        edited.selectExpr(*keys, "is_previous", "inline(cells)"),
+        facing.selectExpr(*keys, "is_previous", f"inline({unmatched})"),
         [*keys, "source_row"],
         later="max(IF(is_previous, NULL, struct(input_name, value_raw)))",
         earlier="max(IF(is_previous, struct(input_name, value_raw), NULL))",
@@ -92,14 +96,13 @@ def input_changes(raw_inputs: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_fingerprints(raw_inputs: DataFrame) -> DataFrame:
+def snapshot_fingerprints(raw_inputs: DataFrame, scratch: Scratch) -> DataFrame:
     """Each run's content hash, and the project's earliest run with the same content."""
     fields = content_fields(SCHEMAS["raw_inputs"])
-    run = ["run_id", "project_id", "pushed_at"]
-    hashes = content_hashes(raw_inputs.selectExpr(*run, "source_row", *fields).distinct(), run, fields)
+    hashes = scratch.keep(content_hashes(raw_inputs, ["pushed_at", "run_id", "project_id"], fields))
     content = ["project_id", "content_hash"]
-    repeated = summarize(hashes, content, first_run_id="min(struct(pushed_at, run_id)).run_id", runs="count(*)").where("runs > 1")
-    return salted_join(hashes, repeated, content, salt_by="run_id", how="left").selectExpr(
+    originals = summarize(hashes, content, first_run_id="min(struct(pushed_at, run_id)).run_id", runs="count(*)")
+    return salted_join(hashes, originals.where("runs > 1"), content, salt_by="run_id", how="left").selectExpr(
         "run_id", "content_hash", "record_count", "nvl(first_run_id, run_id) AS same_as_run_id"
     )
 

@@ -7,17 +7,20 @@ which stay small because they are cut from a fixed range of sheet rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import any_of, derive, first_match, is_in, literal, summarize
+from wattledger.functions.sql import any_of, derive, fill_down, first_match, is_in, literal, struct_of, summarize
 from wattledger.functions.text import strict_number
 from wattledger.operators.partitioning import distinct_within
 from wattledger.technologies import GENERATING, PLANT, TECHNOLOGIES
 
+_CONTENT = ("line_item_num", "value_raw", "value_num", "value_date")
+
 
 class Field(NamedTuple):
     """The greatest ``value`` among the rows where ``when`` holds. Rows marked for removal still count."""
@@ -40,7 +43,7 @@ class Scope:
         return f"has_{self.name}"
 
     @staticmethod
-    def gather(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    def gather(scopes: Sequence[Scope], rows: DataFrame) -> DataFrame:
         """Pivot all scopes in one aggregate, which shrinks a plant to one row before the shuffle."""
         columns = {}
         for scope in scopes:
@@ -60,11 +63,12 @@ class Listing:
     table: str = "raw_inputs"
 
     @staticmethod
-    def gather(rows: DataFrame, listings: Sequence[Listing]) -> DataFrame:
+    def gather(listings: Sequence[Listing], rows: DataFrame) -> DataFrame:
+        """Collect all listings in one aggregate. Copies of a row count once."""
         arrays = {}
         for listing in listings:
-            entry = ", ".join(f"{value} AS {name}" for name, value in listing.columns.items())
-            arrays[listing.name] = f"collect_set(IF({listing.rows}, struct(source_row, {entry}), NULL))"
+            entry = struct_of({"source_row": "source_row", **listing.columns})
+            arrays[listing.name] = f"collect_set(IF({listing.rows}, {entry}, NULL))"
         return summarize(rows.where(any_of(listing.rows for listing in listings)), PLANT, **arrays)
 
 
@@ -85,30 +89,29 @@ class Blocks:
 
     def filled(self) -> Blocks:
         """The same items without their blank detail rows, which is all that pricing needs and half the rows."""
-        has_content = "coalesce(line_item_num, value_num) IS NOT NULL OR value_raw IS NOT NULL OR value_date IS NOT NULL"
+        has_content = any_of(f"{column} IS NOT NULL" for column in _CONTENT)
         return replace(self, rows=f"{self.rows} AND ({has_content} OR {self.is_header})")
 
     @staticmethod
-    def gather(rows: DataFrame, kinds: Sequence[Blocks]) -> DataFrame:
+    def gather(kinds: Sequence[Blocks], rows: DataFrame) -> DataFrame:
+        """Carry each line number down, reduce every item to one row, and collect each plant's items by kind."""
         kind = first_match((blocks.rows, str(number)) for number, blocks in enumerate(kinds))
         cells = rows.where(any_of(blocks.rows for blocks in kinds)).selectExpr(
-            *PLANT, f"{kind} AS kind", "source_row", "line_item_num", "input_name", "value_raw", "value_num", "value_date"
+            *PLANT, f"{kind} AS kind", "source_row", "input_name", *_CONTENT
         )
         # Copies go first, so a plant is never more than its sheet rows. All later steps reuse this partitioning.
         numbered = derive(
             distinct_within(cells, PLANT),
-            item="last(line_item_num, true) OVER "
-            "(PARTITION BY run_id, technology, kind ORDER BY source_row ROWS UNBOUNDED PRECEDING)",
+            item=fill_down("line_item_num", [*PLANT, "kind"], "source_row"),
             is_header=first_match((f"kind = {number}", blocks.is_header) for number, blocks in enumerate(kinds)),
         )
 
         header = {name: value for blocks in kinds for name, value in blocks.header.items()}
         fields = {name: field for blocks in kinds for name, field in blocks.fields.items()}
-        header_entry = ", ".join(f"{value} AS {name}" for name, value in header.items())
         items = summarize(
             numbered.where("item IS NOT NULL"),
             [*PLANT, "kind", "item"],
-            headers=f"collect_set(IF(is_header, struct({header_entry}), NULL))",
+            headers=f"collect_set(IF(is_header, {struct_of(header)}, NULL))",
             has_details="bool_or(NOT is_header)",
             **{name: f"max(IF({field.when}, {field.value}, NULL))" for name, field in fields.items()},
         )
@@ -117,21 +120,22 @@ class Blocks:
         for number, blocks in enumerate(kinds):
             entry = ", ".join(["item AS line_item_num", *[f"header.{name}" for name in blocks.header], *blocks.fields])
             arrays[blocks.name] = f"collect_list(IF(kind = {number}, struct({entry}), NULL))"
-        return summarize(items.where("has_details").selectExpr("*", "explode_outer(headers) AS header"), PLANT, **arrays)
+        named_items = items.where("has_details").selectExpr("*", "explode_outer(headers) AS header")
+        return summarize(named_items, PLANT, **arrays)
 
 
 Part = Scope | Listing | Blocks
 
 
-def gather(raw: Mapping[str, DataFrame], parts: Sequence[Part]) -> list[DataFrame]:
-    """Frames keyed by plant that together hold the parts, the first part's frame first.
+def gatherers(parts: Sequence[Part]) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
+    """The scans that together give the parts, each as a raw table and the function that reduces it to plants.
 
-    Parts of the same kind and table share one scan.
+    Parts of the same kind and table share a scan. That of the first part comes first.
     """
     groups: dict[tuple[type, str], dict[str, Part]] = {}
     for part in parts:
         groups.setdefault((type(part), part.table), {})[part.name] = part
-    return [kind.gather(raw[table], list(group.values())) for (kind, table), group in groups.items()]
+    return [(table, partial(kind.gather, list(group.values()))) for (kind, table), group in groups.items()]
 
 
 def _number(label: str) -> Field:
@@ -321,7 +325,9 @@ PROPERTY_TAX = Scope(
     },
 )
 
-FRANCHISE_TAX = Scope("franchise_tax", _section("OPEX", 179, 179), {"franchise_tax_pct_revenue": Field("true", "value_num")})
+FRANCHISE_TAX = Scope(
+    "franchise_tax", _section("OPEX", 179, 179), {"franchise_tax_pct_revenue": Field("true", "value_num")}
+)
 
 OPERATING_LCS = Blocks(
     "operating_lcs",
@@ -352,7 +358,9 @@ OTHER_EXPENSES = Blocks(
     is_header=is_in("input_name", _EXPENSE_TYPES),
     header={
         "expense_name": "value_raw",
-        "expense_type": first_match((f"input_name = {literal(label)}", literal(kind)) for label, kind in _EXPENSE_TYPES.items()),
+        "expense_type": first_match(
+            (f"input_name = {literal(label)}", literal(kind)) for label, kind in _EXPENSE_TYPES.items()
+        ),
     },
     fields={
         **_EXPENSE_TERMS,

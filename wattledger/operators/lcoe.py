@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import cents, rounded
-from wattledger.functions.sql import derive, is_in, literal, summarize
+from wattledger.functions.sql import derive, is_in, literal, struct_of, summarize
 from wattledger.operators import inputs, opex, silver, tax
 from wattledger.operators.method import STANDARD, Depreciation, FacilityUnit, Method
 from wattledger.operators.portfolio import Portfolio
@@ -101,15 +99,15 @@ def facility_lcoe(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
     runs = summarize(
         _levelized(portfolio, method),
         ["run_id", *portfolio.lineage],
-        components=f"collect_list({_struct(component)})",
+        components=f"collect_list({struct_of(component)})",
         net_cost=cents("sum(lcoe_numerator_usd) + sum(total_fuel_usd)"),
         has_load="bool_or(technology = 'DTC')",
         load_kw_months="max(IF(technology = 'DTC', lcoe_denominator, NULL))",
         **{name: cents(total) for name, total in sums.items()},
-    ).join(portfolio.restrict(load_consumption(portfolio.raw["raw_lcoe_calcs"])), "run_id", "left")
+    ).join(portfolio.summary_of("raw_lcoe_calcs", load_consumption), "run_id", "left")
 
     has_facility = "has_load" if method.facility_unit == FacilityUnit.CAPACITY else "true"
-    with_facility = f"IF({has_facility}, array_append(components, {_struct(facility)}), components)"
+    with_facility = f"IF({has_facility}, array_append(components, {struct_of(facility)}), components)"
     rows = runs.selectExpr("run_id", *portfolio.lineage, f"inline({with_facility})")
     extra = [name for name in facility if name not in (*PLANT, *HEADLINE, *TOTALS)]
     return portfolio.result(rows, *PLANT, *HEADLINE, *TOTALS, *extra)
@@ -125,7 +123,9 @@ def _levelized(portfolio: Portfolio, method: Method) -> DataFrame:
     counted_months = "nullif(operating_months, 0)" if method.count_months_without_life else "NULL"
     kw_months = f"installed_capacity_mw * 1000 * nvl(useful_life_years * 12, {counted_months})"
     totals = derive(
-        lifetime_totals(portfolio, method), net_cost=NET_COST, units=f"IF({BY_ENERGY}, lifetime_generation_mwh, {kw_months})"
+        lifetime_totals(portfolio, method),
+        net_cost=NET_COST,
+        units=f"IF({BY_ENERGY}, lifetime_generation_mwh, {kw_months})",
     )
     return derive(
         totals,
@@ -152,7 +152,3 @@ def _facility_denominator(method: Method) -> dict[str, str]:
         "lcoe_denominator_unit": "'MWh'",
         "lcoe_denominator": rounded(consumption, 2),
     }
-
-
-def _struct(fields: Mapping[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

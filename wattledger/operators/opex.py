@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.months import last_whole_month, month_end, month_index
 from wattledger.functions.numbers import cents, escalation, rounded
-from wattledger.functions.sql import derive, first_match
+from wattledger.functions.sql import derive, first_match, struct_of
 from wattledger.operators import generation, inputs, silver
 from wattledger.operators.method import OpexSource
-from wattledger.operators.timeline import operating_spans
+from wattledger.operators.timeline import each_month, operating_spans
 
 
 @dataclass(frozen=True)
@@ -48,30 +48,45 @@ def _sum_in_cents(amounts: str) -> str:
     return f"aggregate({amounts}, 0D, (total, amount) -> total + {cents('amount')}, total -> {cents('total')})"
 
 
-_ITEM_GROWTH = escalation("item.terms.annual_escalation")
-
-# What an expense item costs in a month, by its unit. Prices escalate from operating year 1, whenever the item starts.
-_PRICE_BY_UNIT = {
-    "$/Yr": f"item.terms.yr1_rate * {_ITEM_GROWTH} / 12",
-    "$/Month": f"item.terms.yr1_rate * {_ITEM_GROWTH}",
-    "$/kW-mo": f"item.terms.yr1_rate * nvl({silver.COSTED_CAPACITY_MW}, 0) * 1000 * {_ITEM_GROWTH}",
-    "$/MWh": f"item.terms.yr1_rate * nvl(monthly_generation_mwh, 0) * {_ITEM_GROWTH}",
-    "$": "IF(month = item.opens, item.terms.yr1_rate, 0)",
+# An expense item's rate in dollars per year, month or MWh. A bare ``$`` is charged once; other units cost nothing.
+_RATE_BY_UNIT = first_match(
+    [
+        ("terms.unit IN ('$/Yr', '$/Month', '$/MWh')", "terms.yr1_rate"),
+        ("terms.unit = '$/kW-mo'", f"terms.yr1_rate * nvl({silver.COSTED_CAPACITY_MW}, 0) * 1000"),
+        ("terms.unit = '$' AND terms.start_date IS NOT NULL", "terms.yr1_rate"),
+    ],
+    otherwise="0",
+)
+_LAST_MONTH_IN_FORCE = f"nvl({month_index('terms.end_date')}, last_month)"
+
+# Units and dates are resolved once per plant, so that pricing a span is plain arithmetic.
+_ITEM = {
+    "rate": _RATE_BY_UNIT,
+    "is_per_mwh": "terms.unit = '$/MWh'",
+    "growth": "IF(terms.unit = '$', 1, 1 + nvl(terms.annual_escalation, 0))",
+    "months_per_charge": "IF(terms.unit = '$/Yr', 12D, 1D)",
+    "opens": f"nvl({month_index('terms.start_date')}, first_month)",
+    "closes": _LAST_MONTH_IN_FORCE,
+    "last_charge": f"least({_LAST_MONTH_IN_FORCE}, IF(terms.unit = '$', {month_index('terms.start_date')}, NULL))",
 }
-ITEM_PRICE = first_match([(f"item.terms.unit = '{unit}'", price) for unit, price in _PRICE_BY_UNIT.items()], otherwise="0")
-ACTIVE_ITEMS = "filter(items, item -> nvl(item.opens <= month, true) AND nvl(month <= item.closes, true))"
+
+# Prices escalate from operating year 1, whenever the item starts.
+_CHARGE = (
+    "item.rate * IF(item.is_per_mwh, nvl(monthly_generation_mwh, 0), 1) * pow(item.growth, operating_year_num - 1)"
+    " / item.months_per_charge"
+)
+_IS_CHARGED = "item.opens <= month AND month <= item.last_charge"
 
 
 def _line_items(counts: str) -> Component:
     """The sum of the expense items that have a unit, a positive rate and ``terms`` for which ``counts`` holds."""
     priced = f"filter(other_expenses, terms -> terms.unit IS NOT NULL AND terms.yr1_rate > 0 AND {counts})"
-    dated = f"struct(terms AS terms, {month_index('terms.start_date')} AS opens, {month_index('terms.end_date')} AS closes)"
-    edges = "array(item.opens, IF(item.terms.unit = '$', item.opens + 1, NULL), item.closes + 1)"
+    charges = f"transform(filter(items, item -> {_IS_CHARGED}), item -> {_CHARGE})"
     return Component(
-        amount=f"nvl({_sum_in_cents(f'transform({ACTIVE_ITEMS}, item -> {ITEM_PRICE})')}, 0)",
+        amount=f"nvl({_sum_in_cents(charges)}, 0)",
         parts=(inputs.OTHER_EXPENSES.filled(), inputs.ANY_UNIT_COST),
-        per_plant={"items": f"transform({priced}, terms -> {dated})"},
-        changes=[f"flatten(transform(items, item -> {edges}))"],
+        per_plant={"item_terms": priced, "items": f"transform({priced}, terms -> {struct_of(_ITEM)})"},
+        changes=["items.opens", "transform(items, item -> item.last_charge + 1)"],
     )
 
 
@@ -86,10 +101,8 @@ _OTHER_TOTAL_OR_ITEMS = replace(
     parts=(*ITEMS_BESIDE_TOTALS.parts, *_OTHER_TOTAL.parts),
 )
 
-_LEASE_BY_ACREAGE = Component(
-    f"IF(dollar_per_acre > 0 AND total_acres > 0, {_escalated('dollar_per_acre * total_acres', 'land_lease_escalator')}, 0)",
-    (inputs.LAND_LEASE,),
-)
+_RENT = _escalated("dollar_per_acre * total_acres", "land_lease_escalator")
+_LEASE_BY_ACREAGE = Component(f"IF(dollar_per_acre > 0 AND total_acres > 0, {_RENT}, 0)", (inputs.LAND_LEASE,))
 
 _SCHEDULED_LEASE = Component(
     "IF(technology NOT IN ('Gas', 'DTC') AND nvl(land_lease_toggle, 1) = 1,"
@@ -132,20 +145,27 @@ def _reservation(line: str) -> str:
 
 
 # The heat rate is entered in BTU per kWh. Pipeline capacity is paid by the day, so every month has its own cost.
-_FUEL_BURNED = "nvl(monthly_generation_mwh, 0) * (mmbtu_per_mwh / 1000) * gas_effective_fuel_price_per_mmbtu"
+_FUEL_BURNED = (
+    "nvl(monthly_generation_mwh, 0) * (mmbtu_per_mwh / 1000) * gas_effective_fuel_price_per_mmbtu"
+    f" * {escalation('fuel_price_escalation')}"
+)
 _FUEL = Component(
-    cents(f"nvl({_FUEL_BURNED} * {escalation('fuel_price_escalation')} + {_reservation('trunk')} + {_reservation('lateral')}, 0)"),
+    cents(f"nvl({_FUEL_BURNED} + {_reservation('trunk')} + {_reservation('lateral')}, 0)"),
     (inputs.GAS_OPEX, inputs.OPEX_RATES),
     silver.FUEL_RATES,
     changes=["IF(technology = 'Gas', sequence(first_month, last_month), NULL)"],
 )
 
-_LETTER = (
-    f"struct(terms.lc_amount_usd AS yearly_usd, terms.escalation AS growth, {month_index('terms.start_period')} AS opens,"
-    f" {last_whole_month('terms.end_period')} AS closes)"
+_LETTER = struct_of(
+    {
+        "yearly_usd": "terms.lc_amount_usd",
+        "escalation": "terms.escalation",
+        "opens": month_index("terms.start_period"),
+        "closes": last_whole_month("terms.end_period"),
+    }
 )
 _OPEN_LETTERS = "filter(letters, letter -> letter.opens <= month AND month <= letter.closes)"
-_LETTER_COSTS = f"transform({_OPEN_LETTERS}, letter -> letter.yearly_usd / 12 * {escalation('letter.growth')})"
+_LETTER_COSTS = f"transform({_OPEN_LETTERS}, letter -> letter.yearly_usd / 12 * {escalation('letter.escalation')})"
 _LETTERS_OF_CREDIT = Component(
     f"nvl({_sum_in_cents(_LETTER_COSTS)}, 0)",
     (inputs.OPERATING_LCS.filled(),),
@@ -198,6 +218,19 @@ def priced_spans(plants: DataFrame, components: Mapping[str, Component]) -> Data
     return derive(spans, **{name: component.amount for name, component in components.items()})
 
 
+def priced_items(plants: DataFrame, items: Component) -> DataFrame:
+    """One row per expense item and operating month in which it is in force, with its ``terms`` and ``amount_usd``."""
+    listed = derive(plants, **items.per_plant)
+    each_item = listed.selectExpr("*", "inline_outer(arrays_zip(item_terms, items)) AS (terms, item)")
+    in_force = derive(
+        each_item.where("item IS NOT NULL"),
+        first_month="greatest(first_month, item.opens)",
+        last_month="least(last_month, item.closes)",
+    ).where("first_month <= last_month")
+    spans = generation.with_generation(operating_spans(in_force, ["array(item.last_charge + 1)"]))
+    return each_month(derive(spans, amount_usd=f"IF({_IS_CHARGED}, {cents(_CHARGE)}, 0)"))
+
+
 def opex_spans(plants: DataFrame, source: OpexSource) -> DataFrame:
     """``priced_spans`` for all components of a source, with their total and a flag for missing inputs."""
     return derive(

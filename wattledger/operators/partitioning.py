@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import derive, summarize
 
-SALTS = 32
+SALTS = 1024
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks a heavy stage should have: the configured shuffle partitions, and at least one per core."""
+    spark = frame.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -17,13 +23,11 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     Adaptive execution sizes partitions by their bytes and cannot know that each row is about to become
     hundreds of months, so the partition count is fixed here.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
+    return frame.repartition(task_count(frame), key)
 
 
 def distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows, partitioned by ``keys``, for one shuffle instead of the two of ``distinct`` and ``repartition``.
+    """The distinct rows, partitioned by ``keys``, in one shuffle where ``distinct`` and ``repartition`` take two.
 
     Copies are dropped before the shuffle, so a load that was retried any number of times adds nothing to it.
     The distinct rows of a key travel as one array, so ``keys`` must identify part of a single sheet.
@@ -36,9 +40,9 @@ def distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join in which one key may hold a large share of ``many`` but only a few rows of ``few``.
 
-    The rows of a key are split over ``SALTS`` tasks by the column ``salt_by``, and each task gets its own copy
-    of that key's rows in ``few``.
+    The rows of a key are split by the column ``salt_by`` into up to ``SALTS`` shares, and each share gets its own
+    copy of that key's rows in ``few``. Copies are made only for shares that exist, so a small key needs few.
     """
     salted = derive(many, salt=f"pmod(xxhash64({salt_by}), {SALTS})")
-    copies = few.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS salt")
+    copies = salted.select(*keys, "salt").distinct().join(few, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

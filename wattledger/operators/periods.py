@@ -6,15 +6,19 @@ them are empty, so they are first cut into blocks and only the blocks with spend
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from wattledger.functions.sql import union_all
 from wattledger.functions.text import strict_number
 from wattledger.sources.tables import period_columns
 
+_MONTHS_PER_SLICE = 120
 _MONTHS_PER_BLOCK = 24
+_HAS_SPEND = "array_max(amounts) <> 0 OR array_min(amounts) <> 0"
 
 
 def spend_blocks(sheet: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -27,28 +31,36 @@ def spend_blocks(sheet: DataFrame, keep: Sequence[str]) -> DataFrame:
         dated = sheet.selectExpr(*keep, "filter(periods, period -> period.period_date IS NOT NULL) AS dated")
         return dated.selectExpr(*keep, "dated.period_date AS dates", "dated.amount AS amounts")
 
-    # Nested arrays make one projection, where ``unpivot`` would plan one for each of the hundreds of months.
-    blocks = list(batched(period_columns(types).items(), _MONTHS_PER_BLOCK))
-    amounts = ", ".join(f"array({', '.join(_as_double(name, types[name]) for name, _ in block)})" for block in blocks)
+    # Reading a very wide sheet in slices of columns gives more tasks, which all share the same small generated code.
+    months = [(_as_double(name, types[name]), date) for name, date in period_columns(types).items()]
+    count = max(1, round(len(months) / _MONTHS_PER_SLICE))
+    width = math.ceil(len(months) / count)
+    return union_all(_blocks(sheet, keep, months[n * width : (n + 1) * width], is_first=n == 0) for n in range(count))
+
+
+def spend_by_period(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of ``spend_blocks`` with ``period_date`` and ``amount``, for each month that has spend."""
+    months = blocks.selectExpr(*keep, "inline_outer(arrays_zip(dates, amounts)) AS (period_date, amount)")
+    return months.where("amount <> 0")
+
+
+def _blocks(sheet: DataFrame, keep: Sequence[str], months: Sequence[tuple[str, str]], is_first: bool) -> DataFrame:
+    """Nested arrays make one projection, where ``unpivot`` would plan one for each month."""
+    blocks = list(batched(months, _MONTHS_PER_BLOCK))
+    amounts = ", ".join(f"array({', '.join(amount for amount, _ in block)})" for block in blocks)
     dates = ", ".join(f"split('{' '.join(date for _, date in block)}', ' ')" for block in blocks)
     return (
         sheet.selectExpr(*keep, f"CAST(array({amounts}) AS array<array<double>>) AS blocks")
         .selectExpr(*keep, "posexplode_outer(blocks) AS (block, amounts)")
-        .selectExpr("*", "array_max(amounts) <> 0 OR array_min(amounts) <> 0 AS has_spend")
-        .where("block = 0 OR has_spend")
+        .where(f"nvl(block, 0) = 0 OR {_HAS_SPEND}" if is_first else _HAS_SPEND)
         .selectExpr(
             *keep,
-            f"IF(has_spend, try_cast(array({dates}) AS array<array<date>>)[block], NULL) AS dates",
-            "IF(has_spend, amounts, NULL) AS amounts",
+            f"IF({_HAS_SPEND}, try_cast(array({dates}) AS array<array<date>>)[block], NULL) AS dates",
+            f"IF({_HAS_SPEND}, amounts, NULL) AS amounts",
         )
     )
 
 
-def spend_by_period(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of ``spend_blocks`` with ``period_date`` and ``amount``, for each month that has spend."""
-    return blocks.selectExpr(*keep, "inline_outer(arrays_zip(dates, amounts)) AS (period_date, amount)").where("amount <> 0")
-
-
 def _as_double(column: str, kind: str) -> str:
     if kind == "double":
         return column

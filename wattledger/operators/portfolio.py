@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import capex, inputs
 from wattledger.operators.runs import distinct_runs
+from wattledger.operators.selection import Selection
 from wattledger.sources.tables import InputTables
 from wattledger.technologies import PLANT
 
@@ -23,12 +24,14 @@ class Portfolio:
 
     Args:
         raw: The raw tables by name. Only those that an operator needs have to be there.
-        only: If given, a frame whose ``run_id`` column lists the runs to keep.
+        only: If given, the ids of the runs to keep.
         lineage: Run attributes to carry into every result, such as ``FACT_LINEAGE``. They are attached to
             plants before those are expanded into months, so no monthly table is ever joined.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], only: DataFrame | None = None, lineage: Sequence[str] = ()) -> None:
+    def __init__(
+        self, raw: Mapping[str, DataFrame], only: Selection | None = None, lineage: Sequence[str] = ()
+    ) -> None:
         self.raw = raw
         self.only = only
         self.lineage = tuple(lineage)
@@ -40,31 +43,30 @@ class Portfolio:
 
     def runs(self, *attributes: str) -> DataFrame:
         """One row per run that has inputs."""
-        return self.restrict(distinct_runs(self.raw["raw_inputs"], *attributes))
+        return self.summary_of("raw_inputs", lambda rows: distinct_runs(rows, *attributes))
 
     def plants(self, *parts: inputs.Part) -> DataFrame:
         """One row with the columns of all parts for at least every plant that has the first part."""
-        pieces = map(self.restrict, inputs.gather(self.raw, parts))
+        pieces = [self.summary_of(table, gather) for table, gather in inputs.gatherers(parts)]
         plants = reduce(lambda gathered, piece: gathered.join(piece, PLANT, "left"), pieces)
         return self.stamp(plants, parts[0].rows if parts[0].table == "raw_inputs" else "true")
 
     def capex_spend(self) -> DataFrame:
         """Capital spend per plant and month."""
-        return self.restrict(capex.monthly_spend(self.raw["raw_capex"]))
+        return self.summary_of("raw_capex", capex.monthly_spend)
 
-    def restrict(self, aggregate: DataFrame) -> DataFrame:
-        """Keep the chosen runs of an aggregate.
-
-        Spark moves this filter down to the scan when the list of runs is small enough to broadcast. Otherwise
-        it stays above the aggregate, so raw rows are never shuffled just to be filtered.
-        """
-        return aggregate if self.only is None else aggregate.join(self.only.select("run_id"), "run_id", "left_semi")
+    def summary_of(self, table: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A per-run aggregate of a raw table, for the chosen runs. Raw rows are never shuffled just to be filtered."""
+        if self.only is None:
+            return aggregate(self.raw[table])
+        return self.only.finish(aggregate(self.only.narrow(self.raw[table])))
 
     def stamp(self, rows: DataFrame, witnesses: str = "true") -> DataFrame:
         """Add the lineage columns. ``witnesses`` may narrow the search to input rows that all the runs have."""
         if not self.lineage:
             return rows
-        return rows.join(self.restrict(distinct_runs(self.raw["raw_inputs"].where(witnesses), *self.lineage)), "run_id")
+        runs = self.summary_of("raw_inputs", lambda raw: distinct_runs(raw.where(witnesses), *self.lineage))
+        return rows.join(runs, "run_id")
 
     def result(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The given columns or expressions, followed by the lineage."""

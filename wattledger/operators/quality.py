@@ -11,7 +11,7 @@ from wattledger.functions.sql import array_of, derive, first_match, literal, sum
 from wattledger.functions.text import strict_number, trimmed
 from wattledger.operators import capex
 from wattledger.operators.partitioning import salted_join
-from wattledger.operators.runs import earliest_runs
+from wattledger.operators.runs import distinct_runs, earliest_runs
 from wattledger.sources.schemas import SCHEMAS
 from wattledger.technologies import PLANT
 
@@ -28,10 +28,14 @@ _RECORD_WITHIN_ROW = {
 }
 
 
-def table_census(tables: Mapping[str, DataFrame], runs: DataFrame, columns: Sequence[str] = (), **counts: str) -> DataFrame:
+def table_census(
+    tables: Mapping[str, DataFrame], runs: DataFrame, columns: Sequence[str] = (), **counts: str
+) -> DataFrame:
     """Each run's ``row_count`` in each table, zeros included, and any further ``counts`` over ``columns``."""
     counts = {"row_count": "count(*)", **counts}
-    rows = union_all(table.selectExpr("run_id", f"{literal(name)} AS table_name", *columns) for name, table in tables.items())
+    rows = union_all(
+        table.selectExpr("run_id", f"{literal(name)} AS table_name", *columns) for name, table in tables.items()
+    )
     expected = runs.selectExpr("*", f"explode({array_of(tables)}) AS table_name")
     found = expected.join(summarize(rows, ["run_id", "table_name"], **counts), ["run_id", "table_name"], "left")
     return derive(found, **{name: f"nvl({name}, 0)" for name in counts})
@@ -60,16 +64,22 @@ def ingest_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
 def run_completeness(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Each run's distinct rows per raw table, how many more were loaded twice, and whether it can be costed."""
     rows = union_all(
-        raw[name].selectExpr("run_id", "project_id", f"{number} AS tab", "source_row", f"{_RECORD_WITHIN_ROW[name]} AS record")
+        raw[name].selectExpr(
+            "run_id", "project_id", f"{number} AS tab", "source_row", f"{_RECORD_WITHIN_ROW[name]} AS record"
+        )
         for number, name in enumerate(MODEL_TABLES)
     )
     names = ("inputs_rows", "capex_rows", "opex_rows", "calcs_rows")
-    runs = summarize(
+    claims = summarize(
         summarize(rows, rows.columns, copies="count(*)"),
         ["run_id", "project_id"],
-        **{name: f"count_if(tab = {number})" for number, name in enumerate(names)},
+        votes="count(*)",
         repeated_rows="sum(copies - 1)",
+        **{name: f"count_if(tab = {number})" for number, name in enumerate(names)},
     )
+    # Stray rows that name another project are counted with their run, under the project that most rows name.
+    totals = {name: f"sum({name})" for name in (*names, "repeated_rows")}
+    runs = summarize(claims, ["run_id"], project_id="max(struct(votes, project_id)).project_id", **totals)
     return derive(runs, is_complete="inputs_rows > 0 AND capex_rows > 0 AND opex_rows > 0")
 
 
@@ -89,16 +99,22 @@ def capex_totals(raw_capex: DataFrame, tolerance: float = 0.001) -> DataFrame:
     )
     both = derive(stated.join(spent, PLANT, "left"), monthly_total_usd="nvl(monthly_total_usd, 0)")
     agree = f"abs(monthly_total_usd - sheet_total_usd) <= {literal(tolerance)} * abs(sheet_total_usd)"
-    return derive(both, status=first_match([("sheet_total_usd IS NULL", "'no_total'"), (agree, "'match'")], "'mismatch'"))
+    return derive(
+        both, status=first_match([("sheet_total_usd IS NULL", "'no_total'"), (agree, "'match'")], "'mismatch'")
+    )
 
 
 def workbook_lcoe_drift(raw_lcoe_calcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each workbook's own LCOE figures against those of its project's first run."""
-    stated = summarize(raw_lcoe_calcs, [*PLANT, "project_id", "pushed_at"], workbook_lcoe="max(lcoe_value)")
+    stated = summarize(raw_lcoe_calcs, PLANT, workbook_lcoe="max(lcoe_value)")
+    runs = distinct_runs(raw_lcoe_calcs, "project_id", "pushed_at")
     # A run states one figure per technology, so its figures fit in a small map.
-    runs = summarize(stated, ["project_id", "pushed_at", "run_id"], figures="collect_list(struct(technology, workbook_lcoe))")
-    baselines = earliest_runs(runs).selectExpr("project_id", "run_id AS baseline_run_id", "map_from_entries(figures) AS known")
-    compared = derive(salted_join(stated, baselines, ["project_id"], salt_by="run_id"), expected_lcoe="known[technology]")
+    figures = summarize(stated, ["run_id"], known="map_from_entries(collect_list(struct(technology, workbook_lcoe)))")
+    baselines = earliest_runs(runs).join(figures, "run_id").selectExpr(
+        "project_id", "run_id AS baseline_run_id", "known"
+    )
+    with_baseline = salted_join(runs, baselines, ["project_id"], salt_by="run_id")
+    compared = derive(stated.join(with_baseline, "run_id"), expected_lcoe="known[technology]")
     return compared.selectExpr(
         *PLANT,
         "baseline_run_id",
@@ -116,7 +132,9 @@ def reconcile_lcoe(results: DataFrame, raw_lcoe_calcs: DataFrame, tolerance: flo
     return derive(
         computed.join(stated, PLANT, "full"),
         lcoe_ratio="try_divide(computed_lcoe, workbook_lcoe)",
-        status=first_match([(f"{gap} IS NULL", "'unknown'"), (f"{gap} < {literal(tolerance)}", "'match'")], "'mismatch'"),
+        status=first_match(
+            [(f"{gap} IS NULL", "'unknown'"), (f"{gap} < {literal(tolerance)}", "'match'")], "'mismatch'"
+        ),
     )
 
 
@@ -132,7 +150,11 @@ def calendar_extent(runs: DataFrame, years: DataFrame, months: DataFrame) -> Dat
         driven_by_end="max(built_from_end_date)",
     )
     month_extent = summarize(
-        months, ["run_id"], total_months="count(*)", first_month="min(calendar_month_end)", last_month="max(calendar_month_end)"
+        months,
+        ["run_id"],
+        total_months="count(*)",
+        first_month="min(calendar_month_end)",
+        last_month="max(calendar_month_end)",
     )
     return (
         runs.join(year_extent, "run_id", "left")

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import cents
 from wattledger.functions.sql import derive, is_in, literal, running_total, summarize, union_all
-from wattledger.operators import facts, generation, inputs, lcoe, opex, silver, tax
+from wattledger.operators import facts, forecast, generation, inputs, lcoe, opex, silver, tax
 from wattledger.operators.method import OpexSource
 from wattledger.operators.partitioning import salted_join, spread
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.runs import distinct_runs, latest_runs
+from wattledger.operators.selection import Selection
 from wattledger.operators.timeline import scheduled
 from wattledger.technologies import CREDITED, FACILITY, PLANT
 
@@ -29,10 +30,12 @@ def current_model_runs(raw_inputs: DataFrame) -> DataFrame:
     return latest_runs(distinct_runs(candidates, "project_id", "pushed_at")).select("project_id", "run_id")
 
 
-def paired_capex(capex_inputs: DataFrame, model_runs: DataFrame) -> DataFrame:
-    """A forecast's monthly spend by category with the id of its model run. Projects without one are left out."""
-    models = model_runs.withColumnRenamed("run_id", "lcoe_run_id")
-    return salted_join(capex_inputs, models, ["project_id"], salt_by="run_id").selectExpr(
+def paired_capex(raw_forecast: DataFrame, raw_inputs: DataFrame) -> DataFrame:
+    """Each forecast's monthly spend by category with the id of its model run. Projects without one are left out."""
+    models = current_model_runs(raw_inputs).withColumnRenamed("run_id", "lcoe_run_id")
+    pairs = salted_join(distinct_runs(raw_forecast, "project_id"), models, ["project_id"], salt_by="run_id")
+    spend = forecast.capex_inputs(forecast.long_form(raw_forecast))
+    return spend.join(pairs.drop("project_id"), "run_id").selectExpr(
         "run_id AS forecast_run_id",
         "technology",
         "major_category",
@@ -44,9 +47,9 @@ def paired_capex(capex_inputs: DataFrame, model_runs: DataFrame) -> DataFrame:
     )
 
 
-def paired_model_runs(capex: DataFrame) -> DataFrame:
-    """The model runs that ``paired_capex`` uses. No other run needs to be costed."""
-    return capex.selectExpr("lcoe_run_id AS run_id").distinct()
+def paired_model_runs(capex: DataFrame) -> Selection:
+    """The model runs that a stored ``paired_capex`` uses. No other run needs to be costed."""
+    return Selection(capex.selectExpr("lcoe_run_id AS run_id").distinct())
 
 
 def carried_opex(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
@@ -71,7 +74,9 @@ def carried_generation(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
     """The model run's monthly output for each forecast. Plants are paired first and expanded into months after."""
     plants = scheduled(portfolio.plants(*generation.PARTS))
     months = facts.generating_months(spread(_for_each_forecast(capex, plants), "forecast_run_id"))
-    return months.select(*FORECAST_PLANT, "calendar_month_end", "lcoe_run_id", "operating_year_num", "monthly_generation_mwh")
+    return months.select(
+        *FORECAST_PLANT, "calendar_month_end", "lcoe_run_id", "operating_year_num", "monthly_generation_mwh"
+    )
 
 
 def tax_basis(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
@@ -97,11 +102,13 @@ def depreciation(bases: DataFrame, macrs_schedule: DataFrame) -> DataFrame:
 
 
 def levelized_cost(capex: DataFrame, bases: DataFrame, shields: DataFrame, model_results: DataFrame) -> DataFrame:
-    """The model run's ``facility_lcoe`` rows again with forecast capex and its tax benefits, beside the model's LCOE."""
+    """The model's ``facility_lcoe`` rows redone on forecast capex and its tax benefits, beside the model's LCOE."""
     credit = f"IF({is_in('technology', CREDITED)}, net_itc_usd, 0)"
     amounts = union_all(
         [
-            _capital_spend(capex).selectExpr(*FORECAST_PLANT, "monthly_spend_usd AS capex", "0D AS itc", "0D AS dep_shield"),
+            _capital_spend(capex).selectExpr(
+                *FORECAST_PLANT, "monthly_spend_usd AS capex", "0D AS itc", "0D AS dep_shield"
+            ),
             bases.selectExpr(*FORECAST_PLANT, "0D AS capex", f"{credit} AS itc", "0D AS dep_shield"),
             shields.selectExpr(*FORECAST_PLANT, "0D AS capex", "0D AS itc", "annual_dep_shield_usd AS dep_shield"),
         ]
@@ -112,7 +119,9 @@ def levelized_cost(capex: DataFrame, bases: DataFrame, shields: DataFrame, model
 
     rows = derive(rows, **{f"all_{name}": f"sum({name}) OVER (PARTITION BY forecast_run_id)" for name in names})
     is_facility = f"technology = {literal(FACILITY)}"
-    rows = derive(rows, **{f"total_{name}_usd": cents(f"nvl(IF({is_facility}, all_{name}, {name}), 0)") for name in names})
+    rows = derive(
+        rows, **{f"total_{name}_usd": cents(f"nvl(IF({is_facility}, all_{name}, {name}), 0)") for name in names}
+    )
     return derive(rows, net_cost=cents(lcoe.NET_COST)).selectExpr(
         *FORECAST_PLANT,
         "lcoe_run_id",
@@ -131,13 +140,14 @@ def levelized_cost(capex: DataFrame, bases: DataFrame, shields: DataFrame, model
 def spend_curves(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
     """Forecast and model capex side by side, per month and to date, in every month in which either spends."""
     keys = [*FORECAST_PLANT, "calendar_month_end", "lcoe_run_id"]
-    forecast = derive(_capital_spend(capex), calendar_month_end="forecast_date")
-    model = _for_each_forecast(capex, portfolio.capex_spend())
-    both = forecast.selectExpr(*keys, "monthly_spend_usd AS forecast", "0D AS model").unionByName(
-        model.selectExpr(*keys, "0D AS forecast", "monthly_capex_usd AS model")
+    planned = derive(_capital_spend(capex), calendar_month_end="forecast_date")
+    modelled = _for_each_forecast(capex, portfolio.capex_spend())
+    both = planned.selectExpr(*keys, "monthly_spend_usd AS forecast", "0D AS model").unionByName(
+        modelled.selectExpr(*keys, "0D AS forecast", "monthly_capex_usd AS model")
     )
+    by_plant = both.repartition(*FORECAST_PLANT)
     return derive(
-        summarize(both.repartition(*FORECAST_PLANT), keys, forecast_capex_usd="sum(forecast)", model_capex_usd="sum(model)"),
+        summarize(by_plant, keys, forecast_capex_usd="sum(forecast)", model_capex_usd="sum(model)"),
         cumulative_forecast_usd=running_total("forecast_capex_usd", FORECAST_PLANT, "calendar_month_end"),
         cumulative_model_usd=running_total("model_capex_usd", FORECAST_PLANT, "calendar_month_end"),
     )
@@ -146,7 +156,8 @@ def spend_curves(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
 def _for_each_forecast(capex: DataFrame, model_rows: DataFrame) -> DataFrame:
     """A copy of a model run's rows for each forecast that is paired with it."""
     pairs = capex.select("forecast_run_id", "lcoe_run_id").distinct()
-    return salted_join(pairs, model_rows.withColumnRenamed("run_id", "lcoe_run_id"), ["lcoe_run_id"], salt_by="forecast_run_id")
+    models = model_rows.withColumnRenamed("run_id", "lcoe_run_id")
+    return salted_join(pairs, models, ["lcoe_run_id"], salt_by="forecast_run_id")
 
 
 def _capital_spend(capex: DataFrame) -> DataFrame:

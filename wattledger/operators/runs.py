@@ -10,13 +10,15 @@ from wattledger.functions.sql import derive, first_match, literal, summarize, un
 
 
 def distinct_runs(rows: DataFrame, *attributes: str) -> DataFrame:
-    """One row per run, with attributes that the raw tables repeat on each of its rows."""
-    runs = rows.select("run_id", *attributes).distinct()
-    return _extreme(runs, ["run_id"], attributes, "max") if attributes else runs
+    """One row per run, with attributes that a raw table repeats on each row. Stray rows that disagree are outvoted."""
+    if not attributes:
+        return rows.select("run_id").distinct()
+    claims = summarize(rows, ["run_id", *attributes], votes="count(*)")
+    return _extreme(claims, ["run_id"], ["votes"], "max").drop("votes")
 
 
 def latest_runs(runs: DataFrame, by: Sequence[str] = ("project_id",)) -> DataFrame:
-    """The row of the most recently pushed run in each group. Also works on a stream."""
+    """The row of the most recently pushed run in each group."""
     return _extreme(runs, by, ("pushed_at", "run_id"), "max")
 
 

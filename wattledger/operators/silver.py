@@ -109,7 +109,9 @@ def opex_all_rates(portfolio: Portfolio) -> DataFrame:
     derived = {**SITE_AMOUNTS, **FUEL_RATES, **LOAD_RATES}
     plants = portfolio.plants(*SITE_RATES, inputs.CONTINGENCY, inputs.GAS_OPEX, inputs.DTC_OPEX.filled())
     plants = derive(plants.where(inputs.OPEX_RATES.flag), **derived)
-    return portfolio.result(plants, *PLANT, *field_names(*SITE_RATES, inputs.GAS_OPEX), "opex_contingency_pct", *derived)
+    return portfolio.result(
+        plants, *PLANT, *field_names(*SITE_RATES, inputs.GAS_OPEX), "opex_contingency_pct", *derived
+    )
 
 
 def generation_profile(portfolio: Portfolio) -> DataFrame:

@@ -63,4 +63,6 @@ def operating_spans(plants: DataFrame, changes: Sequence[str] = ()) -> DataFrame
 def each_month(spans: DataFrame) -> DataFrame:
     """Repeat every span for each of its months, adding ``calendar_month_end`` and ``operating_month_num``."""
     months = spans.selectExpr("*", "explode(sequence(month, month + months - 1)) AS this_month")
-    return derive(months, calendar_month_end=month_end("this_month"), operating_month_num="this_month - completion_month + 1")
+    return derive(
+        months, calendar_month_end=month_end("this_month"), operating_month_num="this_month - completion_month + 1"
+    )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wattledger.functions.months import month_index
 from wattledger.functions.numbers import present_value
-from wattledger.functions.sql import derive, literal, running_total, summarize
+from wattledger.functions.sql import array_of, derive, literal, running_total, struct_of, summarize
 from wattledger.operators import lcoe, silver
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import Portfolio
@@ -16,8 +17,9 @@ from wattledger.technologies import PLANT
 
 _AMOUNTS = ("capex_usd", "opex_usd", "fuel_usd", "itc_usd", "dep_shield_usd", "generation_mwh")
 
-# Halving the interval from 0 to 1 this often puts its middle within 1e-10 of a root.
-_BISECTIONS = 33
+# Returns are sought between 0 and 100% a year. Halving that range this often leaves an error below 4e-10.
+_DECAY_AT_100_PCT = math.log(2) / 12
+_BISECTIONS = 32
 
 
 def _net_cost(prefix: str = "") -> str:
@@ -25,8 +27,8 @@ def _net_cost(prefix: str = "") -> str:
 
 
 def _flow(month: str, months: str, **amounts: str) -> str:
-    columns = ", ".join(f"nvl({amounts.get(name, '0D')}, 0) AS {name}" for name in (*_AMOUNTS, "operating"))
-    return f"struct({month} AS month, {months} AS months, {columns})"
+    filled = {name: f"nvl({amounts.get(name, '0D')}, 0)" for name in (*_AMOUNTS, "operating")}
+    return struct_of({"month": month, "months": months, **filled})
 
 
 def cash_flows(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
@@ -68,7 +70,9 @@ def annual_cost_statement(plants: DataFrame) -> DataFrame:
         "*", "explode(sequence(month DIV 12, (month + months - 1) DIV 12)) AS calendar_year"
     )
     months_in_year = "(least(month + months, 12 * calendar_year + 12) - greatest(month, 12 * calendar_year))"
-    statement = summarize(years, [*PLANT, "calendar_year"], **{name: f"sum({name} * {months_in_year})" for name in _AMOUNTS})
+    statement = summarize(
+        years, [*PLANT, "calendar_year"], **{name: f"sum({name} * {months_in_year})" for name in _AMOUNTS}
+    )
     return derive(statement, cumulative_net_cost_usd=running_total(_net_cost(), PLANT, "calendar_year"))
 
 
@@ -76,12 +80,13 @@ def discounted_lcoe(plants: DataFrame) -> DataFrame:
     """LCOE of ``cash_flows`` with costs and output both discounted to the run's first month at its own rate."""
     rated = derive(plants, discount_rate="IF(run_discount_rate > -1, run_discount_rate, 0)")
     flows = rated.selectExpr(*PLANT, "discount_rate", "run_start_month", "capacity_mw", "inline(flows)")
+    kw_months = "max(capacity_mw) * 1000 * sum(operating * weight)"
     values = summarize(
         derive(flows, weight=present_value("discount_rate", "month - run_start_month", "months")),
         PLANT,
         discount_rate="max(discount_rate)",
         pv_cost_usd=f"sum({_net_cost()} * weight)",
-        pv_denominator=f"IF({lcoe.BY_ENERGY}, sum(generation_mwh * weight), max(capacity_mw) * 1000 * sum(operating * weight))",
+        pv_denominator=f"IF({lcoe.BY_ENERGY}, sum(generation_mwh * weight), {kw_months})",
     )
     return derive(values, discounted_lcoe="try_divide(pv_cost_usd, pv_denominator)")
 
@@ -92,26 +97,32 @@ def implied_return(plants: DataFrame, price_usd_per_mwh: float) -> DataFrame:
     It is found by bisection for plants that make money undiscounted but not at 100%. Others are left unsolved.
     """
     cash = f"{literal(float(price_usd_per_mwh))} * flow.generation_mwh - {_net_cost('flow.')}"
-    payment = f"struct(flow.month - run_start_month AS delay, flow.months AS months, {cash} AS cash)"
+    payment = struct_of(
+        {"delay": "double(flow.month - run_start_month)", "months": "double(flow.months)", "cash": cash}
+    )
     priced = derive(plants.where(lcoe.BY_ENERGY), payments=f"transform(flows, flow -> {payment})")
 
-    def value_at(rate: str) -> str:
-        weight = present_value(rate, "payment.delay", "payment.months")
-        return f"aggregate(payments, 0D, (total, payment) -> total + payment.cash * {weight})"
+    def total(amount: str) -> str:
+        return f"aggregate(payments, 0D, (total, payment) -> total + {amount})"
 
-    trial = "(low + pow(0.5D, step))"
-    lower_end = f"aggregate(sequence(1, {_BISECTIONS}), 0D, (low, step) -> IF({value_at(trial)} > 0, {trial}, low))"
-    bracketed = derive(priced, is_solved=f"{value_at('0D')} > 0 AND {value_at('1D')} < 0")
-    return bracketed.selectExpr(*PLANT, "is_solved", f"IF(is_solved, {lower_end} + pow(0.5D, {_BISECTIONS + 1}), NULL) AS irr")
+    def value_at(decay: str) -> str:
+        """The present value at a positive monthly ``decay``, up to a positive factor that all payments share."""
+        return total(f"payment.cash * exp(-{decay} * payment.delay) * -expm1(-{decay} * payment.months)")
+
+    steps = array_of(_DECAY_AT_100_PCT / 2**step for step in range(1, _BISECTIONS + 1))
+    root = f"aggregate({steps}, 0D, (low, step) -> IF({value_at('(low + step)')} > 0, low + step, low))"
+    is_bracketed = f"{total('payment.cash * payment.months')} > 0 AND {value_at(literal(_DECAY_AT_100_PCT))} < 0"
+    bracketed = derive(priced, is_solved=is_bracketed)
+    return bracketed.selectExpr(*PLANT, "is_solved", f"IF(is_solved, expm1(12 * {root}), NULL) AS irr")
 
 
 def lcoe_sensitivity(components: DataFrame, changes_pct: Sequence[int] = (-10, 10)) -> DataFrame:
     """Each component's LCOE after capex, opex or output moves. The tax benefits move with capex."""
-    shocks = ", ".join(
-        f"struct('{name}' AS driver, {change} AS change_pct)" for name in ("capex", "opex", "output") for change in changes_pct
-    )
-    capex, opex, output = (f"IF(driver = '{name}', 1 + change_pct / 100, 1)" for name in ("capex", "opex", "output"))
-    net_cost = f"(total_capex_usd - total_itc_usd - total_dep_shield_usd) * {capex} + total_opex_usd * {opex} - total_revenue_usd"
+    levers = ("capex", "opex", "output")
+    shocks = ", ".join(f"struct('{name}' AS driver, {pct} AS change_pct)" for name in levers for pct in changes_pct)
+    capex, opex, output = (f"IF(driver = '{name}', 1 + change_pct / 100, 1)" for name in levers)
+    net_capex = "(total_capex_usd - total_itc_usd - total_dep_shield_usd)"
+    net_cost = f"{net_capex} * {capex} + total_opex_usd * {opex} - total_revenue_usd"
     shocked = components.where("lcoe_usd_per_unit IS NOT NULL").selectExpr("*", f"inline(array({shocks}))")
     return shocked.selectExpr(
         *PLANT,

@@ -87,7 +87,12 @@ def period_headers(cells: DataFrame, tabs: Sequence[str] = (CAPEX_TAB, OPEX_TAB)
         _period_cells(cells, tabs).where(f"row_num = 1 AND {stripped('cell_text')} <> ''"),
         period_key=f"IF(kind = 'date', concat('period_', replace(cell_text, '-', '_')), {slug})",
     )
-    return summarize(headers, ["workbook_id", "tab", "period_key"], period_date=f"max_by({DATE_VALUE}, col_num)", col_num="max(col_num)")
+    return summarize(
+        headers,
+        ["workbook_id", "tab", "period_key"],
+        period_date=f"max_by({DATE_VALUE}, col_num)",
+        col_num="max(col_num)",
+    )
 
 
 def period_values(cells: DataFrame, tabs: Sequence[str] = (CAPEX_TAB, OPEX_TAB)) -> DataFrame:

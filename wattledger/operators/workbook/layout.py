@@ -53,7 +53,10 @@ class Layout:
     def row_type(self, tab: str, text_of: Callable[[int], str]) -> str:
         """An expression for the type that the first matching rule gives a row; null if none matches."""
         return first_match(
-            (f"{_MATCHERS[rule.match_kind]}({text_of(rule.col_num)}, {literal(rule.match_text)})", literal(rule.row_type))
+            (
+                f"{_MATCHERS[rule.match_kind]}({text_of(rule.col_num)}, {literal(rule.match_text)})",
+                literal(rule.row_type),
+            )
             for rule in self._rules
             if rule.tab == tab
         )

@@ -45,16 +45,15 @@ def content_fields(schema: Schema) -> Schema:
 def content_hashes(records: DataFrame, keys: Sequence[str], fields: Schema) -> DataFrame:
     """A ``content_hash`` that ignores row order, and the ``record_count``, for each tab that ``keys`` identify.
 
-    It is the start of the SHA-256 of the sorted ``name=value|...`` lines. That needs a tab's lines in one place,
-    so ``records`` must be free of copies, which leaves no more than one sheet can hold.
+    It is the start of the SHA-256 of the sorted ``name=value|...`` lines. That needs a tab's lines in one place.
+    Copies of a record are dropped before the shuffle, which leaves no more lines than one sheet can hold.
     """
     pairs = ", ".join(f"concat('{name}=', nvl({_as_text(name, kind)}, ''))" for name, kind in fields.items())
-    lines = records.repartition(*keys).selectExpr(*keys, f"concat_ws('|', {pairs}) AS line")
-    return summarize(
-        lines,
-        keys,
-        content_hash=r"left(sha2(array_join(sort_array(collect_list(line)), '\n'), 256), 12)",
-        record_count="count(*)",
+    position = ", ".join(name for name in _POSITION if name in records.columns)
+    lines = derive(records, line=f"concat_ws('|', {pairs})")
+    tabs = summarize(lines, keys, lines=f"sort_array(collect_set(struct(line, {position})).line)")
+    return tabs.selectExpr(
+        *keys, r"left(sha2(array_join(lines, '\n'), 256), 12) AS content_hash", "bigint(size(lines)) AS record_count"
     )
 
 
@@ -72,4 +71,5 @@ def stamp_lineage(records: DataFrame, runs: DataFrame, table: str, schema: Schem
 def _as_text(column: str, kind: str) -> str:
     if kind == "double":
         return plain_decimal(column)
-    return f"to_json({column})" if kind.startswith("array") else f"string({column})"
+    # A row's hundreds of months enter as their digest, which keeps the lines short.
+    return f"sha2(to_json({column}), 256)" if kind.startswith("array") else f"string({column})"

@@ -5,9 +5,12 @@ Formulas name sheet columns by letter, as ``cells.sheet_rows`` provides them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import derive, first_match, literal, summarize
+from wattledger.functions.sql import array_of, derive, fill_down, first_match, literal, summarize
 from wattledger.functions.text import WHITE_SPACE, leading_number, stripped, trimmed
 from wattledger.operators.workbook.cells import (
     HEADER_ROWS,
@@ -31,6 +34,8 @@ from wattledger.technologies import TECHNOLOGIES
 
 # Fixed positions in the workbook template. Ranges are inclusive.
 TECHNOLOGY_COLUMNS = dict(zip(TECHNOLOGIES, "EFGHI"))
+LCOE_COLUMN = 3
+LIFETIME_COLUMN = 4
 YEAR_HEADER_ROW = 5
 YEAR_COLUMNS = (7, 52)
 PRO_FORMA_ROWS = (3, 13)
@@ -51,7 +56,9 @@ def input_records(cells: DataFrame, layout: Layout) -> DataFrame:
     rows = _typed_rows(cells, layout, INPUTS_TAB, "ABCDEFGHI")
     rows = rows.where(f"text_D IS NOT NULL AND {layout.lookup(INPUTS_TAB, 'skip')} IS NULL")
     killed_by = trimmed(f"regexp_replace(text_A, r'(?i)^KILL{_SPACE}*[-–]?', '')")
-    values = ", ".join(f"'{name}', {input_value(f'text_{x}')}, number_{x}, date_{x}" for name, x in TECHNOLOGY_COLUMNS.items())
+    values = ", ".join(
+        f"'{name}', {input_value(f'text_{x}')}, number_{x}, date_{x}" for name, x in TECHNOLOGY_COLUMNS.items()
+    )
     labelled = derive(
         derive(rows, is_kill="nvl(text_A RLIKE '(?i)^KILL', false)"),
         section=f"nvl({layout.lookup(INPUTS_TAB, 'section')}, 'Unknown')",
@@ -116,39 +123,32 @@ def annual_result_records(cells: DataFrame, layout: Layout) -> DataFrame:
 
     Each carries the LCOE in column C of its technology's first row and the lifetime total in column D.
     """
+    metrics = _metric_rows(layout)
+    metric_rows = [metric.source_row for metric in metrics]
+    sheet = cells.where(f"tab = {literal(ANNUAL_RESULTS_TAB)} AND kind <> 'date'")
+    numbers = derive(sheet, number=leading_number("cell_text"))
+
     year = f"nullif(try_cast(regexp_substr({stripped('cell_text')}, '^[+-]?[0-9]+') AS bigint), 0)"
-    numbers = derive(cells.where(f"tab = {literal(ANNUAL_RESULTS_TAB)} AND kind <> 'date'"), number=leading_number("cell_text"))
-    metrics = [
-        (row, metric.range_name, layout.range_holding(ANNUAL_RESULTS_TAB, "technology", row))
-        for metric in layout.ranges(ANNUAL_RESULTS_TAB, "metric")
-        for row in range(metric.first_row, metric.last_row + 1)
-    ]
-
-    def down_the_metrics(rows: list[int | None], column: str = "col_num") -> str:
-        values = ", ".join(f"max(IF(row_num = {literal(row)} AND col_num = {column}, number, NULL))" for row in rows)
-        return f"CAST(array({values}) AS array<double>)"
-
-    metric_rows = [row for row, _, _ in metrics]
     years = summarize(
         numbers.where(f"col_num >= {YEAR_COLUMNS[0]} AND col_num <= {YEAR_COLUMNS[1]}"),
         ["workbook_id", "tab", "col_num"],
         year=f"max(IF(row_num = {YEAR_HEADER_ROW}, {year}, NULL))",
-        annual=down_the_metrics(metric_rows),
+        annual=_numbers_in(metric_rows),
     )
     margins = summarize(
-        numbers.where("col_num IN (3, 4)"),
+        numbers.where(f"col_num IN ({LCOE_COLUMN}, {LIFETIME_COLUMN})"),
         ["workbook_id"],
-        headline=down_the_metrics([block and block.first_row for _, _, block in metrics], column="3"),
-        lifetime=down_the_metrics(metric_rows, column="4"),
+        headline=_numbers_in([metric.lcoe_row for metric in metrics], f"col_num = {LCOE_COLUMN}"),
+        lifetime=_numbers_in(metric_rows, f"col_num = {LIFETIME_COLUMN}"),
     )
-    labels = ", ".join(f"({row}, {literal(block and block.range_name)}, {literal(name)})" for row, name, block in metrics)
-    labels = f"CAST(array({labels}) AS array<struct<source_row: bigint, technology: string, metric: string>>)"
-    grid = years.where("year IS NOT NULL").join(margins, "workbook_id", "left")
-    return grid.selectExpr("*", f"posexplode({labels}) AS (position, label)").selectExpr(
+    columns = years.where("year IS NOT NULL").join(margins, "workbook_id", "left")
+    return columns.selectExpr("*", f"posexplode({array_of(metric_rows)}) AS (position, row_num)").selectExpr(
         "workbook_id",
         "tab AS source_tab",
-        "label.*",
+        "bigint(row_num) AS source_row",
         "bigint(col_num) AS source_col",
+        f"string({array_of(metric.technology for metric in metrics)}[position]) AS technology",
+        f"string({array_of(metric.name for metric in metrics)}[position]) AS metric",
         "headline[position] AS lcoe_value",
         "lifetime[position] AS lifetime_total",
         "year",
@@ -215,8 +215,8 @@ def sign_off_records(cells: DataFrame, layout: Layout) -> DataFrame:
     rows = derive(
         _typed_rows(cells, layout, SIGN_OFF_TAB, "BCDEFGHIJ"), is_heading="rule_type <=> 'group' AND plain_D IS NULL"
     )
-    heading = "last(IF(is_heading, text_C, NULL), true) OVER (PARTITION BY workbook_id ORDER BY source_row ROWS UNBOUNDED PRECEDING)"
-    entries = derive(rows, heading=heading).where("NOT is_heading AND text_C IS NOT NULL AND nvl(plain_B, plain_D) IS NOT NULL")
+    headed = derive(rows, heading=fill_down("IF(is_heading, text_C, NULL)", ["workbook_id"], "source_row"))
+    entries = headed.where("NOT is_heading AND text_C IS NOT NULL AND nvl(plain_B, plain_D) IS NOT NULL")
     details = ("project", "case_name", "date_of_input", "source_file", "department", "owner", "sign_off")
     return entries.selectExpr(
         *_ADDRESS,
@@ -227,6 +227,30 @@ def sign_off_records(cells: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+class _Metric(NamedTuple):
+    source_row: int
+    name: str
+    technology: str | None
+    lcoe_row: int | None
+
+
+def _metric_rows(layout: Layout) -> list[_Metric]:
+    """The metric rows of the annual results, each with the technology whose block holds it."""
+    metrics = []
+    for rows in layout.ranges(ANNUAL_RESULTS_TAB, "metric"):
+        for row in range(rows.first_row, rows.last_row + 1):
+            block = layout.range_holding(ANNUAL_RESULTS_TAB, "technology", row)
+            technology, lcoe_row = (block.range_name, block.first_row) if block else (None, None)
+            metrics.append(_Metric(row, rows.range_name, technology, lcoe_row))
+    return metrics
+
+
+def _numbers_in(rows: Sequence[int | None], condition: str = "true") -> str:
+    """An aggregate that lists the group's ``number`` in each of the rows."""
+    values = ", ".join(f"max(IF(row_num = {literal(row)} AND {condition}, number, NULL))" for row in rows)
+    return f"CAST(array({values}) AS array<double>)"
+
+
 def _typed_rows(cells: DataFrame, layout: Layout, tab: str, columns: str) -> DataFrame:
     """The tab's sheet rows with ``rule_type``, the type that the label rules give them."""
     rows = sheet_rows(cells, [tab], [*columns, *map(column_letters, layout.rule_columns(tab))])

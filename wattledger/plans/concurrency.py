@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 
 def for_each(spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result]) -> dict[Key, Result]:

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.sql import derive, first_match, literal, summarize, union_all
+from wattledger.functions.sql import any_of, derive, first_match, literal, summarize, union_all
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans.concurrency import for_each
 from wattledger.plans.model import AUDIT_TABLE, CALENDAR_TABLES, audited_layers
 from wattledger.sources.tables import has_table, read_table
-from wattledger.sources.warehouse import Warehouse
 
 HEALTHY = "HEALTHY"
 UNHEALTHY = "NEEDS ATTENTION"
 
+ROW_COUNT = "row count"
+EXISTS = "exists"
+NULL_RUN_ID = "null run_id"
+RUN_PRESENT = "run_id present"
+
 _FILLED_RAW_TABLES = (*MODEL_TABLES, "macrs_schedule")
 
 # These tabs are pushed on demand, so their tables have to exist but may be empty.
 _OPTIONAL_RAW_TABLES = ("raw_pro_forma", "raw_sign_off")
 
-# What each kind of check observes in its table's counts, and when it passes.
-_CHECKS = {
-    "row count": ("all_rows", "all_rows > 0"),
-    "exists": ("NULL", "all_rows IS NOT NULL"),
-    "null run_id": ("rows_without_run", "rows_without_run = 0"),
-    "run_id present": ("rows_of_run", "rows_of_run > 0"),
+# What each check observes in its table's counts, and when it passes.
+_OBSERVED = {
+    ROW_COUNT: "IF(is_present, nvl(all_rows, 0), NULL)",
+    NULL_RUN_ID: "IF(has_run_ids, nvl(rows_without_run, 0), NULL)",
+    RUN_PRESENT: "IF(has_run_ids, nvl(rows_of_run, 0), NULL)",
 }
+_PASSES = {ROW_COUNT: "observed > 0", EXISTS: "is_present", NULL_RUN_ID: "observed = 0", RUN_PRESENT: "observed > 0"}
 
 
 def check_health(
@@ -43,62 +49,69 @@ def check_health(
     tables are looked for in the warehouse unless ``raw_location`` says otherwise.
     """
     layers = audited_layers(method)
-    built = [*(name for tables in layers.values() for name in tables), AUDIT_TABLE, *CALENDAR_TABLES]
+    built = [*(name for layer in layers.values() for name in layer), AUDIT_TABLE, *CALENDAR_TABLES]
     planned = {
-        "row count": [*built, *_FILLED_RAW_TABLES],
-        "exists": _OPTIONAL_RAW_TABLES,
-        "null run_id": list(layers["stg"]),
-        "run_id present": [] if run is None else list(layers["fct"]),
+        ROW_COUNT: [*built, *_FILLED_RAW_TABLES],
+        EXISTS: _OPTIONAL_RAW_TABLES,
+        NULL_RUN_ID: layers["stg"],
+        RUN_PRESENT: () if run is None else layers["fct"],
     }
-    warehouse, raw_location = Warehouse(spark, warehouse_location), raw_location or warehouse_location
 
     def find(name: str) -> DataFrame | None:
-        if name in built:
-            return warehouse.read(name) if warehouse.table(name).exists() else None
-        return read_table(spark, raw_location, name) if has_table(spark, raw_location, name) else None
-
-    tables = for_each(spark, [*planned["row count"], *planned["exists"]], find)
-    present = {name: table for name, table in tables.items() if table is not None}
-    keyed = {name for name, table in present.items() if "run_id" in table.columns}
-
-    def row_flags(name: str) -> DataFrame:
-        names = " OR ".join(f"{column} = {literal(run)}" for column in ("run_id", "run_label") if column in present[name].columns)
-        return present[name].selectExpr(
-            f"{literal(name)} AS table_name",
-            f"{'run_id IS NULL' if name in keyed and name in planned['null run_id'] else 'false'} AS without_run",
-            f"{names if name in keyed and name in planned['run_id present'] else 'false'} AS of_run",
-        )
+        location = warehouse_location if name in built else raw_location or warehouse_location
+        return read_table(spark, location, name) if has_table(spark, location, name) else None
 
-    no_rows = spark.sql("SELECT '' AS table_name, false AS without_run, false AS of_run WHERE false")
-    counts = summarize(
-        union_all([no_rows, *map(row_flags, present)]),
-        ["table_name"],
-        found="count(*)",
-        without_run="count_if(without_run)",
-        of_run="count_if(of_run)",
-    )
+    found = for_each(spark, [*planned[ROW_COUNT], *planned[EXISTS]], find)
+    tables = {name: table for name, table in found.items() if table is not None}
+    counts = _count_rows(spark, tables, planned, run)
+    return _judge(_checklist(spark, tables, planned).join(counts, "table_name", "left"))
+
+
+def _checklist(
+    spark: SparkSession, tables: Mapping[str, DataFrame], planned: Mapping[str, Collection[str]]
+) -> DataFrame:
     rows = ", ".join(
-        f"({literal(name)}, {literal(check)}, {name in present}, {name in keyed})" for check, names in planned.items() for name in names
+        f"({literal(name)}, {literal(check)}, {name in tables}, {name in tables and 'run_id' in tables[name].columns})"
+        for check, names in planned.items()
+        for name in names
     )
-    checks = spark.sql(f"SELECT * FROM VALUES {rows} AS checks(table_name, check_name, is_present, is_keyed)")
-    return _judge(
-        derive(
-            checks.join(counts, "table_name", "left"),
-            all_rows="IF(is_present, nvl(found, 0), NULL)",
-            rows_without_run="IF(is_keyed, nvl(without_run, 0), NULL)",
-            rows_of_run="IF(is_keyed, nvl(of_run, 0), NULL)",
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS checks(table_name, check_name, is_present, has_run_ids)")
+
+
+def _count_rows(
+    spark: SparkSession, tables: Mapping[str, DataFrame], planned: Mapping[str, Collection[str]], run: str | None
+) -> DataFrame:
+    """Count all tables in one job. A table's columns are read only if one of its checks needs them."""
+    flagged = [spark.sql("SELECT '' AS table_name, false AS without_run, false AS of_run WHERE false")]
+    for name, table in tables.items():
+        without_run = of_run = "false"
+        if "run_id" in table.columns and name in planned[NULL_RUN_ID]:
+            without_run = "run_id IS NULL"
+        if "run_id" in table.columns and name in planned[RUN_PRESENT]:
+            of_run = any_of(f"{key} = {literal(run)}" for key in ("run_id", "run_label") if key in table.columns)
+        flagged.append(
+            table.selectExpr(f"{literal(name)} AS table_name", f"{without_run} AS without_run", f"{of_run} AS of_run")
         )
+    return summarize(
+        union_all(flagged),
+        ["table_name"],
+        all_rows="count(*)",
+        rows_without_run="count_if(without_run)",
+        rows_of_run="count_if(of_run)",
     )
 
 
 def _judge(checks: DataFrame) -> DataFrame:
     """Decide each check and attach the verdict on all. There are about seventy, whatever the size of the tables."""
-    observed = first_match((f"check_name = {literal(name)}", value) for name, (value, _) in _CHECKS.items())
-    passes = first_match((f"check_name = {literal(name)}", condition) for name, (_, condition) in _CHECKS.items())
-    overall = derive(checks, observed=observed, passed=f"nvl({passes}, false)").selectExpr(
+    judged = derive(derive(checks, observed=_by_check(_OBSERVED)), passed=f"nvl({_by_check(_PASSES)}, false)")
+    overall = judged.selectExpr(
         "collect_list(struct(table_name, check_name, observed, passed)) AS checks",
         "count_if(passed) AS passed_checks",
         "count_if(NOT passed) AS failed_checks",
     )
     status = f"IF(failed_checks = 0, {literal(HEALTHY)}, {literal(UNHEALTHY)}) AS status"
     return overall.selectExpr("inline(checks)", "passed_checks", "failed_checks", status)
+
+
+def _by_check(formulas: Mapping[str, str]) -> str:
+    return first_match((f"check_name = {literal(check)}", formula) for check, formula in formulas.items())

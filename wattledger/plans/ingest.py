@@ -71,8 +71,8 @@ def push_workbooks(
     def push(name: str) -> DataFrame:
         extraction, table = EXTRACTIONS[name], warehouse.table(name)
         schema = {"workbook_id": "bigint", **SCHEMAS[name], **extraction.stored_extras}
-        waiting = table.lacking(runs, _WORKBOOK)
-        records = stamp_lineage(extraction.records(cells, template), waiting, name, {**schema, **extraction.landed_extras})
+        waiting, landed_schema = table.lacking(runs, _WORKBOOK), {**schema, **extraction.landed_extras}
+        records = stamp_lineage(extraction.records(cells, template), waiting, name, landed_schema)
         delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
         table.append(read_delivery(spark, delivery, schema))
         return table.read().selectExpr("workbook_id", "source_table AS table_name", "source_tab AS tab")
@@ -84,9 +84,9 @@ def push_workbooks(
 
 def workbook_lcoe(source: Mapping[str, DataFrame], method: Method = STANDARD) -> DataFrame:
     """Technology and facility LCOE of every pushed workbook, straight from its cells, without storing anything."""
-    template = Layout(source)
+    cells, template = source["sheet_cells"], Layout(source)
     # Two pushes in the same second under the same label share a run id, so the workbook id stands in for it.
-    raw = {name: derive(EXTRACTIONS[name].records(source["sheet_cells"], template), run_id="workbook_id") for name in MODEL_TABLES}
+    raw = {name: derive(EXTRACTIONS[name].records(cells, template), run_id="workbook_id") for name in MODEL_TABLES}
     results = lcoe.facility_lcoe(Portfolio({**raw, "macrs_schedule": source["macrs_schedule"]}), method)
     runs = assign_run_ids(source["pushes"]).select("workbook_id", "run_id")
     named = results.withColumnRenamed("run_id", "workbook_id").join(runs, "workbook_id")
@@ -97,10 +97,12 @@ def _report(cells: DataFrame, runs: DataFrame, stored: DataFrame, tables: Sequen
     sources = [(name, tab) for name in tables for tab in EXTRACTIONS[name].tabs]
     pairs = ", ".join(f"{literal(name)}, {literal(tab)}" for name, tab in sources)
     expected = runs.selectExpr("workbook_id", "run_id", f"stack({len(sources)}, {pairs}) AS (table_name, tab)")
-    present = summarize(cells.where(is_in("tab", {tab for _, tab in sources})), ["workbook_id", "tab"], cells="count(*)")
+    wanted_cells = cells.where(is_in("tab", [tab for _, tab in sources]))
+    present = summarize(wanted_cells, ["workbook_id", "tab"], cells="count(*)")
     loaded = summarize(stored, stored.columns, records="count(*)")
     status = first_match([("records > 0", "'loaded'"), ("cells > 0", "'empty'")], otherwise="'missing'")
-    return expected.join(present, ["workbook_id", "tab"], "left").join(loaded, stored.columns, "left").selectExpr(
+    outcomes = expected.join(present, ["workbook_id", "tab"], "left").join(loaded, stored.columns, "left")
+    return outcomes.selectExpr(
         "workbook_id",
         "tab",
         "run_id",

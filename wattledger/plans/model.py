@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +14,9 @@ from wattledger.functions.sql import derive, first_match, is_in, literal, summar
 from wattledger.operators import calendars, facts, lcoe, silver, staging
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import FACT_LINEAGE, STAGING_LINEAGE, Portfolio
-from wattledger.operators.quality import MODEL_TABLES, table_census
+from wattledger.operators.quality import table_census
 from wattledger.operators.runs import distinct_runs, latest_runs, run_statuses
+from wattledger.operators.selection import Selection
 from wattledger.plans.concurrency import for_each
 from wattledger.plans.prepared import PreparedPortfolio
 from wattledger.sources.scratch import Scratch
@@ -28,11 +30,13 @@ Tables = Mapping[str, Callable[[Portfolio], DataFrame]]
 
 AUDIT_TABLE = "run_audit"
 STARTED_TABLE = "started_runs"
+LATEST_TABLE = "latest_runs"
 RESULT_TABLES = ("lcoe_component", "lcoe_facility")
 CALENDAR_TABLES: Tables = {"dim_year": calendars.dim_year, "dim_month": calendars.dim_month}
 
 
 def silver_tables(method: Method = STANDARD) -> Tables:
+    """How each calculation-ready table is built."""
     return {
         "project_inputs": silver.project_inputs,
         "capex_components": silver.capex_components,
@@ -44,6 +48,7 @@ def silver_tables(method: Method = STANDARD) -> Tables:
 
 
 def fact_tables(method: Method = STANDARD) -> Tables:
+    """How each fact table is built, including its creation time."""
     builders = {
         "timeline_monthly": facts.timeline_monthly,
         "generation_monthly": facts.generation_monthly,
@@ -68,6 +73,19 @@ def replace_tables(portfolio: Portfolio, warehouse: Warehouse, tables: Tables) -
     return _write_tables(portfolio, warehouse, tables, lambda name, table, rows: table.replace(rows))
 
 
+def build_staging(portfolio: Portfolio, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the twenty staging tables from one pass over the raw tables."""
+    with Scratch(warehouse.spark) as scratch:
+        return replace_tables(PreparedPortfolio(portfolio, scratch), warehouse, staging.TABLES)
+
+
+def build_silver(portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD) -> dict[str, DataFrame]:
+    """Replace the six calculation-ready tables. They need nothing from the opex tab."""
+    with Scratch(warehouse.spark) as scratch:
+        staged = PreparedPortfolio(portfolio, scratch, with_opex_tab=False)
+        return replace_tables(staged, warehouse, silver_tables(method))
+
+
 def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: Method = STANDARD) -> DataFrame:
     """Add the runs that one fact table lacks, with their lineage, and return the table."""
     table = warehouse.table(name)
@@ -90,7 +108,7 @@ def build_runs(
     audited = {name: build for tables in layers.values() for name, build in tables.items()}
     with Scratch(warehouse.spark) as scratch:
         prepared = PreparedPortfolio(portfolio, scratch)
-        stored = _write_tables(prepared, warehouse, {**audited, **CALENDAR_TABLES}, write)
+        stored = _write_tables(prepared, warehouse, {**CALENDAR_TABLES, **audited}, write)
         counts = table_census({name: stored[name] for name in audited}, prepared.runs("run_label", "run_type"))
         audit = derive(
             counts,
@@ -111,7 +129,9 @@ class CatchUp:
     runs: DataFrame
 
 
-def process_new_runs(spark: SparkSession, raw_location: str, warehouse_location: str, method: Method = STANDARD) -> CatchUp:
+def process_new_runs(
+    spark: SparkSession, raw_location: str, warehouse_location: str, method: Method = STANDARD
+) -> CatchUp:
     """Build every run that is not finished, all in one pass.
 
     A run is finished once it has audit rows, which are written last, or if the ``run_log`` of earlier sessions
@@ -119,57 +139,67 @@ def process_new_runs(spark: SparkSession, raw_location: str, warehouse_location:
     stopped one may have left behind. A pass that follows no failure only appends.
     """
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
+    _refuse_shared_warehouse(warehouse, LATEST_TABLE, "refresh_latest_runs")
     statuses = Scratch(spark).keep(run_statuses(raw["raw_inputs"], _progress_events(raw_location, raw, warehouse)))
-    pending = statuses.where("status <> 'skipped'").select("run_id")
-    tally = statuses.selectExpr(
-        "count_if(status = 'skipped') AS skipped",
-        "count_if(status <> 'skipped') AS pending",
-        "count_if(status = 'restarted') AS restarted",
-        "min(IF(status = 'skipped', NULL, run_id)) AS lowest",
-        "max(IF(status = 'skipped', NULL, run_id)) AS highest",
-    ).first()
-    _log.info("building %d runs (%d restarted), skipping %d", tally.pending, tally.restarted, tally.skipped)
-    if not tally.pending:
-        return CatchUp(0, tally.skipped, derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)"))
-
-    warehouse.table(STARTED_TABLE).append_new(pending)
-    # Run ids start with the push time, so this range lets Parquet skip the files of long-finished runs.
-    in_range = f"run_id >= {literal(tally.lowest)} AND run_id <= {literal(tally.highest)}"
-    recent = InputTables(spark, raw_location, **{name: raw[name].where(in_range) for name in MODEL_TABLES})
-    leftovers = statuses.where("status = 'restarted'").select("run_id") if tally.restarted else None
-    stored = build_runs(Portfolio(recent, only=pending), warehouse, method, leftovers)
+    counts = Counter(dict(statuses.groupBy("status").count().collect()))
+    _log.info("runs by status: %s", dict(counts))
+    pending = Selection(statuses.where("status <> 'skipped'").select("run_id"))
+    if not pending.count:
+        return CatchUp(
+            0, counts["skipped"], derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)")
+        )
 
-    months = summarize(stored["timeline_monthly"], ["run_id"], months="count(*)")
-    headline = stored["lcoe_facility"].where(f"technology = {literal(FACILITY)}").select("run_id", "lcoe_usd_per_unit")
-    report = statuses.join(months, "run_id", "left").join(headline, "run_id", "left").selectExpr(
-        *statuses.columns, "IF(status = 'skipped', NULL, nvl(months, 0)) AS timeline_rows", "lcoe_usd_per_unit AS facility_lcoe"
-    )
-    return CatchUp(tally.pending, tally.skipped, report)
+    warehouse.table(STARTED_TABLE).append_new(pending.keys)
+    leftovers = statuses.where("status = 'restarted'").select("run_id") if counts["restarted"] else None
+    stored = build_runs(Portfolio(raw, only=pending), warehouse, method, leftovers)
+    return CatchUp(pending.count, counts["skipped"], _stored_headlines(statuses, stored))
 
 
-def refresh_latest_runs(spark: SparkSession, raw_location: str, warehouse_location: str, method: Method = STANDARD) -> DataFrame:
+def refresh_latest_runs(
+    spark: SparkSession, raw_location: str, warehouse_location: str, method: Method = STANDARD
+) -> DataFrame:
     """Rebuild the warehouse for each project's newest run, and return those runs' stored LCOE with their project.
 
     Staging, silver and the calendars end up holding only these runs. The facts keep their history: the runs are
-    appended, in place of any rows they had before. The result tables become SQL views. Because it drops older
-    runs from staging, give this job a warehouse of its own rather than that of ``process_new_runs``.
+    appended, in place of any rows they had before. The result tables become SQL views.
     """
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
-    chosen = warehouse.table("latest_runs")
+    _refuse_shared_warehouse(warehouse, STARTED_TABLE, "process_new_runs")
+    chosen = warehouse.table(LATEST_TABLE)
     chosen.replace(latest_runs(distinct_runs(raw["raw_inputs"], "project_id", "pushed_at")))
     newest = chosen.read().select("project_id", "run_id")
-    history = fact_tables(method)
+    selection, history = Selection(newest.select("run_id")), fact_tables(method)
 
     def write(name: str, table: Table, rows: DataFrame) -> str:
-        return table.replace_keys(newest.select("run_id"), rows) if name in history else table.replace(rows)
+        return table.replace_keys(selection.keys, rows) if name in history else table.replace(rows)
 
     with Scratch(spark) as scratch:
-        tables = {**history, **silver_tables(method), **staging.TABLES, **CALENDAR_TABLES}
-        stored = _write_tables(PreparedPortfolio(Portfolio(raw, only=newest), scratch), warehouse, tables, write)
+        tables = {**CALENDAR_TABLES, **history, **silver_tables(method), **staging.TABLES}
+        stored = _write_tables(PreparedPortfolio(Portfolio(raw, only=selection), scratch), warehouse, tables, write)
     warehouse.register_views(RESULT_TABLES)
     return newest.join(stored["lcoe_facility"], "run_id")
 
 
+def _refuse_shared_warehouse(warehouse: Warehouse, mark: str, other_job: str) -> None:
+    """One job keeps every run in staging and the other only the newest, so each would spoil the other's tables."""
+    if warehouse.table(mark).exists():
+        raise ValueError(f"{warehouse.location} is maintained by {other_job}; give this job a warehouse of its own")
+
+
+def _stored_headlines(statuses: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    months = summarize(stored["timeline_monthly"], ["run_id"], months="count(*)")
+    facilities = stored["lcoe_facility"].where(f"technology = {literal(FACILITY)}")
+    return (
+        statuses.join(months, "run_id", "left")
+        .join(facilities.select("run_id", "lcoe_usd_per_unit"), "run_id", "left")
+        .selectExpr(
+            *statuses.columns,
+            "IF(status = 'skipped', NULL, nvl(months, 0)) AS timeline_rows",
+            "lcoe_usd_per_unit AS facility_lcoe",
+        )
+    )
+
+
 def _write_tables(
     portfolio: Portfolio, warehouse: Warehouse, tables: Tables, write: Callable[[str, Table, DataFrame], str]
 ) -> dict[str, DataFrame]:

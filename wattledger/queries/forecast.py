@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import forecast, reforecast
 from wattledger.operators.portfolio import Portfolio
-from wattledger.plans.forecast import LONG_TABLE, append_roll_up, paired_forecasts, refresh_reforecast_tables
+from wattledger.plans.forecast import LONG_TABLE, append_roll_up, refresh_reforecast_tables
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, read_table
 from wattledger.sources.warehouse import Warehouse
@@ -106,7 +106,7 @@ def reforecast_lcoe(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_model_capex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast's spend curve against its model run's capex curve, by month and to date."""
     raw = InputTables(spark, data_dir)
-    capex = Scratch(spark).keep(paired_forecasts(raw))
+    capex = Scratch(spark).keep(reforecast.paired_capex(raw["raw_forecast"], raw["raw_inputs"]))
     return reforecast.spend_curves(capex, Portfolio(raw, only=reforecast.paired_model_runs(capex)))
 
 

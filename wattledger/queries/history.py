@@ -30,7 +30,7 @@ def input_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content hash of each run's inputs, which shows pushes that changed nothing."""
-    return history.snapshot_fingerprints(read_table(spark, data_dir, "raw_inputs"))
+    return history.snapshot_fingerprints(read_table(spark, data_dir, "raw_inputs"), Scratch(spark))
 
 
 def scenario_families(spark: SparkSession, data_dir: str) -> DataFrame:

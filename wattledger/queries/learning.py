@@ -19,4 +19,6 @@ def lcoe_screening_model(spark: SparkSession, data_dir: str, model_path: str | N
 def suggest_account_category(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn spend categories from coded forecast lines, and suggest one for every line."""
     scratch = Scratch(spark)
-    return categories.train(read_table(spark, data_dir, "raw_forecast"), model_path or f"{scratch.location}/model", scratch)
+    return categories.train(
+        read_table(spark, data_dir, "raw_forecast"), model_path or f"{scratch.location}/model", scratch
+    )

@@ -1,6 +1,7 @@
 -- uses: distinct_records
 SELECT
-    run_id, project_id,
+    run_id,
+    mode(project_id) AS project_id,
     count(*) FILTER (table_name = 'raw_inputs') AS inputs_rows,
     count(*) FILTER (table_name = 'raw_capex') AS capex_rows,
     count(*) FILTER (table_name = 'raw_opex') AS opex_rows,
@@ -8,4 +9,4 @@ SELECT
     sum(copies - 1)::BIGINT AS repeated_rows,
     least(inputs_rows, capex_rows, opex_rows) > 0 AS is_complete
 FROM distinct_records
-GROUP BY run_id, project_id
+GROUP BY run_id

@@ -1,11 +1,17 @@
 -- uses: stated_lcoe
-WITH stated AS (
-    SELECT *, first(run_id) OVER (PARTITION BY project_id ORDER BY pushed_at, run_id) AS baseline_run_id
-    FROM stated_lcoe
+WITH runs AS (
+    SELECT
+        run_id,
+        first(run_id) OVER (PARTITION BY mode(project_id) ORDER BY mode(pushed_at), run_id) AS baseline_run_id
+    FROM raw_lcoe_calcs
+    GROUP BY run_id
+),
+baselines AS (
+    SELECT run_id AS baseline_run_id, technology, workbook_lcoe AS expected_lcoe FROM stated_lcoe
 )
 SELECT
-    stated.run_id, stated.technology, baseline_run_id, stated.workbook_lcoe,
-    baseline.workbook_lcoe AS expected_lcoe,
-    abs(stated.workbook_lcoe - expected_lcoe) < 0.01 AS is_match
-FROM stated
-LEFT JOIN stated_lcoe AS baseline ON baseline.run_id = baseline_run_id AND baseline.technology = stated.technology
+    run_id, technology, baseline_run_id, workbook_lcoe, expected_lcoe,
+    abs(workbook_lcoe - expected_lcoe) < 0.01 AS is_match
+FROM stated_lcoe
+JOIN runs USING (run_id)
+LEFT JOIN baselines USING (baseline_run_id, technology)

@@ -17,7 +17,8 @@ def stg_model_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_project_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milestone dates and useful life per run and technology, with the run's project, type and push time."""
     portfolio = Portfolio.load(spark, data_dir, lineage=("project_id", "run_type", "pushed_at"))
-    return staging.scoped_inputs(portfolio, (inputs.TIMELINE,)).selectExpr(*PLANT, *portfolio.lineage, *inputs.TIMELINE.fields)
+    milestones = staging.scoped_inputs(portfolio, (inputs.TIMELINE,))
+    return milestones.selectExpr(*PLANT, *portfolio.lineage, *inputs.TIMELINE.fields)
 
 
 def stg_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import lcoe, runs, staging
+from wattledger.operators import lcoe, runs
 from wattledger.operators.portfolio import FACT_LINEAGE, Portfolio
 from wattledger.operators.quality import table_census
 from wattledger.plans import model
 from wattledger.plans.health import check_health
-from wattledger.plans.prepared import PreparedPortfolio
-from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import read_table
 from wattledger.sources.warehouse import Warehouse
 
@@ -18,19 +16,20 @@ from wattledger.sources.warehouse import Warehouse
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that the next catch-up would build, and whether each was started before."""
     statuses = runs.run_statuses(read_table(spark, data_dir, "raw_inputs"), read_table(spark, data_dir, "run_log"))
-    return statuses.where("status <> 'skipped'").selectExpr("run_id", "first_pushed_at", "status = 'restarted' AS was_started")
+    pending = statuses.where("status <> 'skipped'")
+    return pending.selectExpr("run_id", "first_pushed_at", "status = 'restarted' AS was_started")
 
 
 def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the twenty staging tables and count each run's stored rows."""
-    portfolio = PreparedPortfolio(Portfolio.load(spark, data_dir), Scratch(spark))
-    return table_census(model.replace_tables(portfolio, Warehouse.fresh(spark), staging.TABLES), portfolio.runs())
+    stored = model.build_staging(Portfolio.load(spark, data_dir), Warehouse.fresh(spark))
+    return table_census(stored, stored["stg_model_controls"].select("run_id"))
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six calculation-ready tables and count each run's stored rows and technologies."""
-    portfolio = PreparedPortfolio(Portfolio.load(spark, data_dir), Scratch(spark), with_opex_tab=False)
-    stored = model.replace_tables(portfolio, Warehouse.fresh(spark), model.silver_tables())
+    portfolio = Portfolio.load(spark, data_dir)
+    stored = model.build_silver(portfolio, Warehouse.fresh(spark))
     return table_census(stored, portfolio.runs(), ["technology"], technology_count="count(DISTINCT technology)")
 
 

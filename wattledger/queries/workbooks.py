@@ -103,7 +103,9 @@ def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed opex files, and show each file's verdict beside the rows and total that the table now holds."""
     warehouse = Warehouse.fresh(spark)
     files = snapshots.load_snapshots(read_table(spark, data_dir, "landed_lines"), warehouse, "raw_opex")
-    stored = summarize(warehouse.read("raw_opex"), snapshots.FILE, found="count(*)", total=f"sum({strict_number('total_value')})")
+    stored = summarize(
+        warehouse.read("raw_opex"), snapshots.FILE, found="count(*)", total=f"sum({strict_number('total_value')})"
+    )
     return files.join(stored, snapshots.FILE, "left").selectExpr(
         *files.columns, "nvl(found, 0) AS loaded_rows", "total AS total_value_sum"
     )

@@ -27,6 +27,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob. The other names never leave the JVM."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

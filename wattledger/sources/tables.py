@@ -35,7 +35,10 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream that picks up files as they are added to the folder."""
+    """Read ``<name>.parquet`` as a stream that picks up files as they are added to the folder.
+
+    A stream's schema is fixed when it starts, so restart it before delivering files with further month columns.
+    """
     path = _export(location, name)
     reader = spark.readStream.schema(_schema(spark, path, name))
     if files_per_batch:

@@ -33,6 +33,8 @@ _RUN = ("run_id",)
 
 @dataclass(frozen=True)
 class _Version:
+    """What a version file says. ``key`` names the columns by which the ``replacing_loads`` drop earlier rows."""
+
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
@@ -123,10 +125,10 @@ class Table:
 
     def _version(self) -> _Version:
         folder = f"{self.location}/_versions"
-        published = [name for name in SharedPath(self._spark, folder).names() if name.endswith(".json")]
-        if not published:
+        newest = SharedPath(self._spark, folder).last_name("*.json")
+        if newest is None:
             return _Version(partition_by=self._partition_by)
-        return _Version(**json.loads(SharedPath(self._spark, f"{folder}/{published[-1]}").read_text()))
+        return _Version(**json.loads(SharedPath(self._spark, f"{folder}/{newest}").read_text()))
 
     def _scan(self, parent: str, loads: Sequence[str], columns: dict[str, str]) -> DataFrame:
         reader = self._spark.read.schema(ddl({**columns, "load": "string"})).option("basePath", parent)

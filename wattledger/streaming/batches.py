@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.sql import literal
+from wattledger.operators.selection import Selection
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Table
 
 
-def merging_writer(stream: DataFrame, result: Table, merge: Callable[[DataFrame, str, Scratch], None]) -> DataStreamWriter:
+def merging_writer(
+    stream: DataFrame, result: Table, merge: Callable[[DataFrame, str, Scratch], None]
+) -> DataStreamWriter:
     """A writer that calls ``merge`` with each batch, its name and a scratch folder, and saves its progress.
 
     ``merge`` must write ``result`` last and under the batch's name. After a stop Spark delivers the unconfirmed
@@ -32,20 +34,11 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class Touched:
-    """The distinct values of a key column in one batch."""
+def touched(rows: DataFrame, column: str, scratch: Scratch) -> Selection:
+    """The distinct values of a key column in a batch."""
+    return Selection(scratch.keep(rows.select(column).distinct()))
 
-    def __init__(self, rows: DataFrame, column: str, scratch: Scratch) -> None:
-        self.keys = scratch.keep(rows.select(column).distinct())
-        self._column = column
-        lowest, highest = self.keys.selectExpr(f"min({column})", f"max({column})").first()
-        # Run ids and file paths start with their date, so this range lets Parquet skip most of a table's history.
-        self.in_range = f"{column} >= {literal(lowest)} AND {column} <= {literal(highest)}"
 
-    def rows_in(self, table: Table) -> DataFrame:
-        """The table's rows for these keys."""
-        return table.read().where(self.in_range).join(self.keys, self._column, "left_semi")
-
-    def with_stored(self, rows: DataFrame, table: Table) -> DataFrame:
-        """``rows`` together with what the table holds for these keys, if it exists yet."""
-        return rows.unionByName(self.rows_in(table)) if table.exists() else rows
+def with_stored(rows: DataFrame, table: Table, keys: Selection) -> DataFrame:
+    """``rows`` together with what the table holds for the keys, if it exists yet."""
+    return rows.unionByName(keys.finish(keys.narrow(table.read()))) if table.exists() else rows

@@ -9,7 +9,7 @@ from wattledger.functions.sql import summarize
 from wattledger.operators import forecast
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import Touched, merging_writer
+from wattledger.streaming.batches import merging_writer, touched, with_stored
 from wattledger.technologies import PLANT
 
 RESULT_TABLE = "live_forecast_rollup"
@@ -23,10 +23,12 @@ def maintain_forecast_rollup(raw_forecast: DataFrame, warehouse: Warehouse) -> D
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         lines = forecast.with_category(forecast.long_form(rows))
-        added = scratch.keep(summarize(lines, _GROUP, monthly_spend_usd="sum(monthly_spend_usd)", source_line_count="count(*)"))
-        runs = Touched(added, "run_id", scratch)
+        added = scratch.keep(
+            summarize(lines, _GROUP, monthly_spend_usd="sum(monthly_spend_usd)", source_line_count="count(*)")
+        )
+        runs = touched(added, "run_id", scratch)
         totals = summarize(
-            runs.with_stored(added, result),
+            with_stored(added, result, runs),
             _GROUP,
             monthly_spend_usd="sum(monthly_spend_usd)",
             source_line_count="sum(source_line_count)",

@@ -9,32 +9,34 @@ from wattledger.operators.lcoe import facility_lcoe
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import Portfolio
 from wattledger.sources.scratch import Scratch
-from wattledger.sources.tables import InputTables, read_table
+from wattledger.sources.tables import InputTables
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import Touched, merging_writer
+from wattledger.streaming.batches import merging_writer, touched
 from wattledger.technologies import PLANT
 
 RESULT_TABLE = "live_lcoe"
 RECEIVED_TABLE = "live_lcoe_inputs"
 
-_MODEL_COLUMNS = [*PLANT, "section", "source_row", "input_name", "line_item_num", "value_raw", "value_num", "value_date"]
-_STATIC_TABLES = ("raw_capex", "raw_opex", "raw_lcoe_calcs")
+_MODEL_COLUMNS = [
+    *PLANT, "section", "source_row", "input_name", "line_item_num", "value_raw", "value_num", "value_date"
+]
 
 
-def maintain_lcoe(raw_inputs: DataFrame, warehouse: Warehouse, raw_location: str, method: Method = STANDARD) -> DataStreamWriter:
+def maintain_lcoe(
+    raw_inputs: DataFrame, warehouse: Warehouse, raw_location: str, method: Method = STANDARD
+) -> DataStreamWriter:
     """Recompute every run that a batch touches from all its input rows so far, and replace its stored results.
 
     The other raw tables are read from ``raw_location`` as they are at the time of each batch. A run that late
     rows leave without a timeline loses its results.
     """
-    spark, result, received = warehouse.spark, warehouse.table(RESULT_TABLE), warehouse.table(RECEIVED_TABLE)
+    result, received = warehouse.table(RESULT_TABLE), warehouse.table(RECEIVED_TABLE)
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         if received.last_batch() != batch:
             received.append(rows, batch)
-        runs = Touched(rows, "run_id", scratch)
-        static = {name: read_table(spark, raw_location, name).where(runs.in_range) for name in _STATIC_TABLES}
-        raw = InputTables(spark, raw_location, raw_inputs=received.read().where(runs.in_range), **static)
-        result.replace_keys(runs.keys, facility_lcoe(Portfolio(raw, only=runs.keys), method), batch)
+        runs = touched(rows, "run_id", scratch)
+        raw = InputTables(warehouse.spark, raw_location, raw_inputs=received.read())
+        result.replace_keys(runs.keys, facility_lcoe(Portfolio(raw, only=runs), method), batch)
 
     return merging_writer(raw_inputs.select(*_MODEL_COLUMNS), result, merge)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattledger.operators.runs import latest_runs
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import Touched, merging_writer
+from wattledger.streaming.batches import merging_writer, touched, with_stored
 
 RESULT_TABLE = "live_latest_runs"
 
@@ -22,8 +22,8 @@ def maintain_latest_runs(raw_inputs: DataFrame, warehouse: Warehouse) -> DataStr
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         candidates = scratch.keep(latest_runs(rows.distinct(), _SCENARIO))
-        projects = Touched(candidates, "project_id", scratch)
-        winners = latest_runs(projects.with_stored(candidates, result), _SCENARIO)
+        projects = touched(candidates, "project_id", scratch)
+        winners = latest_runs(with_stored(candidates, result, projects), _SCENARIO)
         result.replace_keys(projects.keys, winners.select(*_COLUMNS), batch)
 
     return merging_writer(raw_inputs.select(*_COLUMNS), result, merge)

@@ -10,7 +10,7 @@ from wattledger.plans.concurrency import for_each
 from wattledger.plans.snapshots import FILE, LINE, MAX_BAD_RECORDS, bad_lines, good_records, judged_lines, quarantine_of
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.batches import Touched, merging_writer
+from wattledger.streaming.batches import merging_writer, touched
 
 
 def file_counts_of(table: str) -> str:
@@ -30,16 +30,16 @@ def load_landed_lines(
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         judged = scratch.keep(judged_lines(rows, table))
-        files = Touched(judged, "file_path", scratch)
+        files = touched(judged, "file_path", scratch)
         arrivals = {table: good_records(judged, table), quarantine_of(table): bad_lines(judged)}
 
         def store(name: str) -> DataFrame:
             target, unseen = warehouse.table(name), arrivals[name]
             if target.exists():
-                unseen = unseen.join(target.read().where(files.in_range), LINE, "left_anti")
+                unseen = unseen.join(files.narrow(target.read()), LINE, "left_anti")
             target.append(unseen)
-            counts = summarize(target.read().where(files.in_range), FILE, lines="count(*)")
-            return derive(counts.join(files.keys, FILE, "left_semi"), is_good=str(name == table))
+            counts = summarize(files.narrow(target.read()), FILE, lines="count(*)")
+            return derive(files.finish(counts), is_good=str(name == table))
 
         no_lines = derive(files.keys, lines="0L", is_good="true")
         counts = summarize(
