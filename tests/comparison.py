@@ -20,12 +20,13 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Both must have the same columns, types and rows, in any order. Returns the number of rows.
 
     Doubles may differ by a millionth plus one part in 10^12, since the engines add them up in different orders.
     """
-    actual, expected = database.from_arrow(result.toArrow()), database.sql(sql)
+    actual = database.from_arrow(result if isinstance(result, pa.Table) else result.toArrow())
+    expected = database.sql(sql)
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
 
     doubles = [name for name, kind in zip(actual.columns, actual.types) if str(kind) == "DOUBLE"]

@@ -45,7 +45,8 @@ def test_nothing_goes_through_one_task_python_or_a_nested_loop(spark, sample_dir
 def test_lcoe_shuffles_only_by_plant_or_run_and_broadcasts_only_the_schedule(spark, sample_dir, plan_of):
     plan = plan_of(facility_lcoe(Portfolio.load(spark, sample_dir)))
     assert all(keys in (["run_id"], ["run_id", "technology"]) for keys in shuffle_keys(plan))
-    assert len(shuffle_keys(plan)) == 7
+    # One shuffle reduces each scan to plants or runs. Three more move only the rows of plants.
+    assert len(shuffle_keys(plan)) == 6 + 3
     assert plan.count("BroadcastExchange") == 1
 
 

@@ -7,57 +7,38 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.sql import derive, is_in
+from wattledger.functions.sql import derive, summarize
 from wattledger.learning.splits import PROJECT_SPLIT
-from wattledger.operators import inputs, lcoe
+from wattledger.operators import inputs, lcoe, opex, silver, tax
+from wattledger.operators.method import OpexSource
+from wattledger.operators.partitioning import salted_join
 from wattledger.operators.portfolio import Portfolio
-from wattledger.operators.tax import DEFAULT_TAX_RATE
+from wattledger.operators.timeline import scheduled
 from wattledger.sources.scratch import Scratch
-from wattledger.technologies import CREDITED, FIVE_YEAR_PROPERTY, PLANT, TECHNOLOGIES
-
-_PARTS = (
-    inputs.TIMELINE,
-    inputs.CAPACITY,
-    inputs.DEGRADATION,
-    inputs.TAX_ATTRIBUTES,
-    inputs.LAND_LEASE,
-    inputs.INSURANCE,
-    inputs.PROPERTY_TAX,
-    inputs.UNIT_COSTS,
-    inputs.OTHER_EXPENSES.filled(),
-)
-
-_DOLLARS_PER_WATT = "aggregate(sort_array(capex_unit_cost), 0D, (total, part) -> total + part.dollar_per_w)"
-_LEASE = "nvl(dollar_per_acre * total_acres, 0)"
-_SITE_COSTS = f"{_LEASE} + nvl(annual_premium_usd, 0) + nvl(project_basis_at_sc_usd * total_millage_rate, 0)"
-_OPERATING_YEARS = "(datediff(end_of_useful_life_date, substantial_completion_date) / 365.25D)"
-_DEPRECIATED_SHARE = f"IF({is_in('technology', FIVE_YEAR_PROPERTY)}, five_yr_macrs_basis, twenty_yr_macrs_basis)"
-
-_UNITS_PER_YEAR = (
-    "map('$/Yr', 1D, '$/Month', 12D, '$/kW-mo', 12000 * installed_capacity_mw, '$/MWh', y1_generation_mwh)"
-)
-_ITEM_COST = f"greatest(0, item.yr1_rate * {_UNITS_PER_YEAR}[item.unit])"
-_ITEM_COSTS = f"nvl(aggregate(other_expenses, 0D, (total, item) -> total + {_ITEM_COST}), 0)"
-
-
-def _on_top_of_capex(yearly_usd: str) -> str:
-    capex = f"{_DOLLARS_PER_WATT} * installed_capacity_mw * 1E6D"
-    return f"log1p(try_divide({yearly_usd} * {_OPERATING_YEARS}, {capex}))"
-
-
-# A levelized cost is close to a product of these quantities, so its logarithm is close to linear in them.
+from wattledger.technologies import PLANT, TECHNOLOGIES
+
+# Yearly running costs as a share of capex. This is only the starting point that the model corrects.
+_TYPICAL_OPEX_SHARE = 0.02
+
+# The operating costs that can be priced from the inputs tab alone.
+_KNOWN_COSTS = {
+    "lease_usd": opex.COMPONENTS[OpexSource.LIFETIME_TOTALS]["land_lease_monthly_usd"],
+    "items_usd": opex.ITEMS_BESIDE_TOTALS,
+    "insurance_usd": opex.COMPONENTS[OpexSource.RATES]["insurance_monthly_usd"],
+    "property_tax_usd": opex.COMPONENTS[OpexSource.RATES]["property_tax_monthly_usd"],
+    "hv_usd": opex.COMPONENTS[OpexSource.RATES]["dtc_hv_monthly_usd"],
+}
+
+# Maintenance is not in the inputs tab, but tends to follow capacity and capex.
+_SIZE_HINTS = {"capacity": "capacity_mw * 1000 * operating_months", "capex": "capex / 1000 * operating_months"}
+_MARKUPS = {**{name: name for name in _KNOWN_COSTS}, **_SIZE_HINTS}
+
+_UNITS = f"IF({lcoe.BY_ENERGY}, mwh, capacity_mw * 1000 * nvl(life_years * 12, operating_months))"
+
+# A back-of-the-envelope LCOE, and how much each markup would add to it. The model learns how far to trust each.
 SIGNALS = {
-    "log_unit_cost": f"ln({_DOLLARS_PER_WATT})",
-    "log_output_per_mw": "ln(try_divide(y1_generation_mwh, installed_capacity_mw))",
-    "log_site_cost_per_mw": f"ln(try_divide({_SITE_COSTS}, installed_capacity_mw))",
-    "log_capacity": "ln(installed_capacity_mw)",
-    "log_stated_life": "ln(useful_life_years)",
-    "log_operating_years": f"ln({_OPERATING_YEARS})",
-    "log_lease_markup": _on_top_of_capex(_LEASE),
-    "log_item_markup": _on_top_of_capex(_ITEM_COSTS),
-    "credit_share": f"IF({is_in('technology', CREDITED)}, nvl(itc_eligibility_pct * itc_rate, 0), 0)",
-    "shield_share": f"nvl(effective_tax_rate, {DEFAULT_TAX_RATE}D) * nvl({_DEPRECIATED_SHARE}, 0)",
-    "degradation": "cumulative_degradation_at_ul",
+    "log_rough_lcoe": f"ln(try_divide(rough_cost, {_UNITS}))",
+    **{f"log_{name}_markup": f"log1p(try_divide({usd}, rough_cost))" for name, usd in _MARKUPS.items()},
 }
 
 # Broken workbooks give absurd costs. Each refit ignores plants that the last fit missed by more than this log ratio.
@@ -65,19 +46,41 @@ _TRIMS = (1.0, 0.3)
 
 
 def plant_signals(portfolio: Portfolio) -> DataFrame:
-    """The model's inputs for every plant that has a timeline section. A signal that cannot be computed is null."""
-    plants = portfolio.plants(*_PARTS).where(inputs.TIMELINE.flag)
-    return portfolio.result(plants, *PLANT, *[f"{formula} AS {name}" for name, formula in SIGNALS.items()])
-
-
-def fit(examples: DataFrame) -> LinearRegressionModel:
-    """Fit one log-linear model per technology to ``plant_signals`` with a positive ``actual_lcoe``."""
-    regression = LinearRegression(labelCol="log_lcoe", weightCol="weight", solver="normal", regParam=1e-3)
-    training = derive(_with_features(examples), log_lcoe="ln(actual_lcoe)", weight="1D").where("log_lcoe < 700")
+    """The ``SIGNALS`` of every plant that has a timeline. A signal that cannot be computed is null."""
+    plants = portfolio.plants(*opex.parts_of(_KNOWN_COSTS), *silver.TAX_TERMS, inputs.UNIT_COSTS)
+    dollars_per_watt = "aggregate(sort_array(capex_unit_cost), 0D, (total, part) -> total + part.dollar_per_w)"
+    sized = derive(scheduled(plants), rough_capex=f"{dollars_per_watt} * installed_capacity_mw * 1E6D")
+    lifetimes = summarize(
+        opex.priced_spans(silver.with_tax_basis(sized, capex="rough_capex"), _KNOWN_COSTS),
+        [*PLANT, *portfolio.lineage],
+        capex="max(rough_capex)",
+        tax_benefits=f"max({tax.CLAIMED_CREDIT} + {tax.CLASS_BASIS} * {tax.TAX_RATE})",
+        capacity_mw="max(installed_capacity_mw)",
+        life_years="max(useful_life_years)",
+        operating_months="nvl(sum(months), 0)",
+        mwh="sum(monthly_generation_mwh * months)",
+        **{name: f"sum({name} * months)" for name in _KNOWN_COSTS},
+    )
+    running_costs = f"capex * {_TYPICAL_OPEX_SHARE}D * operating_months / 12"
+    costed = derive(lifetimes, rough_cost=f"capex - tax_benefits + {running_costs}")
+    return portfolio.result(derive(costed, **SIGNALS), *PLANT, *SIGNALS)
+
+
+def fit(examples: DataFrame, scratch: Scratch) -> LinearRegressionModel:
+    """Fit one log-linear model per technology to ``plant_signals`` with a project and a positive ``actual_lcoe``.
+
+    The runs of a project are near copies, so every project weighs the same however often it was pushed.
+    """
+    shares = summarize(examples, ["project_id"], share="1 / count(*)")
+    weighed = scratch.keep(salted_join(examples, shares, ["project_id"], salt_by="run_id"))
+    training = derive(_with_features(weighed), log_lcoe="ln(actual_lcoe)", weight="share").where("log_lcoe < 700")
+
+    # The penalty only keeps the equations solvable. Signals vary little within a technology, so more would blunt them.
+    regression = LinearRegression(labelCol="log_lcoe", weightCol="weight", solver="normal", regParam=1e-7)
     model = regression.fit(training)
     for limit in _TRIMS:
-        weighted = derive(model.transform(training), weight=f"IF(abs(prediction - log_lcoe) < {limit}D, 1D, 1E-4D)")
-        model = regression.fit(weighted.drop("prediction"))
+        trust = f"IF(abs(prediction - log_lcoe) < {limit}D, 1D, 1E-4D)"
+        model = regression.fit(derive(model.transform(training), weight=f"share * {trust}").drop("prediction"))
     return model
 
 
@@ -102,18 +105,15 @@ def train(portfolio: Portfolio, model_path: str, scratch: Scratch) -> DataFrame:
     if training.isEmpty():
         scored = derive(examples, predicted_lcoe="double(NULL)")
     else:
-        model = fit(training)
+        model = fit(training, scratch)
         model.save(model_path)
         scored = predict(model, examples)
     return scored.select(*PLANT, "data_split", "actual_lcoe", "predicted_lcoe")
 
 
 def _with_features(signals: DataFrame) -> DataFrame:
-    """One block per technology, zero except the plant's own: an intercept, the signals and marks for missing ones."""
-    block = ["1D"]
-    for name in SIGNALS:
-        usable = f"abs({name}) < 100"
-        block += [f"IF({usable}, {name}, 0D)", f"IF({usable}, 0D, 1D)"]
+    """One block per technology, zero except the plant's own: an intercept, a mark for no estimate, and the signals."""
+    block = ["1D", "IF(abs(log_rough_lcoe) < 100, 0D, 1D)", *(f"IF(abs({name}) < 100, {name}, 0D)" for name in SIGNALS)]
     blocks = ", ".join(f"IF(technology = '{name}', block, array_repeat(0D, {len(block)}))" for name in TECHNOLOGIES)
     with_block = derive(signals, block=f"array({', '.join(block)})")
     return with_block.withColumn("features", array_to_vector(F.expr(f"concat({blocks})")))

@@ -25,14 +25,13 @@ def unit_cost(numerator: str, denominator: str) -> str:
     return rounded(f"try_divide({numerator}, {denominator})", 4)
 
 
-def costed_spans(portfolio: Portfolio, method: Method, capex: DataFrame) -> DataFrame:
+def costed_spans(portfolio: Portfolio, method: Method) -> DataFrame:
     """Operating spans with output, opex, depreciation and the plant's ``credit_usd``.
 
-    ``capex`` has one row per plant, in whatever shape the caller needs. It is joined while plants are still
-    partitioned like it. The spans come out partitioned by run, so totals per plant or run need no shuffle.
+    They come out partitioned by run, so they are added up per plant without a shuffle.
     """
     parts = (*opex.parts_of(opex.COMPONENTS[method.opex]), *silver.TAX_BASIS_PARTS, inputs.DISCOUNT_RATE)
-    plants = scheduled(portfolio.plants(*parts).join(capex, PLANT, "left"), run_discount_rate="max(discount_rate)")
+    plants = scheduled(portfolio.plants(*parts), run_discount_rate="max(discount_rate)")
     plants = derive(silver.with_tax_basis(plants, method.include_fees), credit_usd=tax.CLAIMED_CREDIT)
     return tax.with_depreciation(opex.opex_spans(plants, method.opex), portfolio.raw, method.depreciation)
 
@@ -42,11 +41,10 @@ def lifetime_totals(portfolio: Portfolio, method: Method = STANDARD) -> DataFram
 
     Fuel is kept out of ``total_opex_usd``: a gas plant is priced as capacity, and only the facility pays for fuel.
     """
-    capex = summarize(portfolio.capex_spend(), PLANT, capex_usd="sum(monthly_capex_usd)")
+    capex = summarize(portfolio.capex_spend(), PLANT, capex="sum(monthly_capex_usd)")
     sums = summarize(
-        costed_spans(portfolio, method, capex),
+        costed_spans(portfolio, method),
         [*PLANT, *portfolio.lineage],
-        capex="nvl(max(capex_usd), 0)",
         opex="nvl(sum((total_opex_monthly_usd - gas_fuel_monthly_usd) * months), 0)",
         fuel="nvl(sum(gas_fuel_monthly_usd * months), 0)",
         credit="abs(max(credit_usd))",
@@ -60,9 +58,9 @@ def lifetime_totals(portfolio: Portfolio, method: Method = STANDARD) -> DataFram
     # The straight-line shield is unrounded but often adds up to exactly half a cent, so it is cleaned as well.
     shield = rounded("shield", 4 if method.depreciation == Depreciation.MACRS else 6)
     return portfolio.result(
-        sums,
+        sums.join(capex, PLANT, "left"),
         *PLANT,
-        f"{cents('capex')} AS total_capex_usd",
+        f"{cents('nvl(capex, 0)')} AS total_capex_usd",
         f"{cents('opex')} AS total_opex_usd",
         f"{cents('fuel')} AS total_fuel_usd",
         "credit AS total_itc_usd",

@@ -18,7 +18,7 @@ def task_count(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` over all cores before a step that multiplies rows.
+    """Partition by ``key`` over all cores before a step that multiplies the rows or the work.
 
     Adaptive execution sizes partitions by their bytes and cannot know that each row is about to become
     hundreds of months, so the partition count is fixed here.

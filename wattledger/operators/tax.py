@@ -16,14 +16,14 @@ from wattledger.technologies import CREDITED, FIVE_YEAR_PROPERTY
 DEFAULT_TAX_RATE = 0.21
 
 _FIVE_YEAR = is_in("technology", FIVE_YEAR_PROPERTY)
-_CLASS_BASIS = f"IF({_FIVE_YEAR}, five_yr_macrs_basis_usd, twenty_yr_macrs_basis_usd)"
-_TAX_RATE = f"nvl(effective_tax_rate, {DEFAULT_TAX_RATE}D)"
+CLASS_BASIS = f"IF({_FIVE_YEAR}, five_yr_macrs_basis_usd, twenty_yr_macrs_basis_usd)"
+TAX_RATE = f"nvl(effective_tax_rate, {DEFAULT_TAX_RATE}D)"
 
 MACRS_CLASS = f"IF({_FIVE_YEAR}, '5-yr', '20-yr')"
 RECOVERY_YEARS = f"IF({_FIVE_YEAR}, 5, 20)"
 
 # Tax saved in one year, on a row that has the plant's tax basis and that year's row of the schedule.
-YEARLY_SHIELD = f"{_CLASS_BASIS} * nvl(IF({_FIVE_YEAR}, five_yr_pct, twenty_yr_pct), 0) * {_TAX_RATE}"
+YEARLY_SHIELD = f"{CLASS_BASIS} * nvl(IF({_FIVE_YEAR}, five_yr_pct, twenty_yr_pct), 0) * {TAX_RATE}"
 
 # The investment credit that a scheduled plant receives. It falls in the month of completion.
 CLAIMED_CREDIT = (
@@ -36,7 +36,7 @@ def with_depreciation(spans: DataFrame, raw: Mapping[str, DataFrame], depreciati
     """Add ``depreciation_tax_shield_monthly_usd`` and its ``macrs_year_num`` to spans that have a tax basis."""
     if depreciation == Depreciation.STRAIGHT_LINE:
         recovering = f"operating_year_num <= {RECOVERY_YEARS}"
-        shield = f"{_CLASS_BASIS} * {_TAX_RATE} / (12 * {RECOVERY_YEARS})"
+        shield = f"{CLASS_BASIS} * {TAX_RATE} / (12 * {RECOVERY_YEARS})"
         return derive(
             spans,
             macrs_year_num=f"IF({recovering}, operating_year_num, NULL)",

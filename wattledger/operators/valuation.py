@@ -12,6 +12,7 @@ from wattledger.functions.numbers import present_value
 from wattledger.functions.sql import array_of, derive, literal, running_total, struct_of, summarize
 from wattledger.operators import lcoe, silver
 from wattledger.operators.method import STANDARD, Method
+from wattledger.operators.partitioning import spread
 from wattledger.operators.portfolio import Portfolio
 from wattledger.technologies import PLANT
 
@@ -50,17 +51,16 @@ def cash_flows(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
     )
     capex = summarize(portfolio.capex_spend(), PLANT, spend=f"sort_array(collect_list({spend}))")
     plants = summarize(
-        lcoe.costed_spans(portfolio, method, capex),
+        lcoe.costed_spans(portfolio, method),
         [*PLANT, "first_month", "last_month", "completion_month", "run_start_month"],
         operation=f"collect_list(IF(month IS NULL, NULL, {operation}))",
-        spend="nvl(first(spend), array())",
         credit_usd="max(credit_usd)",
         capacity_mw=f"max({silver.COSTED_CAPACITY_MW})",
         run_discount_rate="max(run_discount_rate)",
-    )
+    ).join(capex, PLANT, "left")
     timeline = _flow("first_month", "last_month - first_month + 1")
     credit = _flow("IF(credit_usd = 0, first_month, completion_month)", "1L", itc_usd="credit_usd")
-    flows = f"concat(array({timeline}, {credit}), spend, operation) AS flows"
+    flows = f"concat(array({timeline}, {credit}), nvl(spend, array()), operation) AS flows"
     return plants.selectExpr(*PLANT, "run_start_month", "run_discount_rate", "capacity_mw", flows)
 
 
@@ -100,7 +100,7 @@ def implied_return(plants: DataFrame, price_usd_per_mwh: float) -> DataFrame:
     payment = struct_of(
         {"delay": "double(flow.month - run_start_month)", "months": "double(flow.months)", "cash": cash}
     )
-    priced = derive(plants.where(lcoe.BY_ENERGY), payments=f"transform(flows, flow -> {payment})")
+    priced = derive(spread(plants.where(lcoe.BY_ENERGY), "run_id"), payments=f"transform(flows, flow -> {payment})")
 
     def total(amount: str) -> str:
         return f"aggregate(payments, 0D, (total, payment) -> total + {amount})"
