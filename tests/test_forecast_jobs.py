@@ -8,7 +8,8 @@ from pathlib import Path
 from tests.failures import stopped_at
 from tests.tables import forecast_line, lineage, rows_of, small_facility, write_runs, write_table
 from wattledger import Warehouse
-from wattledger.plans.forecast import LONG_TABLE, ROLL_UPS, refresh_forecast_tables, refresh_reforecast_tables
+from wattledger.plans.forecast import LONG_TABLE, ROLL_UPS, refresh_forecast_tables
+from wattledger.plans.reforecast import refresh_reforecast_tables
 
 APRIL, MAY, FAR_OUT = date(2024, 4, 30), date(2024, 5, 31), date(2040, 1, 31)
 

@@ -14,6 +14,7 @@ from wattledger.operators.method import FROM_RATES, STANDARD
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans import forecast, health, ingest, model, snapshots
+from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.queries.catalog import all_queries
 from wattledger.session import start_session
 from wattledger.sources.landing import read_landed_lines
@@ -89,7 +90,7 @@ def refresh_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reforecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Re-run the cost model on new forecasts."""
-    forecast.refresh_reforecast_tables(spark, args.source, args.warehouse)
+    refresh_reforecast_tables(spark, args.source, args.warehouse)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import forecast, reforecast
 from wattledger.operators.portfolio import Portfolio
-from wattledger.plans.forecast import LONG_TABLE, append_roll_up, refresh_reforecast_tables
+from wattledger.plans.forecast import LONG_TABLE, append_roll_up
+from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, read_table
 from wattledger.sources.warehouse import Warehouse

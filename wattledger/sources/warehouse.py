@@ -55,11 +55,8 @@ class Table:
     def exists(self) -> bool:
         return self._version().number > 0
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The current rows, optionally with the ``load`` that wrote each.
-
-        Columns that a later load added are null in the rows of earlier loads.
-        """
+    def read(self) -> DataFrame:
+        """The current rows. Columns that a later load added are null in the rows of earlier loads."""
         version = self._version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written at {self.location}")
@@ -69,7 +66,7 @@ class Table:
             replaced = self._scan(f"{self.location}/_replaced", version.replacing_loads, key)
             outdated = " AND ".join([f"old.`{name}` <=> new.`{name}`" for name in key] + ["old.load < new.load"])
             rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
-        return rows.selectExpr(*[f"`{name}`" for name in version.columns], *(["load"] if with_load else []))
+        return rows.selectExpr(*[f"`{name}`" for name in version.columns])
 
     def loads(self) -> list[str]:
         """The names of the loads that make up the table. They sort in the order in which they were written."""
