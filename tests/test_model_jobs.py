@@ -53,9 +53,11 @@ def test_a_second_pass_writes_nothing(spark, raw, undisturbed):
     assert {name: undisturbed.table(name).loads() for name in undisturbed.table_names()} == before
 
 
-def test_a_stopped_pass_is_repaired_and_a_late_run_picked_up(spark, tmp_path, undisturbed):
+def test_leftovers_of_other_jobs_and_stopped_passes_are_replaced(spark, tmp_path, undisturbed):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
-    process_new_runs(spark, write_runs(raw, [small_facility("new", day=9)]), warehouse.location)
+    write_runs(raw, [small_facility("new", day=9)])
+    assert cli.main(["rebuild", str(raw), warehouse.location, "calendars"]) == 0
+    process_new_runs(spark, str(raw), warehouse.location)
 
     write_runs(raw, [small_facility("late", day=2)])
     with stopped_at("opex_monthly"):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wattledger.functions.sql import derive, summarize
 from wattledger.learning.splits import PROJECT_SPLIT
 from wattledger.operators import inputs, lcoe, opex, silver, tax
-from wattledger.operators.method import OpexSource
 from wattledger.operators.partitioning import salted_join
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.timeline import scheduled
@@ -22,11 +21,11 @@ _TYPICAL_OPEX_SHARE = 0.02
 
 # The operating costs that can be priced from the inputs tab alone.
 _KNOWN_COSTS = {
-    "lease_usd": opex.COMPONENTS[OpexSource.LIFETIME_TOTALS]["land_lease_monthly_usd"],
-    "items_usd": opex.ITEMS_BESIDE_TOTALS,
-    "insurance_usd": opex.COMPONENTS[OpexSource.RATES]["insurance_monthly_usd"],
-    "property_tax_usd": opex.COMPONENTS[OpexSource.RATES]["property_tax_monthly_usd"],
-    "hv_usd": opex.COMPONENTS[OpexSource.RATES]["dtc_hv_monthly_usd"],
+    "lease_usd": opex.rates.lease_by_acreage(),
+    "items_usd": opex.items.beside_totals(),
+    "insurance_usd": opex.rates.insurance(),
+    "property_tax_usd": opex.rates.property_tax(),
+    "hv_usd": opex.rates.hv_maintenance(),
 }
 
 # Maintenance is not in the inputs tab, but tends to follow capacity and capex.

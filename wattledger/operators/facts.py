@@ -91,9 +91,9 @@ def opex_components(portfolio: Portfolio, source: OpexSource, names: Sequence[st
 
 def opex_line_items(portfolio: Portfolio, source: OpexSource = OpexSource.LIFETIME_TOTALS) -> DataFrame:
     """The detail behind other expenses: one row per item and operating month in which it is in force."""
-    items = opex.DATED_ITEMS if source == OpexSource.RATES else opex.ITEMS_BESIDE_TOTALS
+    items = opex.items.dated() if source == OpexSource.RATES else opex.items.beside_totals()
     return portfolio.result(
-        opex.priced_items(scheduled(portfolio.plants(*generation.PARTS, *items.parts)), items),
+        opex.items.priced_by_month(scheduled(portfolio.plants(*generation.PARTS, *items.parts)), items),
         *PLANT,
         "terms.line_item_num",
         "terms.expense_name",

@@ -1,141 +1,13 @@
-"""Where each model input sits in the workbook, and how inputs are gathered into one row per plant.
-
-Three kinds of part describe the workbook. A ``Scope`` fills one column per label, a ``Listing`` keeps one
-entry per sheet row, and ``Blocks`` assembles items that span several rows. Listings and blocks become arrays,
-which stay small because they are cut from a fixed range of sheet rows.
-"""
+"""Where each model input sits in the workbook."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from wattledger.functions.sql import any_of, derive, fill_down, first_match, is_in, literal, struct_of, summarize
+from wattledger.functions.sql import first_match, is_in, literal
 from wattledger.functions.text import strict_number
-from wattledger.operators.partitioning import distinct_within
-from wattledger.technologies import GENERATING, PLANT, TECHNOLOGIES
-
-_CONTENT = ("line_item_num", "value_raw", "value_num", "value_date")
-
-
-class Field(NamedTuple):
-    """The greatest ``value`` among the rows where ``when`` holds. Rows marked for removal still count."""
-
-    when: str
-    value: str
-
-
-@dataclass(frozen=True)
-class Scope:
-    """Rows whose labels each fill one column. The flag ``has_<name>`` tells whether a plant has any."""
-
-    name: str
-    rows: str
-    fields: Mapping[str, Field]
-    table: str = "raw_inputs"
-
-    @property
-    def flag(self) -> str:
-        return f"has_{self.name}"
-
-    @staticmethod
-    def gather(scopes: Sequence[Scope], rows: DataFrame) -> DataFrame:
-        """Pivot all scopes in one aggregate, which shrinks a plant to one row before the shuffle."""
-        columns = {}
-        for scope in scopes:
-            columns[scope.flag] = f"bool_or({scope.rows})"
-            for name, field in scope.fields.items():
-                columns[name] = f"max(IF({field.when} AND ({scope.rows}), {field.value}, NULL))"
-        return summarize(rows.where(any_of(scope.rows for scope in scopes)), PLANT, **columns)
-
-
-@dataclass(frozen=True)
-class Listing:
-    """Rows that each give one entry of the array ``name``."""
-
-    name: str
-    rows: str
-    columns: Mapping[str, str]
-    table: str = "raw_inputs"
-
-    @staticmethod
-    def gather(listings: Sequence[Listing], rows: DataFrame) -> DataFrame:
-        """Collect all listings in one aggregate. Copies of a row count once."""
-        arrays = {}
-        for listing in listings:
-            entry = struct_of({"source_row": "source_row", **listing.columns})
-            arrays[listing.name] = f"collect_set(IF({listing.rows}, {entry}, NULL))"
-        return summarize(rows.where(any_of(listing.rows for listing in listings)), PLANT, **arrays)
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """Line items: a numbered header row that names the item, then detail rows down to the next number.
-
-    Blocks that share a number are one item. An item gives one entry per distinct header, one entry with a null
-    header if it has none, and no entry if it has no details.
-    """
-
-    name: str
-    rows: str
-    is_header: str
-    header: Mapping[str, str]
-    fields: Mapping[str, Field]
-    table: str = "raw_inputs"
-
-    def filled(self) -> Blocks:
-        """The same items without their blank detail rows, which is all that pricing needs and half the rows."""
-        has_content = any_of(f"{column} IS NOT NULL" for column in _CONTENT)
-        return replace(self, rows=f"{self.rows} AND ({has_content} OR {self.is_header})")
-
-    @staticmethod
-    def gather(kinds: Sequence[Blocks], rows: DataFrame) -> DataFrame:
-        """Carry each line number down, reduce every item to one row, and collect each plant's items by kind."""
-        kind = first_match((blocks.rows, str(number)) for number, blocks in enumerate(kinds))
-        cells = rows.where(any_of(blocks.rows for blocks in kinds)).selectExpr(
-            *PLANT, f"{kind} AS kind", "source_row", "input_name", *_CONTENT
-        )
-        # Copies go first, so a plant is never more than its sheet rows. All later steps reuse this partitioning.
-        numbered = derive(
-            distinct_within(cells, PLANT),
-            item=fill_down("line_item_num", [*PLANT, "kind"], "source_row"),
-            is_header=first_match((f"kind = {number}", blocks.is_header) for number, blocks in enumerate(kinds)),
-        )
-
-        header = {name: value for blocks in kinds for name, value in blocks.header.items()}
-        fields = {name: field for blocks in kinds for name, field in blocks.fields.items()}
-        items = summarize(
-            numbered.where("item IS NOT NULL"),
-            [*PLANT, "kind", "item"],
-            headers=f"collect_set(IF(is_header, {struct_of(header)}, NULL))",
-            has_details="bool_or(NOT is_header)",
-            **{name: f"max(IF({field.when}, {field.value}, NULL))" for name, field in fields.items()},
-        )
-
-        arrays = {}
-        for number, blocks in enumerate(kinds):
-            entry = ", ".join(["item AS line_item_num", *[f"header.{name}" for name in blocks.header], *blocks.fields])
-            arrays[blocks.name] = f"collect_list(IF(kind = {number}, struct({entry}), NULL))"
-        named_items = items.where("has_details").selectExpr("*", "explode_outer(headers) AS header")
-        return summarize(named_items, PLANT, **arrays)
-
-
-Part = Scope | Listing | Blocks
-
-
-def gatherers(parts: Sequence[Part]) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
-    """The scans that together give the parts, each as a raw table and the function that reduces it to plants.
-
-    Parts of the same kind and table share a scan. That of the first part comes first.
-    """
-    groups: dict[tuple[type, str], dict[str, Part]] = {}
-    for part in parts:
-        groups.setdefault((type(part), part.table), {})[part.name] = part
-    return [(table, partial(kind.gather, list(group.values()))) for (kind, table), group in groups.items()]
+from wattledger.operators.parts import Blocks, Field, Listing, Scope
+from wattledger.technologies import GENERATING, TECHNOLOGIES
 
 
 def _number(label: str) -> Field:

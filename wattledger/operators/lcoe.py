@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import cents, rounded
 from wattledger.functions.sql import derive, is_in, literal, struct_of, summarize
 from wattledger.operators import inputs, opex, silver, tax
-from wattledger.operators.method import STANDARD, Depreciation, FacilityUnit, Method
+from wattledger.operators.method import STANDARD, FacilityUnit, Method
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.timeline import scheduled
 from wattledger.technologies import FACILITY, PLANT, PRICED_BY_ENERGY
@@ -48,15 +50,13 @@ def lifetime_totals(portfolio: Portfolio, method: Method = STANDARD) -> DataFram
         opex="nvl(sum((total_opex_monthly_usd - gas_fuel_monthly_usd) * months), 0)",
         fuel="nvl(sum(gas_fuel_monthly_usd * months), 0)",
         credit="abs(max(credit_usd))",
-        shield="nvl(sum(depreciation_tax_shield_monthly_usd * months), 0)",
+        total_dep_shield_usd=tax.lifetime_shield(method.depreciation),
         lifetime_generation_mwh="nvl(sum(monthly_generation_mwh * months), 0)",
         operating_months="nvl(sum(months), 0)",
         installed_capacity_mw=f"max({silver.COSTED_CAPACITY_MW})",
         useful_life_years="max(useful_life_years)",
     )
-    # Sums of rounded amounts are rounded to the same places, which removes floating-point noise and nothing else.
-    # The straight-line shield is unrounded but often adds up to exactly half a cent, so it is cleaned as well.
-    shield = rounded("shield", 4 if method.depreciation == Depreciation.MACRS else 6)
+    # Sums of cents are rounded to cents again, which removes floating-point noise and nothing else.
     return portfolio.result(
         sums.join(capex, PLANT, "left"),
         *PLANT,
@@ -64,7 +64,7 @@ def lifetime_totals(portfolio: Portfolio, method: Method = STANDARD) -> DataFram
         f"{cents('opex')} AS total_opex_usd",
         f"{cents('fuel')} AS total_fuel_usd",
         "credit AS total_itc_usd",
-        f"{shield} AS total_dep_shield_usd",
+        "total_dep_shield_usd",
         "0D AS total_revenue_usd",
         "lifetime_generation_mwh",
         "operating_months",
@@ -84,31 +84,18 @@ def facility_lcoe(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
     The facility's cost is divided by the load's consumption or capacity, as the method says. By capacity, a run
     without a load has no facility row, and the extra column ``lcoe_by_consumption`` gives the other view.
     """
-    facility = {
-        "technology": literal(FACILITY),
-        "lcoe_numerator_usd": "net_cost",
-        **{name: name for name in TOTALS},
-        **_facility_denominator(method),
-    }
-    component = {name: name if name != "lcoe_by_consumption" else "double(NULL)" for name in facility}
-    sums = {name: f"sum({name})" for name in TOTALS} | {"total_opex_usd": "sum(total_opex_usd) + sum(total_fuel_usd)"}
-
-    # A run has at most five technologies. Carrying them through its total avoids computing them twice.
-    runs = summarize(
-        _levelized(portfolio, method),
-        ["run_id", *portfolio.lineage],
-        components=f"collect_list({struct_of(component)})",
-        net_cost=cents("sum(lcoe_numerator_usd) + sum(total_fuel_usd)"),
-        has_load="bool_or(technology = 'DTC')",
-        load_kw_months="max(IF(technology = 'DTC', lcoe_denominator, NULL))",
-        **{name: cents(total) for name, total in sums.items()},
-    ).join(portfolio.summary_of("raw_lcoe_calcs", load_consumption), "run_id", "left")
+    consumption = portfolio.summary_of("raw_lcoe_calcs", load_consumption)
+    runs = _run_totals(_levelized(portfolio, method), portfolio.lineage).join(consumption, "run_id", "left")
+    is_facility = f"technology = {literal(FACILITY)}"
 
-    has_facility = "has_load" if method.facility_unit == FacilityUnit.CAPACITY else "true"
-    with_facility = f"IF({has_facility}, array_append(components, {struct_of(facility)}), components)"
-    rows = runs.selectExpr("run_id", *portfolio.lineage, f"inline({with_facility})")
-    extra = [name for name in facility if name not in (*PLANT, *HEADLINE, *TOTALS)]
-    return portfolio.result(rows, *PLANT, *HEADLINE, *TOTALS, *extra)
+    if method.facility_unit == FacilityUnit.CONSUMPTION:
+        consumed = f"nvl(consumption_mwh, {literal(float(method.default_consumption_mwh))})"
+        return portfolio.result(_with_facility_row(runs, consumed, "MWh"), *PLANT, *HEADLINE, *TOTALS)
+
+    rows = _with_facility_row(runs, "load_kw_months", "kW-mo").where(f"has_load OR NOT {is_facility}")
+    by_consumption = unit_cost("lcoe_numerator_usd", "nvl(consumption_mwh, load_kw_months)")
+    other_view = f"IF({is_facility}, {by_consumption}, NULL) AS lcoe_by_consumption"
+    return portfolio.result(rows, *PLANT, *HEADLINE, *TOTALS, other_view)
 
 
 def load_consumption(raw_lcoe_calcs: DataFrame) -> DataFrame:
@@ -136,17 +123,31 @@ def _levelized(portfolio: Portfolio, method: Method) -> DataFrame:
     )
 
 
-def _facility_denominator(method: Method) -> dict[str, str]:
-    if method.facility_unit == FacilityUnit.CAPACITY:
-        return {
-            "lcoe_usd_per_unit": unit_cost("net_cost", "load_kw_months"),
-            "lcoe_denominator_unit": "'kW-mo'",
-            "lcoe_denominator": "load_kw_months",
-            "lcoe_by_consumption": unit_cost("net_cost", "nvl(consumption_mwh, load_kw_months)"),
-        }
-    consumption = f"nvl(consumption_mwh, {literal(float(method.default_consumption_mwh))})"
-    return {
-        "lcoe_usd_per_unit": unit_cost("net_cost", consumption),
-        "lcoe_denominator_unit": "'MWh'",
-        "lcoe_denominator": rounded(consumption, 2),
+def _run_totals(components: DataFrame, lineage: Sequence[str]) -> DataFrame:
+    """One row per run with its ``sums``, fuel included.
+
+    The run's rows, at most one per technology, ride along as ``components`` so that they are computed only once.
+    """
+    sums = {name: f"sum({name})" for name in ("lcoe_numerator_usd", *TOTALS)}
+    for name in ("lcoe_numerator_usd", "total_opex_usd"):
+        sums[name] += " + sum(total_fuel_usd)"
+    return summarize(
+        components,
+        ["run_id", *lineage],
+        components=f"collect_list(struct(technology, {', '.join([*HEADLINE, *TOTALS])}))",
+        sums=struct_of({name: cents(total) for name, total in sums.items()}),
+        has_load="bool_or(technology = 'DTC')",
+        load_kw_months="max(IF(technology = 'DTC', lcoe_denominator, NULL))",
+    )
+
+
+def _with_facility_row(runs: DataFrame, denominator: str, unit: str) -> DataFrame:
+    facility = {
+        "technology": literal(FACILITY),
+        "lcoe_usd_per_unit": unit_cost("sums.lcoe_numerator_usd", denominator),
+        "lcoe_denominator_unit": literal(unit),
+        "lcoe_numerator_usd": "sums.lcoe_numerator_usd",
+        "lcoe_denominator": rounded(denominator, 2),
+        **{name: f"sums.{name}" for name in TOTALS},
     }
+    return runs.selectExpr("*", f"inline(array_append(components, {struct_of(facility)}))")

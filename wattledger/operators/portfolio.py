@@ -7,7 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import capex, inputs
+from wattledger.operators import capex
+from wattledger.operators.parts import Part, gatherers
 from wattledger.operators.runs import distinct_runs
 from wattledger.operators.selection import Selection
 from wattledger.sources.tables import InputTables
@@ -45,9 +46,9 @@ class Portfolio:
         """One row per run that has inputs."""
         return self.summary_of("raw_inputs", lambda rows: distinct_runs(rows, *attributes))
 
-    def plants(self, *parts: inputs.Part) -> DataFrame:
+    def plants(self, *parts: Part) -> DataFrame:
         """One row with the columns of all parts for at least every plant that has the first part."""
-        pieces = [self.summary_of(table, gather) for table, gather in inputs.gatherers(parts)]
+        pieces = [self.summary_of(table, gather) for table, gather in gatherers(parts)]
         plants = reduce(lambda gathered, piece: gathered.join(piece, PLANT, "left"), pieces)
         return self.stamp(plants, parts[0].rows if parts[0].table == "raw_inputs" else "true")
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import cents, rounded
-from wattledger.functions.sql import array_of, derive, first_match, literal, summarize, union_all
+from wattledger.functions.sql import array_of, derive, literal, summarize, union_all
 from wattledger.functions.text import strict_number, trimmed
 from wattledger.operators import capex
 from wattledger.operators.partitioning import salted_join
@@ -99,9 +99,8 @@ def capex_totals(raw_capex: DataFrame, tolerance: float = 0.001) -> DataFrame:
     )
     both = derive(stated.join(spent, PLANT, "left"), monthly_total_usd="nvl(monthly_total_usd, 0)")
     agree = f"abs(monthly_total_usd - sheet_total_usd) <= {literal(tolerance)} * abs(sheet_total_usd)"
-    return derive(
-        both, status=first_match([("sheet_total_usd IS NULL", "'no_total'"), (agree, "'match'")], "'mismatch'")
-    )
+    status = f"CASE WHEN sheet_total_usd IS NULL THEN 'no_total' WHEN {agree} THEN 'match' ELSE 'mismatch' END"
+    return derive(both, status=status)
 
 
 def workbook_lcoe_drift(raw_lcoe_calcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -110,9 +109,8 @@ def workbook_lcoe_drift(raw_lcoe_calcs: DataFrame, tolerance: float = 0.01) -> D
     runs = distinct_runs(raw_lcoe_calcs, "project_id", "pushed_at")
     # A run states one figure per technology, so its figures fit in a small map.
     figures = summarize(stated, ["run_id"], known="map_from_entries(collect_list(struct(technology, workbook_lcoe)))")
-    baselines = earliest_runs(runs).join(figures, "run_id").selectExpr(
-        "project_id", "run_id AS baseline_run_id", "known"
-    )
+    first_runs = earliest_runs(runs).join(figures, "run_id")
+    baselines = first_runs.selectExpr("project_id", "run_id AS baseline_run_id", "known")
     with_baseline = salted_join(runs, baselines, ["project_id"], salt_by="run_id")
     compared = derive(stated.join(with_baseline, "run_id"), expected_lcoe="known[technology]")
     return compared.selectExpr(
@@ -128,13 +126,11 @@ def reconcile_lcoe(results: DataFrame, raw_lcoe_calcs: DataFrame, tolerance: flo
     """Computed LCOE against the figure that the workbook itself shows, for plants that have either."""
     computed = results.selectExpr(*PLANT, "lcoe_usd_per_unit AS computed_lcoe")
     stated = summarize(raw_lcoe_calcs, PLANT, workbook_lcoe="max(lcoe_value)")
-    gap = rounded("abs(computed_lcoe - workbook_lcoe)", 6)
+    agree = f"({rounded('abs(computed_lcoe - workbook_lcoe)', 6)} < {literal(tolerance)})"
     return derive(
         computed.join(stated, PLANT, "full"),
         lcoe_ratio="try_divide(computed_lcoe, workbook_lcoe)",
-        status=first_match(
-            [(f"{gap} IS NULL", "'unknown'"), (f"{gap} < {literal(tolerance)}", "'match'")], "'mismatch'"
-        ),
+        status=f"CASE {agree} WHEN true THEN 'match' WHEN false THEN 'mismatch' ELSE 'unknown' END",
     )
 
 

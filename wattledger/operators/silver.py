@@ -35,8 +35,9 @@ def _load_expense(name: str, term: str) -> str:
     return f"IF(has_opex_rates, array_max({values}), NULL)"
 
 
-SITE_AMOUNTS = {
-    "land_lease_yr1_total": cents("dollar_per_acre * total_acres"),
+LEASE_AMOUNTS = {"land_lease_yr1_total": cents("dollar_per_acre * total_acres")}
+
+PROPERTY_TAX_AMOUNTS = {
     "property_tax_full_annual": cents("project_basis_at_sc_usd * total_millage_rate"),
     "property_tax_abatement_annual": cents("project_basis_at_sc_usd * millage_rate_abatement"),
 }
@@ -106,7 +107,7 @@ def capex_components(portfolio: Portfolio) -> DataFrame:
 
 def opex_all_rates(portfolio: Portfolio) -> DataFrame:
     """Site, fuel and load rates of every plant with an opex section, and the yearly amounts they give."""
-    derived = {**SITE_AMOUNTS, **FUEL_RATES, **LOAD_RATES}
+    derived = {**LEASE_AMOUNTS, **PROPERTY_TAX_AMOUNTS, **FUEL_RATES, **LOAD_RATES}
     plants = portfolio.plants(*SITE_RATES, inputs.CONTINGENCY, inputs.GAS_OPEX, inputs.DTC_OPEX.filled())
     plants = derive(plants.where(inputs.OPEX_RATES.flag), **derived)
     return portfolio.result(

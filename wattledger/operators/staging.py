@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import any_of, summarize
 from wattledger.operators import inputs
-from wattledger.operators.inputs import Blocks, Listing, Scope
+from wattledger.operators.parts import Blocks, Listing, Scope
 from wattledger.operators.portfolio import Portfolio
 from wattledger.technologies import PLANT, TECHNOLOGIES
 

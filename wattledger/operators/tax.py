@@ -32,6 +32,17 @@ CLAIMED_CREDIT = (
 )
 
 
+def lifetime_shield(depreciation: Depreciation) -> str:
+    """An aggregate of a plant's spans that gives its whole tax shield, free of floating-point noise.
+
+    The total is often exactly half a cent, where noise would decide which way it is rounded.
+    """
+    if depreciation == Depreciation.STRAIGHT_LINE:
+        recovering = "FILTER (WHERE macrs_year_num IS NOT NULL)"
+        return rounded(f"nvl(max(depreciation_tax_shield_monthly_usd) {recovering} * sum(months) {recovering}, 0)", 6)
+    return rounded("nvl(sum(depreciation_tax_shield_monthly_usd * months), 0)", 4)
+
+
 def with_depreciation(spans: DataFrame, raw: Mapping[str, DataFrame], depreciation: Depreciation) -> DataFrame:
     """Add ``depreciation_tax_shield_monthly_usd`` and its ``macrs_year_num`` to spans that have a tax basis."""
     if depreciation == Depreciation.STRAIGHT_LINE:

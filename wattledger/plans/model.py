@@ -93,16 +93,14 @@ def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: M
     return table.read()
 
 
-def build_runs(
-    portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD, leftovers: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """Add the portfolio's runs to every table, then their audit rows, and return what was stored by table.
+def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD) -> dict[str, DataFrame]:
+    """Write the portfolio's runs to every table, then append their audit rows. Returns what was stored, by table.
 
-    ``leftovers`` lists runs that an earlier attempt may have written in part. Their old rows are dropped.
+    Selected runs are added in place of any rows that they left behind. Without a selection, tables are replaced.
     """
 
     def write(name: str, table: Table, rows: DataFrame) -> str:
-        return table.append(rows) if leftovers is None else table.replace_keys(leftovers, rows)
+        return table.replace(rows) if portfolio.only is None else _add_runs(table, rows, portfolio.only)
 
     layers = audited_layers(method)
     audited = {name: build for tables in layers.values() for name, build in tables.items()}
@@ -135,23 +133,19 @@ def process_new_runs(
     """Build every run that is not finished, all in one pass.
 
     A run is finished once it has audit rows, which are written last, or if the ``run_log`` of earlier sessions
-    says so. Runs are recorded as started before anything else is written, so the next pass knows whose rows a
-    stopped one may have left behind. A pass that follows no failure only appends.
+    says so. Whatever a stopped pass wrote for an unfinished run is replaced by the next one.
     """
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
-    _refuse_shared_warehouse(warehouse, LATEST_TABLE, "refresh_latest_runs")
     statuses = Scratch(spark).keep(run_statuses(raw["raw_inputs"], _progress_events(raw_location, raw, warehouse)))
     counts = Counter(dict(statuses.groupBy("status").count().collect()))
     _log.info("runs by status: %s", dict(counts))
     pending = Selection(statuses.where("status <> 'skipped'").select("run_id"))
     if not pending.count:
-        return CatchUp(
-            0, counts["skipped"], derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)")
-        )
+        nothing_built = derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)")
+        return CatchUp(0, counts["skipped"], nothing_built)
 
     warehouse.table(STARTED_TABLE).append_new(pending.keys)
-    leftovers = statuses.where("status = 'restarted'").select("run_id") if counts["restarted"] else None
-    stored = build_runs(Portfolio(raw, only=pending), warehouse, method, leftovers)
+    stored = build_runs(Portfolio(raw, only=pending), warehouse, method)
     return CatchUp(pending.count, counts["skipped"], _stored_headlines(statuses, stored))
 
 
@@ -164,14 +158,15 @@ def refresh_latest_runs(
     appended, in place of any rows they had before. The result tables become SQL views.
     """
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
-    _refuse_shared_warehouse(warehouse, STARTED_TABLE, "process_new_runs")
+    if warehouse.table(STARTED_TABLE).exists():
+        raise ValueError(f"{warehouse.location} is maintained by process_new_runs and would lose its older runs")
     chosen = warehouse.table(LATEST_TABLE)
     chosen.replace(latest_runs(distinct_runs(raw["raw_inputs"], "project_id", "pushed_at")))
     newest = chosen.read().select("project_id", "run_id")
     selection, history = Selection(newest.select("run_id")), fact_tables(method)
 
     def write(name: str, table: Table, rows: DataFrame) -> str:
-        return table.replace_keys(selection.keys, rows) if name in history else table.replace(rows)
+        return _add_runs(table, rows, selection) if name in history else table.replace(rows)
 
     with Scratch(spark) as scratch:
         tables = {**CALENDAR_TABLES, **history, **silver_tables(method), **staging.TABLES}
@@ -180,10 +175,11 @@ def refresh_latest_runs(
     return newest.join(stored["lcoe_facility"], "run_id")
 
 
-def _refuse_shared_warehouse(warehouse: Warehouse, mark: str, other_job: str) -> None:
-    """One job keeps every run in staging and the other only the newest, so each would spoil the other's tables."""
-    if warehouse.table(mark).exists():
-        raise ValueError(f"{warehouse.location} is maintained by {other_job}; give this job a warehouse of its own")
+def _add_runs(table: Table, rows: DataFrame, runs: Selection) -> str:
+    """Append the rows of some runs, dropping earlier rows of theirs only if there are any, which keeps reads plain."""
+    if table.exists() and not runs.finish(runs.narrow(table.read()).select("run_id").distinct()).isEmpty():
+        return table.replace_keys(runs.keys, rows)
+    return table.append(rows)
 
 
 def _stored_headlines(statuses: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

@@ -45,7 +45,12 @@ def opex_all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly lease and property tax, the fuel price and the load's own rates per run and technology."""
     rates = silver.opex_all_rates(Portfolio.load(spark, data_dir))
     return rates.selectExpr(
-        *PLANT, *silver.SITE_AMOUNTS, "opex_contingency_pct", *silver.FUEL_RATES, *silver.LOAD_RATES
+        *PLANT,
+        *silver.LEASE_AMOUNTS,
+        *silver.PROPERTY_TAX_AMOUNTS,
+        "opex_contingency_pct",
+        *silver.FUEL_RATES,
+        *silver.LOAD_RATES,
     )
 
 
