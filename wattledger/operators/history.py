@@ -99,7 +99,7 @@ def input_changes(raw_inputs: DataFrame) -> DataFrame:
 def snapshot_fingerprints(raw_inputs: DataFrame, scratch: Scratch) -> DataFrame:
     """Each run's content hash, and the project's earliest run with the same content."""
     fields = content_fields(SCHEMAS["raw_inputs"])
-    hashes = scratch.keep(content_hashes(raw_inputs, ["pushed_at", "run_id", "project_id"], fields))
+    hashes = scratch.keep(content_hashes(raw_inputs.drop("source_tab"), ["pushed_at", "run_id", "project_id"], fields))
     content = ["project_id", "content_hash"]
     originals = summarize(hashes, content, first_run_id="min(struct(pushed_at, run_id)).run_id", runs="count(*)")
     return salted_join(hashes, originals.where("runs > 1"), content, salt_by="run_id", how="left").selectExpr(

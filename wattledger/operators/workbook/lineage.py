@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from wattledger.functions.months import utc_clock, utc_stamp
 from wattledger.functions.sql import derive, literal, summarize
 from wattledger.functions.text import plain_decimal
+from wattledger.operators.partitioning import spread
 from wattledger.sources.schemas import LINEAGE, Schema
 
-_POSITION = ("workbook_id", "source_row", "source_col")
+_POSITION = ("workbook_id", "source_tab", "source_row", "source_col")
 
 
 def assign_run_ids(pushes: DataFrame) -> DataFrame:
@@ -60,6 +61,8 @@ def content_hashes(records: DataFrame, keys: Sequence[str], fields: Schema) -> D
 def stamp_lineage(records: DataFrame, runs: DataFrame, table: str, schema: Schema) -> DataFrame:
     """Add the lineage columns and ``snapshot_date`` to the records of pushed workbooks, and drop the others."""
     slug = table.removeprefix("raw_")
+    # Hashing and stamping both read this one shuffle, so records are extracted once and widened only after it.
+    records = spread(records, "workbook_id")
     snapshots = derive(
         runs.join(content_hashes(records, ["workbook_id"], content_fields(schema)), "workbook_id"),
         snapshot_id=f"concat_ws('-', {literal(slug)}, {utc_stamp('pushed_at')}, content_hash)",
