@@ -19,11 +19,11 @@ from wattledger.sources.scratch import Scratch
 def connected_components(edges: DataFrame, scratch: Scratch, nodes_in_memory: int = 500_000) -> DataFrame:
     """``child`` and its component's smallest id as ``parent``, for every node that is not itself the smallest.
 
-    Each task first merges what it can see, which solves every group that fits in one task. A group too large
-    for that is split over several tasks and finished by alternating the large-star and small-star steps of
+    Each task first merges what it can see, so ``edges`` should come with related ones in the same partition. A group
+    that is spread over several tasks is finished by alternating the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until nothing is left to merge.
     """
-    edges = scratch.keep(_merge_within_tasks(edges.hint("rebalance", "group"), nodes_in_memory))
+    edges = scratch.keep(_merge_within_tasks(edges, nodes_in_memory))
     solved = []
     while not (tangled := scratch.keep(_tangled_nodes(edges))).isEmpty():
         open_groups = tangled.selectExpr("group", "true AS is_open").distinct()

@@ -24,7 +24,8 @@ def scenario_families(raw_inputs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     rows = scratch.keep(_row_hashes(raw_inputs))
     runs = summarize(rows, ["run_id", "project_id"], **{half: f"bit_xor(row_{half})" for half in _HALVES})
-    members = connected_components(_links(rows, runs), scratch).selectExpr("child AS run_id", "parent AS family_id")
+    links = _links(rows, runs).hint("rebalance", "group")
+    members = connected_components(links, scratch).selectExpr("child AS run_id", "parent AS family_id")
 
     sizes = summarize(members, ["family_id"], relatives="count(*)")
     named = derive(runs.join(members, "run_id", "left"), family_id="nvl(family_id, run_id)")

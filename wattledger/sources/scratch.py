@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from types import TracebackType
 from uuid import uuid4
 
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.sources.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "WATTLEDGER_SCRATCH_DIR"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by the session. Only a single-machine session may fall back to a local one."""
+    """The shared folder named by the session, which a cluster must have. The session is never changed.
+
+    A single-machine session without one uses the folder that its launcher names in ``WATTLEDGER_SCRATCH_DIR``,
+    or else Spark's warehouse folder.
+    """
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if spark.sparkContext.master.split("[")[0] != "local":
         raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    return os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 class Scratch:
