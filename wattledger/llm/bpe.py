@@ -10,12 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattledger.functions.sql import literal, summarize
+from wattledger.functions.sql import derive, literal, summarize
 from wattledger.llm.common.arrays import columns_of, map_slices, nest, offsets_of, owners_of, slices, unnest
-from wattledger.llm.common.expressions import settled
 from wattledger.llm.common.rows import ROW_KEY, ROW_KEY_DDL, keyed
 from wattledger.llm.common.word_tables import FREQUENT_WORDS, LOOKUP_BYTES, frequent_words, look_up
 from wattledger.llm.common.workspace import Workspace, lasting
@@ -50,31 +48,25 @@ def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words:
 def decode(encoded: DataFrame, tokenizer_file: Path | str) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the text that the tokenizer makes of them, special tokens included.
 
-    Every id is joined to the vocabulary's piece. The vocabulary is broadcast, so a row's pieces stay together and
-    in order and are put together without a shuffle. Unknown and null ids are skipped; a null or empty array gives an
+    The table of ids and pieces is broadcast, and each task hash-joins its ids to it while they stay in their arrays.
+    So no token is shuffled and none loses its place. Unknown and null ids are skipped; a null or empty array gives an
     empty text. Other columns pass through, except an earlier ``decoded``.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
 
-    others = [encoded[f"`{name}`"] for name in encoded.columns if name not in ("ids", "decoded")]
-    rows = encoded.select(F.struct(F.lit(True).alias("decoded"), *others).alias("row"), "ids")
-    tokens = settled(rows).selectExpr("row", "posexplode_outer(ids) AS (position, id)")
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    # Only a row's first piece carries its other columns.
-    marked = spelled.selectExpr("IF(nvl(position, 0) = 0, array(row), NULL) AS opens", "piece")
+    def join_pieces(rows: pa.RecordBatch) -> dict:
+        ids, offsets = unnest(rows["ids"])
+        matches = pc.index_in(ids, pieces.value["id"])
+        matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+        spelled = nest(pieces.value["piece"].take(matches.drop_null()), matched_before[offsets])
+        texts = pc.binary_join(spelled, " ") if decoder is None else [decoder.decode(row.as_py()) for row in spelled]
+        return {**columns_of(rows), "decoded": texts}
 
-    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_rows(batches):
-            starts = np.append(pc.indices_nonzero(batch["opens"].is_valid()).to_numpy().astype(np.int64), len(batch))
-            known = batch["piece"].is_valid().to_numpy(zero_copy_only=False)
-            lists = nest(batch["piece"].drop_null(), offsets_of(known)[starts])
-            texts = pc.binary_join(lists, " ") if decoder is None else [decoder.decode(row.as_py()) for row in lists]
-            yield pa.record_batch({"row": batch["opens"].flatten(), "decoded": texts})
-
-    decoded = marked.mapInArrow(concatenate, rows.selectExpr("row", "string(NULL) AS decoded").schema)
-    return decoded.select(*[decoded["row"][name].alias(name) for name in encoded.select(others).columns], "decoded")
+    encoded = derive(encoded.drop("decoded"), ids="nvl(CAST(ids AS ARRAY<INT>), array())")
+    return map_slices(encoded, join_pieces, derive(encoded, decoded="string(NULL)").drop("ids").schema.toDDL())
 
 
 def _word_tokenizer(file: Path | str) -> Tokenizer:
@@ -145,17 +137,5 @@ def _assemble(texts: DataFrame, frequent_ids: Broadcast) -> DataFrame:
         return {"doc_id": rows["doc_id"], "ids": nest(ids, bounds), "packed_ids": packed}
 
     schema = "doc_id bigint, ids array<int>, packed_ids binary"
-    return map_slices(texts.select("doc_id", "places", "rare_ids"), assemble, schema, LOOKUP_BYTES // 2)
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same pieces in batches that end only where the next row ``opens``."""
-    pending = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["opens"].is_valid())
-        if len(starts) and (pending or starts[-1].as_py()):
-            yield pa.concat_batches([*pending, batch.slice(0, starts[-1].as_py())])
-            pending, batch = [], batch.slice(starts[-1].as_py())
-        pending.append(batch)
-    if pending:
-        yield pa.concat_batches(pending)
+    texts = texts.selectExpr("doc_id", "places", "nvl(rare_ids, array()) AS rare_ids")
+    return map_slices(texts, assemble, schema, LOOKUP_BYTES // 2)
