@@ -36,8 +36,9 @@ _LOOK_ALIKES = {
 _LATIN = {glyph: letter for letter, glyphs in _LOOK_ALIKES.items() for glyph in glyphs}
 # Everything beyond ASCII except the accented Latin letters, which are common and need no folding.
 _UNUSUAL = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ž]")
-# A sign stands for a letter only if the word goes on after it.
-_SIGNS = re.compile(rb"[@$!](?:(?<=[a-z].)|(?<![@$!].)(?<!!))[@$]?(?=[a-z])")
+# A sign stands for a letter only if the word goes on after it, and "!" only between two letters.
+_SIGNS = re.compile(rb"[@$!](?:(?<=[a-z]!)|(?<!!)[@$]?)(?=[a-z])")
+_INNER_EXCLAMATION = re.compile(r"!(?<=\w!)\w")
 _SIGN_LETTERS = bytes.maketrans(b"@$!", b"asi")
 _DIGIT_LETTERS = bytes.maketrans(b"01345789", b"oieastbg")
 _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -81,7 +82,9 @@ class Matcher:
     def find(self, text: str) -> tuple[list[tuple[int, int]], int]:
         """The place and term number of every match that no exception covers, and the number of words."""
         folded = fold(text)
-        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
+        # A "!" between letters may also just end a sentence. Both readings put the words in the same places.
+        readings = [folded, fold(text.replace("!", " "))] if _INNER_EXCLAMATION.search(text) else [folded]
+        found = {match for reading in readings if len(self._automaton) for match in self._automaton.iter(f" {reading} ")}
         # At one place the exceptions come first.
         ordered = sorted((last - size, number is not None, number, length) for last, (number, size, length) in found)
         matches, excused_until = [], -1
