@@ -11,16 +11,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, duckdb_over
+from tests.failures import stopped_at
 from tests.tables import rows_of, write_table
 from wattledger import Portfolio, Warehouse, facility_lcoe
-from wattledger.plans.ingest import push_workbooks, workbook_lcoe
-from wattledger.plans.snapshots import load_snapshots
+from wattledger.operators.capex import monthly_spend
+from wattledger.operators.quality import MODEL_TABLES
+from wattledger.plans.ingest import push_from, push_workbooks, workbook_lcoe
+from wattledger.plans.model import append_fact
+from wattledger.plans.snapshots import load_snapshots, restore_raw_tables
 from wattledger.queries import sql
 from wattledger.queries.history import snapshot_fingerprints
 from wattledger.sources.landing import read_landed_lines
 from wattledger.sources.schemas import LINEAGE
 from wattledger.sources.sheets import read_sheet_exports
-from wattledger.sources.tables import InputTables
+from wattledger.sources.tables import InputTables, stream_table
+from wattledger.streaming import drain, load_landed_lines, runs, workbooks
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +41,10 @@ def direct_results(spark, sample_dir):
     return spark.createDataFrame(workbook_lcoe(InputTables(spark, sample_dir)).toArrow())
 
 
+def loads_of(warehouse: Warehouse) -> dict[str, list[str]]:
+    return {name: warehouse.table(name).loads() for name in warehouse.table_names()}
+
+
 def test_landed_records_keep_lineage_nulls_and_months(pushed):
     files = list(Path(pushed.location).glob("landing/opex/*/snapshot_date=2026-07-*/*.json.gz"))
     records = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
@@ -53,9 +62,72 @@ def test_snapshot_ids_come_from_the_content(pushed):
 
 
 def test_pushing_again_loads_nothing_twice(spark, sample_dir, pushed):
-    before = pushed.read("raw_opex").count()
+    before, loads = pushed.read("raw_opex").count(), loads_of(pushed)
     report = push_workbooks(spark, sample_dir, pushed.location, ["raw_opex"])
     assert sum(row.record_count for row in report.collect()) == pushed.read("raw_opex").count() == before
+    assert loads_of(pushed) == loads
+
+
+def test_the_landed_files_restore_the_pushed_tables(spark, pushed, tmp_path):
+    report = restore_raw_tables(spark, f"{pushed.location}/landing", str(tmp_path))
+    assert rows_of(report.select("status", "bad_records").distinct()) == [("loaded", 0)]
+    for name in MODEL_TABLES:
+        restored = Warehouse(spark, str(tmp_path)).read(name).drop("file_path", "line_num")
+        assert rows_of(restored) == rows_of(pushed.read(name)) != []
+
+
+def test_landed_capex_keeps_its_months_in_either_form_by_batch_and_by_stream(spark, pushed, tmp_path):
+    files = Path(pushed.location).glob("landing/capex/*/*/*.json.gz")
+    records = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
+    for record in records[::2]:
+        record.update({month["period_key"]: month["amount"] for month in record.pop("periods") if month["period_date"]})
+    # The last line is deliberately corrupted.
+    texts = [*map(json.dumps, records), '{"period_2030_01_01": "#REF!"}']
+    write_table(tmp_path, "landed_lines", [{"file_path": "capex", "line_num": n, "line_text": t} for n, t in enumerate(texts)])
+
+    batch, stream = (Warehouse(spark, str(tmp_path / name)) for name in ("batch", "stream"))
+    load_snapshots(InputTables(spark, str(tmp_path))["landed_lines"], batch, "raw_capex")
+    drain(load_landed_lines(stream_table(spark, str(tmp_path), "landed_lines"), stream, "raw_capex"))
+    expected = rows_of(monthly_spend(pushed.read("raw_capex")))
+    for warehouse in (batch, stream):
+        assert rows_of(monthly_spend(warehouse.read("raw_capex"))) == expected != []
+        assert rows_of(warehouse.read("raw_capex_bad_lines").select("line_text")) == [(texts[-1],)]
+
+
+def test_a_stream_follows_the_output_of_a_push(spark, pushed, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    drain(runs.maintain_latest_runs(stream_table(spark, pushed.location, "raw_inputs"), warehouse))
+    newest = pushed.read("raw_inputs").groupBy("project_id", "run_type").agg({"pushed_at": "max"})
+    assert rows_of(warehouse.read(runs.RESULT_TABLE).select("project_id", "run_type", "pushed_at")) == rows_of(newest)
+
+
+def test_shared_run_ids_stops_and_late_tabs_never_leave_a_wrong_lcoe(spark, sample_dir, tmp_path, direct_results):
+    first, *_ = pushes = pq.read_table(Path(sample_dir, "pushes.parquet")).to_pylist()
+    write_table(tmp_path, "pushes", [{**first, "workbook_id": push["workbook_id"]} for push in pushes])
+    shutil.copyfile(Path(sample_dir, "macrs_schedule.parquet"), tmp_path / "macrs_schedule.parquet")
+    source = InputTables(spark, sample_dir, pushes=InputTables(spark, str(tmp_path))["pushes"])
+    raw, results = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "results"))
+    *_, partial, complete = sorted({row.workbook_id for row in direct_results.collect()})
+
+    def publish():
+        drain(workbooks.maintain_workbook_lcoe(spark, raw.location, results.location))
+        return results.read(workbooks.RESULT_TABLE)
+
+    early_pushes = source["pushes"].where(f"workbook_id IN ({partial}, {complete})")
+    early_cells = source["sheet_cells"].where(f"workbook_id = {complete} OR tab <> 'CAPEX_Tool'")
+    push_from(InputTables(spark, sample_dir, pushes=early_pushes, sheet_cells=early_cells), raw)
+    with stopped_at("raw_capex"):
+        push_from(source, raw)
+    assert raw.read("raw_inputs").select("workbook_id").distinct().count() == 2
+    assert publish().select("workbook_id").distinct().count() == 2
+
+    push_from(source, raw)
+    published, costs = publish(), direct_results.drop("run_id")
+    assert rows_of(published.select(*costs.columns)) == rows_of(costs)
+    assert rows_of(published.where("published_in_batch = 0").select("workbook_id").distinct()) == [(complete,)]
+    stored = append_fact(Portfolio.load(spark, raw.location), results, "lcoe_facility")
+    assert rows_of(stored.select(*costs.columns[1:])) == rows_of(costs.drop("workbook_id"))
+    assert raw.read("raw_inputs").select("run_id").distinct().count() == 1
 
 
 def test_lcoe_from_cells_equals_loading_first(spark, pushed, direct_results):
@@ -135,6 +207,14 @@ def test_only_whole_well_typed_objects_are_loaded(spark, tmp_path):
     ]
 
 
+def test_lines_keep_their_numbers_across_the_splits_of_a_file(spark, tmp_path):
+    (tmp_path / "long.jsonl").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_landed_lines(session, str(tmp_path))
+    assert sorted(lines.select("line_num", "line_text").collect()) == [(n, str(n)) for n in range(1, 3001)]
+
+
 def test_a_file_is_rejected_only_beyond_the_limit_and_loaded_only_once(spark, tmp_path):
     files = {"at-limit": ["{}", *["x"] * 100], "over-limit": ["{}", *["x"] * 101], "blank": [""]}
     lines = [

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.failures import stopped_at
-from tests.tables import lineage, rows_of, small_facility, write_runs, write_table
-from wattledger import Warehouse, cli
+from tests.tables import forecast_line, lineage, rows_of, small_facility, write_runs, write_table
+from wattledger import FROM_RATES, Portfolio, Warehouse, cli
 from wattledger.plans.concurrency import for_each
+from wattledger.plans.forecast import refresh_forecast_tables
 from wattledger.plans.health import check_health
-from wattledger.plans.model import fact_tables, process_new_runs, refresh_latest_runs
+from wattledger.plans.model import append_fact, fact_tables, process_new_runs, refresh_latest_runs
+from wattledger.sources.files import SharedPath
+from wattledger.sources.scratch import scratch_root
 
 
 def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
@@ -48,11 +53,43 @@ def test_stored_tables_carry_their_lineage(undisturbed):
 
 def test_a_second_pass_writes_nothing(spark, raw, undisturbed):
     before = {name: undisturbed.table(name).loads() for name in undisturbed.table_names()}
+    scratch_folders = SharedPath(spark, scratch_root(spark)).names()
     outcome = process_new_runs(spark, raw, undisturbed.location)
+    assert SharedPath(spark, scratch_root(spark)).names() == scratch_folders
     assert (outcome.processed, outcome.skipped, set(statuses(outcome).values())) == (0, 2, {"skipped"})
     assert {name: undisturbed.table(name).loads() for name in undisturbed.table_names()} == before
 
 
+def test_another_method_is_refused(spark, raw, undisturbed):
+    with pytest.raises(ValueError, match="built with the method"):
+        append_fact(Portfolio.load(spark, raw), undisturbed, "lcoe_facility", FROM_RATES)
+    with pytest.raises(ValueError, match="built with the method"):
+        process_new_runs(spark, raw, undisturbed.location, FROM_RATES)
+
+
+def test_named_runs_are_rebuilt_and_the_others_left_alone(spark, tmp_path, undisturbed):
+    def version(folder: str, faulty_run: str, spend: float) -> str:
+        runs = {"new": small_facility("new", day=9), "late": small_facility("late", day=2)}
+        runs[faulty_run].capex("Wind", "Typed in the wrong block", 5e6, {date(2024, 5, 1): 5e6})
+        lines = [forecast_line(lineage(name), 1, "11.10", {date(2024, 4, 30): spend}) for name in ("named", "other")]
+        write_table(tmp_path / folder, "raw_forecast", lines)
+        return write_runs(tmp_path / folder, runs.values())
+
+    old, corrected = version("old", "late", 1.0), version("corrected", "new", 2.0)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    process_new_runs(spark, old, warehouse.location)
+    refresh_forecast_tables(spark, old, warehouse.location)
+
+    command = ["reprocess", corrected, warehouse.location, "late", "named", "unknown"]
+    with stopped_at("opex_monthly"):
+        cli.main(command)
+    assert cli.main(command) == 0
+    stored, fresh = contents(warehouse), contents(undisturbed)
+    assert {name: stored[name] for name in fresh} == fresh
+    for name in stored.keys() - fresh.keys():
+        assert rows_of(warehouse.read(name).select("run_id", "monthly_spend_usd")) == [("named", 2.0), ("other", 1.0)]
+
+
 def test_leftovers_of_other_jobs_and_stopped_passes_are_replaced(spark, tmp_path, undisturbed):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
     write_runs(raw, [small_facility("new", day=9)])

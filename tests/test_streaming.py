@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.failures import stopped_at
 from tests.messy import messy_forecasts
-from tests.tables import Record, Run, lineage, rows_of, small_facility, write_runs, write_table
+from tests.tables import Record, Run, forecast_line, lineage, rows_of, small_facility, write_runs, write_table
 from wattledger import Warehouse
 from wattledger.queries import sql
 from wattledger.sources.tables import stream_table
@@ -48,6 +48,23 @@ def test_forecast_rollup_counts_every_row_once_even_if_a_batch_is_replayed(spark
     assert_matches_sql(warehouse.read(forecast.RESULT_TABLE), duckdb_over(raw), sql.statement("stream_forecast_rollup"))
 
 
+def test_a_running_stream_counts_months_that_it_has_not_seen_before(spark, tmp_path):
+    raw, warehouse = tmp_path / "raw files", Warehouse(spark, str(tmp_path / "warehouse"))
+    known, new = date(2024, 4, 30), date(2040, 1, 31)
+    write_table(raw, "raw_forecast", [forecast_line(lineage("a"), 1, "11.10", {known: 5.0})])
+    job = forecast.maintain_forecast_rollup(stream_table(spark, str(raw), "raw_forecast"), warehouse).start()
+    try:
+        job.processAllAvailable()
+        write_table(tmp_path, "raw_forecast", [forecast_line(lineage("a"), 2, "11.10", {known: 2.0, new: 1e6})])
+        (delivery,) = tmp_path.glob("raw_forecast.parquet/*")
+        (raw / "raw_forecast.parquet" / "late [1].parquet").hardlink_to(delivery)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    stored = warehouse.read(forecast.RESULT_TABLE)
+    assert rows_of(stored.select("forecast_date", "monthly_spend_usd")) == [(known, 7.0), (new, 1e6)]
+
+
 def test_a_late_old_run_never_displaces_a_newer_one(spark, tmp_path):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
     arrivals = (

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.tables import rows_of
 from wattledger import Warehouse
+from wattledger.operators.selection import Selection
+from wattledger.sources import warehouse as storage
 from wattledger.sources.files import SharedPath
 from wattledger.sources.scratch import Scratch, scratch_root
 
@@ -22,6 +25,10 @@ def costs(spark):
     return lambda values: spark.sql(f"SELECT * FROM VALUES {values} AS costs(run_id, usd)")
 
 
+def runs_of(rows) -> Selection:
+    return Selection(rows.select("run_id"))
+
+
 def test_a_missing_table_says_so(warehouse):
     assert not warehouse.table("costs").exists()
     with pytest.raises(FileNotFoundError):
@@ -54,7 +61,7 @@ def test_replacing_runs_leaves_the_others_and_may_leave_nothing(warehouse, costs
     table = warehouse.table("costs")
     table.append(costs("('a', 1), ('b', 1), ('b', 2), ('c', 1)"))
     for _ in range(2):
-        table.replace_keys(costs("('b', 0), ('c', 0)").select("run_id"), costs("('b', 5)"))
+        table.replace_keys(runs_of(costs("('b', 0), ('c', 0)")), costs("('b', 5)"))
         assert rows_of(table.read()) == [("a", 1), ("b", 5)]
     table.append_new(costs("('c', 7)"))
     assert rows_of(table.read()) == [("a", 1), ("b", 5), ("c", 7)]
@@ -70,12 +77,58 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(warehouse, costs, monk
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "publish_text", stop)
-        table.replace_keys(revised.select("run_id"), revised)
+        table.replace_keys(runs_of(revised), revised)
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
 
-    table.replace_keys(revised.select("run_id"), revised)
+    table.replace_keys(runs_of(revised), revised)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert len(table.unused_folders()) == 2
+    # The first load, which was rewritten, and the new and the copied rows of the stopped write.
+    assert len(table.unused_folders()) == 3
+
+
+def test_a_replacement_rewrites_only_the_folders_of_its_runs(spark, warehouse, costs, monkeypatch):
+    table = warehouse.table("costs")
+    table.append(spark.range(4000).selectExpr("sha1(string(id)) AS run_id", "1 AS usd").union(costs("('a', 1), ('b', 1)")))
+    other_load = table.append(costs("('c', 1)"))
+    monkeypatch.setattr(storage, "FOLDER_BYTES", 30_000)
+    table.replace_keys(runs_of(costs("('a', 0)")), costs("('a', 2)"))
+    before = set(table.loads())
+    table.replace_keys(runs_of(costs("('b', 0)")), costs("('b', 2)"))
+
+    assert other_load in before and len(before) > 5
+    assert len(before - set(table.loads())) == 1
+    assert rows_of(table.read().groupBy("usd").count()) == [(1, 4001), (2, 2)]
+
+
+def test_after_fifty_writes_a_read_is_a_plain_scan_of_few_folders(warehouse, costs):
+    for batch in range(50):
+        rows = costs(f"('run-{batch % 45}', {batch})")
+        warehouse.table("costs").replace_keys(runs_of(rows), rows, str(batch))
+    table = warehouse.table("costs")
+    assert sorted(row.usd for row in table.read().collect()) == list(range(5, 50))
+    assert (table.last_batch(), len(table.loads()) <= storage.MAX_SMALL_FOLDERS + 1) == ("49", True)
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_plain_read_of_the_folder_fails_rather_than_mix_versions(spark, warehouse, costs):
+    table = warehouse.table("costs")
+    for usd in (1, 2):
+        table.replace(costs(f"('a', {usd})"))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.location)
+
+
+def test_only_new_runs_are_transformed_and_an_empty_pass_publishes_nothing(warehouse, costs):
+    table = warehouse.table("costs")
+    table.append_new(costs("('a', 1), ('c', 1)"))
+    offered = costs("('a', 0), ('b', 2), ('c', 0), ('d', 4)")
+    table.append_new(offered, lambda rows: rows.groupBy().count().selectExpr("'b' AS run_id", "int(count) AS usd"))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 1)]
+
+    before = table.loads()
+    assert table.append_new(offered.where("run_id < 'd'")) is None
+    assert table.append_new(offered, lambda rows: rows.where("usd > 9")) is None
+    assert table.loads() == before
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
@@ -97,13 +150,13 @@ def test_readers_keep_their_version_through_a_replacement(warehouse, costs):
 def test_compaction_keeps_rows_partitioning_and_progress(warehouse, costs):
     warehouse.table("costs", partition_by="usd").append(costs("('a', 1), ('b', 2)"), batch="7")
     table = warehouse.table("costs")
-    table.replace_keys(costs("('a', 0)").select("run_id"), costs("('a', 3)"))
+    table.replace_keys(runs_of(costs("('a', 0)")), costs("('a', 3)"))
     table.compact()
 
     (load,) = table.loads()
     assert rows_of(table.read()) == [("a", 3), ("b", 2)]
     assert table.last_batch() == "7"
-    assert sorted(path.name for path in Path(table.location).glob(f"load={load}/usd=*")) == ["usd=2", "usd=3"]
+    assert sorted(path.name for path in Path(table.location).glob(f"_loads/load={load}/usd=*")) == ["usd=2", "usd=3"]
     assert all(Path(folder).exists() and load not in folder for folder in table.unused_folders())
 
 

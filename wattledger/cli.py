@@ -7,7 +7,8 @@ import inspect
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger import streaming
 from wattledger.operators.method import FROM_RATES, STANDARD
@@ -15,6 +16,7 @@ from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans import forecast, health, ingest, model, snapshots
 from wattledger.plans.reforecast import refresh_reforecast_tables
+from wattledger.plans.reprocess import reprocess_runs
 from wattledger.queries.catalog import all_queries
 from wattledger.session import start_session
 from wattledger.sources.landing import read_landed_lines
@@ -44,7 +46,7 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def import_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add exported workbooks to the table sheet_cells."""
     cells = read_sheet_exports(spark, args.source)
-    Warehouse(spark, args.warehouse).table("sheet_cells").append_new(cells, ["workbook_id"])
+    Warehouse(spark, args.warehouse).table("sheet_cells").append_new(cells, key="workbook_id")
 
 
 def push(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,9 +58,12 @@ def push(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a folder of JSON-lines files into a raw table. Fails if a file is rejected."""
     lines = read_landed_lines(spark, args.source)
-    files = snapshots.load_snapshots(lines, Warehouse(spark, args.warehouse), args.table)
-    files.groupBy("status").count().show()
-    return int(not files.where("status = 'rejected'").isEmpty())
+    return _show_load(snapshots.load_snapshots(lines, Warehouse(spark, args.warehouse), args.table))
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rebuild the four raw model tables from a landing zone. Fails if a file is rejected."""
+    return _show_load(snapshots.restore_raw_tables(spark, args.source, args.warehouse))
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,6 +72,11 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{outcome.processed} runs processed, {outcome.skipped} skipped")
 
 
+def reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the named runs from corrected raw rows, and leave all others alone."""
+    reprocess_runs(spark, args.source, args.warehouse, args.run_ids, METHODS[args.method])
+
+
 def refresh_latest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the warehouse for each project's newest run."""
     model.refresh_latest_runs(spark, args.source, args.warehouse, METHODS[args.method])
@@ -94,15 +104,16 @@ def reforecast(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep results current as files are added to an input table."""
+    """Keep results current as rows are added to an input table."""
     table, job = STREAMS[args.job]
     static_tables = {"raw_location": args.source} if job is streaming.maintain_lcoe else {}
     rows = stream_table(spark, args.source, table, args.files_per_batch)
-    writer = job(rows, Warehouse(spark, args.warehouse), **static_tables)
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        streaming.drain(writer)
+    _run_stream(job(rows, Warehouse(spark, args.warehouse), **static_tables), args.every)
+
+
+def follow_pushes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the LCOE of each workbook that a push adds to the raw tables."""
+    _run_stream(streaming.maintain_workbook_lcoe(spark, args.source, args.warehouse, METHODS[args.method]), args.every)
 
 
 def check_health(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -132,6 +143,18 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _show_load(files: DataFrame) -> int:
+    files.groupBy("status").count().show()
+    return int(not files.where("status = 'rejected'").isEmpty())
+
+
+def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
+    else:
+        streaming.drain(writer)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattledger", description="Cost models of hybrid power projects on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -151,18 +174,21 @@ def build_parser() -> argparse.ArgumentParser:
     add(import_sheets)
     add(push).add_argument("--tables", nargs="+", choices=ingest.EXTRACTIONS, default=MODEL_TABLES)
     add(load_snapshots).add_argument("--table", choices=ingest.EXTRACTIONS, default="raw_opex")
+    add(restore)
     for command in (catch_up, refresh_latest, lcoe):
         add(command, with_method=True)
+    add(reprocess, with_method=True).add_argument("run_ids", nargs="+", metavar="run_id")
     add(rebuild).add_argument("layer", choices=LAYERS)
     add(refresh_forecasts)
     add(reforecast)
 
     options = add(stream)
     options.add_argument("job", choices=STREAMS)
-    options.add_argument(
-        "--every", metavar="INTERVAL", help="keep running, for example '5 minutes'; default: catch up and stop"
-    )
     options.add_argument("--files-per-batch", type=int)
+    for options in (options, add(follow_pushes, with_method=True)):
+        options.add_argument(
+            "--every", metavar="INTERVAL", help="keep running, for example '5 minutes'; default: catch up and stop"
+        )
 
     options = add(check_health, "warehouse", with_method=True)
     options.add_argument("--run", help="a run id or label that must have reached the fact tables")

@@ -108,7 +108,7 @@ def _levelized(portfolio: Portfolio, method: Method) -> DataFrame:
     counted_months = "nullif(operating_months, 0)" if method.count_months_without_life else "NULL"
     kw_months = f"installed_capacity_mw * 1000 * nvl(useful_life_years * 12, {counted_months})"
     totals = derive(
-        lifetime_totals(portfolio, method),
+        portfolio.shared(("lifetime_totals", method), lambda: lifetime_totals(portfolio, method)),
         net_cost=NET_COST,
         units=f"IF({BY_ENERGY}, lifetime_generation_mwh, {kw_months})",
     )

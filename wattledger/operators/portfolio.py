@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,10 @@ class Portfolio:
         """Capital spend per plant and month."""
         return self.summary_of("raw_capex", capex.monthly_spend)
 
+    def shared(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small table that several results are built from. A plain portfolio plans it anew for each."""
+        return build()
+
     def summary_of(self, table: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A per-run aggregate of a raw table, for the chosen runs. Raw rows are never shuffled just to be filtered."""
         if self.only is None:

@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import cents, rounded
-from wattledger.functions.sql import array_of, derive, literal, summarize, union_all
+from wattledger.functions.sql import array_of, derive, is_in, literal, summarize, union_all
 from wattledger.functions.text import strict_number, trimmed
 from wattledger.operators import capex
 from wattledger.operators.partitioning import salted_join
 from wattledger.operators.runs import distinct_runs, earliest_runs
 from wattledger.sources.schemas import SCHEMAS
-from wattledger.technologies import PLANT
+from wattledger.technologies import FACILITY, PLANT
 
 MODEL_TABLES = ("raw_inputs", "raw_capex", "raw_opex", "raw_lcoe_calcs")
 
@@ -27,6 +27,17 @@ _RECORD_WITHIN_ROW = {
     "raw_lcoe_calcs": f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _CALC_VALUES)})",
 }
 
+# The metrics of the workbook's yearly sheet, each with what it corresponds to in the annual cost statement.
+_ANNUAL_METRICS = {
+    "Capex": "capex_usd",
+    "Opex": "opex_usd + fuel_usd",
+    "Opex_ex_Fuel": "opex_usd",
+    "Fuel_Opex": "fuel_usd",
+    "Credit_Monetization": "0 - itc_usd",
+    "Depreciation": "0 - dep_shield_usd",
+    "Generation": "generation_mwh",
+}
+
 
 def table_census(
     tables: Mapping[str, DataFrame], runs: DataFrame, columns: Sequence[str] = (), **counts: str
@@ -134,6 +145,34 @@ def reconcile_lcoe(results: DataFrame, raw_lcoe_calcs: DataFrame, tolerance: flo
     )
 
 
+def reconcile_annual_results(statement: DataFrame, raw_lcoe_calcs: DataFrame, share: float = 0.01) -> DataFrame:
+    """The workbook's yearly figures beside the annual cost statement, for every series that the workbook has.
+
+    A series covers the years of either side, and the facility is all its technologies together. A year matches if the
+    two differ by at most half a unit plus a ``share`` of the workbook's figure, where a missing figure counts as 0.
+    """
+    series = [*PLANT, "metric"]
+    keys = [*series, "calendar_year"]
+    figures = derive(raw_lcoe_calcs.where(is_in("metric", _ANNUAL_METRICS)), calendar_year="year")
+    stated = summarize(figures, keys, workbook_value="max(annual_value)", is_stated="true")
+
+    owners = derive(statement, owner=f"explode(array(technology, {literal(FACILITY)}))")
+    metrics = ", ".join(f"{literal(metric)}, {value}" for metric, value in _ANNUAL_METRICS.items())
+    computed = owners.selectExpr(
+        "run_id", "owner AS technology", "calendar_year", f"stack({len(_ANNUAL_METRICS)}, {metrics}) AS (metric, amount)"
+    )
+    years = summarize(
+        stated.unionByName(computed, allowMissingColumns=True).repartition(*series),
+        keys,
+        workbook_value="max(workbook_value)",
+        computed_value="sum(amount)",
+        is_stated="any(is_stated)",
+    )
+    wanted = derive(years, is_stated=f"any(is_stated) OVER (PARTITION BY {', '.join(series)})").where("is_stated")
+    gap = "abs(nvl(workbook_value, 0) - nvl(computed_value, 0))"
+    return derive(wanted, is_match=f"{gap} <= 0.5D + {literal(share)} * abs(nvl(workbook_value, 0))").drop("is_stated")
+
+
 def calendar_extent(runs: DataFrame, years: DataFrame, months: DataFrame) -> DataFrame:
     """The size, bounds and driving dates of each run's two calendars."""
     year_extent = summarize(

@@ -1,4 +1,4 @@
-"""Restricting large tables to a set of runs, files or projects."""
+"""Restricting large tables to a set of runs, workbooks, files or projects."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class Selection:
-    """The distinct values of one text column, measured once so that each filter can be as cheap as is safe.
+    """The distinct values of one text or integer column, measured once so that each filter can be as cheap as is safe.
 
     ``keys`` is read several times, so it should be a stored table.
     """
@@ -19,11 +19,11 @@ class Selection:
     def __init__(self, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         (column,) = keys.columns
         # A broadcast row takes about 64 bytes besides its text.
-        size = f"nvl(sum(octet_length({column}) + 64), 0)"
+        size = f"nvl(sum(octet_length(string({column})) + 64), 0)"
         measures = keys.selectExpr("count(*)", f"min({column})", f"max({column})", size)
         self.count, lowest, highest, total_bytes = measures.first()
         self.keys = keys
-        self._column = column
+        self.column = column
         self._in_range = f"{column} >= {literal(lowest)} AND {column} <= {literal(highest)}"
         self._is_small = total_bytes <= max_broadcast_bytes
 
@@ -33,8 +33,16 @@ class Selection:
         Run ids and file paths start with their date, so the range also lets Parquet skip most of a table's history.
         """
         in_range = rows.where(self._in_range)
-        return in_range.join(F.broadcast(self.keys), self._column, "left_semi") if self._is_small else in_range
+        return in_range.join(F.broadcast(self.keys), self.column, "left_semi") if self._is_small else in_range
 
     def finish(self, narrowed: DataFrame) -> DataFrame:
         """Drop what ``narrow`` could not. This may shuffle, so aggregate the narrowed rows first where possible."""
-        return narrowed if self._is_small else narrowed.join(self.keys, self._column, "left_semi")
+        return narrowed if self._is_small else narrowed.join(self.keys, self.column, "left_semi")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows of the chosen keys."""
+        return self.finish(self.narrow(rows)).selectExpr(*[f"`{name}`" for name in rows.columns])
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return rows.join(F.broadcast(self.keys) if self._is_small else self.keys, self.column, "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import any_of, array_of, derive, is_in, literal, summarize
 from wattledger.functions.text import leading_number, strict_number, stripped, trimmed
+from wattledger.operators.partitioning import distinct_within
 from wattledger.operators.workbook.layout import CAPEX_TAB, EXPECTED_TABS, OPEX_TAB
 
 # The column in which each monthly tab's months begin, and the rows that their headers take up.
@@ -96,9 +97,11 @@ def period_headers(cells: DataFrame, tabs: Sequence[str] = (CAPEX_TAB, OPEX_TAB)
 
 
 def period_values(cells: DataFrame, tabs: Sequence[str] = (CAPEX_TAB, OPEX_TAB)) -> DataFrame:
-    """The filled month cells below the headers, with their ``amount`` if they are wholly a number. Copies stay."""
+    """The filled month cells below the headers, with their ``amount`` if they are wholly a number, each once."""
     body = _period_cells(cells, tabs).where(f"row_num > {HEADER_ROWS} AND {plain_value('cell_text')} IS NOT NULL")
-    return body.join(period_headers(cells, tabs), ["workbook_id", "tab", "col_num"]).selectExpr(
+    column = ["workbook_id", "tab", "col_num"]
+    once = distinct_within(body.select(*column, "row_num", "cell_text"), column)
+    return once.join(period_headers(cells, tabs), column).selectExpr(
         "workbook_id",
         "tab",
         "bigint(row_num) AS source_row",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,40 +13,38 @@ from wattledger.operators import lcoe
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.quality import MODEL_TABLES
+from wattledger.operators.selection import Selection
 from wattledger.operators.workbook import layout, tabs
 from wattledger.operators.workbook.layout import Layout
 from wattledger.operators.workbook.lineage import assign_run_ids, stamp_lineage
 from wattledger.plans.concurrency import for_each
+from wattledger.plans.identities import REGISTER_TABLE, register_workbooks
 from wattledger.sources.landing import land_records, read_delivery
-from wattledger.sources.schemas import PERIODS, SCHEMAS, Schema
+from wattledger.sources.schemas import PERIODS, Schema, stored_schema
+from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import Table, Warehouse
 
 REPORT_TABLE = "push_report"
 
-_WORKBOOK = ["workbook_id"]
+_SHEET = ["workbook_id", "tab"]
+_OUTCOME = [*_SHEET, "table_name"]
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """How one raw table is filled.
-
-    Attributes:
-        stored_extras: Columns that the table has besides its declared schema and the workbook id.
-        landed_extras: Columns that only the landed files keep.
-    """
+    """How one raw table is filled. ``landed_extras`` are columns that only the landed files keep."""
 
     tabs: Sequence[str]
     records: Callable[[DataFrame, Layout], DataFrame]
-    stored_extras: Schema = field(default_factory=dict)
     landed_extras: Schema = field(default_factory=dict)
 
 
 EXTRACTIONS = {
     "raw_inputs": Extraction([layout.INPUTS_TAB], tabs.input_records),
-    "raw_capex": Extraction([layout.CAPEX_TAB], tabs.capex_records, stored_extras={"periods": PERIODS}),
+    "raw_capex": Extraction([layout.CAPEX_TAB], tabs.capex_records),
     "raw_opex": Extraction([layout.OPEX_TAB], tabs.opex_records, landed_extras={"periods": PERIODS}),
-    "raw_lcoe_calcs": Extraction([layout.ANNUAL_RESULTS_TAB], tabs.annual_result_records, {"source_col": "bigint"}),
+    "raw_lcoe_calcs": Extraction([layout.ANNUAL_RESULTS_TAB], tabs.annual_result_records),
     "raw_pro_forma": Extraction(layout.PRO_FORMA_TABS, tabs.pro_forma_records),
     "raw_scorecard": Extraction([layout.SUMMARY_TAB], tabs.scorecard_records),
     "raw_summary_blocks": Extraction([layout.SUMMARY_TAB], tabs.summary_block_records),
@@ -60,55 +59,107 @@ def push_workbooks(
 
     The input location holds ``pushes``, ``sheet_cells`` and the layout settings. The output location gets the
     landed files under ``landing/`` and the raw tables, and can then be given to the model jobs as their raw
-    location. A workbook that a table already holds is not loaded again.
+    location.
 
-    Returns the report, also stored as ``push_report``: one row per workbook, table and tab with the ``status``
+    Returns the current state of the table ``push_report``: one row per workbook, table and tab with the ``status``
     ``loaded``, ``empty`` or ``missing``. A tab that fails never holds back other tabs or workbooks.
     """
-    source, warehouse = InputTables(spark, input_location), Warehouse(spark, output_location)
-    cells, runs, template = source["sheet_cells"], assign_run_ids(source["pushes"]), Layout(source)
-
-    def push(name: str) -> DataFrame:
-        extraction, table = EXTRACTIONS[name], warehouse.table(name)
-        schema = {"workbook_id": "bigint", **SCHEMAS[name], **extraction.stored_extras}
-        waiting, landed_schema = table.lacking(runs, _WORKBOOK), {**schema, **extraction.landed_extras}
-        records = stamp_lineage(extraction.records(cells, template), waiting, name, landed_schema)
-        delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
-        table.append(read_delivery(spark, delivery, schema))
-        return table.read().selectExpr("workbook_id", "source_table AS table_name", "source_tab AS tab")
+    return push_from(InputTables(spark, input_location), Warehouse(spark, output_location), tables)
+
 
-    stored = union_all(for_each(spark, tables, push).values())
+def push_from(source: Mapping[str, DataFrame], warehouse: Warehouse, tables: Sequence[str] = MODEL_TABLES) -> DataFrame:
+    """``push_workbooks`` on tables that are already open.
+
+    The cells are scanned once, for the tabs that are not reported yet or were missing so far. A pass that finds
+    nothing new publishes nothing.
+    """
     report = warehouse.table(REPORT_TABLE)
-    return report.read_loads(report.append(_report(cells, runs, stored, tables)))
+    runs = assign_run_ids(source["pushes"])
+    with Scratch(warehouse.spark) as scratch:
+        waiting = scratch.keep(_waiting_tabs(runs, tables, report))
+        workbooks = Selection(waiting.select("workbook_id").distinct())
+        wanted = source["sheet_cells"].where(is_in("tab", [tab for name in tables for tab in EXTRACTIONS[name].tabs]))
+        cells = workbooks.narrow(wanted).drop("project_id").distinct().join(waiting, _SHEET, "left_semi")
+        cells = scratch.keep(cells, partition_by="tab")
+
+        if cells.isEmpty() and all(warehouse.table(name).exists() for name in tables):
+            outcomes = derive(waiting, cells="bigint(NULL)", records="bigint(NULL)")
+        else:
+            present = summarize(cells, _SHEET, cells="count(*)")
+            loaded = _load_tabs(cells, workbooks.narrow(runs), Layout(source), warehouse, tables)
+            outcomes = waiting.join(present, _SHEET, "left").join(loaded, _OUTCOME, "left")
+        status = first_match([("records > 0", "'loaded'"), ("cells > 0", "'empty'")], otherwise="'missing'")
+        news = outcomes.where("NOT was_missing OR cells > 0").selectExpr(
+            *_OUTCOME, "run_id", f"{status} AS status", "nvl(records, 0) AS record_count", "now() AS reported_at"
+        )
+        report.append_any(news)
+    return _current_outcomes(report.read().where(is_in("table_name", tables)))
 
 
 def workbook_lcoe(source: Mapping[str, DataFrame], method: Method = STANDARD) -> DataFrame:
     """Technology and facility LCOE of every pushed workbook, straight from its cells, without storing anything."""
     cells, template = source["sheet_cells"], Layout(source)
-    # Two pushes in the same second under the same label share a run id, so the workbook id stands in for it.
-    raw = {name: derive(EXTRACTIONS[name].records(cells, template), run_id="workbook_id") for name in MODEL_TABLES}
-    results = lcoe.facility_lcoe(Portfolio({**raw, "macrs_schedule": source["macrs_schedule"]}), method)
-    runs = assign_run_ids(source["pushes"]).select("workbook_id", "run_id")
-    named = results.withColumnRenamed("run_id", "workbook_id").join(runs, "workbook_id")
+    raw = {name: EXTRACTIONS[name].records(cells, template) for name in MODEL_TABLES}
+    results = cost_by_workbook(raw, source["macrs_schedule"], method)
+    named = results.join(assign_run_ids(source["pushes"]).select("workbook_id", "run_id"), "workbook_id")
     return named.selectExpr("workbook_id", "technology", "run_id", *results.columns[2:])
 
 
-def _report(cells: DataFrame, runs: DataFrame, stored: DataFrame, tables: Sequence[str]) -> DataFrame:
-    sources = [(name, tab) for name in tables for tab in EXTRACTIONS[name].tabs]
-    pairs = ", ".join(f"{literal(name)}, {literal(tab)}" for name, tab in sources)
-    expected = runs.selectExpr("workbook_id", "run_id", f"stack({len(sources)}, {pairs}) AS (table_name, tab)")
-    wanted_cells = cells.where(is_in("tab", [tab for _, tab in sources]))
-    present = summarize(wanted_cells, ["workbook_id", "tab"], cells="count(*)")
-    loaded = summarize(stored, stored.columns, records="count(*)")
-    status = first_match([("records > 0", "'loaded'"), ("cells > 0", "'empty'")], otherwise="'missing'")
-    outcomes = expected.join(present, ["workbook_id", "tab"], "left").join(loaded, stored.columns, "left")
-    return outcomes.selectExpr(
-        "workbook_id",
-        "tab",
-        "run_id",
-        f"{status} AS status",
-        "nvl(records, 0) AS record_count",
-        "bool_or(records IS NULL) OVER (PARTITION BY workbook_id) AS any_error",
+def cost_by_workbook(raw: Mapping[str, DataFrame], schedule: DataFrame, method: Method = STANDARD) -> DataFrame:
+    """``facility_lcoe`` with ``workbook_id`` in place of the run id, which two workbooks can share."""
+    keyed = {name: derive(records, run_id="workbook_id") for name, records in raw.items()}
+    results = lcoe.facility_lcoe(Portfolio({**keyed, "macrs_schedule": schedule}), method)
+    return results.withColumnRenamed("run_id", "workbook_id")
+
+
+def _waiting_tabs(runs: DataFrame, tables: Sequence[str], report: Table) -> DataFrame:
+    """The tabs of which no cell has been seen yet, and whether each was already reported as missing."""
+    sources = [f"{literal(name)}, {literal(tab)}" for name in tables for tab in EXTRACTIONS[name].tabs]
+    expected = runs.selectExpr("workbook_id", "run_id", f"stack({len(sources)}, {', '.join(sources)}) AS (table_name, tab)")
+    if not report.exists():
+        return derive(expected, was_missing="false")
+    earlier = expected.join(summarize(report.read(), _OUTCOME, missing="every(status = 'missing')"), _OUTCOME, "left")
+    return derive(earlier.where("nvl(missing, true)"), was_missing="missing IS NOT NULL").drop("missing")
+
+
+def _load_tabs(
+    cells: DataFrame, runs: DataFrame, template: Layout, warehouse: Warehouse, tables: Sequence[str]
+) -> DataFrame:
+    """Land and load the records of stored cells, and count the ``records`` that the tables then hold for them.
+
+    The inputs are published last, because they make a run visible to the model, which must never see half of it.
+    """
+    arrived = Selection(cells.select("workbook_id").distinct())
+
+    def stored(name: str) -> DataFrame:
+        records = arrived.narrow(warehouse.read(name))
+        return records.selectExpr("workbook_id", "source_tab AS tab", f"{literal(name)} AS table_name")
+
+    def land(name: str) -> DataFrame:
+        extraction, schema = EXTRACTIONS[name], stored_schema(name)
+        # A push that was stopped before its report may have loaded some tables already.
+        unloaded = cells.join(stored(name).distinct(), _SHEET, "left_anti") if warehouse.table(name).exists() else cells
+        records = stamp_lineage(extraction.records(unloaded, template), runs, name, schema | extraction.landed_extras)
+        delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
+        return read_delivery(warehouse.spark, delivery, schema)
+
+    steps = {REGISTER_TABLE: partial(register_workbooks, runs, warehouse), **{name: partial(land, name) for name in tables}}
+    deliveries = for_each(warehouse.spark, steps, lambda name: steps[name]())
+    for inputs_now in (False, True):
+        names = [name for name in tables if (name == "raw_inputs") == inputs_now]
+        for_each(warehouse.spark, names, lambda name: warehouse.table(name).append_any(deliveries[name]))
+    return summarize(union_all(map(stored, tables)), _OUTCOME, records="count(*)")
+
+
+def _current_outcomes(report: DataFrame) -> DataFrame:
+    """A tab that was missing at first is reported a second time when it arrives."""
+    outcome = "max_by(struct(run_id, status, record_count, reported_at), status <> 'missing')"
+    return summarize(report.repartition("workbook_id"), _OUTCOME, outcome=outcome).selectExpr(
+        *_SHEET,
+        "outcome.run_id",
+        "outcome.status",
+        "outcome.record_count",
+        "bool_or(outcome.status <> 'loaded') OVER (PARTITION BY workbook_id) AS any_error",
         "table_name",
-        "current_timestamp() AS reported_at",
+        "outcome.reported_at",
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.sql import derive, first_match, is_in, literal, summarize, union_all
+from wattledger.functions.sql import derive, first_match, is_in, literal, union_all
 from wattledger.operators import calendars, facts, lcoe, silver, staging
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import FACT_LINEAGE, STAGING_LINEAGE, Portfolio
@@ -49,7 +49,10 @@ def silver_tables(method: Method = STANDARD) -> Tables:
 
 def fact_tables(method: Method = STANDARD) -> Tables:
     """How each fact table is built, including its creation time."""
+    # The results take longest, so they are started first.
     builders = {
+        "lcoe_component": partial(lcoe.component_lcoe, method=method),
+        "lcoe_facility": partial(lcoe.facility_lcoe, method=method),
         "timeline_monthly": facts.timeline_monthly,
         "generation_monthly": facts.generation_monthly,
         "capex_monthly": facts.capex_monthly,
@@ -57,8 +60,6 @@ def fact_tables(method: Method = STANDARD) -> Tables:
         "tax_credit_monthly": partial(facts.tax_credit_monthly, method=method),
         f"depreciation_{method.depreciation}": partial(facts.depreciation_monthly, method=method),
         "revenue_monthly": facts.revenue_monthly,
-        "lcoe_component": partial(lcoe.component_lcoe, method=method),
-        "lcoe_facility": partial(lcoe.facility_lcoe, method=method),
     }
     return {name: partial(_stamped_fact, build) for name, build in builders.items()}
 
@@ -68,6 +69,11 @@ def audited_layers(method: Method = STANDARD) -> dict[str, Tables]:
     return {"fct": fact_tables(method), "silver": silver_tables(method), "stg": staging.TABLES}
 
 
+def commit_to_method(warehouse: Warehouse, method: Method) -> None:
+    """Refuse to mix results of different accounting methods in one warehouse."""
+    warehouse.commit_to("method", asdict(method))
+
+
 def replace_tables(portfolio: Portfolio, warehouse: Warehouse, tables: Tables) -> dict[str, DataFrame]:
     """Replace each table in full with the portfolio's rows, and return them as stored."""
     return _write_tables(portfolio, warehouse, tables, lambda name, table, rows: table.replace(rows))
@@ -81,27 +87,33 @@ def build_staging(portfolio: Portfolio, warehouse: Warehouse) -> dict[str, DataF
 
 def build_silver(portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD) -> dict[str, DataFrame]:
     """Replace the six calculation-ready tables. They need nothing from the opex tab."""
+    commit_to_method(warehouse, method)
     with Scratch(warehouse.spark) as scratch:
         staged = PreparedPortfolio(portfolio, scratch, with_opex_tab=False)
         return replace_tables(staged, warehouse, silver_tables(method))
 
 
 def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: Method = STANDARD) -> DataFrame:
-    """Add the runs that one fact table lacks, with their lineage, and return the table."""
+    """Cost the runs that one fact table lacks and no others, add them with their lineage, and return the table."""
+    commit_to_method(warehouse, method)
     table = warehouse.table(name)
-    table.append_new(fact_tables(method)[name](Portfolio(portfolio.raw, portfolio.only, FACT_LINEAGE)))
+    with Scratch(warehouse.spark) as scratch:
+        pending = table.pending(portfolio.runs(), scratch)
+        if pending is None or pending.count:
+            table.append_any(fact_tables(method)[name](Portfolio(portfolio.raw, pending or portfolio.only, FACT_LINEAGE)))
     return table.read()
 
 
 def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD) -> dict[str, DataFrame]:
-    """Write the portfolio's runs to every table, then append their audit rows. Returns what was stored, by table.
+    """Write the portfolio's runs to every table, then their audit rows. Returns what was stored, by table.
 
     Selected runs are added in place of any rows that they left behind. Without a selection, tables are replaced.
     """
 
     def write(name: str, table: Table, rows: DataFrame) -> str:
-        return table.replace(rows) if portfolio.only is None else _add_runs(table, rows, portfolio.only)
+        return table.replace(rows) if portfolio.only is None else table.replace_keys(portfolio.only, rows)
 
+    commit_to_method(warehouse, method)
     layers = audited_layers(method)
     audited = {name: build for tables in layers.values() for name, build in tables.items()}
     with Scratch(warehouse.spark) as scratch:
@@ -115,7 +127,7 @@ def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STAN
             processed_at="current_timestamp()",
         )
         audit_table = warehouse.table(AUDIT_TABLE)
-        return {**stored, AUDIT_TABLE: audit_table.read_loads(audit_table.append(audit))}
+        return {**stored, AUDIT_TABLE: audit_table.read_loads(write(AUDIT_TABLE, audit_table, audit))}
 
 
 @dataclass(frozen=True)
@@ -136,16 +148,20 @@ def process_new_runs(
     says so. Whatever a stopped pass wrote for an unfinished run is replaced by the next one.
     """
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
-    statuses = Scratch(spark).keep(run_statuses(raw["raw_inputs"], _progress_events(raw_location, raw, warehouse)))
-    counts = Counter(dict(statuses.groupBy("status").count().collect()))
-    _log.info("runs by status: %s", dict(counts))
-    pending = Selection(statuses.where("status <> 'skipped'").select("run_id"))
-    if not pending.count:
-        nothing_built = derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)")
-        return CatchUp(0, counts["skipped"], nothing_built)
-
-    warehouse.table(STARTED_TABLE).append_new(pending.keys)
-    stored = build_runs(Portfolio(raw, only=pending), warehouse, method)
+    commit_to_method(warehouse, method)
+    # Stored tables keep showing the version they were read from, so this describes the start of the pass for good.
+    statuses = run_statuses(raw["raw_inputs"], _progress_events(raw_location, raw, warehouse))
+    with Scratch(spark) as scratch:
+        at_start = scratch.keep(statuses)
+        counts = Counter(dict(at_start.groupBy("status").count().collect()))
+        _log.info("runs by status: %s", dict(counts))
+        pending = Selection(at_start.where("status <> 'skipped'").select("run_id"))
+        if not pending.count:
+            nothing_built = derive(statuses, timeline_rows="bigint(NULL)", facility_lcoe="double(NULL)")
+            return CatchUp(0, counts["skipped"], nothing_built)
+
+        warehouse.table(STARTED_TABLE).append_new(pending.keys)
+        stored = build_runs(Portfolio(raw, only=pending), warehouse, method)
     return CatchUp(pending.count, counts["skipped"], _stored_headlines(statuses, stored))
 
 
@@ -160,13 +176,14 @@ def refresh_latest_runs(
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, warehouse_location)
     if warehouse.table(STARTED_TABLE).exists():
         raise ValueError(f"{warehouse.location} is maintained by process_new_runs and would lose its older runs")
+    commit_to_method(warehouse, method)
     chosen = warehouse.table(LATEST_TABLE)
     chosen.replace(latest_runs(distinct_runs(raw["raw_inputs"], "project_id", "pushed_at")))
     newest = chosen.read().select("project_id", "run_id")
     selection, history = Selection(newest.select("run_id")), fact_tables(method)
 
     def write(name: str, table: Table, rows: DataFrame) -> str:
-        return _add_runs(table, rows, selection) if name in history else table.replace(rows)
+        return table.replace_keys(selection, rows) if name in history else table.replace(rows)
 
     with Scratch(spark) as scratch:
         tables = {**CALENDAR_TABLES, **history, **silver_tables(method), **staging.TABLES}
@@ -175,15 +192,8 @@ def refresh_latest_runs(
     return newest.join(stored["lcoe_facility"], "run_id")
 
 
-def _add_runs(table: Table, rows: DataFrame, runs: Selection) -> str:
-    """Append the rows of some runs, dropping earlier rows of theirs only if there are any, which keeps reads plain."""
-    if table.exists() and not runs.finish(runs.narrow(table.read()).select("run_id").distinct()).isEmpty():
-        return table.replace_keys(runs.keys, rows)
-    return table.append(rows)
-
-
 def _stored_headlines(statuses: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    months = summarize(stored["timeline_monthly"], ["run_id"], months="count(*)")
+    months = stored[AUDIT_TABLE].where("table_name = 'timeline_monthly'").selectExpr("run_id", "row_count AS months")
     facilities = stored["lcoe_facility"].where(f"technology = {literal(FACILITY)}")
     return (
         statuses.join(months, "run_id", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ _FROM_MODEL = {
 TABLES = (CAPEX, *_FROM_MODEL, DEPRECIATION, LCOE)
 
 _BUILT_FROM = {DEPRECIATION: (TAX_BASIS,), LCOE: (TAX_BASIS, DEPRECIATION)}
-_FORECAST_RUN = ["forecast_run_id"]
+_FORECAST_RUN = "forecast_run_id"
 
 
 def refresh_reforecast_tables(
@@ -37,31 +38,36 @@ def refresh_reforecast_tables(
     """Add new forecasts to ``tables`` and to those they are built from. The model's own tables are never touched.
 
     The capex table is written first and fixes which model run a forecast is paired with. The others follow the
-    stored pairs, so they agree even if a newer model run arrives between two attempts.
+    stored pairs, so they agree even if a newer model run arrives between two attempts. Only new forecasts are
+    unpivoted, and only their model runs are costed.
     """
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"not reforecast tables: {sorted(unknown)}")
-    wanted = {needed for name in tables for needed in (name, *_BUILT_FROM.get(name, ()))}
+    wanted = {needed for name in tables for needed in (name, *_BUILT_FROM.get(name, ()))} - {CAPEX}
     raw, warehouse = InputTables(spark, raw_location), Warehouse(spark, output_location)
-    warehouse.table(CAPEX).append_new(reforecast.paired_capex(raw["raw_forecast"], raw["raw_inputs"]), _FORECAST_RUN)
-
-    def new_to(target: str, source: str) -> DataFrame:
-        return warehouse.table(target).lacking(warehouse.read(source), _FORECAST_RUN)
+    pair = partial(reforecast.paired_capex, raw_inputs=raw["raw_inputs"])
+    warehouse.table(CAPEX).append_new(raw["raw_forecast"], pair, stored_as=_FORECAST_RUN)
+    forecasts = warehouse.read(CAPEX).select(_FORECAST_RUN)
 
     with Scratch(spark) as scratch:
+        pending = for_each(spark, wanted, lambda name: warehouse.table(name).pending(forecasts, scratch))
+        behind = {name for name, runs in pending.items() if runs is None or runs.count}
+
+        def new_to(target: str, source: str) -> DataFrame:
+            return warehouse.read(source) if pending[target] is None else pending[target].keep(warehouse.read(source))
 
         def run_model_for(name: str) -> DataFrame | None:
             capex = new_to(name, CAPEX)
             models = Portfolio(raw, only=reforecast.paired_model_runs(capex))
             if name == LCOE:
                 return scratch.keep(lcoe.facility_lcoe(models))
-            warehouse.table(name).append(_FROM_MODEL[name](capex, models))
+            warehouse.table(name).append_any(_FROM_MODEL[name](capex, models))
             return None
 
-        model_results = for_each(spark, wanted & {LCOE, *_FROM_MODEL}, run_model_for).get(LCOE)
-        if DEPRECIATION in wanted:
+        model_results = for_each(spark, behind & {LCOE, *_FROM_MODEL}, run_model_for).get(LCOE)
+        if DEPRECIATION in behind:
             shields = reforecast.depreciation(new_to(DEPRECIATION, TAX_BASIS), raw["macrs_schedule"])
-            warehouse.table(DEPRECIATION).append(shields)
-        if LCOE in wanted:
+            warehouse.table(DEPRECIATION).append_any(shields)
+        if LCOE in behind:
             capex, bases, shields = (new_to(LCOE, source) for source in (CAPEX, TAX_BASIS, DEPRECIATION))
-            warehouse.table(LCOE).append(reforecast.levelized_cost(capex, bases, shields, model_results))
+            warehouse.table(LCOE).append_any(reforecast.levelized_cost(capex, bases, shields, model_results))

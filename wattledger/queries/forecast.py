@@ -16,7 +16,7 @@ from wattledger.sources.warehouse import Warehouse
 def forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forecast as one row per budget line and month with spend."""
     table = Warehouse.fresh(spark).table(LONG_TABLE)
-    table.append_new(_spend(spark, data_dir))
+    table.append_new(read_table(spark, data_dir, "raw_forecast"), forecast.long_form)
     return table.read()
 
 
@@ -117,7 +117,7 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_roll_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
-    append_roll_up(_spend(spark, data_dir), warehouse, name)
+    append_roll_up(read_table(spark, data_dir, "raw_forecast"), warehouse, name)
     return warehouse.read(name)
 
 

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators import families, history, lcoe
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.runs import successive_runs
+from wattledger.operators.selection import Selection
 from wattledger.sources.scratch import Scratch
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import InputTables, read_table
 
 
 def scenario_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's budget, current and proposed LCOE side by side."""
-    portfolio = Portfolio.load(spark, data_dir)
-    return history.scenario_scorecard(lcoe.facility_lcoe(portfolio), history.scenario_runs(portfolio.raw["raw_inputs"]))
+    raw = InputTables(spark, data_dir)
+    scenarios = Scratch(spark).keep(history.scenario_runs(raw["raw_inputs"]))
+    chosen = Portfolio(raw, only=Selection(scenarios.select("run_id")))
+    return history.scenario_scorecard(lcoe.facility_lcoe(chosen), scenarios)
 
 
 def lcoe_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import calendars, lcoe, quality, runs
+from wattledger.operators import calendars, lcoe, quality, runs, valuation
 from wattledger.operators.portfolio import Portfolio
 from wattledger.sources.tables import InputTables, read_table
 
@@ -40,6 +40,13 @@ def reconcile_lcoe(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_lcoe(lcoe.facility_lcoe(portfolio), portfolio.raw["raw_lcoe_calcs"])
 
 
+def reconcile_annual_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook's own yearly figures against the computed ones, by metric and year."""
+    portfolio = Portfolio.load(spark, data_dir)
+    statement = valuation.annual_cost_statement(valuation.cash_flows(portfolio))
+    return quality.reconcile_annual_results(statement, portfolio.raw["raw_lcoe_calcs"])
+
+
 def check_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, bounds and driving dates of each run's year and month calendars."""
     portfolio = Portfolio.load(spark, data_dir)

@@ -33,7 +33,7 @@ def period_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_period_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month cells of the capex and opex tabs, matched to their headers."""
-    return cells.period_values(read_table(spark, data_dir, "sheet_cells")).distinct()
+    return cells.period_values(read_table(spark, data_dir, "sheet_cells"))
 
 
 def check_tabs(spark: SparkSession, data_dir: str) -> DataFrame:

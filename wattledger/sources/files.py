@@ -21,16 +21,14 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob. The other names never leave the JVM."""
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if it does not exist."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches[-1].getPath().getName() if matches else None
+        return sorted(entry.getPath().getName() for entry in matches or ())
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

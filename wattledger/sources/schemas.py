@@ -120,6 +120,13 @@ SCHEMAS: Mapping[str, Schema] = {
 # Tables that also have one ``period_yyyy_MM_dd`` column per month, as many as their files hold.
 MONTHLY_TABLES = ("raw_capex", "raw_forecast")
 
+_STORED_EXTRAS: Mapping[str, Schema] = {"raw_capex": {"periods": PERIODS}, "raw_lcoe_calcs": {"source_col": "bigint"}}
+
+
+def stored_schema(table: str) -> Schema:
+    """The columns of a raw workbook table as pushes and loads of landed files both store it."""
+    return {"workbook_id": "bigint", **SCHEMAS[table], **_STORED_EXTRAS.get(table, {})}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as text that Spark's readers accept."""

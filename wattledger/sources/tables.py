@@ -3,20 +3,45 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.functions.sql import derive
 from wattledger.sources.files import SharedPath
-from wattledger.sources.schemas import MONTHLY_TABLES, SCHEMAS, ddl
+from wattledger.sources.schemas import MONTHLY_TABLES, SCHEMAS, ddl, stored_schema
 from wattledger.sources.warehouse import Warehouse
 
-_PERIOD_COLUMN = re.compile(r"period_(\d{4})_(\d{2})_(\d{2})")
+# The run ids under which workbooks are costed whose own was already taken.
+ALIAS_TABLE = "run_aliases"
+PERIOD_COLUMN = re.compile(r"period_(\d{4})_(\d{2})_(\d{2})")
+_GLOB_SIGN = re.compile(r"[\\*?{}\[\]]")
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream of a table's rows, or a stream of announcements with a way to ``read`` a batch's rows, if any."""
+
+    stream: DataFrame
+    read: Callable[[DataFrame], DataFrame | None] | None = None
+
+    def rows_of(self, batch: DataFrame) -> DataFrame | None:
+        return batch if self.read is None else self.read(batch)
+
+    def select(self, *columns: str) -> Feed:
+        """Only some columns. Spark cannot prune the scan of a stream from inside a batch."""
+        if self.read is None:
+            return Feed(self.stream.select(*columns))
+        return Feed(self.stream, lambda batch: None if (rows := self.read(batch)) is None else rows.select(*columns))
 
 
 def period_columns(columns: Iterable[str]) -> dict[str, str]:
     """The ``period_yyyy_MM_dd`` columns among ``columns``, each with the ISO date in its name."""
-    return {name: "-".join(match.groups()) for name in columns if (match := _PERIOD_COLUMN.fullmatch(name))}
+    return {name: "-".join(match.groups()) for name in columns if (match := PERIOD_COLUMN.fullmatch(name))}
 
 
 def has_table(spark: SparkSession, location: str, name: str) -> bool:
@@ -26,27 +51,60 @@ def has_table(spark: SparkSession, location: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or folder that another system exported, or else the table our jobs wrote."""
-    path, stored = _export(location, name), Warehouse(spark, location).table(name)
+    path, warehouse = _export(location, name), Warehouse(spark, location)
     if not SharedPath(spark, path).exists():
-        return stored.read()
-    if stored.exists():
+        return _under_aliases(warehouse.read(name), warehouse)
+    if warehouse.table(name).exists():
         raise ValueError(f"{location} has both {name}.parquet and a table {name}; keep them in separate locations")
-    return spark.read.schema(_schema(spark, path, name)).parquet(path)
+    return _read_files(spark, name, path)
 
 
-def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream that picks up files as they are added to the folder.
+def stored_or_empty(warehouse: Warehouse, name: str) -> DataFrame:
+    """A raw workbook table as it is stored, without rows if nothing has been pushed to it yet."""
+    if (table := warehouse.table(name)).exists():
+        return table.read()
+    return warehouse.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{ddl(stored_schema(name))}>>))")
 
-    A stream's schema is fixed when it starts, so restart it before delivering files with further month columns.
+
+def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> Feed:
+    """Follow ``<name>.parquet`` as files are added to it, or else the table that our jobs append to.
+
+    A stream's schema is fixed when it starts, but a new file may bring new months. For tables with a column per month
+    the stream therefore only announces files, and each batch reads its files with all the months they have.
     """
     path = _export(location, name)
-    reader = spark.readStream.schema(_schema(spark, path, name))
+    if not SharedPath(spark, path).exists():
+        if not (warehouse := Warehouse(spark, location)).table(name).exists():
+            raise FileNotFoundError(f"{location} has no table {name}")
+        return follow_tables(warehouse, [name], files_per_batch)
+
+    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
         # File streams take folders and patterns, so a single file is given as a pattern that matches only it.
         path = f"{location}/{{{name}.parquet}}"
-    return reader.parquet(path)
+    if name not in MONTHLY_TABLES:
+        return Feed(reader.parquet(path))
+
+    def rows_of(batch: DataFrame) -> DataFrame | None:
+        files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(row.file_path)) for row in batch.distinct().collect()]
+        return _read_files(spark, name, *files) if files else None
+
+    return Feed(reader.parquet(path).select("_metadata.file_path"), rows_of)
+
+
+def follow_tables(warehouse: Warehouse, names: Sequence[str], writes_per_batch: int | None = None) -> Feed:
+    """Follow the rows that published writes add to stored tables. A stopped write is never seen."""
+
+    def rows_of(batch: DataFrame) -> DataFrame | None:
+        loads = defaultdict(list)
+        for name, load in batch.collect():
+            loads[name].append(load)
+        added = [_under_aliases(warehouse.table(name).read_loads(*loads[name]), warehouse) for name in loads]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), added) if added else None
+
+    return Feed(warehouse.follow(names, writes_per_batch), rows_of)
 
 
 class InputTables(dict[str, DataFrame]):
@@ -65,9 +123,15 @@ def _export(location: str, name: str) -> str:
     return f"{location}/{name}.parquet"
 
 
-def _schema(spark: SparkSession, path: str, name: str) -> str:
-    """The declared columns, plus every month column that any of the table's files has."""
-    if name not in MONTHLY_TABLES:
-        return ddl(SCHEMAS[name])
-    found = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
-    return ddl({**SCHEMAS[name], **{column: found[column] for column in sorted(period_columns(found))}})
+def _read_files(spark: SparkSession, name: str, *paths: str) -> DataFrame:
+    """The declared columns, plus every month column that any of the files has."""
+    found = dict(spark.read.option("mergeSchema", True).parquet(*paths).dtypes) if name in MONTHLY_TABLES else {}
+    months = {column: found[column] for column in sorted(period_columns(found))}
+    return spark.read.schema(ddl({**SCHEMAS[name], **months})).parquet(*paths)
+
+
+def _under_aliases(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    aliases = warehouse.table(ALIAS_TABLE)
+    if not ({"workbook_id", "run_id"} <= set(rows.columns) and aliases.exists()):
+        return rows
+    return derive(rows.join(aliases.read(), "workbook_id", "left"), run_id="nvl(alias, run_id)").drop("alias")

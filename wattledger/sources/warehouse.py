@@ -1,171 +1,211 @@
 """Result tables in plain Parquet that jobs can append to, replace and repair without losing rows.
 
-Overwriting Parquet in place is unsafe: a job that stops midway leaves a table half gone, and replacing one
-run means rewriting every run that shares a file with it. So each write goes to a new ``load=...`` folder, and
-a small version file, published last, lists the loads that make up the table::
+Overwriting Parquet in place is unsafe, because a job that stops midway leaves a table half gone. So each write goes
+to a new folder, and a small marker, published last, lists the folders that make up the table::
 
     timeline_monthly/
-        load=00000001-5c1e90aa/part-*.parquet
-        load=00000002-b7d04f12/part-*.parquet
-        _replaced/load=00000002-b7d04f12/       the runs whose earlier rows this load replaces
+        _loads/load=00000001-5c1e90aa/part-*.parquet
+        _loads/load=00000002-b7d04f12/part-*.parquet
         _versions/00000002.json
 
-A stopped write is never listed, so it is invisible and can simply be repeated. Files never change, so a
-DataFrame keeps showing the version it was read from. Each table expects one writer at a time.
+A read is a plain scan of those folders. Replacing runs rewrites the folders that hold them and no others. A stopped
+write is never listed, so it is invisible and can simply be repeated. Files never change, so a DataFrame keeps
+showing the version it was read from. The underscores make Spark's own reader fail on the table's folder, where it
+would otherwise mix old and new rows. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wattledger.functions.sql import derive
+from wattledger.operators.selection import Selection
 from wattledger.sources.files import SharedPath
 from wattledger.sources.schemas import ddl
 from wattledger.sources.scratch import Scratch
 
-_RUN = ("run_id",)
+# Rewritten rows are partitioned by their key into folders of about this size, which bounds the next rewrite.
+FOLDER_BYTES = 2**30
+# A table that has this many folders under a quarter of that size rewrites the smaller half of them as one.
+MAX_SMALL_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a version file says. ``key`` names the columns by which the ``replacing_loads`` drop earlier rows."""
+    """What a marker says. ``loads`` gives the bytes of each folder, and ``added`` names the one with new rows."""
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    loads: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    replacing_loads: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
+    added: str | None = None
     batch: str | None = None
 
 
 class Table:
-    """One stored table. Every write returns the name of the load it added."""
+    """One stored table. Every write returns the name of the load that holds its new rows."""
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None) -> None:
         self._spark = spark
-        self._partition_by = partition_by
+        self._known = _Version(partition_by=partition_by)
+        self._data = f"{location}/_loads"
         self.location = location
 
     def exists(self) -> bool:
         return self._version().number > 0
 
+    def has_column(self, name: str) -> bool:
+        return name in self._version().columns
+
     def read(self) -> DataFrame:
         """The current rows. Columns that a later load added are null in the rows of earlier loads."""
-        version = self._version()
-        if not version.number:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        rows = self._scan(self.location, version.loads, version.columns)
-        if version.replacing_loads:
-            key = {name: version.columns[name] for name in version.key}
-            replaced = self._scan(f"{self.location}/_replaced", version.replacing_loads, key)
-            outdated = " AND ".join([f"old.`{name}` <=> new.`{name}`" for name in key] + ["old.load < new.load"])
-            rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
-        return rows.selectExpr(*[f"`{name}`" for name in version.columns])
+        return self.read_loads(*self.loads())
 
     def loads(self) -> list[str]:
-        """The names of the loads that make up the table. They sort in the order in which they were written."""
-        return self._version().loads
+        """The names of the folders that make up the table."""
+        return list(self._version().loads)
 
     def read_loads(self, *loads: str) -> DataFrame:
         """The rows that some writes added, without listing or scanning the rest of the table."""
-        return self._scan(self.location, loads, self._version().columns).drop("load")
+        return self._scan(loads).selectExpr(*[f"`{name}`" for name in self._known.columns])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows by column name, creating the table or widening it with new columns as needed."""
         return self._write(rows, batch=batch)
 
-    def lacking(self, rows: DataFrame, key: Sequence[str] = _RUN) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
+    def pending(self, keys: DataFrame, scratch: Scratch, stored_as: str | None = None) -> Selection | None:
+        """Those values of a one-column table that this table lacks, found by comparing distinct keys only.
 
-    def append_new(self, rows: DataFrame, key: Sequence[str] = _RUN, batch: str | None = None) -> str:
-        """Add the rows of runs that the table lacks, and leave stored runs untouched."""
-        return self.append(self.lacking(rows, key), batch)
+        Null is never pending. None stands for all keys: the table or its column ``stored_as`` does not exist yet.
+        """
+        (key,) = keys.columns
+        if not self.has_column(stored_as or key):
+            return None
+        stored = self.read().select(stored_as or key).distinct().toDF(key)
+        return Selection(scratch.keep(keys.dropna().distinct().join(stored, key, "left_anti")))
+
+    def append_new(
+        self,
+        source: DataFrame,
+        build: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: str = "run_id",
+        stored_as: str | None = None,
+    ) -> str | None:
+        """Add what ``build`` makes of the source's pending runs, and of no others. Returns None if that is nothing."""
+        with Scratch(self._spark) as scratch:
+            pending = self.pending(source.select(key), scratch, stored_as)
+            if pending is None:
+                return self.append(build(source))
+            return self.append_any(build(pending.keep(source))) if pending.count else None
+
+    def append_any(self, rows: DataFrame) -> str | None:
+        """Like ``append``, but an existing table publishes nothing if there turn out to be no rows."""
+        return self._write(rows, unless_empty=self.exists())
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table."""
         return self._write(rows, start_over=True)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: str | None = None) -> str:
-        """Drop the stored rows that match a row of ``keys`` and add ``rows``, in one step.
-
-        A key without new rows ends up with none. The cost is that of writing the new rows, however large the
-        table is.
-        """
+    def replace_keys(self, keys: Selection, rows: DataFrame, batch: str | None = None) -> str:
+        """Drop the stored rows of ``keys`` and add ``rows``, in one step. A key without new rows ends up with none."""
         return self._write(rows, replaced=keys, batch=batch)
 
     def last_batch(self) -> str | None:
-        """The newest ``batch`` name given to a write, which tells an incremental job how far it has got."""
+        """The newest ``batch`` name given to a write, which tells a stream how far it has got."""
         return self._version().batch
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load, so that reads no longer have replaced rows to skip."""
-        self.replace(self.read())
+        """Rewrite the current rows as one load. Streams that follow the table do not see them again."""
+        self._write(self.read(), start_over=True, is_news=False)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped loads, for a retention job to remove while nothing is running."""
+        """Folders of replaced or stopped loads, for a retention job to remove once all streams have caught up."""
         used = {f"load={load}" for load in self.loads()}
-        return [
-            f"{parent}/{name}"
-            for parent in (self.location, f"{self.location}/_replaced")
-            for name in SharedPath(self._spark, parent).names()
-            if name.startswith("load=") and name not in used
-        ]
+        names = SharedPath(self._spark, self._data).names()
+        return [f"{self._data}/{name}" for name in names if name.startswith("load=") and name not in used]
 
     def _version(self) -> _Version:
-        folder = f"{self.location}/_versions"
-        newest = SharedPath(self._spark, folder).last_name("*.json")
-        if newest is None:
-            return _Version(partition_by=self._partition_by)
-        return _Version(**json.loads(SharedPath(self._spark, f"{folder}/{newest}").read_text()))
+        """The newest marker. They are numbered without gaps, so a few probes find it and none are listed."""
+        number, step = self._known.number, 1
+        while step:
+            number, step = (number + step, step * 2) if self._marker(number + step).exists() else (number, step // 2)
+        if number > self._known.number:
+            self._known = _Version(**json.loads(self._marker(number).read_text()))
+        return self._known
+
+    def _marker(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self.location}/_versions/{number:08d}.json")
 
-    def _scan(self, parent: str, loads: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        reader = self._spark.read.schema(ddl({**columns, "load": "string"})).option("basePath", parent)
-        return reader.parquet(*[f"{parent}/load={load}" for load in loads])
+    def _scan(self, loads: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(ddl({**self._version().columns, "load": "string"}))
+        return reader.option("basePath", self._data).parquet(*[f"{self._data}/load={load}" for load in loads])
 
     def _write(
-        self, rows: DataFrame, start_over: bool = False, replaced: DataFrame | None = None, batch: str | None = None
-    ) -> str:
+        self,
+        rows: DataFrame,
+        start_over: bool = False,
+        replaced: Selection | None = None,
+        batch: str | None = None,
+        unless_empty: bool = False,
+        is_news: bool = True,
+    ) -> str | None:
         current = self._version()
         kept = _Version() if start_over else current
         columns = _widen(kept.columns, dict(rows.dtypes))
         load = f"{current.number + 1:08d}-{uuid4().hex[:8]}"
-
-        key, replacing_loads = kept.key, kept.replacing_loads
-        if replaced is not None and kept.loads:
-            if key and set(key) != set(replaced.columns):
-                raise ValueError(f"{self.location} is replaced by {key}; compact it before using another key")
-            replaced.write.parquet(f"{self.location}/_replaced/load={load}")
-            key, replacing_loads = replaced.columns, [*replacing_loads, load]
-
-        if current.partition_by:
-            # Rebalancing gives small partitions one file each and splits a large one over many tasks.
-            writer = rows.hint("rebalance", current.partition_by).write.partitionBy(current.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.location}/load={load}")
-
-        version = _Version(
-            number=current.number + 1,
-            columns=columns,
-            partition_by=current.partition_by,
-            loads=[*kept.loads, load],
-            key=key,
-            replacing_loads=replacing_loads,
-            batch=batch or current.batch,
-        )
-        marker = SharedPath(self._spark, f"{self.location}/_versions/{version.number:08d}.json")
-        marker.publish_text(json.dumps(asdict(version)))
+        self._save(rows, f"{self._data}/load={load}")
+        if unless_empty and self._scan([load]).isEmpty():
+            return None
+
+        retired = {*_crowding(kept.loads), *self._holding(replaced, kept.loads)}
+        written = [*self._rewrite(retired, replaced, load), load]
+        loads = {name: size for name, size in kept.loads.items() if name not in retired}
+        loads |= {name: SharedPath(self._spark, f"{self._data}/load={name}").size() for name in written}
+        added = load if is_news else None
+        version = _Version(current.number + 1, columns, current.partition_by, loads, added, batch or current.batch)
+        self._marker(version.number).publish_text(json.dumps(asdict(version)))
+        self._known = version
         return load
 
+    def _holding(self, keys: Selection | None, loads: Collection[str]) -> list[str]:
+        if keys is None or not loads:
+            return []
+        pairs = keys.narrow(self._scan(loads)).select(keys.column, "load").distinct()
+        return [row.load for row in keys.finish(pairs).select("load").distinct().collect()]
+
+    def _rewrite(self, loads: Collection[str], without: Selection | None, prefix: str) -> list[str]:
+        """Copy the rows of some folders, except those of the given keys, to new folders, and name these."""
+        if not loads:
+            return []
+        rows, part = self.read_loads(*loads), "0"
+        if without is not None:
+            parts = math.ceil((1 + sum(self._known.loads[name] for name in loads)) / FOLDER_BYTES)
+            rows, part = without.drop(rows), f"pmod(xxhash64('{prefix}', {without.column}), {parts})"
+        self._save(derive(rows, load=f"concat('{prefix}-', {part})"), self._data, "load")
+        folders = SharedPath(self._spark, self._data).names(f"load={prefix}-*")
+        return [folder.removeprefix("load=") for folder in folders]
+
+    def _save(self, rows: DataFrame, folder: str, *partitions: str) -> None:
+        if self._known.partition_by:
+            partitions = (*partitions, self._known.partition_by)
+        # Rebalancing gives small partitions one file each and splits a large one over many tasks.
+        balanced = rows.hint("rebalance", *partitions) if partitions else rows
+        balanced.write.parquet(folder, mode="append", partitionBy=list(partitions) or None)
+
+
+def _crowding(loads: dict[str, int]) -> list[str]:
+    """The folders to merge now, so that their number follows the size of the table and not the number of writes."""
+    small = sorted((name for name, size in loads.items() if size < FOLDER_BYTES / 4), key=loads.get)
+    return small[: len(small) // 2] if len(small) >= MAX_SMALL_FOLDERS else []
+
 
 def _widen(stored: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
     """The stored columns followed by the new ones. A column never changes its type."""
@@ -197,9 +237,27 @@ class Warehouse:
         return self.table(name).read()
 
     def table_names(self) -> list[str]:
-        return [name for name in SharedPath(self.spark, self.location).names() if self.table(name).exists()]
+        names = SharedPath(self.spark, self.location).names()
+        return [name for name in names if not name.startswith("_") and self.table(name).exists()]
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Make the named tables, or all of them, available to ``spark.sql`` under their names."""
         for name in self.table_names() if names is None else names:
             self.read(name).createOrReplaceTempView(name)
+
+    def follow(self, names: Iterable[str], writes_per_batch: int | None = None) -> DataFrame:
+        """A stream of the published writes to some tables: ``table_name`` and the load that was ``added``."""
+        reader = self.spark.readStream.schema("added string")
+        if writes_per_batch:
+            reader = reader.option("maxFilesPerTrigger", writes_per_batch)
+        markers = reader.json(f"{self.location}/{{{','.join(names)}}}/_versions/*.json")
+        writes = markers.selectExpr("element_at(split(_metadata.file_path, '/'), -3) AS table_name", "added")
+        return writes.where("added IS NOT NULL")
+
+    def commit_to(self, choice: str, value: object) -> None:
+        """Record a choice on which the stored rows depend, or raise if they were built with another."""
+        record, wanted = SharedPath(self.spark, f"{self.location}/_{choice}.json"), json.dumps(value)
+        if not record.exists():
+            record.publish_text(wanted)
+        elif json.loads(stored := record.read_text()) != json.loads(wanted):
+            raise ValueError(f"{self.location} was built with the {choice} {stored}; use another folder for {wanted}")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as rows arrive.
 
-Each job takes a streaming DataFrame and returns a writer, so the caller chooses the trigger; ``drain`` processes
+Each job follows a ``Feed`` of rows and returns a writer, so the caller chooses the trigger; ``drain`` processes
 what is there and stops. Rows may arrive in any order and however late, so no watermark could ever expire state.
 What has been seen is therefore kept in the stored tables, and each batch merges into the keys that it touches.
 """
@@ -10,5 +10,13 @@ from wattledger.streaming.forecast import maintain_forecast_rollup
 from wattledger.streaming.lcoe import maintain_lcoe
 from wattledger.streaming.runs import maintain_latest_runs
 from wattledger.streaming.snapshots import load_landed_lines
+from wattledger.streaming.workbooks import maintain_workbook_lcoe
 
-__all__ = ["drain", "load_landed_lines", "maintain_forecast_rollup", "maintain_latest_runs", "maintain_lcoe"]
+__all__ = [
+    "drain",
+    "load_landed_lines",
+    "maintain_forecast_rollup",
+    "maintain_latest_runs",
+    "maintain_lcoe",
+    "maintain_workbook_lcoe",
+]

@@ -9,24 +9,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.operators.selection import Selection
 from wattledger.sources.scratch import Scratch
+from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Table
 
 
-def merging_writer(
-    stream: DataFrame, result: Table, merge: Callable[[DataFrame, str, Scratch], None]
-) -> DataStreamWriter:
+def merging_writer(feed: Feed, result: Table, merge: Callable[[DataFrame, str, Scratch], None]) -> DataStreamWriter:
     """A writer that calls ``merge`` with each batch, its name and a scratch folder, and saves its progress.
 
     ``merge`` must write ``result`` last and under the batch's name. After a stop Spark delivers the unconfirmed
     batch again; if the result already carries its name it is skipped, so nothing is counted twice.
     """
 
-    def merge_once(rows: DataFrame, batch_id: int) -> None:
-        if result.last_batch() != str(batch_id):
+    def merge_once(batch: DataFrame, batch_id: int) -> None:
+        if result.last_batch() != str(batch_id) and (rows := feed.rows_of(batch)) is not None:
             with Scratch(rows.sparkSession) as scratch:
                 merge(rows, str(batch_id), scratch)
 
-    return stream.writeStream.foreachBatch(merge_once).option("checkpointLocation", f"{result.location}/_progress")
+    return feed.stream.writeStream.foreachBatch(merge_once).option("checkpointLocation", f"{result.location}/_progress")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -41,4 +40,4 @@ def touched(rows: DataFrame, column: str, scratch: Scratch) -> Selection:
 
 def with_stored(rows: DataFrame, table: Table, keys: Selection) -> DataFrame:
     """``rows`` together with what the table holds for the keys, if it exists yet."""
-    return rows.unionByName(keys.finish(keys.narrow(table.read()))) if table.exists() else rows
+    return rows.unionByName(keys.keep(table.read())) if table.exists() else rows

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattledger.functions.sql import summarize
 from wattledger.operators import forecast
 from wattledger.sources.scratch import Scratch
+from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import merging_writer, touched, with_stored
 from wattledger.technologies import PLANT
@@ -17,7 +18,7 @@ RESULT_TABLE = "live_forecast_rollup"
 _GROUP = [*PLANT, "forecast_date", "major_category"]
 
 
-def maintain_forecast_rollup(raw_forecast: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_forecast_rollup(raw_forecast: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch's spend and line counts to the stored groups of the runs that it touches."""
     result = warehouse.table(RESULT_TABLE)
 
@@ -33,6 +34,6 @@ def maintain_forecast_rollup(raw_forecast: DataFrame, warehouse: Warehouse) -> D
             monthly_spend_usd="sum(monthly_spend_usd)",
             source_line_count="sum(source_line_count)",
         )
-        result.replace_keys(runs.keys, totals, batch)
+        result.replace_keys(runs, totals, batch)
 
     return merging_writer(raw_forecast, result, merge)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from wattledger.operators.lcoe import facility_lcoe
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.portfolio import Portfolio
+from wattledger.plans.model import commit_to_method
 from wattledger.sources.scratch import Scratch
-from wattledger.sources.tables import InputTables
+from wattledger.sources.tables import Feed, InputTables
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import merging_writer, touched
 from wattledger.technologies import PLANT
@@ -23,13 +24,14 @@ _MODEL_COLUMNS = [
 
 
 def maintain_lcoe(
-    raw_inputs: DataFrame, warehouse: Warehouse, raw_location: str, method: Method = STANDARD
+    raw_inputs: Feed, warehouse: Warehouse, raw_location: str, method: Method = STANDARD
 ) -> DataStreamWriter:
     """Recompute every run that a batch touches from all its input rows so far, and replace its stored results.
 
     The other raw tables are read from ``raw_location`` as they are at the time of each batch. A run that late
     rows leave without a timeline loses its results.
     """
+    commit_to_method(warehouse, method)
     result, received = warehouse.table(RESULT_TABLE), warehouse.table(RECEIVED_TABLE)
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
@@ -37,6 +39,6 @@ def maintain_lcoe(
             received.append(rows, batch)
         runs = touched(rows, "run_id", scratch)
         raw = InputTables(warehouse.spark, raw_location, raw_inputs=received.read())
-        result.replace_keys(runs.keys, facility_lcoe(Portfolio(raw, only=runs), method), batch)
+        result.replace_keys(runs, facility_lcoe(Portfolio(raw, only=runs), method), batch)
 
     return merging_writer(raw_inputs.select(*_MODEL_COLUMNS), result, merge)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.operators.runs import latest_runs
 from wattledger.sources.scratch import Scratch
+from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import merging_writer, touched, with_stored
 
@@ -16,7 +17,7 @@ _SCENARIO = ["project_id", "run_type"]
 _COLUMNS = [*_SCENARIO, "run_id", "run_label", "pushed_by", "pushed_at"]
 
 
-def maintain_latest_runs(raw_inputs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def maintain_latest_runs(raw_inputs: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Let each batch's newest runs compete with the stored ones, so that a late old run never wins."""
     result = warehouse.table(RESULT_TABLE)
 
@@ -24,6 +25,6 @@ def maintain_latest_runs(raw_inputs: DataFrame, warehouse: Warehouse) -> DataStr
         candidates = scratch.keep(latest_runs(rows.distinct(), _SCENARIO))
         projects = touched(candidates, "project_id", scratch)
         winners = latest_runs(with_stored(candidates, result, projects), _SCENARIO)
-        result.replace_keys(projects.keys, winners.select(*_COLUMNS), batch)
+        result.replace_keys(projects, winners.select(*_COLUMNS), batch)
 
     return merging_writer(raw_inputs.select(*_COLUMNS), result, merge)

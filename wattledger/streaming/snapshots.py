@@ -7,8 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.sql import derive, summarize, union_all
 from wattledger.plans.concurrency import for_each
+from wattledger.plans.identities import register_workbooks
 from wattledger.plans.snapshots import FILE, LINE, MAX_BAD_RECORDS, bad_lines, good_records, judged_lines, quarantine_of
 from wattledger.sources.scratch import Scratch
+from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.batches import merging_writer, touched
 
@@ -19,7 +21,7 @@ def file_counts_of(table: str) -> str:
 
 
 def load_landed_lines(
-    lines: DataFrame, warehouse: Warehouse, table: str = "raw_opex", max_bad_records: int = MAX_BAD_RECORDS
+    lines: Feed, warehouse: Warehouse, table: str = "raw_opex", max_bad_records: int = MAX_BAD_RECORDS
 ) -> DataStreamWriter:
     """Append good records, set bad lines aside, and keep each file's counts current.
 
@@ -32,10 +34,11 @@ def load_landed_lines(
         judged = scratch.keep(judged_lines(rows, table))
         files = touched(judged, "file_path", scratch)
         arrivals = {table: good_records(judged, table), quarantine_of(table): bad_lines(judged)}
+        register_workbooks(arrivals[table], warehouse)
 
         def store(name: str) -> DataFrame:
             target, unseen = warehouse.table(name), arrivals[name]
-            if target.exists():
+            if target.has_column("file_path"):
                 unseen = unseen.join(files.narrow(target.read()), LINE, "left_anti")
             target.append(unseen)
             counts = summarize(files.narrow(target.read()), FILE, lines="count(*)")
@@ -48,6 +51,6 @@ def load_landed_lines(
             good_records="sum(IF(is_good, lines, 0))",
             bad_records="sum(IF(is_good, 0, lines))",
         )
-        result.replace_keys(files.keys, derive(counts, over_limit=f"bad_records > {max_bad_records}"), batch)
+        result.replace_keys(files, derive(counts, over_limit=f"bad_records > {max_bad_records}"), batch)
 
     return merging_writer(lines.select(*LINE, "line_text"), result, merge)
