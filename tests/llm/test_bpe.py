@@ -39,7 +39,8 @@ def test_results_equal_the_tokenizer_however_many_words_are_broadcast(spark, max
 
 def test_decoding_skips_unknown_ids(spark):
     rows = [(1, None, "old"), (2, [], "old"), (3, [0, None, -1, 10**6, 1], "old")]
-    decoded = bpe.decode(table(spark, rows, "piece int, ids array<int>, decoded string"), tokenizer_file(WORD_TOKENIZER))
+    encoded = table(spark, rows, "piece int, ids array<int>, decoded string")
+    decoded = bpe.decode(encoded, tokenizer_file(WORD_TOKENIZER))
     assert rows_of(decoded) == [(1, ""), (2, ""), (3, '! "')]
 
 

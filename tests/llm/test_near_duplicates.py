@@ -35,7 +35,8 @@ def by_aligning_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
     classes = list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(shingles), 2):
         low, high = sorted((classes[one], classes[other]))
-        if low != high and set(first) & set(second) and 5 * edit_distance(first, second) <= max(len(first), len(second)):
+        longer = max(len(first), len(second))
+        if low != high and set(first) & set(second) and 5 * edit_distance(first, second) <= longer:
             classes = [low if number == high else number for number in classes]
     return in_order(enumerate(classes))
 

@@ -83,6 +83,7 @@ def test_without_labels_every_text_scores_one_half(spark):
 
 def test_held_out_accuracy(spark, data_root):
     location = str(data_root / "sf0.01")
-    judged = queries.quality_scores(spark, location).where("held_out").join(read_table(spark, location, "labels"), "doc_id")
+    labels = read_table(spark, location, "labels")
+    judged = queries.quality_scores(spark, location).where("held_out").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").avg("predicted").collect())
     assert kept[1] > 0.97 and kept[0] < 0.1

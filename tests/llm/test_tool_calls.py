@@ -20,7 +20,11 @@ TRIP = {
         "seats": {"type": "integer", "minimum": 1, "maximum": 9},
         "class": {"enum": ["first", 2, None]},
         "note": {"type": ["string", "null"], "minLength": 1, "maxLength": 2},
-        "stops": {"type": "array", "maxItems": 2, "items": {"required": ["city"], "properties": {"city": {"type": "string"}}}},
+        "stops": {
+            "type": "array",
+            "maxItems": 2,
+            "items": {"required": ["city"], "properties": {"city": {"type": "string"}}},
+        },
     },
 }
 
@@ -69,9 +73,10 @@ def test_a_transcript_is_canonical_whatever_the_order_and_repeats_of_rows(spark,
         (1, 0, "user", 'Book "Åre"\n' + "x" * 200_000),
     ]
     (row,) = format_conversations(messages_of(spark, rows * 2), tools).collect()
+    stops = [{"zip": 1.5, "city": "Åre"}]
     calls = [
         {"id": "a", "name": "any", "arguments": {}, "depends_on": []},
-        {"id": "b", "name": "trip", "arguments": {"stops": [{"zip": 1.5, "city": "Åre"}], "seats": 2}, "depends_on": ["a"]},
+        {"id": "b", "name": "trip", "arguments": {"stops": stops, "seats": 2}, "depends_on": ["a"]},
     ]
     messages = [
         {"role": "user", "content": rows[-1][3]},
@@ -120,7 +125,8 @@ def test_faults_are_reported_and_nothing_is_dropped(spark, tools):
         None: ["unknown tool", "invalid JSON", "no result", "result without a call"],
     }
     for conv_id, row in formatted.items():
-        assert len(json.loads(row.transcript)["messages"]) == row.n_messages == [given[0] for given in rows].count(conv_id)
+        given = [message[0] for message in rows].count(conv_id)
+        assert len(json.loads(row.transcript)["messages"]) == row.n_messages == given
 
 
 def test_long_and_crowded_conversations_are_split(spark, tools):

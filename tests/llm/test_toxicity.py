@@ -55,7 +55,8 @@ def test_words_and_stems_are_learned_from_labels(spark):
         rows.append((number, " ".join(random.sample(words(random, 60) + abuse, 60 + len(abuse)))))
         labels.append((number, int(bool(abuse))))
     labels += [(None, 1), (1, None), (0, 0), (900, 1), (903, 0), (905, 0)]
-    model = train_toxicity(documents_of(spark, rows + odd_documents("calm")), table(spark, labels, "doc_id bigint, label int"))
+    documents = documents_of(spark, rows + odd_documents("calm"))
+    model = train_toxicity(documents, table(spark, labels, "doc_id bigint, label int"))
     unseen = [f"{prose(random, 50)} {abuse}" for abuse in ("BL4RG blarg", "grumbly grumbish", "moron", "")]
     assert [score >= 0.5 for score in scores(spark, model, unseen)] == [True, True, True, False]
 
@@ -68,6 +69,7 @@ def test_without_labels_the_known_terms_are_the_lexicon(spark):
 
 def test_held_out_accuracy(spark, data_root):
     location = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, location).where("held_out").join(read_table(spark, location, "labels"), "doc_id")
+    labels = read_table(spark, location, "labels")
+    judged = queries.toxicity_scores(spark, location).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.02

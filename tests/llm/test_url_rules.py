@@ -41,7 +41,8 @@ def test_nested_rules_over_many_ranges(spark):
 
     rules = [(host(3), path(2), random.choice(["allow", "block"])) for _ in range(150)]
     urls = [f"https://{host(4)}{path(4)}{random.choice(['', '?q=/a', '#/b'])}" for _ in range(1500)]
-    urls += ["http://A.B/a"] * 700 + [None, "", "a.b/a", "://", "x://a..b./", "http://É/a://b/", "h://" + "a." * 9000 + "b/a"]
+    urls += ["http://A.B/a"] * 700
+    urls += [None, "", "a.b/a", "://", "x://a..b./", "http://É/a://b/", "h://" + "a." * 9000 + "b/a"]
     pages = [*enumerate(urls), (None, urls[0]), (None, None), (1, urls[1]), (1, urls[2])]
     expected = in_order(by_trying_all(*page, rules) for page in pages)
     assert judged(spark, pages, rules) == expected

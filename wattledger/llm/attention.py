@@ -44,8 +44,15 @@ class GatedAttention(NamedTuple):
         def draw(*shape: int) -> np.ndarray:
             return (random.normal(size=shape) / np.sqrt(2 * shape[0])).astype(np.float32)
 
-        zeros = [np.zeros(size, np.float32) for size in (hidden, hidden, 1)]
-        return cls(draw(inputs, hidden), zeros[0], draw(hidden, attended), draw(hidden, attended), draw(attended), *zeros[1:])
+        return cls(
+            encoder=draw(inputs, hidden),
+            encoder_bias=np.zeros(hidden, np.float32),
+            content=draw(hidden, attended),
+            gate=draw(hidden, attended),
+            readout=draw(attended),
+            classifier=np.zeros(hidden, np.float32),
+            classifier_bias=np.zeros(1, np.float32),
+        )
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> Activations:
         starts, bags = offsets[:-1], owners_of(offsets)

@@ -113,7 +113,7 @@ def _rare_occurrences(texts: DataFrame, spellings: Broadcast) -> DataFrame:
 
 
 def _places(texts: DataFrame, spellings: Broadcast) -> DataFrame:
-    """Each text as the ``places`` of its words among the frequent ones, which is smaller to shuffle than text or ids."""
+    """Each text as the ``places`` of its words among the frequent ones: less to shuffle than text or ids."""
 
     def place_words(rows: pa.RecordBatch) -> dict:
         words, offsets = unnest(rows["words"])

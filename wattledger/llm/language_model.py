@@ -61,7 +61,7 @@ def score_documents(
     with Workspace(documents.sparkSession) as workspace:
         counts = workspace.keep(_count_tokens(texts))
         training = counts.where("trained > 0")
-        totals = training.selectExpr("nvl(sum(trained) FILTER (WHERE word = ''), 0)", "nvl(sum(trained), 0)", "count(*)")
+        totals = training.selectExpr("nvl(sum(IF(word = '', trained, 0)), 0)", "nvl(sum(trained), 0)", "count(*)")
         size = _TrainingSize(*totals.first())
 
         log_probabilities = model.log_probabilities
@@ -88,7 +88,7 @@ def score_documents(
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
-    """Each distinct ``word``, its ``occurrences``, and how many of them are ``trained`` on. The end is the empty word."""
+    """Each distinct ``word``, its ``occurrences`` and how many are ``trained`` on. The end is the empty word."""
 
     def count_tokens(rows: pa.RecordBatch) -> dict:
         words, offsets = split_words(pc.ascii_lower(rows["text"]))
@@ -126,7 +126,8 @@ def _score_words(words: DataFrame, trie: Trie, log_probabilities: np.ndarray) ->
         likelihoods = Lattice(rows["word"], trie, log_probabilities).log_likelihoods()
         return {**columns_of(rows), "score": likelihoods / math.log(10)}
 
-    return map_slices(words, score_words, "word string, occurrences bigint, trained bigint, score double", _LATTICE_BYTES)
+    schema = "word string, occurrences bigint, trained bigint, score double"
+    return map_slices(words, score_words, schema, _LATTICE_BYTES)
 
 
 def _sum_over_words(texts: DataFrame, table: DataFrame, workspace: Workspace, max_frequent_words: int) -> DataFrame:

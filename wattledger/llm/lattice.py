@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -30,7 +31,7 @@ class UnigramModel:
     @classmethod
     def from_weights(cls, weights: dict[bytes, float]) -> UnigramModel:
         """Normalize the weights of pieces. Missing single bytes get the least weight, so any word can be spelled."""
-        weights = {bytes([byte]): min(weights.values()) for byte in range(256) if bytes([byte]) not in weights} | weights
+        weights = dict.fromkeys((bytes([byte]) for byte in range(256)), min(weights.values())) | weights
         shares = np.array(list(weights.values())) / sum(weights.values())
         return cls((b"", *weights), np.log([_END_PROBABILITY, *(shares * (1 - _END_PROBABILITY))]))
 
@@ -117,7 +118,9 @@ class Lattice:
     def _forward(self) -> np.ndarray:
         return self._sweep(self._first, self._sources, self._targets, pairwise(self._steps))
 
-    def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps) -> np.ndarray:
+    def _sweep(
+        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[tuple[int, int]]
+    ) -> np.ndarray:
         """The log of the total weight of all paths from its word's origin to each node."""
         totals = np.full(self._last[-1] + 1, -np.inf)
         totals[origins] = 0

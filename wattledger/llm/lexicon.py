@@ -84,7 +84,8 @@ class Matcher:
         folded = fold(text)
         # A "!" between letters may also just end a sentence. Both readings put the words in the same places.
         readings = [folded, fold(text.replace("!", " "))] if _INNER_EXCLAMATION.search(text) else [folded]
-        found = {match for reading in readings if len(self._automaton) for match in self._automaton.iter(f" {reading} ")}
+        search = self._automaton.iter if len(self._automaton) else lambda reading: ()
+        found = {match for reading in readings for match in search(f" {reading} ")}
         # At one place the exceptions come first.
         ordered = sorted((last - size, number is not None, number, length) for last, (number, size, length) in found)
         matches, excused_until = [], -1

@@ -58,7 +58,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         complete = found.where(f"rank = {search.k}").selectExpr("query_id AS id")
         short = workspace.keep(index.queries.join(complete, "id", "left_anti"))
         if not short.isEmpty():
-            found = found.join(complete.toDF("query_id"), "query_id", "left_semi").union(index.rank(short, HashFamily()))
+            found = found.join(complete.toDF("query_id"), "query_id", "left_semi")
+            found = found.union(index.rank(short, HashFamily()))
         return lasting(found)
 
 
@@ -190,7 +191,8 @@ class _Share:
         query_ids, found_ids, found_scores = queries["id"].to_numpy(), [], []
         # So many rows are sure to hold k ids besides the query's own.
         enough = (k + 1) * self._most_repeats
-        for own, query, (low, high) in zip(query_ids, _matrix(queries["vector"], self._vectors.shape[1]), pairwise(offsets)):
+        directions = _matrix(queries["vector"], self._vectors.shape[1])
+        for own, query, (low, high) in zip(query_ids, directions, pairwise(offsets)):
             rows = ranges(starts[low:high], ends[low:high] - starts[low:high])
             # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
             ids, scores = self._ids[rows], np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
@@ -203,7 +205,8 @@ class _Share:
             found_ids.append(ids[order])
             found_scores.append(scores[order])
         askers = np.repeat(query_ids, [len(ids) for ids in found_ids])
-        return pa.record_batch({"query_id": askers, "vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)})
+        columns = [askers, np.concatenate(found_ids), np.concatenate(found_scores)]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:

@@ -59,7 +59,7 @@ def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     encoded = bpe.encode(read_table(spark, location, "documents"), tokenizer)
-    measured = encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "ids")
+    measured = derive(encoded, n_tokens="bigint(size(ids))", ids_sha256="sha2(packed_ids, 256)").drop("packed_ids")
     return derive(bpe.decode(measured, tokenizer), decoded_sha256="sha2(decoded, 256)").drop("decoded")
 
 

@@ -12,13 +12,15 @@ split AS (
 ),
 windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size,
-           unnest([array_to_string(words[start : start + 9], ' ') FOR start IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+           unnest([array_to_string(words[start : start + 9], ' ')
+                   FOR start IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM split
     WHERE is_item AND len(words) > 0
 ),
 runs AS (
     SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[first : first + size - 1], ' ') FOR first IN range(1, len(words) - size + 2)]) AS phrase
+           unnest([array_to_string(words[first : first + size - 1], ' ')
+                   FOR first IN range(1, len(words) - size + 2)]) AS phrase
     FROM split
     JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
     WHERE NOT is_item

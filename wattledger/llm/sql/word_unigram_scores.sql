@@ -12,7 +12,8 @@ counts AS (
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
        (SELECT sum(seen)::BIGINT FROM counts) AS train_tokens,
-       sum(log10((coalesce(seen, 0) + 0.5::DOUBLE) / (SELECT sum(seen) + 0.5::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
+       sum(log10((coalesce(seen, 0) + 0.5::DOUBLE)
+                 / (SELECT sum(seen) + 0.5::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
 FROM tokens
 LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out

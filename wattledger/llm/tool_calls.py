@@ -21,7 +21,7 @@ _THIS_CALL = "struct(turn, message_key, step)"
 
 
 def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One canonical JSON ``transcript`` per conversation, with ``n_messages``, ``n_calls``, ``n_linked`` and ``problems``.
+    """Each conversation's canonical JSON ``transcript``, ``n_messages``, ``n_calls``, ``n_linked`` and ``problems``.
 
     See ``link_tool_calls`` for the inputs. Messages are ordered by turn; within a turn, stray results come last and
     the rest is ordered by its JSON. Repeated rows count once.
@@ -128,10 +128,11 @@ def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame) -> D
     calls = derive(_calls(messages), call_key=f"struct(conv_id, {_THIS_CALL})")
     needed = _look_up(calls.selectExpr("call_key", "conv_id", "turn", "explode(outside) AS id"), ledger)
     unmet = needed.where("NOT nvl(first_call.turn < turn, false)").selectExpr("call_key", "true AS is_unmet").distinct()
+    unmet = broadcast_if_small(lasting(unmet))
     schemas = broadcast_if_small(lasting(summarize(tools, ["name"], parameters="nvl(max(parameters), '{}')")))
 
     linked = derive(
-        _look_up(calls, ledger).join(broadcast_if_small(lasting(unmet)), "call_key", "left").join(schemas, "name", "left"),
+        _look_up(calls, ledger).join(unmet, "call_key", "left").join(schemas, "name", "left"),
         is_repeat=f"nvl(first_call != {_THIS_CALL}, false)",
         result=f"IF(first_call = {_THIS_CALL}, first_result, NULL)",
         valid="try_parse_json(arguments)",

@@ -56,8 +56,10 @@ EXCEPTIONS = (
     "winners and losers",
 )
 _STEM_LENGTHS = range(4, 11)
-# A term is a candidate from this log-likelihood ratio against chance on, and needs no other proof from the second.
-_CANDIDATE_EVIDENCE, _CERTAIN_EVIDENCE = 5.0, 25.0
+# A term is a candidate from this log-likelihood ratio against chance on.
+_CANDIDATE_EVIDENCE = 5.0
+# From this one on it needs no other proof: fewer than one harmless term in a million gets so far.
+_CERTAIN_EVIDENCE = math.log(1e6)
 _MIN_TOXIC_DOCUMENTS = 3
 _MIDPOINTS = np.geomspace(0.005, 0.25, 21)
 
@@ -128,7 +130,8 @@ def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list
     """Words and stems that occur mostly in toxic documents, with the evidence for that, strongest first."""
 
     def distinct_words(rows: pa.RecordBatch) -> dict:
-        return {"label": rows["label"], "words": [" ".join(set(fold(text).split())) for text in rows["text"].to_pylist()]}
+        words = [" ".join(set(fold(text).split())) for text in rows["text"].to_pylist()]
+        return {"label": rows["label"], "words": words}
 
     toxic_share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
     words = map_slices(sample.select("label", "text"), distinct_words, "label int, words string")
@@ -169,7 +172,7 @@ def _choose_terms(sample: DataFrame, evidence: Mapping[str, float], exceptions:
         weight = (toxic[holders].sum() + 2 * is_known) / (len(holders) + 1 + is_known)
         # A harmless word that only keeps bad company is clean wherever it appears without it.
         gain = unexplained.sum() - 2 * (~unexplained).sum()
-        needed = -0.1 * len(holders) if evidence[term] >= _CERTAIN_EVIDENCE else _MIN_TOXIC_DOCUMENTS - 1
+        needed = -0.25 * len(holders) if evidence[term] >= _CERTAIN_EVIDENCE else _MIN_TOXIC_DOCUMENTS - 1
         if weight > 0.5 and gain >= needed:
             weights[term] = float(weight)
             explained[holders] = True

@@ -83,7 +83,8 @@ def _points(urls: DataFrame, intervals: DataFrame) -> DataFrame:
     depths, longest_path = intervals.selectExpr("collect_set(path_depth)", "nvl(max(path_length), 0)").first()
     parents = f"filter(CAST({array_of(depths)} AS ARRAY<INT>), depth -> depth < size(labels))"
     domains = derive(urls, labels=_LABELS).selectExpr("*", f"explode(array_append({parents}, size(labels))) AS depth")
-    key = f"concat(array_join(slice(labels, 1, depth), '.'), '.', left(path, {longest_path}), '#', hash(id_key, text_key))"
+    host = "array_join(slice(labels, 1, depth), '.')"
+    key = f"concat({host}, '.', left(path, {longest_path}), '#', hash(id_key, text_key))"
     return domains.selectExpr(f"{key} AS key", *ROW_KEY).distinct()
 
 
