@@ -13,10 +13,17 @@ from wattledger.queries import facts, forecast, history, lcoe, quality
 def plant(technology: str, run_id: str = "plant") -> Run:
     """Ten megawatts that make 2,000 MWh a month."""
     run, start = Run(run_id), date(2027, 1, 31)
-    dates = {"Development Start Date": start, "Construction Start Date": start, "Substantial Completion": date(2027, 7, 31)}
-    run.inputs(technology, 15, {**dates, "End of Useful Life": date(2029, 7, 31), "Useful Life in Years": 2})
+    dates = {
+        "Development Start Date": start,
+        "Construction Start Date": start,
+        "Substantial Completion": date(2027, 7, 31),
+        "End of Useful Life": date(2029, 7, 31),
+        "Useful Life in Years": 2,
+    }
+    run.inputs(technology, 15, dates)
     run.inputs(technology, 24, {"Installed Capacity": 10, "Y1 Generation": 24_000})
     run.input(technology, 134, "Equipment", 1.0)
+    run.input(technology, 179, "% of Revenue", 0)
     return run
 
 
@@ -57,7 +64,11 @@ def test_abatement_follows_calendar_years_and_escalation_operating_years(spark,
     rows = facts.opex_site_costs(spark, write_runs(tmp_path, [run])).collect()
     costs = by_month(rows, "land_lease_monthly_usd", "insurance_monthly_usd", "property_tax_monthly_usd")
     assert [costs[month] for month in ("2027-12", "2028-01", "2028-12", "2029-01", "2029-07")] == [
-        (5_000, 2_000, 5_000), (5_000, 2_000, -100), (5_100, 2_020, -100), (5_100, 2_020, 5_000), (5_202, 2_040.2, 5_000)
+        (5_000, 2_000, 5_000),
+        (5_000, 2_000, -100),
+        (5_100, 2_020, -100),
+        (5_100, 2_020, 5_000),
+        (5_202, 2_040.2, 5_000),
     ]
 
 
@@ -120,7 +131,8 @@ def test_sensitivities_of_the_gas_plant(spark, tmp_path):
 
 def test_the_scorecard_compares_the_newest_run_of_each_type(spark, tmp_path):
     # The facility costs $14,176,786.28, which each run spreads over another consumption.
-    scenarios = [("budget", 1, 70_000), ("current_forecast", 2, 1e6), ("current_forecast", 3, 140_000), ("test", 4, 1e7)]
+    current = "current_forecast"
+    scenarios = [("budget", 1, 70_000), (current, 2, 1e6), (current, 3, 140_000), ("test", 4, 1e7)]
     runs = [small_facility(f"run-{day}", day=day, run_type=run_type) for run_type, day, _ in scenarios]
     for run, (*_, mwh) in zip(runs, scenarios):
         run.consumption(mwh)

@@ -28,12 +28,13 @@ def shuffled_records(spark, job: Callable[[], object]) -> int:
     return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
-def test_one_more_workbook(spark, sample_dir, tmp_path):
-    source, warehouse = InputTables(spark, sample_dir), Warehouse(spark, str(tmp_path))
+def test_one_more_workbook(spark, data_root, tmp_path):
+    location = str(data_root / "sf0.01")
+    source, warehouse = InputTables(spark, location), Warehouse(spark, str(tmp_path))
     newest = source["sheet_cells"].join(source["pushes"], "workbook_id").selectExpr("max(workbook_id)").first()[0]
-    earlier = InputTables(spark, sample_dir, pushes=source["pushes"].where(f"workbook_id <> {newest}"))
+    earlier = InputTables(spark, location, pushes=source["pushes"].where(f"workbook_id <> {newest}"))
     history = shuffled_records(spark, lambda: push_from(earlier, warehouse))
-    assert 0 < shuffled_records(spark, lambda: push_from(source, warehouse)) < history / 2
+    assert 0 < shuffled_records(spark, lambda: push_from(source, warehouse)) < history / 8
 
 
 def test_one_more_model_run_and_forecast(spark, tmp_path):

@@ -83,7 +83,8 @@ def test_landed_capex_keeps_its_months_in_either_form_by_batch_and_by_stream(spa
         record.update({month["period_key"]: month["amount"] for month in record.pop("periods") if month["period_date"]})
     # The last line is deliberately corrupted.
     texts = [*map(json.dumps, records), '{"period_2030_01_01": "#REF!"}']
-    write_table(tmp_path, "landed_lines", [{"file_path": "capex", "line_num": n, "line_text": t} for n, t in enumerate(texts)])
+    lines = [{"file_path": "capex", "line_num": number, "line_text": text} for number, text in enumerate(texts)]
+    write_table(tmp_path, "landed_lines", lines)
 
     batch, stream = (Warehouse(spark, str(tmp_path / name)) for name in ("batch", "stream"))
     load_snapshots(InputTables(spark, str(tmp_path))["landed_lines"], batch, "raw_capex")

@@ -88,7 +88,8 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(warehouse, costs, monk
 
 def test_a_replacement_rewrites_only_the_folders_of_its_runs(spark, warehouse, costs, monkeypatch):
     table = warehouse.table("costs")
-    table.append(spark.range(4000).selectExpr("sha1(string(id)) AS run_id", "1 AS usd").union(costs("('a', 1), ('b', 1)")))
+    history = spark.range(4000).selectExpr("sha1(string(id)) AS run_id", "1 AS usd")
+    table.append(history.union(costs("('a', 1), ('b', 1)")))
     other_load = table.append(costs("('c', 1)"))
     monkeypatch.setattr(storage, "FOLDER_BYTES", 30_000)
     table.replace_keys(runs_of(costs("('a', 0)")), costs("('a', 2)"))

@@ -159,7 +159,10 @@ def reconcile_annual_results(statement: DataFrame, raw_lcoe_calcs: DataFrame, sh
     owners = derive(statement, owner=f"explode(array(technology, {literal(FACILITY)}))")
     metrics = ", ".join(f"{literal(metric)}, {value}" for metric, value in _ANNUAL_METRICS.items())
     computed = owners.selectExpr(
-        "run_id", "owner AS technology", "calendar_year", f"stack({len(_ANNUAL_METRICS)}, {metrics}) AS (metric, amount)"
+        "run_id",
+        "owner AS technology",
+        "calendar_year",
+        f"stack({len(_ANNUAL_METRICS)}, {metrics}) AS (metric, amount)",
     )
     years = summarize(
         stated.unionByName(computed, allowMissingColumns=True).repartition(*series),

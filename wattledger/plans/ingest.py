@@ -115,7 +115,8 @@ def cost_by_workbook(raw: Mapping[str, DataFrame], schedule: DataFrame, method:
 def _waiting_tabs(runs: DataFrame, tables: Sequence[str], report: Table) -> DataFrame:
     """The tabs of which no cell has been seen yet, and whether each was already reported as missing."""
     sources = [f"{literal(name)}, {literal(tab)}" for name in tables for tab in EXTRACTIONS[name].tabs]
-    expected = runs.selectExpr("workbook_id", "run_id", f"stack({len(sources)}, {', '.join(sources)}) AS (table_name, tab)")
+    pairs = f"stack({len(sources)}, {', '.join(sources)}) AS (table_name, tab)"
+    expected = runs.selectExpr("workbook_id", "run_id", pairs)
     if not report.exists():
         return derive(expected, was_missing="false")
     earlier = expected.join(summarize(report.read(), _OUTCOME, missing="every(status = 'missing')"), _OUTCOME, "left")
@@ -143,7 +144,8 @@ def _load_tabs(
         delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
         return read_delivery(warehouse.spark, delivery, schema)
 
-    steps = {REGISTER_TABLE: partial(register_workbooks, runs, warehouse), **{name: partial(land, name) for name in tables}}
+    steps = {name: partial(land, name) for name in tables}
+    steps[REGISTER_TABLE] = partial(register_workbooks, runs, warehouse)
     deliveries = for_each(warehouse.spark, steps, lambda name: steps[name]())
     for inputs_now in (False, True):
         names = [name for name in tables if (name == "raw_inputs") == inputs_now]

@@ -100,7 +100,8 @@ def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: M
     with Scratch(warehouse.spark) as scratch:
         pending = table.pending(portfolio.runs(), scratch)
         if pending is None or pending.count:
-            table.append_any(fact_tables(method)[name](Portfolio(portfolio.raw, pending or portfolio.only, FACT_LINEAGE)))
+            chosen = Portfolio(portfolio.raw, pending or portfolio.only, FACT_LINEAGE)
+            table.append_any(fact_tables(method)[name](chosen))
     return table.read()
 
 

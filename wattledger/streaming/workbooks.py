@@ -39,7 +39,8 @@ def maintain_workbook_lcoe(
         workbooks = touched(rows, "workbook_id", scratch)
         raw = {name: workbooks.keep(stored_or_empty(pushed, name)) for name in MODEL_TABLES}
         schedule = read_table(spark, schedule_location or push_location, "macrs_schedule")
-        costs = cost_by_workbook(raw, schedule, method).join(workbooks.narrow(pushed.read(REGISTER_TABLE)), "workbook_id")
+        runs = workbooks.narrow(pushed.read(REGISTER_TABLE))
+        costs = cost_by_workbook(raw, schedule, method).join(runs, "workbook_id")
         result.replace_keys(workbooks, derive(costs, published_in_batch=f"{batch}L"), batch)
 
     return merging_writer(follow_tables(pushed, MODEL_TABLES), result, merge)
