@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wattledger.functions.sql import derive, literal, summarize
-from wattledger.llm.common.arrays import columns_of, map_slices, nest, offsets_of, owners_of, slices, unnest
+from wattledger.llm.common.arrays import bytes_of, columns_of, map_slices, nest, offsets_of, owners_of, slices, unnest
 from wattledger.llm.common.rows import ROW_KEY, ROW_KEY_DDL, keyed
 from wattledger.llm.common.word_tables import FREQUENT_WORDS, LOOKUP_BYTES, frequent_words, look_up
 from wattledger.llm.common.workspace import Workspace, lasting
 
 _BETWEEN_WORDS = r"[ \t\n\r]+"
 _ENCODE_BYTES = 2**16
+_ID = np.dtype("<i4")
 
 
 def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -40,6 +41,7 @@ def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words:
         frequent = frequent_words(table, max_frequent_words)
         spellings = share(frequent["word"])
         rare = _rare_occurrences(texts, spellings).join(table, "word")
+        rare = workspace.keep(rare.select(*ROW_KEY, "position", "ids"))
         in_order = "sort_array(collect_set(struct(position, ids))).ids"
         rare_ids = lasting(summarize(rare, ROW_KEY, rare_ids=in_order))
     return _assemble(_places(texts, spellings).join(rare_ids, ROW_KEY, "left"), share(frequent["ids"]))
@@ -88,15 +90,17 @@ def _distinct_words(texts: DataFrame) -> DataFrame:
 
 
 def _encode_words(words: DataFrame, definition: str) -> DataFrame:
+    """Add each word's ``ids``, packed, because a short array takes several times the space of its elements."""
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
             for rows in slices(batch, _ENCODE_BYTES):
                 tokens = tokenizer.encode(rows["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
                 offsets = np.searchsorted(tokens.word_ids, np.arange(len(rows) + 1))
-                yield rows.append_column("ids", nest(pa.array(tokens.ids, pa.int32()), offsets))
+                yield rows.append_column("ids", _pack(np.array(tokens.ids, _ID), offsets))
 
-    return words.mapInArrow(encode_words, "word string, occurrences bigint, ids array<int>")
+    return words.mapInArrow(encode_words, "word string, occurrences bigint, ids binary")
 
 
 def _rare_occurrences(texts: DataFrame, spellings: Broadcast) -> DataFrame:
@@ -129,13 +133,16 @@ def _assemble(texts: DataFrame, frequent_ids: Broadcast) -> DataFrame:
         places, offsets = unnest(rows["places"])
         places = places.to_numpy()
         rare = places < 0
-        table = pa.concat_arrays([frequent_ids.value, rows["rare_ids"].flatten().cast(frequent_ids.value.type)])
-        ids, word_offsets = unnest(table.take(np.where(rare, len(frequent_ids.value) + rare.cumsum() - 1, places)))
-        bounds = word_offsets[offsets]
-        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.to_numpy().astype("<u4"))]
-        packed = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-        return {"doc_id": rows["doc_id"], "ids": nest(ids, bounds), "packed_ids": packed}
+        table = pa.concat_arrays([frequent_ids.value, rows["rare_ids"].flatten()])
+        data, word_offsets = bytes_of(table.take(np.where(rare, len(frequent_ids.value) + rare.cumsum() - 1, places)))
+        ids, bounds = data.view(_ID), word_offsets[offsets] // _ID.itemsize
+        return {"doc_id": rows["doc_id"], "ids": nest(ids, bounds), "packed_ids": _pack(ids, bounds)}
 
     schema = "doc_id bigint, ids array<int>, packed_ids binary"
     texts = texts.selectExpr("doc_id", "places", "nvl(rare_ids, array()) AS rare_ids")
-    return map_slices(texts, assemble, schema, LOOKUP_BYTES // 2)
+    return map_slices(texts, assemble, schema, LOOKUP_BYTES // 4)
+
+
+def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * _ID.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -73,9 +73,9 @@ def nest(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of strings that are not null."""
-    texts = texts.cast(pa.large_string())
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of strings or binary values that are not null."""
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -83,7 +83,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[pa.Array, np.ndarray]:
     """The non-empty stretches between ASCII ``separators``, and the offsets of each text's words."""
-    data, offsets = utf8_bytes(texts)
+    data, offsets = bytes_of(texts)
     inside = np.frombuffer(data.tobytes().translate(bytes(byte not in separators for byte in range(256))), bool)
     may_begin = np.concatenate([[True], ~inside])
     may_begin[offsets] = True
@@ -103,7 +103,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit polynomial hash of each non-empty string."""
-    data, offsets = utf8_bytes(words)
+    data, offsets = bytes_of(words)
     lengths = np.diff(offsets)
     powers = np.cumprod(np.full(lengths.max(initial=0), HASH_BASE, np.uint64))
     terms = powers[ranges(np.zeros_like(lengths), lengths)]

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wattledger.llm.common.arrays import owners_of, utf8_bytes
+from wattledger.llm.common.arrays import bytes_of, owners_of
 
 # The piece that ends a text. It spells nothing and comes first in every model.
 END = 0
@@ -91,7 +91,7 @@ class Lattice:
     """The segmentations of one or more words, processed in step: first all arcs from byte 0, then from byte 1, ..."""
 
     def __init__(self, words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> None:
-        data, offsets = utf8_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+        data, offsets = bytes_of(pc.binary_replace_slice(words, 0, 0, " "))
         owners = owners_of(offsets).astype(np.int32)
         starts, ends, pieces = trie.find(data, offsets[1:][owners])
         depths = starts - offsets[owners[starts]]

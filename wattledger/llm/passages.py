@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from wattledger.llm.common.arrays import HASH_BASE, hash_words, mix, offsets_of, owners_of, split_words, utf8_bytes
+from wattledger.llm.common.arrays import HASH_BASE, bytes_of, hash_words, mix, offsets_of, owners_of, split_words
 
 PASSAGE_WORDS = 64
 # One class for control bytes, one for each visible ASCII character, and one for every eight other bytes.
@@ -32,7 +32,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = offsets[text_of_word] + place * counts[text_of_word] // text_words[text_of_word]
     total = offsets[-1]
 
-    data, byte_offsets = utf8_bytes(words)
+    data, byte_offsets = bytes_of(words)
     lengths, hashes = np.diff(byte_offsets), hash_words(words)
     follows = passage[1:] == passage[:-1]
     within_text = text_of_word[2:] == text_of_word[:-2]
