@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -130,12 +131,16 @@ def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list
     """Words and stems that occur mostly in toxic documents, with the evidence for that, strongest first."""
 
     def distinct_words(rows: pa.RecordBatch) -> dict:
-        words = [" ".join(set(fold(text).split())) for text in rows["text"].to_pylist()]
-        return {"label": rows["label"], "words": words}
-
-    toxic_share = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-    words = map_slices(sample.select("label", "text"), distinct_words, "label int, words string")
-    words = words.selectExpr("label", "explode(split(words, ' ')) AS term").where("length(term) BETWEEN 2 AND 64")
+        texts = [fold(text).split() for text in rows["text"].to_pylist()]
+        families = [_family(words) if toxic else None for words, toxic in zip(texts, rows["label"].to_pylist())]
+        return {"label": rows["label"], "family": families, "words": [" ".join(sorted(set(words))) for words in texts]}
+
+    texts = workspace.keep(map_slices(sample, distinct_words, "label int, family bigint, words string"))
+    # Near copies of one toxic text count once, or each of its rare words would seem toxic too.
+    originals = summarize(texts.where("label = 1"), ["label", "family"], words="max(words)")
+    texts = originals.union(texts.where("label = 0"))
+    toxic_share = texts.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+    words = texts.selectExpr("label", "explode(split(words, ' ')) AS term").where("length(term) BETWEEN 2 AND 64")
     words = workspace.keep(summarize(words, ["term"], toxic="sum(label)", clean="sum(1 - label)"))
 
     lengths = f"explode(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[-1]}))"
@@ -151,6 +156,11 @@ def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list
     return ranked.orderBy(F.desc("evidence"), F.length("term").desc(), "term").limit(max_terms).collect()
 
 
+def _family(words: list[str]) -> int:
+    """The least hash of five consecutive words, which most near copies of a text have in common."""
+    return min(crc32(" ".join(words[start : start + 5]).encode()) for start in range(max(len(words) - 4, 1)))
+
+
 def _choose_terms(sample: DataFrame, evidence: Mapping[str, float], exceptions: Sequence[str]) -> dict[str, float]:
     """The weights of the candidates worth keeping, which are considered in the given order."""
     terms = list(evidence)
