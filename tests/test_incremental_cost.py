@@ -1,13 +1,15 @@
-"""Adding one run to many costs about as much as that run, measured in the records that Spark shuffles."""
+"""When one run is added to many, only its rows reach the costly steps."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
-from uuid import uuid4
+
+import pytest
 
 from tests.tables import forecast_line, lineage, small_facility, write_runs, write_table
 from wattledger import Portfolio, Warehouse
+from wattledger.operators import capex, forecast
+from wattledger.operators.workbook import tabs
 from wattledger.plans.forecast import refresh_forecast_tables
 from wattledger.plans.ingest import push_from
 from wattledger.plans.model import append_fact
@@ -15,41 +17,49 @@ from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.sources.tables import InputTables
 
 
-def shuffled_records(spark, job: Callable[[], object]) -> int:
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+@pytest.fixture
+def keys_reaching(monkeypatch):
+    """Start recording, for each call of a transformation, the keys in the table that it is given."""
+
+    def record(module, name: str, key: str) -> list[set]:
+        transform, calls = getattr(module, name), []
+
+        def recorded(rows, *arguments):
+            calls.append({row[key] for row in rows.select(key).distinct().collect()})
+            return transform(rows, *arguments)
+
+        monkeypatch.setattr(module, name, recorded)
+        return calls
 
+    return record
 
-def test_one_more_workbook(spark, data_root, tmp_path):
-    location = str(data_root / "sf0.01")
-    source, warehouse = InputTables(spark, location), Warehouse(spark, str(tmp_path))
+
+def test_only_the_new_workbook_is_extracted(spark, sample_dir, tmp_path, keys_reaching):
+    source, warehouse = InputTables(spark, sample_dir), Warehouse(spark, str(tmp_path))
     newest = source["sheet_cells"].join(source["pushes"], "workbook_id").selectExpr("max(workbook_id)").first()[0]
-    earlier = InputTables(spark, location, pushes=source["pushes"].where(f"workbook_id <> {newest}"))
-    history = shuffled_records(spark, lambda: push_from(earlier, warehouse))
-    assert 0 < shuffled_records(spark, lambda: push_from(source, warehouse)) < history / 8
+    push_from(InputTables(spark, sample_dir, pushes=source["pushes"].where(f"workbook_id <> {newest}")), warehouse)
+    reported = warehouse.read("push_report").count()
+
+    extracted = keys_reaching(tabs, "sheet_rows", "workbook_id")
+    push_from(source, warehouse)
+    # The inputs, capex and opex tabs are gathered into sheet rows.
+    assert extracted == [{newest}] * 3
+    assert warehouse.read("push_report").count() == reported + 4 > 4
 
 
-def test_one_more_model_run_and_forecast(spark, tmp_path):
+def test_only_the_new_run_is_costed_and_only_the_new_forecast_unpivoted(spark, tmp_path, keys_reaching):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
-    spend = {date(year, 12, 31): 1.0 for year in range(2025, 2075)}
-    jobs = [
-        lambda: append_fact(Portfolio.load(spark, str(raw)), warehouse, "lcoe_facility"),
-        lambda: refresh_forecast_tables(spark, str(raw), warehouse.location),
-        lambda: refresh_reforecast_tables(spark, str(raw), warehouse.location, ["reforecast_capex"]),
-    ]
-
-    def cost_of_adding(numbers: range) -> list[int]:
+
+    def add(*numbers: int) -> None:
         write_runs(raw, [small_facility(f"model-{number}") for number in numbers])
+        spend = {date(2025, 12, 31): 1.0}
         write_table(raw, "raw_forecast", [forecast_line(lineage(f"plan-{n}"), 1, "15.10", spend) for n in numbers])
-        return [shuffled_records(spark, job) for job in jobs]
+        append_fact(Portfolio.load(spark, str(raw)), warehouse, "lcoe_facility")
+        refresh_forecast_tables(spark, str(raw), warehouse.location)
+        refresh_reforecast_tables(spark, str(raw), warehouse.location, ["reforecast_capex"])
 
-    for history, addition in zip(cost_of_adding(range(40)), cost_of_adding(range(40, 41))):
-        assert 0 < addition < history / 4
+    add(1, 2, 4, 5)
+    costed, unpivoted = keys_reaching(capex, "monthly_spend", "run_id"), keys_reaching(forecast, "long_form", "run_id")
+    add(3)
+    assert (costed, unpivoted) == ([{"model-3"}], [{"plan-3"}] * 2)
+    assert warehouse.read("lcoe_facility").where("technology = 'Facility'").count() == 5

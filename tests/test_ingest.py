@@ -102,6 +102,14 @@ def test_a_stream_follows_the_output_of_a_push(spark, pushed, tmp_path):
     assert rows_of(warehouse.read(runs.RESULT_TABLE).select("project_id", "run_type", "pushed_at")) == rows_of(newest)
 
 
+def test_a_push_without_workbooks_leaves_empty_tables_that_a_stream_can_follow(spark, sample_dir, tmp_path):
+    raw, results = (Warehouse(spark, str(tmp_path / name)) for name in ("raw", "results"))
+    nothing = InputTables(spark, sample_dir)["pushes"].where("false")
+    assert push_from(InputTables(spark, sample_dir, pushes=nothing), raw, ["raw_inputs"]).isEmpty()
+    drain(workbooks.maintain_workbook_lcoe(spark, raw.location, results.location, schedule_location=sample_dir))
+    assert results.read(workbooks.RESULT_TABLE).isEmpty()
+
+
 def test_shared_run_ids_stops_and_late_tabs_never_leave_a_wrong_lcoe(spark, sample_dir, tmp_path, direct_results):
     first, *_ = pushes = pq.read_table(Path(sample_dir, "pushes.parquet")).to_pylist()
     write_table(tmp_path, "pushes", [{**first, "workbook_id": push["workbook_id"]} for push in pushes])

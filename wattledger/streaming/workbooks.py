@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.sql import derive
+from wattledger.functions.sql import derive, summarize
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.quality import MODEL_TABLES
-from wattledger.plans.identities import REGISTER_TABLE
 from wattledger.plans.ingest import cost_by_workbook
 from wattledger.plans.model import commit_to_method
 from wattledger.sources.scratch import Scratch
@@ -39,7 +38,7 @@ def maintain_workbook_lcoe(
         workbooks = touched(rows, "workbook_id", scratch)
         raw = {name: workbooks.keep(stored_or_empty(pushed, name)) for name in MODEL_TABLES}
         schedule = read_table(spark, schedule_location or push_location, "macrs_schedule")
-        runs = workbooks.narrow(pushed.read(REGISTER_TABLE))
+        runs = summarize(raw["raw_inputs"], ["workbook_id"], run_id="min(run_id)", project_id="min(project_id)")
         costs = cost_by_workbook(raw, schedule, method).join(runs, "workbook_id")
         result.replace_keys(workbooks, derive(costs, published_in_batch=f"{batch}L"), batch)
 
