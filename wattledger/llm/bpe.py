@@ -37,11 +37,12 @@ def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words:
     texts = keyed(documents).selectExpr("doc_id", *ROW_KEY, f"split(text, {literal(_BETWEEN_WORDS)}) AS words")
     share = documents.sparkSession.sparkContext.broadcast
     with Workspace(documents.sparkSession) as workspace:
-        table = workspace.keep(_encode_words(_distinct_words(texts), definition))
-        frequent = frequent_words(table, max_frequent_words)
-        spellings = share(frequent["word"])
-        rare = _rare_occurrences(texts, spellings).join(table, "word")
-        rare = workspace.keep(rare.select(*ROW_KEY, "position", "ids"))
+        with Workspace(documents.sparkSession) as briefly:
+            table = briefly.keep(_encode_words(_distinct_words(texts), definition))
+            frequent = frequent_words(table, max_frequent_words)
+            spellings = share(frequent["word"])
+            rare = _rare_occurrences(texts, spellings).join(table, "word")
+            rare = workspace.keep(rare.select(*ROW_KEY, "position", "ids"))
         in_order = "sort_array(collect_set(struct(position, ids))).ids"
         rare_ids = lasting(summarize(rare, ROW_KEY, rare_ids=in_order))
     return _assemble(_places(texts, spellings).join(rare_ids, ROW_KEY, "left"), share(frequent["ids"]))
