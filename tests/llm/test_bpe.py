@@ -27,14 +27,14 @@ AWKWARD = (
 def test_results_equal_the_tokenizer_however_many_words_are_broadcast(spark, max_frequent_words):
     file, random = tokenizer_file(WORD_TOKENIZER), Random(1)
     rows = [*enumerate([*AWKWARD, *(prose(random, 80) for _ in range(20))]), *odd_documents("Rare words, twice: words")]
-    encoded = bpe.encode(documents_of(spark, rows), file, max_frequent_words)
-    results = bpe.decode(encoded.selectExpr("*", "ids AS kept_ids"), file)
+    encoded = bpe.encode(documents_of(spark, rows), file, max_frequent_words, and_decode=True)
 
     tokenizer, expected = Tokenizer.from_file(str(file)), []
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        expected.append((doc_id, struct.pack(f"<{len(ids)}I", *ids), ids, tokenizer.decode(ids, False)))
-    assert rows_of(results) == in_order(expected)
+        expected.append((doc_id, ids, struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False)))
+    assert rows_of(encoded) == in_order(expected)
+    assert rows_of(bpe.decode(encoded, file)) == in_order((doc_id, *rest) for doc_id, _, *rest in expected)
 
 
 def test_decoding_skips_unknown_ids(spark):

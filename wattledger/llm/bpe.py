@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from wattledger.functions.sql import derive, literal, summarize
 from wattledger.llm.common.arrays import bytes_of, columns_of, map_slices, nest, offsets_of, owners_of, slices, unnest
@@ -23,7 +24,9 @@ _ENCODE_BYTES = 2**16
 _ID = np.dtype("<i4")
 
 
-def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer_file: Path | str, max_frequent_words: int = FREQUENT_WORDS, and_decode: bool = False
+) -> DataFrame:
     """``doc_id``, the token ``ids`` of its whole text, and the same as little-endian 32-bit ``packed_ids``.
 
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding. The file
@@ -32,6 +35,8 @@ def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words:
     Texts are split into words, each distinct word is encoded once, and the ids are joined back by position.
     ``max_frequent_words`` bounds the part of the word table that is broadcast and does not change the result.
     Null, empty and blank texts have no ids. Rows with a null or repeated id are encoded like any other.
+
+    ``and_decode`` adds what ``decode`` makes of the ids, without sending them through a second Python worker.
     """
     definition = _word_tokenizer(tokenizer_file).to_str()
     texts = keyed(documents).selectExpr("doc_id", *ROW_KEY, f"split(text, {literal(_BETWEEN_WORDS)}) AS words")
@@ -45,7 +50,8 @@ def encode(documents: DataFrame, tokenizer_file: Path | str, max_frequent_words:
             rare = workspace.keep(rare.select(*ROW_KEY, "position", "ids"))
         in_order = "sort_array(collect_set(struct(position, ids))).ids"
         rare_ids = lasting(summarize(rare, ROW_KEY, rare_ids=in_order))
-    return _assemble(_places(texts, spellings).join(rare_ids, ROW_KEY, "left"), share(frequent["ids"]))
+    pieces = share(_piece_table(tokenizer_file)) if and_decode else None
+    return _assemble(_places(texts, spellings).join(rare_ids, ROW_KEY, "left"), share(frequent["ids"]), pieces)
 
 
 def decode(encoded: DataFrame, tokenizer_file: Path | str) -> DataFrame:
@@ -55,21 +61,27 @@ def decode(encoded: DataFrame, tokenizer_file: Path | str) -> DataFrame:
     So no token is shuffled and none loses its place. Unknown and null ids are skipped; a null or empty array gives an
     empty text. Other columns pass through, except an earlier ``decoded``.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    pieces = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def join_pieces(rows: pa.RecordBatch) -> dict:
-        ids, offsets = unnest(rows["ids"])
-        matches = pc.index_in(ids, pieces.value["id"])
-        matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
-        spelled = nest(pieces.value["piece"].take(matches.drop_null()), matched_before[offsets])
-        texts = pc.binary_join(spelled, " ") if decoder is None else [decoder.decode(row.as_py()) for row in spelled]
-        return {**columns_of(rows), "decoded": texts}
+    pieces = encoded.sparkSession.sparkContext.broadcast(_piece_table(tokenizer_file))
+
+    def decode_ids(rows: pa.RecordBatch) -> dict:
+        return {**columns_of(rows), "decoded": _join_pieces(rows["ids"], *pieces.value)}
 
     encoded = derive(encoded.drop("decoded"), ids="nvl(CAST(ids AS ARRAY<INT>), array())")
-    return map_slices(encoded, join_pieces, derive(encoded, decoded="string(NULL)").drop("ids").schema.toDDL())
+    return map_slices(encoded, decode_ids, derive(encoded, decoded="string(NULL)").drop("ids").schema.toDDL())
+
+
+def _piece_table(file: Path | str) -> tuple[pa.RecordBatch, Decoder | None]:
+    tokenizer = Tokenizer.from_file(str(file))
+    pieces, ids = zip(*tokenizer.get_vocab().items())
+    return pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": pieces}), tokenizer.decoder
+
+
+def _join_pieces(texts: pa.ListArray, table: pa.RecordBatch, decoder: Decoder | None) -> pa.Array:
+    ids, offsets = unnest(texts)
+    matches = pc.index_in(ids, table["id"])
+    matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+    pieces = nest(table["piece"].take(matches.drop_null()), matched_before[offsets])
+    return pc.binary_join(pieces, " ") if decoder is None else pa.array(map(decoder.decode, pieces.to_pylist()))
 
 
 def _word_tokenizer(file: Path | str) -> Tokenizer:
@@ -127,8 +139,8 @@ def _places(texts: DataFrame, spellings: Broadcast) -> DataFrame:
     return map_slices(texts, place_words, f"doc_id bigint, {ROW_KEY_DDL}, places array<int>", LOOKUP_BYTES)
 
 
-def _assemble(texts: DataFrame, frequent_ids: Broadcast) -> DataFrame:
-    """Line up the ids of the frequent words, with those of the rare words in the gaps."""
+def _assemble(texts: DataFrame, frequent_ids: Broadcast, pieces: Broadcast | None) -> DataFrame:
+    """Line up the ids of the frequent words, with those of the rare words in the gaps. Given ``pieces``, decode."""
 
     def assemble(rows: pa.RecordBatch) -> dict:
         places, offsets = unnest(rows["places"])
@@ -137,9 +149,10 @@ def _assemble(texts: DataFrame, frequent_ids: Broadcast) -> DataFrame:
         table = pa.concat_arrays([frequent_ids.value, rows["rare_ids"].flatten()])
         data, word_offsets = bytes_of(table.take(np.where(rare, len(frequent_ids.value) + rare.cumsum() - 1, places)))
         ids, bounds = data.view(_ID), word_offsets[offsets] // _ID.itemsize
-        return {"doc_id": rows["doc_id"], "ids": nest(ids, bounds), "packed_ids": _pack(ids, bounds)}
+        encoded = {"doc_id": rows["doc_id"], "ids": nest(ids, bounds), "packed_ids": _pack(ids, bounds)}
+        return encoded | ({"decoded": _join_pieces(encoded["ids"], *pieces.value)} if pieces else {})
 
-    schema = "doc_id bigint, ids array<int>, packed_ids binary"
+    schema = "doc_id bigint, ids array<int>, packed_ids binary" + (", decoded string" if pieces else "")
     texts = texts.selectExpr("doc_id", "places", "nvl(rare_ids, array()) AS rare_ids")
     return map_slices(texts, assemble, schema, LOOKUP_BYTES // 4)
 

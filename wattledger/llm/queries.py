@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.sql import derive, is_in
+from wattledger.functions.sql import is_in
 from wattledger.llm import bpe
 from wattledger.llm.common.training import in_fold
 from wattledger.llm.decontamination import find_contamination
@@ -57,10 +57,13 @@ def embedding_neighbours(spark: SparkSession, location: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, location, "documents"), tokenizer)
-    measured = derive(encoded, n_tokens="bigint(size(ids))", ids_sha256="sha2(packed_ids, 256)").drop("packed_ids")
-    return derive(bpe.decode(measured, tokenizer), decoded_sha256="sha2(decoded, 256)").drop("decoded")
+    encoded = bpe.encode(read_table(spark, location, "documents"), tokenizer_file(WORD_TOKENIZER), and_decode=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def document_likelihood(spark: SparkSession, location: str) -> DataFrame:
