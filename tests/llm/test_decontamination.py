@@ -14,6 +14,7 @@ from tests.tables import rows_of
 from wattledger.llm import queries, sql
 from wattledger.llm.common import workspace
 from wattledger.llm.decontamination import drop_contaminated, find_contamination
+from wattledger.llm.positional_index import PositionalIndex
 
 PASSAGE = "One two, THREE four; five six seven eight nine ten eleven Élan"
 
@@ -78,6 +79,15 @@ def test_only_documents_with_a_whole_window_are_dropped(spark):
     assert rows_of(kept.select("doc_id", "text")) == in_order([(1, nine_words), (None, None), (2, "")])
 
 
+def test_an_index_of_all_terms_gives_the_places_of_any_phrase(spark):
+    documents = documents_of(spark, [(1, "the cat sat; the cat sat"), (2, "the old cat sat"), (3, "sat the dog")])
+    phrases = table(spark, [(7, ["the", "cat", "sat"]), (8, ["dog"])], "phrase_id bigint, terms array<string>")
+    with workspace.Workspace(spark) as folder:
+        matches = PositionalIndex.build(documents, folder).search(phrases, folder, slop=1)
+        found = rows_of(matches.select("phrase_id", "doc_id", "start", "displacement"))
+    assert found == [(7, 1, 0, 0), (7, 1, 3, 0), (7, 2, 1, 1), (8, 3, 2, 0)]
+
+
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents_of(spark, [(1, "a b")]), items_of(spark, []))) == [(1, 2, [], [], [])]
     assert find_contamination(documents_of(spark, []), items_of(spark, [(1, PASSAGE)])).isEmpty()

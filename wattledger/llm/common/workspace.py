@@ -27,6 +27,10 @@ class Workspace(Scratch):
         finally:
             settings.set(_DROP_SHUFFLE_FILES, before)
 
+    def lookup(self, frame: DataFrame) -> DataFrame:
+        """Store the side of a join that has one row per key. Spark can then broadcast it or split the hot keys."""
+        return broadcast_if_small(self.keep(frame))
+
 
 def lasting(frame: DataFrame) -> DataFrame:
     """Store a result in a folder of its own, so that it outlives the workspace it was computed from."""
@@ -34,9 +38,10 @@ def lasting(frame: DataFrame) -> DataFrame:
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether a stored table of numbers and strings fits in a broadcast."""
+    """Whether a stored table of numbers, strings and structs of numbers fits in a broadcast."""
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{32 + 8 * len(stored.columns)}L", *texts])
+    fields = len(stored.columns) + sum(kind.count(":") for _, kind in stored.dtypes)
+    row_bytes = " + ".join([f"{32 + 8 * fields}L", *texts])
     return stored.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.sql import derive, literal, summarize
 from wattledger.llm.common.expressions import ascii_lower, settled
 from wattledger.llm.common.rows import ROW_KEY, keyed
-from wattledger.llm.common.workspace import Workspace, broadcast_if_small, is_small
+from wattledger.llm.common.workspace import Workspace, is_small
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -48,7 +48,7 @@ class PositionalIndex:
         postings = words.selectExpr(f"explode(array({ascii_lower('word')})) AS term", "doc_id", *ROW_KEY, "position")
         if only_terms is not None:
             wanted = only_terms.select("term").union(documents.sparkSession.sql(f"SELECT {_END}")).distinct()
-            postings = postings.join(broadcast_if_small(workspace.keep(wanted)), "term", "left_semi")
+            postings = postings.join(workspace.lookup(wanted), "term", "left_semi")
         return cls(workspace.keep(postings))
 
     def documents(self) -> DataFrame:
@@ -63,7 +63,7 @@ class PositionalIndex:
         so 0 marks an exact occurrence. Terms are checked from rare to common, the earlier of equally rare ones
         first, so the long posting lists meet only the few proposals that are left.
         """
-        terms = workspace.keep(self._by_rarity(phrases))
+        terms = workspace.keep(self._by_rarity(phrases, workspace))
         send = F.broadcast if is_small(terms) else lambda frame: frame
         anchors = self.postings.join(send(terms.where("rarity = 1")), "term")
         candidates = derive(anchors, start="position - offset", displacement="0")
@@ -78,10 +78,10 @@ class PositionalIndex:
                 postings = self.postings.join(F.broadcast(remaining), "id_key", "left_semi")
         return candidates
 
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
+    def _by_rarity(self, phrases: DataFrame, workspace: Workspace) -> DataFrame:
         """The terms of each phrase, numbered from the rarest. A term that no document has comes first."""
         terms = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        counted = terms.join(summarize(self.postings, ["term"], postings="count(*)"), "term", "left")
+        counted = terms.join(workspace.lookup(summarize(self.postings, ["term"], postings="count(*)")), "term", "left")
         rarity = "row_number() OVER (PARTITION BY phrase_id ORDER BY postings NULLS FIRST, offset)"
         return derive(counted, rarity=rarity).drop("postings")
 
