@@ -109,5 +109,11 @@ def test_odd_rows(spark):
     assert rows_of(kept.select("doc_id", "text")) == in_order(rows[place] for place in (0, 2, 3, 4, 7, 10, 11, 13, 14))
 
 
+def test_a_row_repeated_many_times_is_aligned_once(spark):
+    text = prose(Random(14), 40)
+    documents = documents_of(spark, [(1, text), (2, f"{text} more")]).selectExpr("*", "explode(sequence(1, 20000))")
+    assert rows_of(find_near_duplicates(documents).groupBy("class_id").count()) == [(1, 40_000)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_near_duplicates(documents_of(spark, [])).isEmpty()

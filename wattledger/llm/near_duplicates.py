@@ -1,7 +1,7 @@
 """Grouping documents that are copies or near copies of each other.
 
-Two texts are linked if Order MinHash puts them in a common bucket and their sequences of word shingles have an
-edit similarity, 1 - distance / longer length, that reaches the threshold. A class is a connected component of the links.
+Two texts are linked if Order MinHash puts them in a common bucket and their sequences of word shingles have an edit
+similarity, 1 - distance / longer length, that reaches the threshold. A class is a connected component of the links.
 
 No step lists the pairs of a bucket:
 
@@ -62,7 +62,8 @@ def find_near_duplicates(documents: DataFrame, matching: Matching = Matching())
     an id joins its class like any other, and ``class_id`` is null if no row of the class has an id. Rows that share
     an id are judged each by its own text.
     """
-    return _classify(documents, matching).selectExpr("doc_id", "IF(leader.is_anonymous, NULL, leader.id_key) AS class_id")
+    class_id = "IF(leader.is_anonymous, NULL, leader.id_key) AS class_id"
+    return _classify(documents, matching).selectExpr("doc_id", class_id)
 
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -91,14 +92,15 @@ def _classify(documents: DataFrame, matching: Matching) -> DataFrame:
         words = workspace.keep(_words(texts.join(broadcast_if_small(visits.select("node", *ROW_KEY)), ROW_KEY)))
         stars = _components(_link_tiles(derive(visits, cluster="node"), words, matching), workspace)
 
-        unsettled = workspace.keep(_in_mixed_buckets(_with_cluster(members.where("blocks > 1"), stars)))
+        unsettled = _in_mixed_buckets(_with_cluster(members.where("blocks > 1"), stars), workspace)
         if not unsettled.isEmpty():
-            hopeful = workspace.keep(_with_enough_in_common(unsettled, words, matching))
-            stars = _components(stars.union(_link_tiles(_crossings(hopeful, matching), words, matching)), workspace)
+            visits = _crossings(_with_enough_in_common(unsettled, words, matching, workspace), matching, workspace)
+            stars = _components(stars.union(_link_tiles(visits, words, matching)), workspace)
 
         clustered = _with_cluster(nodes.select("node", "fingerprint", "senior"), stars)
-        leaders = clustered.join(summarize(clustered, ["cluster"], leader="min(senior)").hint("rebalance"), "cluster")
-        return lasting(rows.join(leaders, "fingerprint").select("doc_id", *ROW_KEY, "leader"))
+        leaders = workspace.lookup(summarize(clustered, ["cluster"], leader="min(senior)"))
+        led = rows.join(clustered.join(leaders, "cluster"), "fingerprint")
+        return lasting(led.select("doc_id", *ROW_KEY, "leader"))
 
 
 def _sketch(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
@@ -124,21 +126,20 @@ def _sketch(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
 def _shared_buckets(nodes: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
     """The members of the buckets that have several. Of buckets with the very same members, one is enough."""
     members = nodes.selectExpr("node", "length", "explode(buckets) AS bucket")
-    buckets = summarize(
-        members, ["bucket"], size="count(*)", first="min(node)", cast="bit_xor(xxhash64(node))", blocks=matching.blocks()
-    )
-    different = summarize(buckets.where("size > 1"), ["first", "size", "cast", "blocks"], bucket="min(bucket)")
-    return members.join(broadcast_if_small(workspace.keep(different.select("bucket", "blocks"))), "bucket")
+    signature = {"size": "count(*)", "first": "min(node)", "digest": "bit_xor(xxhash64(node))"}
+    buckets = summarize(members, ["bucket"], **signature, blocks=matching.blocks())
+    different = summarize(buckets.where("size > 1"), [*signature, "blocks"], bucket="min(bucket)")
+    return members.join(workspace.lookup(different.select("bucket", "blocks")), "bucket")
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``words`` in four bytes each, the form in which texts travel to be aligned."""
+    """Each ``node`` once, however often its row is repeated, with its ``words`` in four bytes each."""
 
     def pack_words(rows: pa.RecordBatch) -> dict:
         packed = [words.astype(np.uint32).tobytes() for words in word_sequences(rows["text"])]
         return {"node": rows["node"], "words": packed}
 
-    return map_slices(texts.select("node", "text"), pack_words, "node bigint, words binary")
+    return map_slices(texts.select("node", "text"), pack_words, "node bigint, words binary").distinct()
 
 
 def _link_tiles(visits: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
@@ -177,12 +178,12 @@ def _with_cluster(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return derive(nodes.join(parents, "node", "left"), cluster="nvl(parent, node)").drop("parent")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
     mixed = summarize(members, ["bucket"], is_mixed="min(cluster) < max(cluster)").where("is_mixed")
-    return members.join(mixed.hint("rebalance"), "bucket", "left_semi")
+    return workspace.keep(members.join(workspace.lookup(mixed), "bucket", "left_semi"))
 
 
-def _with_enough_in_common(members: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+def _with_enough_in_common(members: DataFrame, words: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
     """The members that may yet be similar to one of another cluster.
 
     Such a text has most of its shingles in common with the other, so its cluster must share at least that many with
@@ -200,17 +201,17 @@ def _with_enough_in_common(members: DataFrame, words: DataFrame, matching: Match
     held = map_slices(texts, list_shingles, "cluster bigint, shingle bigint").distinct()
     private = summarize(held, ["shingle"], cluster="min(cluster)", holders="count(*)").where("holders = 1")
     tally = held.selectExpr("cluster", "1 AS change").union(private.selectExpr("cluster", "-1"))
-    counted = members.join(summarize(tally, ["cluster"], shared="sum(change)").hint("rebalance"), "cluster")
-    return counted.where(f"shared >= length * {literal(matching.similarity)} - 1e-6").drop("shared", "blocks")
+    counted = members.join(workspace.lookup(summarize(tally, ["cluster"], shared="sum(change)")), "cluster")
+    return workspace.keep(counted.where(f"shared >= length * {literal(matching.similarity)} - 1e-6"))
 
 
-def _crossings(members: DataFrame, matching: Matching) -> DataFrame:
-    """The tiles in which each block of a bucket's outsiders, those not in its largest cluster, meets each of its blocks."""
+def _crossings(members: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
+    """The tiles in which each block of a bucket meets each block of its outsiders: all but its largest cluster."""
     clusters = summarize(members, ["bucket", "cluster"], size="count(*)")
     largest = summarize(clusters, ["bucket"], largest="max(struct(size, cluster)).cluster")
-    members = derive(members.join(largest.hint("rebalance"), "bucket"), is_outsider="cluster != largest")
+    members = derive(members.join(workspace.lookup(largest), "bucket"), is_outsider="cluster != largest")
     grids = summarize(members, ["bucket"], rows=matching.blocks("is_outsider"), columns=matching.blocks())
-    placed = members.join(grids.where("rows > 0").hint("rebalance"), "bucket")
+    placed = members.join(workspace.lookup(grids.where("rows > 0")), "bucket")
 
     own_row, own_column = (f"int(pmod(xxhash64(node, bucket), {count}))" for count in ("rows", "columns"))
     down = f"transform(sequence(0, rows - 1), row -> xxhash64(bucket, row, {own_column}))"
