@@ -68,7 +68,7 @@ def test_odd_rows_are_scored_and_filtered_one_by_one(spark, model):
     rows = odd_documents(JUNK)
     documents = documents_of(spark, rows)
     scores = dict(documents.select("text", model.score(documents["text"])).collect())
-    assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == pytest.approx(scores[""])
+    assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
     kept = drop_low_quality(documents, model)
     assert kept.columns == documents.columns
     assert 0 < kept.count() == sum(scores[text] >= 0.3 for _, text in rows) <= len(rows) - 4

@@ -33,14 +33,15 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([bags.probability for bags, _ in self._apply(texts)]))
+            # The last bits of a matrix product depend on a row's place in its batch, and copies should score alike.
+            return pa.array(np.concatenate([bags.probability for bags, _ in self._apply(texts)]).round(10))
 
         return quality_score(text)
 
     def passage_weights(self, text: Column) -> Column:
         """The attention that each passage gets, in text order, which shows where a score comes from."""
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("array<double>")
         def passage_weights(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([nest(bags.attention, offsets) for bags, offsets in self._apply(texts)])
 
@@ -70,7 +71,7 @@ def train_quality(
         rows = sorted(map_slices(sample, encode_bags, "draw bigint, label int, bag binary").collect())
     features = np.frombuffer(bytearray().join(row.bag for row in rows), np.float16).reshape(-1, FEATURES)
     offsets = offsets_of([len(row.bag) // (FEATURES * features.itemsize) for row in rows])
-    centre = features.sum(axis=0, dtype=np.float32) / max(len(features), 1)
+    centre = features.sum(axis=0, dtype=np.float64) / max(len(features), 1)
     features -= centre
     return QualityModel(centre, attention.fit(features, offsets, np.array([row.label for row in rows]), steps))
 
