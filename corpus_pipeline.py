@@ -10,6 +10,7 @@ through like any other, repeated rows end at deduplication, and an empty table s
 from __future__ import annotations
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,16 +42,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask, and bring ``n_chars`` up to date."""
-    masked = redact_secrets(docs, RandomnessModel.train(labelled_strings(docs)))
-    return derive(masked, n_chars="bigint(length(text))") if "n_chars" in docs.columns else masked
+    """Replace credentials by a mask, and bring ``n_chars`` up to date in the documents that change."""
+    original = f"text_{uuid4().hex}"
+    masked = redact_secrets(docs.withColumn(original, docs["text"]), RandomnessModel.train(labelled_strings(docs)))
+    if "n_chars" in docs.columns:
+        masked = derive(masked, n_chars=f"IF(text <=> {original}, n_chars, length(text))")
+    return masked.drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the ids as little-endian 32-bit ``packed_ids``, and the text ``decoded`` from them."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "packed_ids", "ids")
-    return bpe.decode(encoded, tokenizer)
+    encoded = bpe.encode(docs, tokenizer_file(WORD_TOKENIZER), and_decode=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "packed_ids", "decoded")
 
 
 STAGES = [
