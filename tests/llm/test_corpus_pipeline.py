@@ -37,8 +37,8 @@ def test_each_stage_changes_exactly_what_it_is_for(spark, tmp_path):
     assert all(docs.dtypes == stored[0].dtypes for docs in stored[:-1])
     dropped = [set(before) - set(after) for before, after in zip(results, results[1:])]
     assert dropped == [set(junk), {100, 101}, {102}, set(), set()]
-    *_, masked, tokenized = results
-    assert [number for number, row in masked.items() if row.text != texts[number]] == [103]
+    given, *_, masked, tokenized = results
+    assert [number for number, row in masked.items() if row != given[number]] == [103]
     assert "password=[SECRET] " in masked[103].text and masked[103].n_chars == len(masked[103].text)
     assert "secret" in tokenized[103].decoded and "hunter" not in tokenized[103].decoded
     assert all(len(row.packed_ids) == 4 * row.n_tokens > 0 for row in tokenized.values())
