@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from wattledger.operators.workbook import layout, tabs
 from wattledger.operators.workbook.layout import Layout
 from wattledger.operators.workbook.lineage import assign_run_ids, stamp_lineage
 from wattledger.plans.concurrency import for_each
-from wattledger.plans.identities import REGISTER_TABLE, register_workbooks
+from wattledger.plans.identities import register_workbooks
 from wattledger.sources.landing import land_records, read_delivery
 from wattledger.sources.schemas import PERIODS, Schema, stored_schema
 from wattledger.sources.scratch import Scratch
@@ -80,13 +81,19 @@ def push_from(source: Mapping[str, DataFrame], warehouse: Warehouse, tables: Seq
         workbooks = Selection(waiting.select("workbook_id").distinct())
         wanted = source["sheet_cells"].where(is_in("tab", [tab for name in tables for tab in EXTRACTIONS[name].tabs]))
         cells = workbooks.narrow(wanted).drop("project_id").distinct().join(waiting, _SHEET, "left_semi")
-        cells = scratch.keep(cells, partition_by="tab")
+        runs = workbooks.narrow(runs)
+        preparations = [
+            partial(scratch.keep, cells, partition_by="tab"),
+            partial(Layout, source),
+            partial(register_workbooks, runs, warehouse),
+        ]
+        cells, template, _ = for_each(warehouse.spark, preparations, call).values()
 
         if cells.isEmpty() and all(warehouse.table(name).exists() for name in tables):
             outcomes = derive(waiting, cells="bigint(NULL)", records="bigint(NULL)")
         else:
             present = summarize(cells, _SHEET, cells="count(*)")
-            loaded = _load_tabs(cells, workbooks.narrow(runs), Layout(source), warehouse, tables)
+            loaded = _load_tabs(cells, runs, template, warehouse, tables)
             outcomes = waiting.join(present, _SHEET, "left").join(loaded, _OUTCOME, "left")
         status = first_match([("records > 0", "'loaded'"), ("cells > 0", "'empty'")], otherwise="'missing'")
         news = outcomes.where("NOT was_missing OR cells > 0").selectExpr(
@@ -144,12 +151,15 @@ def _load_tabs(
         delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
         return read_delivery(warehouse.spark, delivery, schema)
 
-    steps = {name: partial(land, name) for name in tables}
-    steps[REGISTER_TABLE] = partial(register_workbooks, runs, warehouse)
-    deliveries = for_each(warehouse.spark, steps, lambda name: steps[name]())
-    for inputs_now in (False, True):
-        names = [name for name in tables if (name == "raw_inputs") == inputs_now]
-        for_each(warehouse.spark, names, lambda name: warehouse.table(name).append_any(deliveries[name]))
+    def load_all_but_inputs(name: str) -> DataFrame:
+        delivery = land(name)
+        if name != "raw_inputs":
+            warehouse.table(name).append_any(delivery)
+        return delivery
+
+    deliveries = for_each(warehouse.spark, tables, load_all_but_inputs)
+    if "raw_inputs" in deliveries:
+        warehouse.table("raw_inputs").append_any(deliveries["raw_inputs"])
     return summarize(union_all(map(stored, tables)), _OUTCOME, records="count(*)")
 
 
