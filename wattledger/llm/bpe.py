@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from wattledger.functions.sql import derive, literal, summarize
-from wattledger.llm.common.arrays import bytes_of, columns_of, map_slices, nest, offsets_of, owners_of, slices, unnest
+from wattledger.functions.sql import derive, summarize
+from wattledger.llm.common.arrays import (
+    bytes_of,
+    columns_of,
+    map_slices,
+    nest,
+    offsets_of,
+    owners_of,
+    slices,
+    split_words,
+    unnest,
+)
 from wattledger.llm.common.rows import ROW_KEY, ROW_KEY_DDL, keyed
 from wattledger.llm.common.word_tables import FREQUENT_WORDS, LOOKUP_BYTES, frequent_words, look_up
 from wattledger.llm.common.workspace import Workspace, lasting
 
-_BETWEEN_WORDS = r"[ \t\n\r]+"
+_BETWEEN_WORDS = b" \t\n\r"
 _ENCODE_BYTES = 2**16
 _ID = np.dtype("<i4")
 
@@ -32,14 +42,14 @@ def encode(
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding. The file
     must describe a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
 
-    Texts are split into words, each distinct word is encoded once, and the ids are joined back by position.
+    Tasks split the texts into words, each distinct word is encoded once, and the ids are joined back by position.
     ``max_frequent_words`` bounds the part of the word table that is broadcast and does not change the result.
     Null, empty and blank texts have no ids. Rows with a null or repeated id are encoded like any other.
 
     ``and_decode`` adds what ``decode`` makes of the ids, without sending them through a second Python worker.
     """
     definition = _word_tokenizer(tokenizer_file).to_str()
-    texts = keyed(documents).selectExpr("doc_id", *ROW_KEY, f"split(text, {literal(_BETWEEN_WORDS)}) AS words")
+    texts = keyed(documents)
     share = documents.sparkSession.sparkContext.broadcast
     with Workspace(documents.sparkSession) as workspace:
         with Workspace(documents.sparkSession) as briefly:
@@ -96,9 +106,10 @@ def _word_tokenizer(file: Path | str) -> Tokenizer:
 
 def _distinct_words(texts: DataFrame) -> DataFrame:
     def count_words(rows: pa.RecordBatch) -> dict:
-        return dict(zip(("word", "occurrences"), rows["words"].flatten().value_counts().flatten()))
+        words, _ = split_words(rows["text"], _BETWEEN_WORDS)
+        return dict(zip(("word", "occurrences"), words.value_counts().flatten()))
 
-    counts = map_slices(texts.select("words"), count_words, "word string, occurrences bigint", LOOKUP_BYTES)
+    counts = map_slices(texts.select("text"), count_words, "word string, occurrences bigint", LOOKUP_BYTES)
     return summarize(counts, ["word"], occurrences="sum(occurrences)")
 
 
@@ -120,7 +131,7 @@ def _rare_occurrences(texts: DataFrame, spellings: Broadcast) -> DataFrame:
     """Each ``word`` that is not among the frequent ``spellings``, with its document and ``position``."""
 
     def rare_words(rows: pa.RecordBatch) -> dict:
-        words, offsets = unnest(rows["words"])
+        words, offsets = split_words(rows["text"], _BETWEEN_WORDS)
         rare = np.flatnonzero(look_up(words, spellings.value) < 0)
         owners = owners_of(offsets)[rare]
         keys = columns_of(rows.select(ROW_KEY).take(owners))
@@ -133,7 +144,7 @@ def _places(texts: DataFrame, spellings: Broadcast) -> DataFrame:
     """Each text as the ``places`` of its words among the frequent ones: less to shuffle than text or ids."""
 
     def place_words(rows: pa.RecordBatch) -> dict:
-        words, offsets = unnest(rows["words"])
+        words, offsets = split_words(rows["text"], _BETWEEN_WORDS)
         return {**columns_of(rows), "places": nest(look_up(words, spellings.value), offsets)}
 
     return map_slices(texts, place_words, f"doc_id bigint, {ROW_KEY_DDL}, places array<int>", LOOKUP_BYTES)
