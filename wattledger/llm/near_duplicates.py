@@ -8,7 +8,7 @@ No step lists the pairs of a bucket:
 1. Texts with the same words become one node.
 2. Each bucket is dealt into blocks of bounded size, and a task links each block by a spanning forest. Nearly all
    buckets are one block. In a large group of near copies the blocks of different tables overlap and connect it.
-3. In buckets of several blocks, texts whose class shares too few shingles with other classes are set aside. That is
+3. In buckets of several blocks, texts that share too few shingles with other classes are set aside. That is
    exact, and it removes the texts that only have a passage in common.
 4. What is left outside a bucket's largest class meets every block of the bucket, so no link is lost.
 """
@@ -37,6 +37,9 @@ from wattledger.operators.partitioning import task_count
 # The least row of a class stays: the one with the smallest id, and one without an id only if none has one.
 _SENIORITY = "struct(doc_id IS NULL AS is_anonymous, id_key, text_key)"
 _LINKS_PER_TASK = 250_000
+_MAX_PRIVATE_HOLDERS = 64
+# The cluster and node of a mark for a shared shingle. No node is negative.
+_NOBODY = -1
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,9 @@ def _classify(documents: DataFrame, matching: Matching) -> DataFrame:
             stars = _components(stars.union(_link_tiles(visits, words, matching)), workspace)
 
         clustered = _with_cluster(nodes.select("node", "fingerprint", "senior"), stars)
-        leaders = workspace.lookup(summarize(clustered, ["cluster"], leader="min(senior)"))
-        led = rows.join(clustered.join(leaders, "cluster"), "fingerprint")
-        return lasting(led.select("doc_id", *ROW_KEY, "leader"))
+        leaders = summarize(clustered, ["cluster"], leader="min(senior)", size="count(*)").where("size > 1")
+        led = rows.join(clustered.join(workspace.lookup(leaders), "cluster", "left"), "fingerprint")
+        return lasting(led.selectExpr("doc_id", *ROW_KEY, "nvl(leader, senior) AS leader"))
 
 
 def _sketch(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
@@ -186,23 +189,43 @@ def _in_mixed_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
 def _with_enough_in_common(members: DataFrame, words: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
     """The members that may yet be similar to one of another cluster.
 
-    Such a text has most of its shingles in common with the other, so its cluster must share at least that many with
-    other clusters. Counting them takes only aggregations, however many texts hold a shingle.
+    Such a text has most of its shingles in common with the other, so few of them can be private to its own cluster.
+    Shingles are dealt into ranges of bounded size to be counted. One that a task finds in several clusters, or in
+    many texts, travels as a single mark, so a passage that every text holds weighs no more than any other.
     """
-    sketch = matching.sketch
-
-    def list_shingles(rows: pa.RecordBatch) -> dict:
-        texts = rows["words"].to_pylist()
-        shingles = [label_occurrences(sketch.shingles(np.frombuffer(text, np.uint32))) for text in texts]
-        clusters = np.repeat(rows["cluster"].to_numpy(), [len(sequence) for sequence in shingles])
-        return {"cluster": clusters, "shingle": np.concatenate(shingles).view(np.int64)}
-
-    texts = members.select("node", "cluster").distinct().join(words, "node")
-    held = map_slices(texts, list_shingles, "cluster bigint, shingle bigint").distinct()
-    private = summarize(held, ["shingle"], cluster="min(cluster)", holders="count(*)").where("holders = 1")
-    tally = held.selectExpr("cluster", "1 AS change").union(private.selectExpr("cluster", "-1"))
-    counted = members.join(workspace.lookup(summarize(tally, ["cluster"], shared="sum(change)")), "cluster")
-    return workspace.keep(counted.where(f"shared >= length * {literal(matching.similarity)} - 1e-6"))
+    texts, sketch = members.select("node", "cluster", "length").distinct(), matching.sketch
+    ranges = texts.selectExpr("sum(length)").first()[0] // matching.block_shingles + 1
+
+    def deal_shingles(rows: pa.RecordBatch) -> dict:
+        sequences = [sketch.shingles(np.frombuffer(text, np.uint32)) for text in rows["words"].to_pylist()]
+        holders = np.column_stack([rows["cluster"], rows["node"]]).repeat([len(one) for one in sequences], axis=0)
+        shingles = np.concatenate([label_occurrences(sequence) for sequence in sequences]).view(np.int64)
+        holdings = _mark_shared(np.column_stack([shingles, holders]))
+        holdings = holdings[np.argsort(holdings[:, 0] % ranges)]
+        numbers, starts = np.unique(holdings[:, 0] % ranges, return_index=True)
+        return {"range": numbers, "holdings": [part.tobytes() for part in np.split(holdings, starts[1:])]}
+
+    def count_private(rows: pa.Table) -> pa.Table:
+        holdings = _mark_shared(np.frombuffer(b"".join(rows["holdings"].to_pylist()), np.int64).reshape(-1, 3))
+        return pa.table(list(np.unique(holdings[:, 2], return_counts=True)), ["node", "private"])
+
+    dealt = map_slices(texts.join(words, "node"), deal_shingles, "range bigint, holdings binary")
+    counts = dealt.groupBy("range").applyInArrow(count_private, "node bigint, private bigint")
+    counted = members.join(workspace.lookup(summarize(counts, ["node"], private="sum(private)")), "node", "left")
+    return workspace.keep(counted.where(f"nvl(private, 0) <= length * {literal(1.0 - matching.similarity)} + 1e-6"))
+
+
+def _mark_shared(holdings: np.ndarray) -> np.ndarray:
+    """Of rows of shingle, cluster and node, keep those of private shingles, and one mark for each other shingle.
+
+    Taking a frequent shingle for shared only keeps texts in the search, so it loses no link.
+    """
+    holdings = holdings[np.argsort(holdings[:, 0])]
+    shingles, starts, sizes = np.unique(holdings[:, 0], return_index=True, return_counts=True)
+    lowest, highest = (extreme.reduceat(holdings[:, 1], starts) for extreme in (np.minimum, np.maximum))
+    is_shared = (lowest != highest) | (sizes > _MAX_PRIVATE_HOLDERS)
+    marks = np.column_stack([shingles[is_shared], np.full((is_shared.sum(), 2), _NOBODY)])
+    return np.vstack([holdings[np.repeat(~is_shared, sizes)], marks])
 
 
 def _crossings(members: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
