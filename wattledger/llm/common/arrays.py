@@ -39,9 +39,10 @@ def map_slices(
         for batch in batches:
             for rows in slices(batch, max_bytes):
                 yield pa.RecordBatch.from_pydict(function(rows), schema=arrow_fields)
-        # Spark keeps idle Python workers, and Arrow would let each of them hold on to the most it ever used.
+        # Spark keeps idle Python workers, and the allocators would let each of them hold on to the most it ever used.
         batch = rows = None
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return frame.mapInArrow(apply, fields)

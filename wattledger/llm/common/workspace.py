@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.scratch import Scratch
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -16,8 +18,16 @@ class Workspace(Scratch):
 
     Nothing reads a step's shuffle files once its table is stored, so Spark is asked to drop them at once rather
     than at some later garbage collection. A job then needs the disk space of its largest step, not of all steps.
+
+    Unless the session has its own limit, it also gets a small one for Arrow batches, and keeps it for the results that
+    are evaluated later. A batch of texts is held several times over, outside the JVM's heap and in Python.
     """
 
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark)
+        if spark.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+            spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+
     def keep(self, frame: DataFrame) -> DataFrame:
         settings = frame.sparkSession.conf
         before = settings.get(_DROP_SHUFFLE_FILES)
