@@ -47,6 +47,12 @@ def result(conv_id, turn, call_id, text="done") -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
+def violations_by_text(spark, schema: dict, texts) -> dict[str, list[str]]:
+    rows = table(spark, [(text, json.dumps(schema)) for text in texts], "text string, rules string")
+    parsed = rows.selectExpr("text", "parse_json(text) AS given", "parse_json(rules) AS wanted")
+    return dict(parsed.selectExpr("text", violations("given", "wanted")).collect())
+
+
 def test_schema_keywords_at_every_depth(spark):
     cases = {
         '{"stops": [{"city": "Oslo"}], "seats": 2.0, "class": null, "note": null}': [],
@@ -58,9 +64,48 @@ def test_schema_keywords_at_every_depth(spark):
         '{"stops": [], "seats": 10, "note": "abc"}': ["$.note: maxLength", "$.seats: maximum"],
         "[]": ["$: type"],
     }
-    rows = table(spark, [(text, json.dumps(TRIP)) for text in cases], "text string, rules string")
-    parsed = rows.selectExpr("text", "parse_json(text) AS given", "parse_json(rules) AS wanted")
-    assert dict(parsed.selectExpr("text", violations("given", "wanted")).collect()) == cases
+    assert violations_by_text(spark, TRIP, cases) == cases
+
+
+def test_constants_open_bounds_multiples_and_unique_items(spark):
+    fields = {
+        "unit": {"const": "kg"},
+        "none": {"const": None},
+        "share": {"exclusiveMinimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.1},
+        "old": {"exclusiveMinimum": True, "multipleOf": 0},
+        "tags": {"uniqueItems": True},
+    }
+    cases = {
+        '{"unit": "kg", "share": 0.3}': [],
+        '{"none": null, "old": 0.5}': [],
+        '{"share": "0.25", "tags": [1, "1", null]}': [],
+        '{"unit": "g", "share": 0}': ["$.share: exclusiveMinimum", "$.unit: const"],
+        '{"none": 0, "share": 1.0}': ["$.none: const", "$.share: exclusiveMaximum"],
+        '{"share": 0.25}': ["$.share: multipleOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': ["$.tags: uniqueItems"],
+        "{}": ["$: minProperties"],
+        '{"a": 1, "b": 2, "c": 3}': ["$: maxProperties"],
+    }
+    assert violations_by_text(spark, {"properties": fields, "minProperties": 1, "maxProperties": 2}, cases) == cases
+
+
+def test_references_are_followed_as_deep_as_the_value_goes(spark):
+    tree = {"type": ["array", "integer"], "items": {"$ref": "#/$defs/a~1tree"}}
+    fields = {
+        "tree": {"$ref": "#/$defs/a~1tree"},
+        "again": {"$ref": "#"},
+        "circle": {"$ref": "#/properties/circle"},
+        "lost": {"$ref": "#/$defs/lost"},
+        "foreign": {"$ref": "other.json#/$defs/a~1tree"},
+    }
+    cases = {
+        '{"tree": [1, [2, []]], "circle": 1, "lost": 1, "foreign": "leaf"}': [],
+        '{"again": {"again": {"tree": "leaf"}}}': ["$.again.again.tree: type"],
+        '{"tree": ' + "[" * 30 + '"leaf"' + "]" * 30 + "}": ["$.tree" + "[0]" * 30 + ": type"],
+    }
+    assert violations_by_text(spark, {"$defs": {"a/tree": tree}, "properties": fields}, cases) == cases
+    whole = {"$ref": "#/definitions/trip", "definitions": {"trip": TRIP}}
+    assert violations_by_text(spark, whole, ["{}", None]) == {"{}": ["$.stops: required"], None: []}
 
 
 def test_a_transcript_is_canonical_whatever_the_order_and_repeats_of_rows(spark, tools):

@@ -1,8 +1,16 @@
 """Checking a JSON value against a JSON Schema in one SQL expression.
 
 Both are columns of Spark's variant type, so every row may have its own schema. These keywords are checked, at any
-depth: type, enum, required, properties, additionalProperties, items, minimum, maximum, minLength, maxLength,
-minItems and maxItems. Others are ignored.
+depth:
+
+* of any value: type, enum and const;
+* of numbers: minimum, maximum, exclusiveMinimum, exclusiveMaximum and multipleOf;
+* of strings: minLength and maxLength;
+* of arrays: items, minItems, maxItems and uniqueItems;
+* of objects: required, properties, additionalProperties, minProperties and maxProperties.
+
+A schema with a ``$ref`` to a named part of its own document, such as ``#/$defs/stop``, stands for that part, so
+schemas may be recursive. Other references, a reference's own ``$ref`` and all other keywords are ignored.
 """
 
 from __future__ import annotations
@@ -11,6 +19,7 @@ from wattledger.functions.sql import first_match
 from wattledger.llm.common.expressions import let
 
 _FIELDS = "MAP<STRING, VARIANT>"
+_DECIMAL = "DECIMAL(38, 18)"
 _NODE = "STRUCT<path: STRING, value: VARIANT, schema: VARIANT>"
 _STATE = f"STRUCT<nodes: ARRAY<{_NODE}>, faults: ARRAY<STRING>>"
 
@@ -18,13 +27,14 @@ _STATE = f"STRUCT<nodes: ARRAY<{_NODE}>, faults: ARRAY<STRING>>"
 def violations(value: str, schema: str) -> str:
     """The sorted array of broken keywords, such as ``$.stops[1].name: type``. It is empty if either is null.
 
-    The value is walked level by level. It cannot be checked deeper than the schema has braces.
+    The value is walked level by level. It cannot be nested deeper than it has opening brackets.
     """
-    root = f"filter(array(struct('$', {value}, {schema})), root -> {value} IS NOT NULL AND {schema} IS NOT NULL)"
-    levels = f"sequence(0, nvl(regexp_count(to_json({schema}), '[{{]'), 0))"
-    below = f"flatten(transform(walk.nodes, node -> {_with_parts(_children())}))"
+    is_given = f"{value} IS NOT NULL AND {schema} IS NOT NULL"
+    root = f"filter(array(struct('$', {value}, {_resolved(schema, schema)})), root -> {is_given})"
+    levels = rf"sequence(0, nvl(regexp_count(to_json({value}), r'[{{\[]'), 0))"
+    below = f"flatten(transform(walk.nodes, node -> {_with_parts(_children(schema))}))"
     faults = f"concat(walk.faults, flatten(transform(walk.nodes, node -> {_with_parts(_faults())})))"
-    step = f"(walk, level) -> CAST(struct({below}, {faults}) AS {_STATE})"
+    step = f"(walk, level) -> IF(size(walk.nodes) = 0, walk, CAST(struct({below}, {faults}) AS {_STATE}))"
     return f"aggregate({levels}, CAST(struct({root}, array()) AS {_STATE}), {step}, walk -> sort_array(walk.faults))"
 
 
@@ -32,16 +42,32 @@ def _keyword(name: str, kind: str) -> str:
     return f"try_variant_get(node.schema, '$.{name}', '{kind}')"
 
 
+def _number(name: str) -> str:
+    """A keyword's value if it is a number. Old drafts give the exclusive bounds as booleans, which are not 0 and 1."""
+    return f"try_cast(to_json({_keyword(name, 'VARIANT')}) AS DOUBLE)"
+
+
+def _resolved(schema: str, document: str) -> str:
+    """The part of ``document`` that the schema's ``$ref`` points to or, failing that, the schema itself."""
+    field = "replace(replace(segment, '~1', '/'), '~0', '~')"
+    descend = f"(outer_part, segment) -> try_element_at(try_cast(outer_part AS {_FIELDS}), {field})"
+    segments = "filter(split(pointer, '/'), (segment, at) -> at > 0)"
+    target = f"IF(pointer = '#' OR startswith(pointer, '#/'), aggregate({segments}, {document}, {descend}), NULL)"
+    pointer = """try_variant_get(stated, '$["$ref"]', 'STRING')"""
+    return let(f"coalesce({target}, stated)", stated=schema, pointer=pointer)
+
+
 def _with_parts(body: str) -> str:
     """Name the node's ``fields`` and ``elements``, which are null unless it is an object or an array."""
     return let(body, fields=f"try_cast(node.value AS {_FIELDS})", elements="try_cast(node.value AS ARRAY<VARIANT>)")
 
 
-def _children() -> str:
+def _children(document: str) -> str:
     """The fields and elements for which the node's schema has one of its own."""
     of_field = f"nvl(try_element_at(declared, field.key), {_keyword('additionalProperties', 'VARIANT')})"
-    field = f"CAST(struct(node.path || '.' || field.key, field.value, {of_field}) AS {_NODE})"
-    element = f"CAST(struct(node.path || '[' || at || ']', element, {_keyword('items', 'VARIANT')}) AS {_NODE})"
+    of_element = _keyword("items", "VARIANT")
+    field = f"CAST(struct(node.path || '.' || field.key, field.value, {_resolved(of_field, document)}) AS {_NODE})"
+    element = f"CAST(struct(node.path || '[' || at || ']', element, {_resolved(of_element, document)}) AS {_NODE})"
     fields = f"transform(map_entries(fields), field -> {field})"
     children = f"coalesce({fields}, transform(elements, (element, at) -> {element}), array())"
     return let(f"filter({children}, child -> child.schema IS NOT NULL)", declared=_keyword("properties", _FIELDS))
@@ -52,16 +78,25 @@ def _faults() -> str:
     kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
     kind = first_match([(f"startswith(json, '{first}')", f"'{name}'") for first, name in kinds.items()], "'number'")
     is_integer = "nvl(number % 1 = 0, false) AND array_contains(allowed, 'integer')"
+    remainder = f"try_mod(try_cast(json AS {_DECIMAL}), {_keyword('multipleOf', _DECIMAL)})"
+    has_repeats = "size(array_distinct(transform(elements, element -> to_json(element)))) < size(elements)"
     broken = {
         "not allowed": "to_json(node.schema) = 'false'",
         "type": f"NOT (array_contains(allowed, kind) OR {is_integer})",
         "enum": f"NOT exists({_keyword('enum', 'ARRAY<VARIANT>')}, choice -> nvl(to_json(choice), 'null') = json)",
+        "const": f"to_json({_keyword('const', 'VARIANT')}) != json",
         "minimum": f"number < {_keyword('minimum', 'DOUBLE')}",
         "maximum": f"number > {_keyword('maximum', 'DOUBLE')}",
+        "exclusiveMinimum": f"number <= {_number('exclusiveMinimum')}",
+        "exclusiveMaximum": f"number >= {_number('exclusiveMaximum')}",
+        "multipleOf": f"kind = 'number' AND {remainder} != 0",
         "minLength": f"characters < {_keyword('minLength', 'INT')}",
         "maxLength": f"characters > {_keyword('maxLength', 'INT')}",
         "minItems": f"array_size(elements) < {_keyword('minItems', 'INT')}",
         "maxItems": f"array_size(elements) > {_keyword('maxItems', 'INT')}",
+        "uniqueItems": f"kind = 'array' AND {_keyword('uniqueItems', 'BOOLEAN')} <=> true AND {has_repeats}",
+        "minProperties": f"array_size(map_keys(fields)) < {_keyword('minProperties', 'INT')}",
+        "maxProperties": f"array_size(map_keys(fields)) > {_keyword('maxProperties', 'INT')}",
     }
     own = ", ".join(f"IF({test}, node.path || ': {keyword}', NULL)" for keyword, test in broken.items())
     absent = f"filter({_keyword('required', 'ARRAY<STRING>')}, needed -> NOT array_contains(map_keys(fields), needed))"
