@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,6 @@ from wattledger.llm.common.arrays import (
     nest,
     offsets_of,
     owners_of,
-    slices,
     split_words,
     unnest,
 )
@@ -48,12 +46,12 @@ def encode(
 
     ``and_decode`` adds what ``decode`` makes of the ids, without sending them through a second Python worker.
     """
-    definition = _word_tokenizer(tokenizer_file).to_str()
+    tokenizer = _word_tokenizer(tokenizer_file)
     texts = keyed(documents)
     share = documents.sparkSession.sparkContext.broadcast
     with Workspace(documents.sparkSession) as workspace:
         with Workspace(documents.sparkSession) as briefly:
-            table = briefly.keep(_encode_words(_distinct_words(texts), definition))
+            table = briefly.keep(_encode_words(_distinct_words(texts), tokenizer))
             frequent = frequent_words(table, max_frequent_words)
             spellings = share(frequent["word"])
             rare = _rare_occurrences(texts, spellings).join(table, "word")
@@ -113,18 +111,17 @@ def _distinct_words(texts: DataFrame) -> DataFrame:
     return summarize(counts, ["word"], occurrences="sum(occurrences)")
 
 
-def _encode_words(words: DataFrame, definition: str) -> DataFrame:
+def _encode_words(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add each word's ``ids``, packed, because a short array takes several times the space of its elements."""
+    # As a broadcast, the tokenizer is loaded once per worker and not once per task.
+    shared = words.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        for batch in batches:
-            for rows in slices(batch, _ENCODE_BYTES):
-                tokens = tokenizer.encode(rows["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-                offsets = np.searchsorted(tokens.word_ids, np.arange(len(rows) + 1))
-                yield rows.append_column("ids", _pack(np.array(tokens.ids, _ID), offsets))
+    def encode_words(rows: pa.RecordBatch) -> dict:
+        tokens = shared.value.encode(rows["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(tokens.word_ids, np.arange(len(rows) + 1))
+        return {**columns_of(rows), "ids": _pack(np.array(tokens.ids, _ID), offsets)}
 
-    return words.mapInArrow(encode_words, "word string, occurrences bigint, ids binary")
+    return map_slices(words, encode_words, "word string, occurrences bigint, ids binary", _ENCODE_BYTES)
 
 
 def _rare_occurrences(texts: DataFrame, spellings: Broadcast) -> DataFrame:

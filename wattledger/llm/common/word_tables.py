@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from wattledger.functions.sql import summarize
 
 FREQUENT_WORDS = 500_000
-# Each lookup builds a hash table of the frequent words, so it should get several megabytes of text at a time.
+# Each lookup goes through all the frequent words, so it should get several megabytes of text at a time.
 LOOKUP_BYTES = 8 * 2**20
 _MAX_WORD_BYTES = 32
+# A hash table of this many words fits in the processor's cache.
+LEADING_WORDS = 8_000
 
 
 def frequent_words(table: DataFrame, limit: int) -> dict[str, pa.Array]:
@@ -35,5 +37,21 @@ def frequent_words(table: DataFrame, limit: int) -> dict[str, pa.Array]:
 
 
 def look_up(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """The place of each word among the frequent ones, or -1."""
-    return pc.index_in(words.cast(frequent.type), frequent).fill_null(-1).to_numpy()
+    """The place of each word among the distinct frequent ones, or -1.
+
+    The first few frequent words settle most of a text. Far fewer words are then left than there are frequent ones,
+    so the hash table is built from those that are left, and the frequent words are looked up in it.
+    """
+    words = words.cast(frequent.type)
+    places = _places_in(words, frequent[:LEADING_WORDS]).copy()
+    unsettled = places < 0
+    rest = words.filter(unsettled).dictionary_encode()
+    met = _places_in(frequent, rest.dictionary)
+    rest_places = np.full(len(rest.dictionary), -1, places.dtype)
+    rest_places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    places[unsettled] = rest_places[rest.indices.to_numpy()]
+    return places
+
+
+def _places_in(words: pa.Array, table: pa.Array) -> np.ndarray:
+    return pc.index_in(words, table).fill_null(-1).to_numpy()
