@@ -13,7 +13,7 @@ from wattledger.queries.catalog import all_queries
 LAZY_QUERIES = (
     "check_tabs", "sign_off_coverage", "project_inputs", "opex_monthly_from_rates", "annual_cost_statement",
     "forecast_drift", "portfolio_liquidity", "check_workbook_lcoe", "lcoe_run_changes", "input_changes",
-    "snapshot_fingerprints", "last_push",
+    "snapshot_fingerprints", "last_push", "check_run_inputs",
 )
 
 

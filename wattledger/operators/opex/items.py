@@ -14,6 +14,9 @@ from wattledger.operators import generation, inputs, silver
 from wattledger.operators.opex.component import Component, sum_in_cents
 from wattledger.operators.timeline import each_month, operating_spans
 
+# The units in which the template can state a rate.
+UNITS = ("$/Yr", "$/Month", "$/MWh", "$/kW-mo", "$")
+
 _IS_CHARGED = "item.opens <= month AND month <= item.last_charge"
 
 # Prices escalate from operating year 1, whenever the item starts.

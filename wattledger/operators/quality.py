@@ -73,7 +73,11 @@ def ingest_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_completeness(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Each run's distinct rows per raw table, how many more were loaded twice, and whether it can be costed."""
+    """Each run's distinct rows per raw table, how many more were loaded twice, and whether it can be costed.
+
+    Stray rows that name another project count with their run. Its project is the one that most of its rows name,
+    repeats included, or the smallest of several.
+    """
     rows = union_all(
         raw[name].selectExpr(
             "run_id", "project_id", f"{number} AS tab", "source_row", f"{_RECORD_WITHIN_ROW[name]} AS record"
@@ -84,13 +88,12 @@ def run_completeness(raw: Mapping[str, DataFrame]) -> DataFrame:
     claims = summarize(
         summarize(rows, rows.columns, copies="count(*)"),
         ["run_id", "project_id"],
-        votes="count(*)",
+        votes="sum(copies)",
         repeated_rows="sum(copies - 1)",
         **{name: f"count_if(tab = {number})" for number, name in enumerate(names)},
     )
-    # Stray rows that name another project are counted with their run, under the project that most rows name.
     totals = {name: f"sum({name})" for name in (*names, "repeated_rows")}
-    runs = summarize(claims, ["run_id"], project_id="max(struct(votes, project_id)).project_id", **totals)
+    runs = summarize(claims, ["run_id"], project_id="min(struct(-votes, project_id)).project_id", **totals)
     return derive(runs, is_complete="inputs_rows > 0 AND capex_rows > 0 AND opex_rows > 0")
 
 

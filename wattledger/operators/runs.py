@@ -10,11 +10,16 @@ from wattledger.functions.sql import derive, first_match, literal, summarize, un
 
 
 def distinct_runs(rows: DataFrame, *attributes: str) -> DataFrame:
-    """One row per run, with attributes that a raw table repeats on each row. Stray rows that disagree are outvoted."""
+    """One row per run, with attributes that a raw table repeats on each row.
+
+    Stray rows that disagree are outvoted, with repeated rows voting each time. A tie goes to the earliest push, and
+    then to the smallest values in the order of ``attributes``.
+    """
     if not attributes:
         return rows.select("run_id").distinct()
-    claims = summarize(rows, ["run_id", *attributes], votes="count(*)")
-    return _extreme(claims, ["run_id"], ["votes"], "max").drop("votes")
+    claims = summarize(rows, ["run_id", *attributes], dissent="-count(*)")
+    order = ["dissent", "pushed_at"] if "pushed_at" in attributes else ["dissent"]
+    return _extreme(claims, ["run_id"], order, "min").select("run_id", *attributes)
 
 
 def latest_runs(runs: DataFrame, by: Sequence[str] = ("project_id",)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import calendars, lcoe, quality, runs, valuation
+from wattledger.operators import calendars, faults, lcoe, quality, runs, valuation
 from wattledger.operators.portfolio import Portfolio
 from wattledger.sources.tables import InputTables, read_table
 
@@ -24,6 +24,11 @@ def check_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_completeness(InputTables(spark, data_dir))
 
 
+def check_run_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's input faults that the model accepts silently, such as missing dates and misread numbers."""
+    return faults.input_faults(Portfolio.load(spark, data_dir))
+
+
 def check_capex_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether monthly capex adds up to the sheet's total."""
     return quality.capex_totals(read_table(spark, data_dir, "raw_capex"))
