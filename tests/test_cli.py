@@ -33,7 +33,7 @@ def test_streaming_then_compacting(spark, tmp_path, capsys):
         write_table(raw, "raw_inputs", [lineage(f"run-{day}", day=day)])
     assert cli.main(["stream", str(raw), warehouse, "latest-runs", "--files-per-batch", "1"]) == 0
     assert cli.main(["compact", warehouse]) == 0
-    assert "live_latest_runs/_loads/load=00000001" in capsys.readouterr().out
+    assert "live_latest_runs/_table/loads/load=00000001" in capsys.readouterr().out
     assert rows_of(Warehouse(spark, warehouse).read("live_latest_runs").select("run_id")) == [("run-2",)]
 
 

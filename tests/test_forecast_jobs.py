@@ -31,7 +31,7 @@ def test_every_table_conserves_spend_through_stops_repeats_and_new_months(spark,
     for name in (LONG_TABLE, *ROLL_UPS):
         totals = spark.sql(f"SELECT run_id, sum(monthly_spend_usd) FROM {name} GROUP BY run_id")
         assert rows_of(totals) == [("first", 150.0), ("second", 7.5)], name
-    assert all(list(Path(output, name).glob(f"_loads/load=*/forecast_date={FAR_OUT}")) for name in ROLL_UPS)
+    assert all(list(Path(output, name).glob(f"_table/loads/*/*/forecast_date={FAR_OUT}")) for name in ROLL_UPS)
 
 
 def test_a_forecast_keeps_the_model_run_it_was_first_paired_with(spark, tmp_path):
@@ -61,7 +61,7 @@ def test_a_forecast_keeps_the_model_run_it_was_first_paired_with(spark, tmp_path
     solar = warehouse.read("reforecast_lcoe").where("forecast_run_id = 'early' AND technology = 'Solar'").first()
     assert (solar.total_capex_usd, solar.total_itc_usd, solar.model_lcoe_usd_per_unit) == (1e7, 2_603_475, 143.148)
 
-    loads = {name: warehouse.table(name).loads() for name in stored}
+    versions = {name: warehouse.table(name).version() for name in stored}
     refresh_reforecast_tables(spark, str(raw), warehouse.location)
     assert {name: rows_of(warehouse.read(name)) for name in stored} == stored
-    assert {name: warehouse.table(name).loads() for name in stored} == loads
+    assert {name: warehouse.table(name).version() for name in stored} == versions

@@ -15,7 +15,6 @@ from wattledger.plans.forecast import refresh_forecast_tables
 from wattledger.plans.ingest import push_from
 from wattledger.plans.model import append_fact
 from wattledger.plans.reforecast import refresh_reforecast_tables
-from wattledger.sources.landing import read_landed_lines
 from wattledger.sources.tables import InputTables
 
 
@@ -67,28 +66,24 @@ def test_only_the_new_run_is_costed_and_only_the_new_forecast_unpivoted(spark, t
     assert warehouse.read("lcoe_facility").where("technology = 'Facility'").count() == 5
 
 
-def test_only_new_and_rejected_files_are_parsed(spark, tmp_path, keys_reaching):
-    landed, warehouse = tmp_path / "landed", Warehouse(spark, str(tmp_path / "warehouse"))
-    landed.mkdir()
-
-    def name_of(path: str) -> str:
-        return path.rpartition("/")[2]
+def test_only_the_lines_of_new_and_rejected_files_are_parsed(spark, tmp_path, keys_reaching):
+    warehouse = Warehouse(spark, str(tmp_path))
 
     def load(**files: str) -> list[tuple]:
-        for name, text in files.items():
-            (landed / name).write_text(text)
-        report = snapshots.load_snapshots(read_landed_lines(spark, str(landed)), warehouse, max_bad_records=0)
-        return sorted((name_of(row.file_path), row.good_records, row.status) for row in report.collect())
+        lines = spark.sql(f"FROM VALUES {', '.join(map(str, files.items()))} AS files(file_path, line_text) SELECT *")
+        report = snapshots.load_snapshots(lines.selectExpr("*", "1 AS line_num"), warehouse, max_bad_records=0)
+        return sorted((row.file_path, row.good_records, row.status) for row in report.collect())
 
-    def published() -> dict[str, list[str]]:
-        return {name: warehouse.table(name).loads() for name in warehouse.table_names()}
+    def published() -> dict[str, int]:
+        return {name: warehouse.table(name).version().number for name in warehouse.table_names()}
 
     parsed = keys_reaching(snapshots, "parse_lines", "file_path")
+    whole = {name: f'{{"run_id": "{name}"}}' for name in "abc"}
     # The cut-off line is made up for the test.
-    assert load(b='{"run_id": "b"}', c='{"run_') == [("b", 1, "loaded"), ("c", 0, "rejected")]
+    assert load(b=whole["b"], c='{"run_') == [("b", 1, "loaded"), ("c", 0, "rejected")]
     all_loaded = [(name, 1, "loaded") for name in "abc"]
-    assert load(a='{"run_id": "a"}', c='{"run_id": "c"}') == all_loaded
+    assert load(**whole) == all_loaded
     before = published()
-    assert load() == all_loaded and published() == before
-    assert [set(map(name_of, paths)) for paths in parsed] == [{"b", "c"}, {"a", "c"}, set()]
+    assert load(**whole) == all_loaded and published() == before
+    assert parsed == [{"b", "c"}, {"a", "c"}, set()]
     assert sorted(row.run_id for row in warehouse.read("raw_opex").collect()) == ["a", "b", "c"]

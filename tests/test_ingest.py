@@ -18,10 +18,9 @@ from wattledger.operators.capex import monthly_spend
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans.ingest import push_from, push_workbooks, workbook_lcoe
 from wattledger.plans.model import append_fact
-from wattledger.plans.snapshots import load_snapshots, restore_raw_tables
+from wattledger.plans.snapshots import load_landed_files, load_snapshots, restore_raw_tables
 from wattledger.queries import sql
 from wattledger.queries.history import snapshot_fingerprints
-from wattledger.sources.landing import read_landed_lines
 from wattledger.sources.schemas import LINEAGE
 from wattledger.sources.sheets import read_sheet_exports
 from wattledger.sources.tables import InputTables, stream_table
@@ -41,8 +40,8 @@ def direct_results(spark, sample_dir):
     return spark.createDataFrame(workbook_lcoe(InputTables(spark, sample_dir)).toArrow())
 
 
-def loads_of(warehouse: Warehouse) -> dict[str, list[str]]:
-    return {name: warehouse.table(name).loads() for name in warehouse.table_names()}
+def versions_of(warehouse: Warehouse) -> dict[str, int]:
+    return {name: warehouse.table(name).version().number for name in warehouse.table_names()}
 
 
 def test_landed_records_keep_lineage_nulls_and_months(pushed):
@@ -62,10 +61,10 @@ def test_snapshot_ids_come_from_the_content(pushed):
 
 
 def test_pushing_again_loads_nothing_twice(spark, sample_dir, pushed):
-    before, loads = pushed.read("raw_opex").count(), loads_of(pushed)
+    before, versions = pushed.read("raw_opex").count(), versions_of(pushed)
     report = push_workbooks(spark, sample_dir, pushed.location, ["raw_opex"])
     assert sum(row.record_count for row in report.collect()) == pushed.read("raw_opex").count() == before
-    assert loads_of(pushed) == loads
+    assert versions_of(pushed) == versions
 
 
 def test_the_landed_files_restore_the_pushed_tables(spark, pushed, tmp_path):
@@ -205,7 +204,7 @@ def test_only_whole_well_typed_objects_are_loaded(spark, tmp_path):
     (tmp_path / "landed").mkdir()
     (tmp_path / "landed" / "opex.jsonl").write_text("\r\n".join([*GOOD_LINES, "", " \t", *BAD_LINES]) + "\n")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    load_snapshots(read_landed_lines(spark, str(tmp_path / "landed")), warehouse)
+    load_landed_files(spark, str(tmp_path / "landed"), warehouse.location)
 
     set_aside = sorted(warehouse.read("raw_opex_bad_lines").select("line_num", "line_text").collect())
     assert set_aside == list(enumerate(BAD_LINES, start=len(GOOD_LINES) + 3))
@@ -216,14 +215,6 @@ def test_only_whole_well_typed_objects_are_loaded(spark, tmp_path):
     ]
 
 
-def test_lines_keep_their_numbers_across_the_splits_of_a_file(spark, tmp_path):
-    (tmp_path / "long.jsonl").write_text("".join(f"{number}\n" for number in range(1, 3001)))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_landed_lines(session, str(tmp_path))
-    assert sorted(lines.select("line_num", "line_text").collect()) == [(n, str(n)) for n in range(1, 3001)]
-
-
 def test_a_file_is_rejected_only_beyond_the_limit_and_loaded_only_once(spark, tmp_path):
     files = {"at-limit": ["{}", *["x"] * 100], "over-limit": ["{}", *["x"] * 101], "blank": [""]}
     lines = [

@@ -13,6 +13,7 @@ from wattledger.plans.concurrency import for_each
 from wattledger.plans.forecast import refresh_forecast_tables
 from wattledger.plans.health import check_health
 from wattledger.plans.model import append_fact, fact_tables, process_new_runs, refresh_latest_runs
+from wattledger.plans.views import publish_views
 from wattledger.sources.files import SharedPath
 from wattledger.sources.scratch import scratch_root
 
@@ -52,12 +53,12 @@ def test_stored_tables_carry_their_lineage(undisturbed):
 
 
 def test_a_second_pass_writes_nothing(spark, raw, undisturbed):
-    before = {name: undisturbed.table(name).loads() for name in undisturbed.table_names()}
+    before = {name: undisturbed.table(name).version() for name in undisturbed.table_names()}
     scratch_folders = SharedPath(spark, scratch_root(spark)).names()
     outcome = process_new_runs(spark, raw, undisturbed.location)
     assert SharedPath(spark, scratch_root(spark)).names() == scratch_folders
     assert (outcome.processed, outcome.skipped, set(statuses(outcome).values())) == (0, 2, {"skipped"})
-    assert {name: undisturbed.table(name).loads() for name in undisturbed.table_names()} == before
+    assert {name: undisturbed.table(name).version() for name in undisturbed.table_names()} == before
 
 
 def test_another_method_is_refused(spark, raw, undisturbed):
@@ -80,6 +81,9 @@ def test_named_runs_are_rebuilt_and_the_others_left_alone(spark, tmp_path, undis
     process_new_runs(spark, old, warehouse.location)
     refresh_forecast_tables(spark, old, warehouse.location)
 
+    views, reader = publish_views(spark, warehouse.location, "corrected"), spark.newSession()
+    assert reader.table(views["lcoe_facility"]).count() == 8
+
     command = ["reprocess", corrected, warehouse.location, "late", "named", "unknown"]
     with stopped_at("opex_monthly"):
         cli.main(command)
@@ -88,6 +92,9 @@ def test_named_runs_are_rebuilt_and_the_others_left_alone(spark, tmp_path, undis
     assert {name: stored[name] for name in fresh} == fresh
     for name in stored.keys() - fresh.keys():
         assert rows_of(warehouse.read(name).select("run_id", "monthly_spend_usd")) == [("named", 2.0), ("other", 1.0)]
+    for name, view in views.items():
+        seen = reader.table(view)
+        assert rows_of(seen) == rows_of(warehouse.read(name).select(*seen.columns))
 
 
 def test_leftovers_of_other_jobs_and_stopped_passes_are_replaced(spark, tmp_path, undisturbed):
@@ -96,6 +103,7 @@ def test_leftovers_of_other_jobs_and_stopped_passes_are_replaced(spark, tmp_path
     assert cli.main(["rebuild", str(raw), warehouse.location, "calendars"]) == 0
     process_new_runs(spark, str(raw), warehouse.location)
 
+    (view,) = publish_views(spark, warehouse.location, "caught_up").values()
     write_runs(raw, [small_facility("late", day=2)])
     with stopped_at("opex_monthly"):
         process_new_runs(spark, str(raw), warehouse.location)
@@ -104,6 +112,7 @@ def test_leftovers_of_other_jobs_and_stopped_passes_are_replaced(spark, tmp_path
 
     assert statuses(process_new_runs(spark, str(raw), warehouse.location)) == {"new": "skipped", "late": "restarted"}
     assert contents(warehouse) == contents(undisturbed)
+    assert rows_of(spark.newSession().sql(f"SELECT DISTINCT run_id FROM {view}")) == [("late",), ("new",)]
 
 
 def test_refreshing_keeps_fact_history_without_duplicates(spark, tmp_path):

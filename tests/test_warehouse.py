@@ -10,10 +10,12 @@ from pyspark.errors import AnalysisException
 from tests.tables import rows_of
 from wattledger import Warehouse
 from wattledger.operators.selection import Selection
-from wattledger.sources import warehouse as storage
+from wattledger.sources.clustering import Clustering
 from wattledger.sources.files import SharedPath
 from wattledger.sources.scratch import Scratch, scratch_root
 
+BY_AMOUNT = Clustering(["run_id"], partition_by="usd")
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
@@ -86,28 +88,23 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(warehouse, costs, monk
     assert len(table.unused_folders()) == 3
 
 
-def test_a_replacement_rewrites_only_the_folders_of_its_runs(spark, warehouse, costs, monkeypatch):
-    table = warehouse.table("costs")
-    history = spark.range(4000).selectExpr("sha1(string(id)) AS run_id", "1 AS usd")
-    table.append(history.union(costs("('a', 1), ('b', 1)")))
-    other_load = table.append(costs("('c', 1)"))
-    monkeypatch.setattr(storage, "FOLDER_BYTES", 30_000)
-    table.replace_keys(runs_of(costs("('a', 0)")), costs("('a', 2)"))
-    before = set(table.loads())
-    table.replace_keys(runs_of(costs("('b', 0)")), costs("('b', 2)"))
-
-    assert other_load in before and len(before) > 5
-    assert len(before - set(table.loads())) == 1
-    assert rows_of(table.read().groupBy("usd").count()) == [(1, 4001), (2, 2)]
-
-
-def test_after_fifty_writes_a_read_is_a_plain_scan_of_few_folders(warehouse, costs):
-    for batch in range(50):
-        rows = costs(f"('run-{batch % 45}', {batch})")
+@pytest.mark.parametrize(("count", "max_broadcast_bytes"), [(0, 2**20), (1, 2**20), (5, 2**20), (40, 2**20), (5, 0)])
+def test_a_selection_is_the_same_whether_listed_broadcast_or_shuffled(spark, count, max_broadcast_bytes):
+    rows = spark.range(100).selectExpr("IF(id > 0, concat('run-', id), NULL) AS run_id")
+    chosen = [(f"run-{2 * number + 1}",) for number in range(count)]
+    keys = rows.where(rows["run_id"].isin([key for (key,) in chosen]) | rows["run_id"].isNull())
+    selection = Selection(keys, max_broadcast_bytes)
+    assert rows_of(selection.keep(rows)) == sorted(chosen, key=repr)
+    assert rows_of(selection.drop(rows)) == [row for row in rows_of(rows) if row not in chosen]
+
+
+def test_replacing_the_same_runs_again_and_again_leaves_a_plain_scan_of_few_parts(warehouse, costs):
+    for batch in range(12):
+        rows = costs(f"('run-{batch % 3}', {batch})")
         warehouse.table("costs").replace_keys(runs_of(rows), rows, str(batch))
     table = warehouse.table("costs")
-    assert sorted(row.usd for row in table.read().collect()) == list(range(5, 50))
-    assert (table.last_batch(), len(table.loads()) <= storage.MAX_SMALL_FOLDERS + 1) == ("49", True)
+    assert sorted(row.usd for row in table.read().collect()) == [9, 10, 11]
+    assert (table.version().batch, len(table.version().parts)) == ("11", 3)
     assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
@@ -126,10 +123,10 @@ def test_only_new_runs_are_transformed_and_an_empty_pass_publishes_nothing(wareh
     table.append_new(offered, lambda rows: rows.groupBy().count().selectExpr("'b' AS run_id", "int(count) AS usd"))
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 1)]
 
-    before = table.loads()
+    before = table.version()
     assert table.append_new(offered.where("run_id < 'd'")) is None
     assert table.append_new(offered, lambda rows: rows.where("usd > 9")) is None
-    assert table.loads() == before
+    assert table.version() == before
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
@@ -149,30 +146,24 @@ def test_readers_keep_their_version_through_a_replacement(warehouse, costs):
 
 
 def test_compaction_keeps_rows_partitioning_and_progress(warehouse, costs):
-    warehouse.table("costs", partition_by="usd").append(costs("('a', 1), ('b', 2)"), batch="7")
+    warehouse.table("costs", BY_AMOUNT).append(costs("('a', 1), ('b', 2)"), batch="7")
     table = warehouse.table("costs")
     table.replace_keys(runs_of(costs("('a', 0)")), costs("('a', 3)"))
     table.compact()
 
-    (load,) = table.loads()
+    (part,) = table.version().parts
     assert rows_of(table.read()) == [("a", 3), ("b", 2)]
-    assert table.last_batch() == "7"
-    assert sorted(path.name for path in Path(table.location).glob(f"_loads/load={load}/usd=*")) == ["usd=2", "usd=3"]
-    assert all(Path(folder).exists() and load not in folder for folder in table.unused_folders())
+    assert table.version().batch == "7"
+    assert sorted(path.name for path in Path(table.loads_folder, part).glob("usd=*")) == ["usd=2", "usd=3"]
+    assert all(Path(folder).exists() and part not in folder for folder in table.unused_folders())
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(warehouse, costs):
-    warehouse.table("costs", partition_by="usd").append(costs("('a', 1)").where("false"))
+    warehouse.table("costs", BY_AMOUNT).append(costs("('a', 1)").where("false"))
     assert warehouse.read("costs").dtypes == [("run_id", "string"), ("usd", "int")]
     assert warehouse.read("costs").count() == 0
 
 
-def test_tables_become_sql_views(spark, warehouse, costs):
-    warehouse.table("view_costs").append(costs("('a', 1), ('b', 2)"))
-    warehouse.register_views()
-    assert spark.sql("SELECT sum(usd) FROM view_costs").first()[0] == 3
-
-
 def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_removed(spark, costs):
     neighbour = Scratch(spark).keep(costs("('a', 1)"))
     with Scratch(spark) as scratch:

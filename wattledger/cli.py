@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,13 @@ from wattledger import streaming
 from wattledger.operators.method import FROM_RATES, STANDARD
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.quality import MODEL_TABLES
-from wattledger.plans import forecast, health, ingest, model, snapshots
+from wattledger.plans import drilldown, forecast, health, ingest, model, snapshots, views
 from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.plans.reprocess import reprocess_runs
 from wattledger.queries.catalog import all_queries
 from wattledger.session import start_session
-from wattledger.sources.landing import read_landed_lines
 from wattledger.sources.sheets import read_sheet_exports
-from wattledger.sources.tables import stream_table
+from wattledger.sources.tables import FILES_PER_BATCH, stream_table
 from wattledger.sources.warehouse import Warehouse
 
 METHODS = {"standard": STANDARD, "from-rates": FROM_RATES}
@@ -56,9 +56,8 @@ def push(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load a folder of JSON-lines files into a raw table. Fails if a file is rejected."""
-    lines = read_landed_lines(spark, args.source)
-    return _show_load(snapshots.load_snapshots(lines, Warehouse(spark, args.warehouse), args.table))
+    """Load the new JSON-lines files of a folder into a raw table. Fails if a file is rejected."""
+    return _show_load(snapshots.load_landed_files(spark, args.source, args.warehouse, args.table))
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -103,6 +102,19 @@ def reforecast(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_reforecast_tables(spark, args.source, args.warehouse)
 
 
+def drill_down(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Break down what the named forecast runs spend between two dates, from the stored tables."""
+    requests = [drilldown.Request(run_id, args.first_date, args.last_date) for run_id in args.run_ids]
+    _deliver(drilldown.drill_down(spark, args.warehouse, requests, args.level), args.output)
+
+
+def publish_views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put views in the catalog that follow every later write to the warehouse."""
+    print(*views.publish_views(spark, args.warehouse, args.database, args.views).values(), sep="\n")
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print("This session has no metastore, so the views end with it.")
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep results current as rows are added to an input table."""
     table, job = STREAMS[args.job]
@@ -127,7 +139,7 @@ def check_health(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite tables as one load each, and print the folders that are no longer needed."""
+    """Merge the small parts that many appends leave, and print the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
     for name in args.tables or warehouse.table_names():
         warehouse.table(name).compact()
@@ -136,9 +148,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write it as Parquet."""
-    result = all_queries()[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(all_queries()[args.name](spark, args.source), args.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
@@ -182,9 +197,20 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh_forecasts)
     add(reforecast)
 
+    options = add(drill_down, "warehouse")
+    options.add_argument("run_ids", nargs="+", metavar="run_id")
+    options.add_argument("--from", dest="first_date", type=date.fromisoformat, default=date.min)
+    options.add_argument("--to", dest="last_date", type=date.fromisoformat, default=date.max)
+    options.add_argument("--level", choices=drilldown.LEVELS, default=drilldown.PAYMENT)
+    options.add_argument("--output", help="a new folder for the whole result")
+
+    options = add(publish_views, "warehouse")
+    options.add_argument("--database", default=views.DATABASE)
+    options.add_argument("--views", nargs="+", help="tables or roll-ups; default: three roll-ups and lcoe_facility")
+
     options = add(stream)
     options.add_argument("job", choices=STREAMS)
-    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     for options in (options, add(follow_pushes, with_method=True)):
         options.add_argument(
             "--every", metavar="INTERVAL", help="keep running, for example '5 minutes'; default: catch up and stop"

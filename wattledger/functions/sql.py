@@ -20,6 +20,11 @@ def literal(value: Scalar) -> str:
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
+def quoted(name: str) -> str:
+    """A column, view or folder name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array_of(values: Iterable[Scalar]) -> str:
     """An array literal."""
     return f"array({', '.join(map(literal, values))})"

@@ -7,6 +7,7 @@ line is classified. Lines that were typed or loaded twice count twice, so every
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -71,13 +72,41 @@ def _by_prefix(groups: Mapping[str, Sequence[int]], otherwise: str) -> str:
     return first_match(branches, literal(otherwise))
 
 
+_PREFIX = {"acct_prefix": r"try_cast(regexp_substr(acct_code, r'^[0-9]+(?=\.)') AS bigint)"}
+_CATEGORY = {"major_category": _by_prefix(CATEGORIES, UNCLASSIFIED)}
+
+
+@dataclass(frozen=True)
+class RollUp:
+    """Monthly spend by ``keys``, stated once for both its uses: as a function of ``long_form`` and as a SQL view.
+
+    ``classes`` are derived from each line before grouping, and ``results`` are computed for each group.
+    """
+
+    keys: Sequence[str]
+    results: Mapping[str, str]
+    classes: Mapping[str, str] = field(default_factory=dict)
+
+    def __call__(self, spend: DataFrame) -> DataFrame:
+        return summarize(spend.selectExpr("*", *_named(self.classes)), self.keys, **self.results)
+
+    def sql(self, spend: str) -> str:
+        """The roll-up of the rows that the statement ``spend`` gives."""
+        lines = f"SELECT {', '.join(['*', *_named(self.classes)])} FROM ({spend})"
+        return f"SELECT {', '.join([*self.keys, *_named(self.results)])} FROM ({lines}) GROUP BY {', '.join(self.keys)}"
+
+
+def _named(formulas: Mapping[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in formulas.items()]
+
+
 def _with_prefix(lines: DataFrame) -> DataFrame:
-    return derive(lines, acct_prefix=r"try_cast(regexp_substr(acct_code, r'^[0-9]+(?=\.)') AS bigint)")
+    return derive(lines, **_PREFIX)
 
 
 def with_category(lines: DataFrame) -> DataFrame:
     """Add the cost category of each line's account code as ``major_category``."""
-    return derive(_with_prefix(lines), major_category=_by_prefix(CATEGORIES, UNCLASSIFIED))
+    return derive(_with_prefix(lines), **_CATEGORY)
 
 
 def long_form(raw_forecast: DataFrame) -> DataFrame:
@@ -86,30 +115,41 @@ def long_form(raw_forecast: DataFrame) -> DataFrame:
     return cells.withColumnsRenamed({"period_date": "forecast_date", "amount": "monthly_spend_usd"})
 
 
-def by_cost_code(spend: DataFrame) -> DataFrame:
-    """Monthly spend per exact account code. Codes that differ only in case or spacing stay apart."""
-    return summarize(spend, [*PLANT, "acct_code", "forecast_date", *_RUN_ATTRIBUTES], **_SPEND, **_LINE_COUNT)
+# Per exact account code. Codes that differ only in case or spacing stay apart.
+by_cost_code = RollUp([*PLANT, "acct_code", "forecast_date", *_RUN_ATTRIBUTES], _SPEND | _LINE_COUNT)
 
+# Per account prefix, named by its payment bucket. Each unknown prefix keeps its own row.
+by_bucket = RollUp(
+    [*PLANT, "forecast_date", "acct_prefix", *_RUN_ATTRIBUTES],
+    {"pmt_bucket": _by_prefix({name: [prefix] for prefix, name in BUCKETS.items()}, UNCLASSIFIED)} | _SPEND,
+    classes=_PREFIX,
+)
 
-def by_bucket(spend: DataFrame) -> DataFrame:
-    """Monthly spend per account prefix, named by its payment bucket. Each unknown prefix keeps its own row."""
-    keys = [*PLANT, "forecast_date", "acct_prefix", *_RUN_ATTRIBUTES]
-    bucket = _by_prefix({name: [prefix] for prefix, name in BUCKETS.items()}, UNCLASSIFIED)
-    totals = summarize(_with_prefix(spend), keys, **_SPEND)
-    return totals.selectExpr(*keys, f"{bucket} AS pmt_bucket", *_SPEND)
+# Per payment milestone.
+by_milestone = RollUp(
+    [*PLANT, "forecast_date", "major_category", *_RUN_ATTRIBUTES],
+    _SPEND | _LINE_COUNT,
+    classes=_PREFIX | {"major_category": _by_prefix(MILESTONES, "UNCLASSIFIED_MILESTONE")},
+)
 
+# Per cost category, flagging operating costs that fall before operation begins.
+capex_inputs = RollUp(
+    [*PLANT, "forecast_date", "major_category", *_RUN_ATTRIBUTES],
+    {"is_pre_cod_opex": f"major_category = {literal(PRE_COD_OPEX)}"} | _SPEND,
+    classes=_PREFIX | _CATEGORY,
+)
 
-def by_milestone(spend: DataFrame) -> DataFrame:
-    """Monthly spend per payment milestone."""
-    lines = derive(_with_prefix(spend), major_category=_by_prefix(MILESTONES, "UNCLASSIFIED_MILESTONE"))
-    return summarize(lines, [*PLANT, "forecast_date", "major_category", *_RUN_ATTRIBUTES], **_SPEND, **_LINE_COUNT)
 
+def largest_payments(spend: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The total of each group of ``long_form`` rows, and as ``top_*`` its greatest amount, refunds being negative.
 
-def capex_inputs(spend: DataFrame) -> DataFrame:
-    """Monthly spend per cost category, flagging operating costs that fall before operation begins."""
-    keys = [*PLANT, "forecast_date", "major_category", *_RUN_ATTRIBUTES]
-    totals = summarize(with_category(spend), keys, **_SPEND)
-    return totals.selectExpr(*keys, f"major_category = {literal(PRE_COD_OPEX)} AS is_pre_cod_opex", *_SPEND)
+    Of equal amounts the earliest counts, and then the one highest on the sheet.
+    """
+    details = ("forecast_date", "source_row", "vendor", "budget_item")
+    top = f"min(struct(-monthly_spend_usd AS saving, {', '.join(details)}))"
+    return summarize(spend, keys, spend_usd="sum(monthly_spend_usd)", **_LINE_COUNT, top=top).selectExpr(
+        "* EXCEPT (top)", "-top.saving AS top_spend_usd", *[f"top.{name} AS top_{name}" for name in details]
+    )
 
 
 def cost_classes(spend: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.sql import literal
+from wattledger.functions.sql import is_in, literal
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Up to this many keys are named in the scan's filter, which Spark hands to Parquet one by one.
+MAX_LISTED_KEYS = 10
 
 
 class Selection:
@@ -26,12 +28,17 @@ class Selection:
         self.column = column
         self._in_range = f"{column} >= {literal(lowest)} AND {column} <= {literal(highest)}"
         self._is_small = total_bytes <= max_broadcast_bytes
+        self._in_list = None
+        if self._is_small and 0 < self.count <= MAX_LISTED_KEYS:
+            self._in_list = is_in(column, [lowest, highest] if self.count <= 2 else [key for (key,) in keys.collect()])
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop what can be dropped without a shuffle: all other keys if the set is small, else those outside its range.
 
         Run ids and file paths start with their date, so the range also lets Parquet skip most of a table's history.
         """
+        if self._in_list:
+            return rows.where(self._in_list)
         in_range = rows.where(self._in_range)
         return in_range.join(F.broadcast(self.keys), self.column, "left_semi") if self._is_small else in_range
 
@@ -45,4 +52,6 @@ class Selection:
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
+        if self._in_list:
+            return rows.where(f"{self._in_list} IS NOT TRUE")
         return rows.join(F.broadcast(self.keys) if self._is_small else self.keys, self.column, "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,6 +21,7 @@ from wattledger.plans.concurrency import for_each
 from wattledger.plans.prepared import PreparedPortfolio
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, has_table
+from wattledger.sources.views import register_views
 from wattledger.sources.warehouse import Table, Warehouse
 from wattledger.technologies import FACILITY
 
@@ -105,6 +106,15 @@ def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: M
     return table.read()
 
 
+def replace_facts(
+    raw: Mapping[str, DataFrame], warehouse: Warehouse, names: Iterable[str], runs: Selection, method: Method = STANDARD
+) -> None:
+    """Cost the chosen runs anew in fact tables that ``append_fact`` keeps."""
+    tables = {name: fact_tables(method)[name] for name in names}
+    portfolio = Portfolio(raw, runs, FACT_LINEAGE)
+    _write_tables(portfolio, warehouse, tables, lambda name, table, rows: table.replace_keys(runs, rows))
+
+
 def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STANDARD) -> dict[str, DataFrame]:
     """Write the portfolio's runs to every table, then their audit rows. Returns what was stored, by table.
 
@@ -189,7 +199,7 @@ def refresh_latest_runs(
     with Scratch(spark) as scratch:
         tables = {**CALENDAR_TABLES, **history, **silver_tables(method), **staging.TABLES}
         stored = _write_tables(PreparedPortfolio(Portfolio(raw, only=selection), scratch), warehouse, tables, write)
-    warehouse.register_views(RESULT_TABLES)
+    register_views(warehouse, RESULT_TABLES)
     return newest.join(stored["lcoe_facility"], "run_id")
 
 

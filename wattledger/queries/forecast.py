@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import forecast, reforecast
 from wattledger.operators.portfolio import Portfolio
-from wattledger.plans.forecast import LONG_TABLE, append_roll_up
+from wattledger.plans.forecast import LONG_TABLE, append_long_table, append_roll_up
 from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, read_table
@@ -15,9 +15,9 @@ from wattledger.sources.warehouse import Warehouse
 
 def forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forecast as one row per budget line and month with spend."""
-    table = Warehouse.fresh(spark).table(LONG_TABLE)
-    table.append_new(read_table(spark, data_dir, "raw_forecast"), forecast.long_form)
-    return table.read()
+    warehouse = Warehouse.fresh(spark)
+    append_long_table(read_table(spark, data_dir, "raw_forecast"), warehouse)
+    return warehouse.read(LONG_TABLE)
 
 
 def forecast_by_cost_code(spark: SparkSession, data_dir: str) -> DataFrame:

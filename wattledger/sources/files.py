@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGN = re.compile(r"[\\*?{}\[\]]")
+
+
+def exact_path(file_path: str) -> str:
+    """What to give a Spark reader so that it opens just the file with this ``_metadata.file_path``."""
+    return _GLOB_SIGN.sub(r"\\\g<0>", unquote(file_path))
+
 
 class SharedPath:
     """A file or folder on HDFS, an object store or a local disk, reached through Spark's own connectors."""
@@ -21,14 +30,15 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def qualified(self) -> str:
+        """The full name, which means the same in every session and working folder."""
+        return self._files.makeQualified(self._path).toString()
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names in this folder that match a glob; none if it does not exist."""
+        """The sorted paths below this folder that match a glob, relative to it; none if it does not exist."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return sorted(entry.getPath().getName() for entry in matches or ())
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in matches or ())
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -39,7 +49,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        draft = self._path.getParent().suffix(f"/.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

@@ -7,19 +7,19 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import derive
-from wattledger.sources.files import SharedPath
+from wattledger.sources.files import SharedPath, exact_path
 from wattledger.sources.schemas import MONTHLY_TABLES, SCHEMAS, ddl, stored_schema
 from wattledger.sources.warehouse import Warehouse
 
 # The run ids under which workbooks are costed whose own was already taken.
 ALIAS_TABLE = "run_aliases"
 PERIOD_COLUMN = re.compile(r"period_(\d{4})_(\d{2})_(\d{2})")
-_GLOB_SIGN = re.compile(r"[\\*?{}\[\]]")
+# A stream works off its backlog in batches of this many files or loads, which bounds the names that the driver holds.
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def stored_or_empty(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{ddl(stored_schema(name))}>>))")
 
 
-def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> Feed:
+def stream_table(spark: SparkSession, location: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
     """Follow ``<name>.parquet`` as files are added to it, or else the table that our jobs append to.
 
     A stream's schema is fixed when it starts, but a new file may bring new months. For tables with a column per month
@@ -78,9 +78,7 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
             raise FileNotFoundError(f"{location} has no table {name}")
         return follow_tables(warehouse, [name], files_per_batch)
 
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
         # File streams take folders and patterns, so a single file is given as a pattern that matches only it.
         path = f"{location}/{{{name}.parquet}}"
@@ -88,13 +86,13 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
         return Feed(reader.parquet(path))
 
     def rows_of(batch: DataFrame) -> DataFrame | None:
-        files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(row.file_path)) for row in batch.distinct().collect()]
+        files = [exact_path(row.file_path) for row in batch.distinct().collect()]
         return _read_files(spark, name, *files) if files else None
 
     return Feed(reader.parquet(path).select("_metadata.file_path"), rows_of)
 
 
-def follow_tables(warehouse: Warehouse, names: Sequence[str], writes_per_batch: int | None = None) -> Feed:
+def follow_tables(warehouse: Warehouse, names: Sequence[str], writes_per_batch: int = FILES_PER_BATCH) -> Feed:
     """Follow the rows that published writes add to stored tables. A stopped write is never seen."""
 
     def rows_of(batch: DataFrame) -> DataFrame | None:

@@ -1,49 +1,45 @@
 """Result tables in plain Parquet that jobs can append to, replace and repair without losing rows.
 
 Overwriting Parquet in place is unsafe, because a job that stops midway leaves a table half gone. So each write goes
-to a new folder, and a small marker, published last, lists the folders that make up the table::
+to a new folder, cut into parts by ``Clustering``, and a marker, published last, lists the parts of the table::
 
-    timeline_monthly/
-        _loads/load=00000001-5c1e90aa/part-*.parquet
-        _loads/load=00000002-b7d04f12/part-*.parquet
-        _versions/00000002.json
+    timeline_monthly/_table/
+        loads/load=00000001-5c1e90aa/load_part=0/*.parquet
+        loads/load=00000001-5c1e90aa/load_part=1/*.parquet
+        versions/version=1/marker.json
 
-A read is a plain scan of those folders. Replacing runs rewrites the folders that hold them and no others. A stopped
-write is never listed, so it is invisible and can simply be repeated. Files never change, so a DataFrame keeps
-showing the version it was read from. The underscores make Spark's own reader fail on the table's folder, where it
-would otherwise mix old and new rows. Each table expects one writer at a time.
+A stopped write is never listed, so it can simply be repeated, and a DataFrame keeps showing the version it was read
+from. The underscore keeps a plain read of the folder from mixing versions. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.functions.sql import derive
 from wattledger.operators.selection import Selection
+from wattledger.sources.clustering import PART, Clustering
 from wattledger.sources.files import SharedPath
 from wattledger.sources.schemas import ddl
 from wattledger.sources.scratch import Scratch
 
-# Rewritten rows are partitioned by their key into folders of about this size, which bounds the next rewrite.
-FOLDER_BYTES = 2**30
-# A table that has this many folders under a quarter of that size rewrites the smaller half of them as one.
-MAX_SMALL_FOLDERS = 16
+# The part that a scanned row lies in, as markers name it.
+PART_NAME = f"concat('load=', load, '/{PART}=', {PART})"
+_FOLDER_COLUMNS = {"load": "string", PART: "int"}
 
 
 @dataclass(frozen=True)
-class _Version:
-    """What a marker says. ``loads`` gives the bytes of each folder, and ``added`` names the one with new rows."""
+class Version:
+    """What a marker says. ``added`` names the load with new rows, and ``batch`` tells a stream how far it has got."""
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
-    loads: dict[str, int] = field(default_factory=dict)
+    clustering: dict | None = None
+    parts: list[str] = field(default_factory=list)
     added: str | None = None
     batch: str | None = None
 
@@ -51,31 +47,37 @@ class _Version:
 class Table:
     """One stored table. Every write returns the name of the load that holds its new rows."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None) -> None:
-        self._spark = spark
-        self._known = _Version(partition_by=partition_by)
-        self._data = f"{location}/_loads"
+    def __init__(self, spark: SparkSession, location: str, clustering: Clustering | None = None) -> None:
+        self.spark = spark
         self.location = location
+        self.loads_folder = f"{location}/_table/loads"
+        self.versions_folder = f"{location}/_table/versions"
+        self._known = Version(clustering=clustering and asdict(clustering))
+
+    def version(self) -> Version:
+        """The newest marker. They are numbered without gaps, so a few probes find it and none are listed."""
+        number, step = self._known.number, 1
+        while step:
+            number, step = (number + step, step * 2) if self._marker(number + step).exists() else (number, step // 2)
+        if number > self._known.number:
+            self._known = Version(**json.loads(self._marker(number).read_text()))
+        return self._known
 
     def exists(self) -> bool:
-        return self._version().number > 0
+        return self.version().number > 0
 
     def has_column(self, name: str) -> bool:
-        return name in self._version().columns
+        return name in self.version().columns
 
     def read(self) -> DataFrame:
         """The current rows. Columns that a later load added are null in the rows of earlier loads."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self.read_loads(*self.loads())
-
-    def loads(self) -> list[str]:
-        """The names of the folders that make up the table."""
-        return list(self._version().loads)
+        return self._scan(self._known.parts)
 
     def read_loads(self, *loads: str) -> DataFrame:
         """The rows that some writes added, without listing or scanning the rest of the table."""
-        return self._scan(loads).selectExpr(*[f"`{name}`" for name in self._known.columns])
+        return self._scan(f"load={load}" for load in loads)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add rows by column name, creating the table or widening it with new columns as needed."""
@@ -100,7 +102,7 @@ class Table:
         stored_as: str | None = None,
     ) -> str | None:
         """Add what ``build`` makes of the source's pending runs, and of no others. Returns None if that is nothing."""
-        with Scratch(self._spark) as scratch:
+        with Scratch(self.spark) as scratch:
             pending = self.pending(source.select(key), scratch, stored_as)
             if pending is None:
                 return self.append(build(source))
@@ -115,38 +117,25 @@ class Table:
         return self._write(rows, start_over=True)
 
     def replace_keys(self, keys: Selection, rows: DataFrame, batch: str | None = None) -> str:
-        """Drop the stored rows of ``keys`` and add ``rows``, in one step. A key without new rows ends up with none."""
+        """Swap the stored rows of ``keys`` for ``rows``, which may be none. Only their parts are rewritten."""
         return self._write(rows, replaced=keys, batch=batch)
 
-    def last_batch(self) -> str | None:
-        """The newest ``batch`` name given to a write, which tells a stream how far it has got."""
-        return self._version().batch
-
     def compact(self) -> None:
-        """Rewrite the current rows as one load. Streams that follow the table do not see them again."""
+        """Rewrite the current rows as full parts. Streams that follow the table do not see them again."""
         self._write(self.read(), start_over=True, is_news=False)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped loads, for a retention job to remove once all streams have caught up."""
-        used = {f"load={load}" for load in self.loads()}
-        names = SharedPath(self._spark, self._data).names()
-        return [f"{self._data}/{name}" for name in names if name.startswith("load=") and name not in used]
-
-    def _version(self) -> _Version:
-        """The newest marker. They are numbered without gaps, so a few probes find it and none are listed."""
-        number, step = self._known.number, 1
-        while step:
-            number, step = (number + step, step * 2) if self._marker(number + step).exists() else (number, step // 2)
-        if number > self._known.number:
-            self._known = _Version(**json.loads(self._marker(number).read_text()))
-        return self._known
+        """Parts that were replaced or never published, for a retention job to remove once streams have caught up."""
+        written = SharedPath(self.spark, self.loads_folder).names(f"load=*-*/{PART}=*")
+        return [f"{self.loads_folder}/{part}" for part in sorted(set(written) - set(self.version().parts))]
 
     def _marker(self, number: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self.location}/_versions/{number:08d}.json")
+        return SharedPath(self.spark, f"{self.versions_folder}/version={number}/marker.json")
 
-    def _scan(self, loads: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(ddl({**self._version().columns, "load": "string"}))
-        return reader.option("basePath", self._data).parquet(*[f"{self._data}/load={load}" for load in loads])
+    def _scan(self, folders: Iterable[str], *columns: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.version().columns | _FOLDER_COLUMNS))
+        rows = reader.option("basePath", self.loads_folder).parquet(*[f"{self.loads_folder}/{one}" for one in folders])
+        return rows.selectExpr(*(columns or [f"`{name}`" for name in self._known.columns]))
 
     def _write(
         self,
@@ -157,61 +146,35 @@ class Table:
         unless_empty: bool = False,
         is_news: bool = True,
     ) -> str | None:
-        current = self._version()
-        kept = _Version() if start_over else current
+        current = self.version()
+        kept = Version() if start_over else current
         columns = _widen(kept.columns, dict(rows.dtypes))
         load = f"{current.number + 1:08d}-{uuid4().hex[:8]}"
-        self._save(rows, f"{self._data}/load={load}")
-        if unless_empty and self._scan([load]).isEmpty():
+        if not (written := self._save(rows, load)) and unless_empty:
             return None
 
-        retired = {*_crowding(kept.loads), *self._holding(replaced, kept.loads)}
-        written = [*self._rewrite(retired, replaced, load), load]
-        loads = {name: size for name, size in kept.loads.items() if name not in retired}
-        loads |= {name: SharedPath(self._spark, f"{self._data}/load={name}").size() for name in written}
+        parts = {*kept.parts, *written}
+        if replaced is not None and kept.parts:
+            holders = replaced.narrow(self._scan(kept.parts, replaced.column, f"{PART_NAME} AS part")).distinct()
+            if touched := {row.part for row in replaced.finish(holders).select("part").distinct().collect()}:
+                parts = {*(parts - touched), *self._save(replaced.drop(self._scan(touched)), f"{load}-rest")}
         added = load if is_news else None
-        version = _Version(current.number + 1, columns, current.partition_by, loads, added, batch or current.batch)
+        version = Version(current.number + 1, columns, current.clustering, sorted(parts), added, batch or current.batch)
         self._marker(version.number).publish_text(json.dumps(asdict(version)))
         self._known = version
         return load
 
-    def _holding(self, keys: Selection | None, loads: Collection[str]) -> list[str]:
-        if keys is None or not loads:
-            return []
-        pairs = keys.narrow(self._scan(loads)).select(keys.column, "load").distinct()
-        return [row.load for row in keys.finish(pairs).select("load").distinct().collect()]
-
-    def _rewrite(self, loads: Collection[str], without: Selection | None, prefix: str) -> list[str]:
-        """Copy the rows of some folders, except those of the given keys, to new folders, and name these."""
-        if not loads:
-            return []
-        rows, part = self.read_loads(*loads), "0"
-        if without is not None:
-            parts = math.ceil((1 + sum(self._known.loads[name] for name in loads)) / FOLDER_BYTES)
-            rows, part = without.drop(rows), f"pmod(xxhash64('{prefix}', {without.column}), {parts})"
-        self._save(derive(rows, load=f"concat('{prefix}-', {part})"), self._data, "load")
-        folders = SharedPath(self._spark, self._data).names(f"load={prefix}-*")
-        return [folder.removeprefix("load=") for folder in folders]
-
-    def _save(self, rows: DataFrame, folder: str, *partitions: str) -> None:
-        if self._known.partition_by:
-            partitions = (*partitions, self._known.partition_by)
-        # Rebalancing gives small partitions one file each and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *partitions) if partitions else rows
-        balanced.write.parquet(folder, mode="append", partitionBy=list(partitions) or None)
-
-
-def _crowding(loads: dict[str, int]) -> list[str]:
-    """The folders to merge now, so that their number follows the size of the table and not the number of writes."""
-    small = sorted((name for name, size in loads.items() if size < FOLDER_BYTES / 4), key=loads.get)
-    return small[: len(small) // 2] if len(small) >= MAX_SMALL_FOLDERS else []
+    def _save(self, rows: DataFrame, load: str) -> list[str]:
+        declared, folder = self._known.clustering, f"{self.loads_folder}/load={load}"
+        (Clustering(**declared) if declared else Clustering.by_run(rows.columns)).write(rows, folder)
+        return [f"load={load}/{part}" for part in SharedPath(self.spark, folder).names(f"{PART}=*")]
 
 
 def _widen(stored: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
     """The stored columns followed by the new ones. A column never changes its type."""
-    if "load" in incoming:
-        raise ValueError("the column name 'load' is reserved")
     for name, kind in incoming.items():
+        if name in _FOLDER_COLUMNS:
+            raise ValueError(f"the column name {name!r} is reserved")
         if stored.get(name, kind) != kind:
             raise ValueError(f"column {name} is stored as {stored[name]} and cannot take {kind}")
     return {**stored, **incoming}
@@ -229,9 +192,9 @@ class Warehouse:
         """An empty warehouse in the shared checkpoint folder, for one-off results."""
         return cls(spark, Scratch(spark).location)
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """The named table. ``partition_by`` only matters for the write that creates it."""
-        return Table(self.spark, f"{self.location}/{name}", partition_by)
+    def table(self, name: str, clustering: Clustering | None = None) -> Table:
+        """The named table. The write that creates it fixes its ``clustering``, which is by run unless one is given."""
+        return Table(self.spark, f"{self.location}/{name}", clustering)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -240,18 +203,11 @@ class Warehouse:
         names = SharedPath(self.spark, self.location).names()
         return [name for name in names if not name.startswith("_") and self.table(name).exists()]
 
-    def register_views(self, names: Iterable[str] | None = None) -> None:
-        """Make the named tables, or all of them, available to ``spark.sql`` under their names."""
-        for name in self.table_names() if names is None else names:
-            self.read(name).createOrReplaceTempView(name)
-
-    def follow(self, names: Iterable[str], writes_per_batch: int | None = None) -> DataFrame:
+    def follow(self, names: Iterable[str], writes_per_batch: int) -> DataFrame:
         """A stream of the published writes to some tables: ``table_name`` and the load that was ``added``."""
-        reader = self.spark.readStream.schema("added string")
-        if writes_per_batch:
-            reader = reader.option("maxFilesPerTrigger", writes_per_batch)
-        markers = reader.json(f"{self.location}/{{{','.join(names)}}}/_versions/*.json")
-        writes = markers.selectExpr("element_at(split(_metadata.file_path, '/'), -3) AS table_name", "added")
+        reader = self.spark.readStream.schema("added string").option("maxFilesPerTrigger", writes_per_batch)
+        markers = reader.json(f"{self.location}/{{{','.join(names)}}}/_table/versions/*/marker.json")
+        writes = markers.selectExpr("element_at(split(_metadata.file_path, '/'), -5) AS table_name", "added")
         return writes.where("added IS NOT NULL")
 
     def commit_to(self, choice: str, value: object) -> None:

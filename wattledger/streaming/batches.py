@@ -21,7 +21,7 @@ def merging_writer(feed: Feed, result: Table, merge: Callable[[DataFrame, str, S
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        if result.last_batch() != str(batch_id) and (rows := feed.rows_of(batch)) is not None:
+        if result.version().batch != str(batch_id) and (rows := feed.rows_of(batch)) is not None:
             with Scratch(rows.sparkSession) as scratch:
                 merge(rows, str(batch_id), scratch)
 

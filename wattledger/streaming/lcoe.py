@@ -35,7 +35,7 @@ def maintain_lcoe(
     result, received = warehouse.table(RESULT_TABLE), warehouse.table(RECEIVED_TABLE)
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
-        if received.last_batch() != batch:
+        if received.version().batch != batch:
             received.append(rows, batch)
         runs = touched(rows, "run_id", scratch)
         raw = InputTables(warehouse.spark, raw_location, raw_inputs=received.read())

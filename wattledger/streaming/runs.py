@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.operators.runs import latest_runs
+from wattledger.sources.clustering import Clustering
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ _COLUMNS = [*_SCENARIO, "run_id", "run_label", "pushed_by", "pushed_at"]
 
 def maintain_latest_runs(raw_inputs: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Let each batch's newest runs compete with the stored ones, so that a late old run never wins."""
-    result = warehouse.table(RESULT_TABLE)
+    result = warehouse.table(RESULT_TABLE, Clustering(_SCENARIO))
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         candidates = scratch.keep(latest_runs(rows.distinct(), _SCENARIO))

@@ -10,6 +10,7 @@ from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans.ingest import cost_by_workbook
 from wattledger.plans.model import commit_to_method
+from wattledger.sources.clustering import Clustering
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import follow_tables, read_table, stored_or_empty
 from wattledger.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def maintain_workbook_lcoe(
     """
     pushed, warehouse = Warehouse(spark, push_location), Warehouse(spark, result_location)
     commit_to_method(warehouse, method)
-    result = warehouse.table(RESULT_TABLE)
+    result = warehouse.table(RESULT_TABLE, Clustering(["workbook_id", "technology"]))
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         workbooks = touched(rows, "workbook_id", scratch)
