@@ -67,6 +67,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def numbered(values: pa.Array | np.ndarray) -> np.ndarray:
+    """The values as numbers from 0 without gaps, which are equal exactly where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def unnest(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values and offsets of lists that are not null."""
     offsets = lists.offsets.to_numpy()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.sql import is_in
 from wattledger.llm import bpe
+from wattledger.llm.collocations import find_collocations
 from wattledger.llm.common.training import in_fold
 from wattledger.llm.decontamination import find_contamination
 from wattledger.llm.language_model import score_documents
@@ -112,6 +113,13 @@ def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, location, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    return find_collocations(read_table(spark, location, "documents")).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
 def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", F.expr(in_fold(CLASSIFIER_TEST_FOLD)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (scored["score"] >= threshold).cast("int"))
