@@ -6,11 +6,13 @@ import json
 from graphlib import TopologicalSorter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import table, with_clashing_columns
-from wattledger.llm.json_schema import violations
-from wattledger.llm.tool_calls import MESSAGES_DDL, format_conversations, link_tool_calls
+from wattledger.llm import queries
+from wattledger.llm.json_schema import canonical_value, violations
+from wattledger.llm.tool_calls import MESSAGES_DDL, TOOLS_DDL, format_conversations, link_tool_calls
 
 TRIP = {
     "type": "object",
@@ -32,7 +34,7 @@ TRIP = {
 @pytest.fixture(scope="module")
 def tools(spark):
     rows = [("trip", json.dumps(TRIP)), ("trip", json.dumps(TRIP)), ("any", None), (None, "{}")]
-    return with_clashing_columns(table(spark, rows, "name string, parameters string"))
+    return with_clashing_columns(table(spark, rows, TOOLS_DDL))
 
 
 def messages_of(spark, rows):
@@ -99,7 +101,9 @@ def test_references_are_followed_as_deep_as_the_value_goes(spark):
         "foreign": {"$ref": "other.json#/$defs/a~1tree"},
     }
     cases = {
-        '{"tree": [1, [2, []]], "circle": 1, "lost": 1, "foreign": "leaf"}': [],
+        '{"tree": [1, [2, []]], "circle": 1, "lost": 1, "foreign": "leaf"}': [
+            f"$.{name}: unchecked $ref" for name in ("circle", "foreign", "lost")
+        ],
         '{"again": {"again": {"tree": "leaf"}}}': ["$.again.again.tree: type"],
         '{"tree": ' + "[" * 30 + '"leaf"' + "]" * 30 + "}": ["$.tree" + "[0]" * 30 + ": type"],
     }
@@ -108,6 +112,43 @@ def test_references_are_followed_as_deep_as_the_value_goes(spark):
     assert violations_by_text(spark, whole, ["{}", None]) == {"{}": ["$.stops: required"], None: []}
 
 
+def test_combinators_nest_and_nothing_passes_unchecked(spark):
+    number, even = {"type": "number"}, {"multipleOf": 2}
+    fields = {
+        "optional": {"anyOf": [{"type": "string", "pattern": "^[a-z]+$"}, {"type": "null"}]},
+        "both": {"allOf": [number, even, {"minimum": 0}]},
+        "either": {"oneOf": [even, {"multipleOf": 3}]},
+        "odd": {"not": {"anyOf": [even, {"not": number}]}},
+        "tree": {"$ref": "#/$defs/tree"},
+        "code": {"pattern": r"\d{3}"},
+        "malformed": {"pattern": "(["},
+        "circular": {"anyOf": [{"$ref": "#/properties/circular"}]},
+        "tagged": {"patternProperties": {"^x-": number}, "additionalProperties": False},
+    }
+    tree = {"oneOf": [number, {"type": "array", "items": {"$ref": "#/$defs/tree"}}]}
+    cases = {
+        '{"optional": null, "both": 4, "either": 9, "odd": 3, "tree": [1, [[2]]], "code": "a123", "circular": 1}': [],
+        '{"optional": "abc", "either": 4, "tree": [], "code": 12}': [],
+        '{"optional": "aBc", "both": -1}': ["$.both: minimum", "$.both: multipleOf", "$.optional: anyOf"],
+        '{"optional": 1, "either": 6, "odd": 4}': ["$.either: oneOf", "$.odd: not", "$.optional: anyOf"],
+        '{"either": 5, "odd": "3", "tree": [1, [["leaf"]]]}': ["$.either: oneOf", "$.odd: not", "$.tree: oneOf"],
+        '{"code": "12", "malformed": "x"}': ["$.code: pattern", "$.malformed: unchecked pattern"],
+        '{"tagged": {"x-a": 1}}': ["$.tagged: unchecked patternProperties"],
+    }
+    assert violations_by_text(spark, {"$defs": {"tree": tree}, "properties": fields}, cases) == cases
+
+
+def test_equal_numbers_are_written_alike(spark):
+    cases = {
+        "[100, 1e2, 100.0, 1.0E+2, 10000e-2]": "[100,100,100,100,100]",
+        "[1e21, -1.5e-7, -0.00000015, 0e0]": f"[{10**21},-0.00000015,-0.00000015,0]",
+        r'{"1e2": "say \"1.0E21\"", "E": [true, 25e-1]}': r'{"1e2":"say \"1.0E21\"","E":[true,2.5]}',
+        "[1e2": None,
+    }
+    texts = table(spark, [(text,) for text in cases], "text string")
+    assert dict(texts.selectExpr("text", f"to_json({canonical_value('text')})").collect()) == cases
+
+
 def test_a_transcript_is_canonical_whatever_the_order_and_repeats_of_rows(spark, tools):
     booking = call("b", "a", "a", name="trip", arguments='{ "stops": [{"zip": 1.50, "city": "Åre"}], "seats": 2.0 }')
     rows = [
@@ -131,7 +172,7 @@ def test_a_transcript_is_canonical_whatever_the_order_and_repeats_of_rows(spark,
         {"role": "assistant", "content": "All set."},
     ]
     canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert tuple(row) == (1, 0, 0, canonical, 5, 2, 2, [])
+    assert tuple(row) == (1, 0, True, canonical, 5, 2, 2, [])
 
 
 def test_calls_are_ordered_level_by_level(spark, tools):
@@ -174,12 +215,43 @@ def test_faults_are_reported_and_nothing_is_dropped(spark, tools):
         assert len(json.loads(row.transcript)["messages"]) == row.n_messages == given
 
 
-def test_long_and_crowded_conversations_are_split(spark, tools):
-    rows = [(1, turn, "user", "long") for turn in range(12)] + [(2, 0, "user", str(number)) for number in range(200)]
-    parts = sorted(format_conversations(messages_of(spark, rows), tools, turns_per_part=5).collect())
-    assert [(row.part, row.n_messages) for row in parts if row.conv_id == 1] == [(0, 5), (1, 5), (2, 2)]
-    crowded = [row.n_messages for row in parts if row.conv_id == 2]
-    assert sum(crowded) == 200 and max(crowded) < 50
+def test_the_parts_of_any_conversation_add_up_to_its_plain_transcript(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows, expected = [], {1: [], None: [], 3: []}
+    for turn in range(900):
+        ids = [f"{turn}.{step}" for step in range(4)]
+        rows += [(1, turn, "assistant", "", list(map(call, ids))), *(result(1, turn, own) for own in ids)]
+        calls = [{"id": own, "name": "any", "arguments": {}, "depends_on": []} for own in ids]
+        expected[1].append({"role": "assistant", "content": "", "tool_calls": calls})
+        expected[1] += [{"role": "tool", "content": "done", "tool_call_id": own} for own in ids]
+    for conv_id, turn, text in [*((None, 0, f"{n:0300}") for n in range(500)), (3, 999, "Hi"), (3, 1000, "Bye")]:
+        rows += [(conv_id, turn, "user", text)] * (1_500 if conv_id == 3 else 2)
+        expected[conv_id].append({"role": "user", "content": text})
+
+    messages = messages_of(session, Random(1).sample(rows, len(rows)))
+    parts = format_conversations(messages, table(session, [("any", "{}")], TOOLS_DDL), part_bytes=50_000).collect()
+    for conv_id, whole in expected.items():
+        own = sorted((row for row in parts if row.conv_id == conv_id), key=lambda row: row.part)
+        assert [message for row in own for message in json.loads(row.transcript)["messages"]] == whole
+        assert [(row.part, row.is_last) for row in own] == [(part, part == len(own) - 1) for part in range(len(own))]
+        assert sum(row.n_messages for row in own) == len(whole) and (len(own) == 1) == (conv_id == 3)
+    assert all(len(row.transcript) < 51_000 and not row.problems for row in parts)
+
+
+def test_a_long_chain_of_calls_is_put_in_order(spark, tools):
+    chain = [call(str(step), *[str(step - 1)] * (step > 0)) for step in range(2_000)]
+    linked = link_tool_calls(messages_of(spark, [(1, 0, "assistant", "", chain[::-1])]), tools)
+    assert sorted(linked.select("step", "call_id").collect()) == [(step, str(step)) for step in range(2_000)]
+
+
+def test_the_query_writes_conversations_that_have_no_tool_columns(spark, sample_dir):
+    expected = {}
+    for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        expected.setdefault(row["conv_id"], []).append({"role": row["role"], "content": row["text"]})
+    transcripts = queries.tool_transcripts(spark, sample_dir).collect()
+    assert {row.conv_id: json.loads(row.transcript)["messages"] for row in transcripts} == expected != {}
+    assert all(row[-4:] == (len(expected[row.conv_id]), 0, 0, []) for row in transcripts)
 
 
 def test_an_empty_table_stays_empty(spark, tools):

@@ -3,39 +3,95 @@
 Both are columns of Spark's variant type, so every row may have its own schema. These keywords are checked, at any
 depth:
 
-* of any value: type, enum and const;
+* of any value: type, enum, const, allOf, anyOf, oneOf and not;
 * of numbers: minimum, maximum, exclusiveMinimum, exclusiveMaximum and multipleOf;
-* of strings: minLength and maxLength;
+* of strings: minLength, maxLength and pattern, which is read as a Java regular expression;
 * of arrays: items, minItems, maxItems and uniqueItems;
 * of objects: required, properties, additionalProperties, minProperties and maxProperties.
 
 A schema with a ``$ref`` to a named part of its own document, such as ``#/$defs/stop``, stands for that part, so
-schemas may be recursive. Other references, a reference's own ``$ref`` and all other keywords are ignored.
+schemas may be recursive. No value passes for lack of a check: any other reference, a reference's own ``$ref``, a
+malformed pattern and each of the ``UNCHECKED`` keywords is reported as ``unchecked`` wherever a value meets it.
 """
 
 from __future__ import annotations
 
-from wattledger.functions.sql import first_match
+from wattledger.functions.sql import array_of, first_match, literal
+from wattledger.functions.text import plain_decimal
 from wattledger.llm.common.expressions import let
 
+# The remaining keywords of JSON Schema that can make a value invalid.
+UNCHECKED = (
+    "$ref",
+    "$dynamicRef",
+    "if",
+    "prefixItems",
+    "additionalItems",
+    "unevaluatedItems",
+    "contains",
+    "patternProperties",
+    "propertyNames",
+    "unevaluatedProperties",
+    "dependencies",
+    "dependentRequired",
+    "dependentSchemas",
+)
+
+# When each keyword that offers alternatives is broken, given how many of them a value fits.
+_CHOICES = {"anyOf": "fitting = 0", "oneOf": "fitting != 1", "not": "fitting = 1"}
+_COMBINATOR = f'"(allOf|{"|".join(_CHOICES)})":'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-+0-9.E]++|[^-+0-9.E"]++'
+
 _FIELDS = "MAP<STRING, VARIANT>"
 _DECIMAL = "DECIMAL(38, 18)"
-_NODE = "STRUCT<path: STRING, value: VARIANT, schema: VARIANT>"
-_STATE = f"STRUCT<nodes: ARRAY<{_NODE}>, faults: ARRAY<STRING>>"
+# A branch is one alternative of one choice. What lies outside all choices has a null branch.
+_BRANCH = "STRUCT<choice: STRING, alternative: INT>"
+_NODE = f"STRUCT<path: STRING, value: VARIANT, schema: VARIANT, branch: {_BRANCH}, hops: INT>"
+_FAULT = f"STRUCT<text: STRING, branch: {_BRANCH}>"
+_CHOICE = f"STRUCT<id: STRING, keyword: STRING, alternatives: INT, fault: {_FAULT}>"
+_STATE = f"STRUCT<nodes: ARRAY<{_NODE}>, faults: ARRAY<{_FAULT}>, choices: ARRAY<{_CHOICE}>>"
+
+
+def canonical_value(text: str) -> str:
+    """JSON text as a variant in which equal numbers are written alike, such as 1e2 as 100. Null if it is not JSON."""
+    written_out = f"IF(token RLIKE '^[-0-9].*E', {let(plain_decimal('amount'), amount='double(token)')}, token)"
+    tokens = f"regexp_extract_all(to_json(as_given), {literal(_JSON_TOKEN)}, 0)"
+    rewritten = f"try_parse_json(array_join(transform({tokens}, token -> {written_out}), ''))"
+    has_exponent = f"{text} RLIKE '[0-9][eE]|[0-9.]{{38}}'"
+    return let(f"IF({has_exponent}, coalesce({rewritten}, as_given), as_given)", as_given=f"try_parse_json({text})")
 
 
 def violations(value: str, schema: str) -> str:
     """The sorted array of broken keywords, such as ``$.stops[1].name: type``. It is empty if either is null.
 
-    The value is walked level by level. It cannot be nested deeper than it has opening brackets.
+    The value is walked level by level. It cannot be nested deeper than it has opening brackets, and only a circular
+    schema combines more subschemas on one value than it has combinators. Each fault is noted under its branch. Choices
+    are then settled from the innermost outwards, and a broken one becomes a fault of the branch around it.
     """
     is_given = f"{value} IS NOT NULL AND {schema} IS NOT NULL"
-    root = f"filter(array(struct('$', {value}, {_resolved(schema, schema)})), root -> {is_given})"
-    levels = rf"sequence(0, nvl(regexp_count(to_json({value}), r'[{{\[]'), 0))"
-    below = f"flatten(transform(walk.nodes, node -> {_with_parts(_children(schema))}))"
-    faults = f"concat(walk.faults, flatten(transform(walk.nodes, node -> {_with_parts(_faults())})))"
-    step = f"(walk, level) -> IF(size(walk.nodes) = 0, walk, CAST(struct({below}, {faults}) AS {_STATE}))"
-    return f"aggregate({levels}, CAST(struct({root}, array()) AS {_STATE}), {step}, walk -> sort_array(walk.faults))"
+    root = f"filter(array(struct('$', {value}, {_resolved(schema, schema)}, NULL, 0)), root -> {is_given})"
+    levels = rf"sequence(1, (nvl(regexp_count(to_json({value}), r'[{{\[]'), 0) + 1) * (combinators + 1))"
+
+    def of_each_node(body: str) -> str:
+        return f"flatten(transform(walk.nodes, (node, place) -> {body}))"
+
+    combined = f"IF(node.hops < combinators, {_subschemas(schema)}, array())"
+    below = of_each_node(f"concat({_with_parts(_children(schema))}, {combined})")
+    faults = f"concat(walk.faults, {of_each_node(_with_parts(_faults()))})"
+    choices = f"IF(combinators = 0, walk.choices, concat(walk.choices, {of_each_node(_choices())}))"
+    step = f"(walk, level) -> IF(size(walk.nodes) = 0, walk, CAST(struct({below}, {faults}, {choices}) AS {_STATE}))"
+    walked = f"aggregate({levels}, CAST(struct({root}, array(), array()) AS {_STATE}), {step}, walk -> {_settled()})"
+    return let(walked, combinators=f"nvl(regexp_count(to_json({schema}), '{_COMBINATOR}'), 0)")
+
+
+def _settled() -> str:
+    """The faults that remain outside all branches once the choices are made."""
+    failed = "size(array_distinct(filter(faults, fault -> fault.branch.choice = choice.id).branch.alternative))"
+    rules = first_match((f"choice.keyword = '{keyword}'", is_broken) for keyword, is_broken in _CHOICES.items())
+    is_broken = let(rules, fitting=f"choice.alternatives - {failed}")
+    settle = f"(faults, choice) -> IF({is_broken}, concat(faults, array(choice.fault)), faults)"
+    faults = f"aggregate(reverse(walk.choices), walk.faults, {settle})"
+    return f"sort_array(array_distinct(filter({faults}, fault -> fault.branch IS NULL).text))"
 
 
 def _keyword(name: str, kind: str) -> str:
@@ -64,22 +120,56 @@ def _with_parts(body: str) -> str:
 
 def _children(document: str) -> str:
     """The fields and elements for which the node's schema has one of its own."""
-    of_field = f"nvl(try_element_at(declared, field.key), {_keyword('additionalProperties', 'VARIANT')})"
-    of_element = _keyword("items", "VARIANT")
-    field = f"CAST(struct(node.path || '.' || field.key, field.value, {_resolved(of_field, document)}) AS {_NODE})"
-    element = f"CAST(struct(node.path || '[' || at || ']', element, {_resolved(of_element, document)}) AS {_NODE})"
+
+    def child(path: str, value: str, schema: str) -> str:
+        return f"CAST(struct(node.path || {path}, {value}, {_resolved(schema, document)}, node.branch, 0) AS {_NODE})"
+
+    def for_the_rest(keyword: str, unless: str) -> str:
+        return f"IF({_keyword(unless, 'VARIANT')} IS NULL, {_keyword(keyword, 'VARIANT')}, NULL)"
+
+    of_field = f"nvl(try_element_at(declared, field.key), {for_the_rest('additionalProperties', 'patternProperties')})"
+    field = child("'.' || field.key", "field.value", of_field)
+    element = child("'[' || at || ']'", "element", for_the_rest("items", "prefixItems"))
     fields = f"transform(map_entries(fields), field -> {field})"
     children = f"coalesce({fields}, transform(elements, (element, at) -> {element}), array())"
     return let(f"filter({children}, child -> child.schema IS NOT NULL)", declared=_keyword("properties", _FIELDS))
 
 
+def _combinations() -> str:
+    """The node's combinators: each one's ``keyword``, a unique ``id`` and its ``schemas``."""
+    schemas = {keyword: _keyword(keyword, "ARRAY<VARIANT>") for keyword in ("allOf", *_CHOICES)}
+    schemas["not"] = f"IF({_keyword('not', 'VARIANT')} IS NULL, NULL, array({_keyword('not', 'VARIANT')}))"
+    listed = ", ".join(
+        f"struct('{keyword}' AS keyword, concat(level, '{keyword}', place) AS id, {given} AS schemas)"
+        for keyword, given in schemas.items()
+    )
+    return f"filter(array({listed}), combination -> combination.schemas IS NOT NULL)"
+
+
+def _subschemas(document: str) -> str:
+    """The node's own value once more under each schema that it combines."""
+    branch = f"IF(combination.keyword = 'allOf', node.branch, CAST(struct(combination.id, at) AS {_BRANCH}))"
+    schema = _resolved("subschema", document)
+    again = f"CAST(struct(node.path, node.value, {schema}, {branch}, node.hops + 1) AS {_NODE})"
+    each = f"transform(combination.schemas, (subschema, at) -> {again})"
+    return f"flatten(transform({_combinations()}, combination -> {each}))"
+
+
+def _choices() -> str:
+    fault = "struct(node.path || ': ' || one.keyword, node.branch)"
+    offered = f"filter({_combinations()}, one -> one.keyword != 'allOf')"
+    return f"transform({offered}, one -> CAST(struct(one.id, one.keyword, size(one.schemas), {fault}) AS {_CHOICE}))"
+
+
 def _faults() -> str:
-    """The keywords that the node itself breaks."""
+    """The keywords that the node itself breaks, and those that cannot be checked."""
     kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
     kind = first_match([(f"startswith(json, '{first}')", f"'{name}'") for first, name in kinds.items()], "'number'")
     is_integer = "nvl(number % 1 = 0, false) AND array_contains(allowed, 'integer')"
     remainder = f"try_mod(try_cast(json AS {_DECIMAL}), {_keyword('multipleOf', _DECIMAL)})"
     has_repeats = "size(array_distinct(transform(elements, element -> to_json(element)))) < size(elements)"
+    # Matching against a malformed pattern would fail the whole job.
+    compiles = "try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL"
     broken = {
         "not allowed": "to_json(node.schema) = 'false'",
         "type": f"NOT (array_contains(allowed, kind) OR {is_integer})",
@@ -90,22 +180,31 @@ def _faults() -> str:
         "exclusiveMinimum": f"number <= {_number('exclusiveMinimum')}",
         "exclusiveMaximum": f"number >= {_number('exclusiveMaximum')}",
         "multipleOf": f"kind = 'number' AND {remainder} != 0",
-        "minLength": f"characters < {_keyword('minLength', 'INT')}",
-        "maxLength": f"characters > {_keyword('maxLength', 'INT')}",
+        "minLength": f"length(characters) < {_keyword('minLength', 'INT')}",
+        "maxLength": f"length(characters) > {_keyword('maxLength', 'INT')}",
+        "pattern": f"IF(pattern IS NOT NULL AND {compiles}, NOT regexp_like(characters, pattern), false)",
         "minItems": f"array_size(elements) < {_keyword('minItems', 'INT')}",
         "maxItems": f"array_size(elements) > {_keyword('maxItems', 'INT')}",
         "uniqueItems": f"kind = 'array' AND {_keyword('uniqueItems', 'BOOLEAN')} <=> true AND {has_repeats}",
         "minProperties": f"array_size(map_keys(fields)) < {_keyword('minProperties', 'INT')}",
         "maxProperties": f"array_size(map_keys(fields)) > {_keyword('maxProperties', 'INT')}",
     }
-    own = ", ".join(f"IF({test}, node.path || ': {keyword}', NULL)" for keyword, test in broken.items())
+    own = ", ".join(f"IF({test}, ': {keyword}', NULL)" for keyword, test in broken.items())
     absent = f"filter({_keyword('required', 'ARRAY<STRING>')}, needed -> NOT array_contains(map_keys(fields), needed))"
-    missing = f"nvl(transform({absent}, needed -> node.path || '.' || needed || ': required'), array())"
+    missing = f"nvl(transform({absent}, needed -> '.' || needed || ': required'), array())"
+    unknown = f"nvl(array_intersect(map_keys(try_cast(node.schema AS {_FIELDS})), {array_of(UNCHECKED)}), array())"
+    unchecked = f"concat({unknown}, IF(pattern IS NULL OR {compiles}, array(), array('pattern')))"
+
+    def as_faults(texts: str, prefix: str, branch: str) -> str:
+        return f"transform({texts}, text -> CAST(struct(concat(node.path, '{prefix}', text), {branch}) AS {_FAULT}))"
+
+    certain = as_faults(f"concat(filter(array({own}), text -> text IS NOT NULL), {missing})", "", "node.branch")
     return let(
-        f"concat(filter(array({own}), fault -> fault IS NOT NULL), {missing})",
+        f"concat({certain}, {as_faults(unchecked, ': unchecked ', 'NULL')})",
         json="nvl(to_json(node.value), 'null')",
         kind=kind,
         number="IF(kind = 'number', try_cast(json AS DOUBLE), NULL)",
-        characters="IF(kind = 'string', length(try_cast(node.value AS STRING)), NULL)",
+        characters="IF(kind = 'string', try_cast(node.value AS STRING), NULL)",
+        pattern=f"IF(kind = 'string', {_keyword('pattern', 'STRING')}, NULL)",
         allowed=f"nvl({_keyword('type', 'ARRAY<STRING>')}, array({_keyword('type', 'STRING')}))",
     )

@@ -17,8 +17,10 @@ from wattledger.llm.neighbours import nearest_neighbours
 from wattledger.llm.quality import KEEP_FROM, train_quality
 from wattledger.llm.secret_scan import PATTERNS, RandomnessModel, find_secrets, labelled_strings
 from wattledger.llm.tables import CLASSIFIER_TEST_FOLD, read_table, tokenizer_file, training_labels
+from wattledger.llm.tool_calls import MESSAGES_DDL, TOOLS_DDL, format_conversations
 from wattledger.llm.toxicity import train_toxicity
 from wattledger.llm.url_rules import judge_urls
+from wattledger.sources.tables import has_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
@@ -101,6 +103,21 @@ def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def tool_transcripts(spark: SparkSession, location: str) -> DataFrame:
+    """Each conversation as canonical JSON, with its counts of messages, calls and linked results, and its problems.
+
+    Calls are those of the columns ``tool_calls`` and ``tool_call_id``, if the table has them. They are checked against
+    the location's table ``tools``; without it every tool is unknown.
+    """
+    messages, tools = (
+        spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{ddl}>>))") for ddl in (MESSAGES_DDL, TOOLS_DDL)
+    )
+    if has_table(spark, location, "tools"):
+        tools = read_table(spark, location, "tools")
+    messages = messages.unionByName(read_table(spark, location, "conversations"), allowMissingColumns=True)
+    return format_conversations(messages, tools)
+
+
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's quality under a classifier learned from four fifths of the labels."""
     documents = read_table(spark, location, "documents")

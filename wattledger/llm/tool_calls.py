@@ -5,56 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.sql import derive, summarize, union_all
+from wattledger.functions.sql import derive, running_total, summarize, union_all
 from wattledger.llm.common.expressions import let
-from wattledger.llm.common.workspace import broadcast_if_small, lasting
-from wattledger.llm.json_schema import violations
+from wattledger.llm.common.workspace import Workspace, lasting
+from wattledger.llm.json_schema import canonical_value, violations
 
-TURNS_PER_PART = 1_000
+# About a quarter of a million tokens.
+PART_BYTES = 2**20
 _CALL = "STRUCT<id: STRING, name: STRING, arguments: STRING, depends_on: ARRAY<STRING>>"
 MESSAGES_DDL = f"conv_id bigint, turn bigint, role string, text string, tool_calls ARRAY<{_CALL}>, tool_call_id string"
+TOOLS_DDL = "name string, parameters string"
 
 _MESSAGE = ["conv_id", "turn", "role", "message_key"]
+_ORDER = ["turn", "is_stray", "json"]
 _IS_RESULT = "role <=> 'tool'"
 _HAS_CALLS = "nvl(array_size(tool_calls), 0) > 0"
 _THIS_CALL = "struct(turn, message_key, step)"
 
 
-def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(messages: DataFrame, tools: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Each conversation's canonical JSON ``transcript``, ``n_messages``, ``n_calls``, ``n_linked`` and ``problems``.
 
-    See ``link_tool_calls`` for the inputs. Messages are ordered by turn; within a turn, stray results come last and
-    the rest is ordered by its JSON. Repeated rows count once.
+    See ``link_tool_calls`` for the inputs. Messages are ordered by turn, those without one first; within a turn, stray
+    results come last and the rest is ordered by its JSON. Repeated rows count once.
 
-    No row grows without bound. A conversation is cut into a new ``part`` every ``turns_per_part`` turns, messages
-    without a turn form the null part, and a part that still has over four times as many rows is dealt into
-    several ``shard``s. An ordinary conversation is part 0, shard 0.
+    No row grows without bound: a message belongs to ``part`` n if n times ``part_bytes`` of JSON precede it, and the
+    results of its calls stay with it. The messages of all parts, in their order, are the whole conversation. An
+    ordinary one is a single row, part 0, which ``is_last``.
     """
-    part = f"bigint(floor(turn / {turns_per_part}))"
-    sizes = summarize(
-        messages.selectExpr("conv_id AS crowded_id", f"{part} AS crowded_part"),
-        ["crowded_id", "crowded_part"],
-        shards=f"ceil(count(*) / {4 * turns_per_part})",
-    )
-    crowded = broadcast_if_small(lasting(sizes.where("shards > 1")))
-    entries = derive(_entries(messages, tools), part=part)
-    entries = entries.join(crowded, F.expr("conv_id <=> crowded_id AND part <=> crowded_part"), "left")
-    gathered = summarize(
-        derive(entries, shard="int(IF(shards IS NULL, 0, pmod(xxhash64(turn, json), shards)))"),
-        ["conv_id", "part", "shard"],
-        entries="sort_array(collect_set(struct(turn, is_stray, json, n_calls, n_linked, problems)))",
-    )
-    total = "aggregate(entries, 0L, (total, entry) -> total + {})".format
-    return gathered.selectExpr(
-        "conv_id",
-        "part",
-        "shard",
-        """'{"messages":[' || array_join(entries.json, ',') || ']}' AS transcript""",
-        f"{total('1 + entry.n_linked')} AS n_messages",
-        f"{total('entry.n_calls')} AS n_calls",
-        f"{total('entry.n_linked')} AS n_linked",
-        "flatten(entries.problems) AS problems",
-    )
+    with Workspace(messages.sparkSession) as workspace:
+        entries = workspace.keep(derive(_entries(messages, tools, workspace), bytes="bigint(octet_length(json))"))
+        gathered = summarize(
+            _in_parts(entries, part_bytes, workspace),
+            ["conv_id", "part"],
+            is_last="any(is_last)",
+            entries=f"sort_array(collect_set(struct({', '.join(_ORDER)}, n_calls, n_linked, problems)))",
+        )
+        total = "aggregate(entries, 0L, (total, entry) -> total + {})".format
+        transcripts = gathered.selectExpr(
+            "conv_id",
+            "part",
+            "is_last",
+            """'{"messages":[' || array_join(entries.json, ',') || ']}' AS transcript""",
+            f"{total('1 + entry.n_linked')} AS n_messages",
+            f"{total('entry.n_calls')} AS n_calls",
+            f"{total('entry.n_linked')} AS n_linked",
+            "flatten(entries.problems) AS problems",
+        )
+        return lasting(transcripts)
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -65,46 +63,86 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``parameters``; of several schemas for one name the greatest counts.
 
     A message's calls are put in topological order: first those that depend on none of the others, in their given
-    order, then those that depend only on these, and so on. Canonical JSON has sorted keys, no spaces and no
-    trailing zeros. Nothing is dropped for being faulty. The problems are:
+    order, then those that depend only on these, and so on. Canonical JSON has sorted keys, no spaces, and
+    one spelling for each number. Nothing is dropped for being faulty. The problems are:
 
     * ``cycle``: the call is part of a cycle, or waits for one. Such calls come last;
     * ``unknown dependency``: it depends on a call that neither its message nor an earlier turn makes;
-    * ``unknown tool``, ``invalid JSON`` (the arguments are then kept as a string), and each broken schema keyword;
+    * ``unknown tool``, ``invalid schema`` and ``invalid JSON``, in which case the arguments are kept as a string;
+    * each schema keyword that the arguments break, or that could not be checked;
     * ``no result``, which includes a null id, and ``repeated id``: only an id's first call gets its first result.
 
     Rows with a null ``conv_id`` form one conversation, and repeated rows count once.
     """
-    calls = _linked_calls(messages, tools, _ledger(messages))
-    columns = ["step", "id AS call_id", "name", "to_json(parsed) AS arguments", "result.text AS result", "problems"]
-    return calls.selectExpr(*_MESSAGE, *columns).distinct().drop("message_key")
+    with Workspace(messages.sparkSession) as workspace:
+        calls = _linked_calls(messages, tools, _ledger(messages), workspace)
+        call = ["step", "id AS call_id", "name", "to_json(parsed) AS arguments", "result.text AS result", "problems"]
+        return lasting(calls.selectExpr(*_MESSAGE, *call).distinct().drop("message_key"))
+
+
+def _in_parts(entries: DataFrame, part_bytes: int, workspace: Workspace) -> DataFrame:
+    """Add each stored entry's ``part``, and whether it ``is_last``.
+
+    Only conversations of more than a part need the bytes before each entry. They are sorted across tasks, by ranges,
+    and each range adds up its own entries after the total of the ranges before it.
+    """
+    sizes = summarize(entries, ["conv_id"], total="sum(bytes)").where(f"total > {part_bytes}")
+    long_ids, is_long = workspace.lookup(sizes.selectExpr("conv_id AS long_id")), F.expr("conv_id <=> long_id")
+    short = derive(entries.join(long_ids, is_long, "left_anti"), part="0L", is_last="true")
+    if long_ids.isEmpty():
+        return short
+
+    long = entries.join(long_ids, is_long, "left_semi").distinct().repartitionByRange("conv_id", *_ORDER)
+    ranged = workspace.keep(derive(long, range="spark_partition_id()"))
+    ranges = summarize(ranged, ["conv_id", "range"], bytes="sum(bytes)").selectExpr(
+        "conv_id AS long_id",
+        "range AS long_range",
+        f"{running_total('bytes', ['conv_id'], 'range')} - bytes AS earlier",
+        "sum(bytes) OVER (PARTITION BY conv_id) AS total",
+    )
+    placed = derive(
+        ranged.join(ranges, is_long & F.expr("range = long_range")),
+        end=f"earlier + {running_total('bytes', ['conv_id', 'range'], ', '.join([*_ORDER, 'problems']))}",
+    )
+    parted = derive(placed, part=f"(end - bytes) DIV {part_bytes}", is_last="end = total")
+    return short.unionByName(parted.select(*short.columns))
 
 
 def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, numbered in topological order. The message's text goes with the first."""
-    state = f"STRUCT<placed: ARRAY<{_CALL}>, waiting: ARRAY<{_CALL}>>"
     needs = "sort_array(array_distinct(filter(nvl(given.depends_on, array()), needed -> needed IS NOT NULL)))"
-    given = f"transform(tool_calls, given -> struct(given.id, given.name, given.arguments, {needs}))"
-    is_blocked = "nvl(arrays_overlap(one.depends_on, unplaced), false)"
-    ready, blocked = (f"filter(sorting.waiting, one -> {test})" for test in (f"NOT {is_blocked}", is_blocked))
-    advance = let(f"CAST(struct(concat(sorting.placed, {ready}), {blocked}) AS {state})", unplaced="sorting.waiting.id")
-    step = f"(sorting, unused) -> IF(size(sorting.waiting) = 0, sorting, {advance})"
-    ordered = messages.where(f"{_HAS_CALLS} AND NOT {_IS_RESULT}").selectExpr(
+    call = f"given.id AS id, given.name AS name, given.arguments AS arguments, {needs} AS depends_on"
+    ranked = f"struct(levels[at] IS NULL AS in_cycle, levels[at] AS level, at AS place, {call})"
+    ordered = let(f"sort_array(transform(tool_calls, (given, at) -> {ranked}))", levels=_levels())
+    calling = messages.where(f"{_HAS_CALLS} AND NOT {_IS_RESULT}").selectExpr(
         "conv_id",
         "turn",
         "role",
         "text",
         "xxhash64(to_json(struct(role, text, tool_calls))) AS message_key",
-        f"aggregate(tool_calls, CAST(struct(array(), {given}) AS {state}), {step}) AS sorted",
+        "tool_calls.id AS ids",
+        f"{ordered} AS calls",
     )
-    ordered = derive(ordered, calls="concat(sorted.placed, sorted.waiting)", placed="size(sorted.placed)")
-    return ordered.selectExpr("*", "posexplode(calls) AS (step, one)").selectExpr(
-        *_MESSAGE,
-        "IF(step = 0, text, NULL) AS text",
-        "step",
-        "one.*",
-        "step >= placed AS in_cycle",
-        "array_except(one.depends_on, calls.id) AS outside",
+    return calling.selectExpr("*", "posexplode(calls) AS (step, one)").selectExpr(
+        *_MESSAGE, "IF(step = 0, text, NULL) AS text", "step", "one.*", "array_except(one.depends_on, ids) AS outside"
+    )
+
+
+def _levels() -> str:
+    """For each of a message's calls, the longest chain of its other calls that it waits for; null if that is endless.
+
+    Dependencies are looked up once, as places, so that finding the next level is one pass over them.
+    """
+    places = "transform(nvl(given.depends_on, array()), needed -> int(array_position(ids, needed)) - 1)"
+    is_ready = "forall(waits[at], place -> found.levels[place] IS NOT NULL)"
+    raised = f"transform(found.levels, (known, at) -> IF(known IS NULL AND {is_ready}, level, known))"
+    state = "CAST(struct({}) AS STRUCT<levels: ARRAY<INT>, goes_on: BOOLEAN>)".format
+    advance = let(state("raised, array_max(raised) <=> level"), raised=raised)
+    step = f"(found, level) -> IF(found.goes_on, {advance}, found)"
+    return let(
+        f"aggregate(sequence(0, size(ids) - 1), {state('array_repeat(NULL, size(ids)), true')}, {step}).levels",
+        ids="tool_calls.id",
+        waits=f"transform(tool_calls, given -> filter({places}, place -> place >= 0))",
     )
 
 
@@ -124,24 +162,25 @@ def _look_up(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(ledger.hint("shuffle_hash"), F.expr("conv_id <=> ledger_conv_id AND id = ledger_id"), "left")
 
 
-def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame) -> DataFrame:
+def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame, workspace: Workspace) -> DataFrame:
     calls = derive(_calls(messages), call_key=f"struct(conv_id, {_THIS_CALL})")
     needed = _look_up(calls.selectExpr("call_key", "conv_id", "turn", "explode(outside) AS id"), ledger)
     unmet = needed.where("NOT nvl(first_call.turn < turn, false)").selectExpr("call_key", "true AS is_unmet").distinct()
-    unmet = broadcast_if_small(lasting(unmet))
-    schemas = broadcast_if_small(lasting(summarize(tools, ["name"], parameters="nvl(max(parameters), '{}')")))
+    unmet = workspace.lookup(unmet)
+    schemas = workspace.lookup(summarize(tools, ["name"], parameters="nvl(max(parameters), '{}')"))
 
     linked = derive(
         _look_up(calls, ledger).join(unmet, "call_key", "left").join(schemas, "name", "left"),
         is_repeat=f"nvl(first_call != {_THIS_CALL}, false)",
         result=f"IF(first_call = {_THIS_CALL}, first_result, NULL)",
-        valid="try_parse_json(arguments)",
-        schema="try_parse_json(parameters)",
+        valid=canonical_value("arguments"),
+        schema=canonical_value("parameters"),
     )
     tests = {
         "cycle": "in_cycle",
         "unknown dependency": "is_unmet",
         "unknown tool": "parameters IS NULL",
+        "invalid schema": "parameters IS NOT NULL AND schema IS NULL",
         "invalid JSON": "valid IS NULL",
         "no result": "result IS NULL AND NOT is_repeat",
         "repeated id": "is_repeat",
@@ -154,11 +193,11 @@ def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame) -> D
     )
 
 
-def _entries(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def _entries(messages: DataFrame, tools: DataFrame, workspace: Workspace) -> DataFrame:
     """The ``json`` of each message, followed by that of the results of its calls. Stray results stand alone."""
     ledger = _ledger(messages)
     calls = derive(
-        _linked_calls(messages, tools, ledger),
+        _linked_calls(messages, tools, ledger, workspace),
         request=_json(arguments="parsed", depends_on="depends_on", id="id", name="name"),
         response=f"IF(result IS NULL, NULL, {_result_json()})",
         problems="transform(problems, problem -> concat_ws(': ', id, problem))",
