@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
 from random import Random
 
 import pytest
@@ -61,6 +63,37 @@ def test_words_and_stems_are_learned_from_labels(spark):
     assert [score >= 0.5 for score in scores(spark, model, unseen)] == [True, True, True, False]
 
 
+def test_thousands_of_equally_certain_terms_of_any_length_are_all_learned(spark):
+    random = Random(5)
+    terms = ["呸", "z" * 80, *("".join(letters) + "q" for letters in product("bcdfghjkmnprst", repeat=3))][:2_500]
+    toxic = [terms[start::25] + words(random, 20) for start in range(25) for _ in range(14)]
+    texts = [" ".join(random.sample(text, len(text))) for text in toxic] + [prose(random, 60) for _ in range(1_000)]
+    labels = table(spark, enumerate([1] * len(toxic) + [0] * 1_000), "doc_id bigint, label int")
+    assert set(terms) <= train_toxicity(documents_of(spark, enumerate(texts)), labels).weights.keys()
+
+
+def test_scores_equal_trying_every_term_at_every_word(spark):
+    random, vocabulary = Random(6), "grob groan gro shut up not a grobe scum pond".split()
+    weights = {"gro*": 0.6, "grob": 0.9, "shut up": 1.0, "up": 0.7, "scum": 0.8}
+    model = ToxicityModel(weights, ["not a grob", "pond scum"])
+
+    def plain_score(text: list[str]) -> float:
+        def spans(entry: str) -> list[range]:
+            size, stem = len(entry.split()), entry.removesuffix("*")
+            phrases = enumerate(" ".join(text[start : start + size]) for start in range(len(text)))
+            matches = (start for start, found in phrases if (found[: len(stem)] if stem != entry else found) == stem)
+            return [range(start, start + size) for start in matches]
+
+        excused, heaviest = [set(span) for phrase in model.exceptions for span in spans(phrase)], {}
+        for term, weight in sorted(model.weights.items(), key=lambda item: item[1]):
+            heaviest |= {span.start: weight for span in spans(term) if not any(set(span) <= one for one in excused)}
+        density = sum(heaviest.values()) / math.sqrt(len(text))
+        return density / (density + model.midpoint)
+
+    texts = [random.choices(vocabulary, k=random.randint(1, 300)) for _ in range(60)]
+    assert scores(spark, model, list(map(" ".join, texts))) == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_without_labels_the_known_terms_are_the_lexicon(spark):
     model = train_toxicity(documents_of(spark, []), table(spark, [], "doc_id bigint, label int"))
     assert model.weights == dict.fromkeys(INSULTS, 1.0)

@@ -105,11 +105,10 @@ def train_toxicity(
     exceptions: Sequence[str] = EXCEPTIONS,
     max_documents: int = 20_000,
     max_bytes: int = 128 * 2**20,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn a lexicon from ``labels`` (``doc_id``, ``label``), on a sample of ``max_documents`` and ``max_bytes``.
 
-    The ``max_terms`` words and stems that go with toxic labels most clearly are candidates. One is kept if chance is
+    All words and stems that clearly go with toxic labels are candidates, however many or long. One is kept if chance is
     ruled out, or if it explains toxic documents that the stronger terms miss. Its weight is the share of its
     documents that are toxic. The ``known_terms`` are kept unless the labels contradict them, so without any labels
     they are the lexicon.
@@ -117,7 +116,7 @@ def train_toxicity(
     with Workspace(documents.sparkSession) as workspace:
         sample = spread(labelled_sample(documents, labels, workspace, max_documents, max_bytes), "draw")
         evidence = dict.fromkeys(known_terms, math.inf)
-        for term, strength in _candidates(sample, workspace, max_terms):
+        for term, strength in _candidates(sample, workspace):
             evidence.setdefault(term, strength)
         model = ToxicityModel(_choose_terms(sample, evidence, exceptions), exceptions)
 
@@ -127,8 +126,11 @@ def train_toxicity(
         return replace(model, midpoint=float(np.median(_MIDPOINTS[errors == errors.min()])))
 
 
-def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list[tuple[str, float]]:
-    """Words and stems that occur mostly in toxic documents, with the evidence for that, strongest first."""
+def _candidates(sample: DataFrame, workspace: Workspace) -> list[tuple[str, float]]:
+    """Words and stems that occur mostly in toxic documents, with the evidence for that, strongest first.
+
+    Each occurs several times in the sample, so the sample's bound is also theirs.
+    """
 
     def distinct_words(rows: pa.RecordBatch) -> dict:
         texts = [fold(text).split() for text in rows["text"].to_pylist()]
@@ -140,7 +142,7 @@ def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list
     originals = summarize(texts.where("label = 1"), ["label", "family"], words="max(words)")
     texts = originals.union(texts.where("label = 0"))
     toxic_share = texts.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-    words = texts.selectExpr("label", "explode(split(words, ' ')) AS term").where("length(term) BETWEEN 2 AND 64")
+    words = texts.selectExpr("label", "explode(split(words, ' ')) AS term").where("term != ''")
     words = workspace.keep(summarize(words, ["term"], toxic="sum(label)", clean="sum(1 - label)"))
 
     lengths = f"explode(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[-1]}))"
@@ -153,7 +155,7 @@ def _candidates(sample: DataFrame, workspace: Workspace, max_terms: int) -> list
     evidence += f" + IF(clean = 0, 0, clean * ln((1 - {observed}) / {literal(1 - toxic_share)}))"
     likely = terms.where(f"toxic >= {_MIN_TOXIC_DOCUMENTS} AND {observed} > {literal((1 + toxic_share) / 2)}")
     ranked = likely.selectExpr("term", f"{evidence} AS evidence").where(f"evidence >= {_CANDIDATE_EVIDENCE}")
-    return ranked.orderBy(F.desc("evidence"), F.length("term").desc(), "term").limit(max_terms).collect()
+    return ranked.orderBy(F.desc("evidence"), F.length("term").desc(), "term").collect()
 
 
 def _family(words: list[str]) -> int:
@@ -173,10 +175,10 @@ def _choose_terms(sample: DataFrame, evidence: Mapping[str, float], exceptions:
     matched = map_slices(sample.select("label", "text"), match_candidates, "label int, terms array<int>").toArrow()
     numbers, offsets = unnest(matched["terms"].combine_chunks())
     numbers, owners, toxic = numbers.to_numpy(), owners_of(offsets), matched["label"].to_numpy() == 1
+    by_term = np.split(owners[np.argsort(numbers)], np.bincount(numbers, minlength=len(terms)).cumsum())
 
     weights, explained = {}, np.zeros(len(toxic), bool)
-    for number, term in enumerate(terms):
-        holders = owners[numbers == number]
+    for term, holders in zip(terms, by_term):
         unexplained = toxic[holders[~explained[holders]]]
         is_known = evidence[term] == math.inf
         weight = (toxic[holders].sum() + 2 * is_known) / (len(holders) + 1 + is_known)
