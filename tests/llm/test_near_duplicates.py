@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents_of, in_order, odd_documents, prose, words
 from tests.tables import rows_of
 from wattledger.llm import near_duplicates
-from wattledger.llm.alignment import within_distance
+from wattledger.llm.alignment import foreign_words, within_distance
 from wattledger.llm.common import workspace
 from wattledger.llm.near_duplicates import Matching, drop_near_duplicates, find_near_duplicates
 from wattledger.llm.order_minhash import OrderMinHash, label_occurrences
@@ -29,14 +30,26 @@ def edit_distance(first, second) -> int:
     return row[-1]
 
 
+def is_similar(first: list[str], second: list[str]) -> bool:
+    longer = max(len(first), len(second))
+    return 5 * (Counter(first) & Counter(second)).total() >= 4 * longer >= 20 * edit_distance(first, second)
+
+
+def is_too_foreign(text: list[str], other: list[str]) -> bool:
+    shingles, marks = set(zip(*(other[shift:] for shift in range(5)))), ["x"] * len(text)
+    for start in range(len(text) - 4):
+        if tuple(text[start : start + 5]) in shingles:
+            marks[start : start + 5] = "....."
+    return 5 * sum(map(len, re.findall("x{12,}", "".join(marks)))) > len(text)
+
+
 def by_aligning_all_pairs(texts: list[str]) -> list[tuple[int, int]]:
-    split = [re.findall(r"\w+", text.lower()) for text in texts]
-    shingles = [[tuple(text[start : start + 5]) for start in range(len(text) - 4)] for text in split]
     classes = list(range(len(texts)))
-    for (one, first), (other, second) in combinations(enumerate(shingles), 2):
+    for (one, first), (other, second) in combinations(enumerate(re.findall(r"\w+", text.lower()) for text in texts), 2):
         low, high = sorted((classes[one], classes[other]))
-        longer = max(len(first), len(second))
-        if low != high and set(first) & set(second) and 5 * edit_distance(first, second) <= longer:
+        if low == high or is_too_foreign(first, second) or is_too_foreign(second, first):
+            continue
+        if is_similar(first, second):
             classes = [low if number == high else number for number in classes]
     return in_order(enumerate(classes))
 
@@ -79,7 +92,7 @@ def test_sketches_notice_order_and_repeats():
     sketch, shingles = OrderMinHash(tables=400), np.random.default_rng(0).integers(2**63, size=300).astype(np.uint64)
     own, same, backwards, doubled = sketch.buckets([shingles, shingles.copy(), shingles[::-1], np.tile(shingles, 2)])
     assert (own == same).all() and not (own == backwards).any()
-    assert (own == doubled).mean() == pytest.approx(1 / 8, abs=0.06)
+    assert (own == doubled).mean() == pytest.approx(0.5**sketch.picks, abs=0.06)
     assert len(set(label_occurrences(np.tile(shingles, 3)))) == 900
 
 
@@ -96,6 +109,33 @@ def test_no_link_is_lost_when_buckets_and_links_are_split(spark, monkeypatch, co
     assert rows_of(found) == by_aligning_all_pairs(corpus)
 
 
+def test_recall_of_copies_with_up_to_a_fifth_of_their_words_edited(spark):
+    random = Random(15)
+    originals = [words(random, random.randint(30, 200)) for _ in range(300)]
+    copies = [edited(random, text, round(len(text) * random.uniform(0, 0.4))) for text in originals]
+    classes = dict(find_near_duplicates(documents_of(spark, enumerate(map(" ".join, originals + copies)))).collect())
+    similar = {number for number, pair in enumerate(zip(originals, copies)) if is_similar(*pair)}
+    linked = {number for number in range(300) if classes[300 + number] == number}
+    assert linked <= similar and len(linked) >= 0.9 * len(similar) and 200 < len(similar) < 280
+    assert len(set(classes.values())) == 600 - len(linked)
+
+
+def test_evenly_spread_edits_and_scripts_without_spaces(spark):
+    random = Random(16)
+    text, signs = words(random, 1_000), [chr(random.randint(0x4E00, 0x4FFF)) for _ in range(2_000)]
+    changed = [word if place % 10 else "changed" for place, word in enumerate(text)]
+    texts = [*map(" ".join, (text, changed)), *map("".join, (signs, signs[:900] + signs[901:], signs[::-1]))]
+    classes = find_near_duplicates(documents_of(spark, enumerate(texts)))
+    assert rows_of(classes) == [(0, 0), (1, 0), (2, 2), (3, 2), (4, 4)]
+
+
+def test_only_long_passages_without_a_shared_shingle_are_foreign():
+    def foreign(*stretches: int) -> int:
+        return foreign_words(np.repeat(np.arange(len(stretches)) % 2 == 1, stretches), shingle_words=5)
+
+    assert (foreign(9), foreign(9, 15, 9), foreign(9, 16, 9), foreign(9, 12), foreign(0, 20)) == (0, 0, 12, 12, 24)
+
+
 def test_odd_rows(spark):
     text = prose(Random(12), 80)
     rows = odd_documents(text)

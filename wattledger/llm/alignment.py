@@ -6,10 +6,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from wattledger.llm.order_minhash import label_occurrences
+from wattledger.llm.order_minhash import OrderMinHash, label_occurrences
+
+# Scattered edits seldom leave so many words in a row without five intact ones.
+FOREIGN_PASSAGE_WORDS = 12
 
 _NARROW_BAND = 16
-_SHINGLES_PER_PRODUCT = 2**14
+_ELEMENTS_PER_PRODUCT = 2**14
 
 
 def allowed_edits(length: int | np.ndarray, similarity: float) -> int | np.ndarray:
@@ -17,20 +20,38 @@ def allowed_edits(length: int | np.ndarray, similarity: float) -> int | np.ndarr
     return np.floor(length * (1 - similarity) + 1e-9).astype(int)
 
 
-def link_similar(sequences: Sequence[np.ndarray], classes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """Pairs of classes that connect all classes with similar sequences: a spanning forest, not all similar pairs.
+def foreign_words(is_unshared: np.ndarray, shingle_words: int) -> int:
+    """How many words lie in passages of ``FOREIGN_PASSAGE_WORDS`` or more that no shared shingle touches."""
+    overhang = shingle_words - 1
+    bounds = np.flatnonzero(np.diff(np.pad(is_unshared, overhang, constant_values=True), prepend=False, append=False))
+    lengths = bounds[1::2] - bounds[::2] - overhang
+    return int(lengths[lengths >= FOREIGN_PASSAGE_WORDS].sum())
+
+
+def link_similar(
+    texts: Sequence[np.ndarray], classes: np.ndarray, similarity: float, sketch: OrderMinHash
+) -> Iterator[tuple[int, int]]:
+    """Pairs of classes that connect all classes with similar texts: a spanning forest, not all similar pairs.
 
-    Sequences are aligned only if they are not yet connected and share enough elements to be similar.
+    Texts are sequences of words. They are aligned only if they are not yet connected and share enough of them.
     """
+
+    def is_similar(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
+        shingles = sketch.shingles(first), sketch.shingles(second)
+        return all(
+            foreign_words(~np.isin(own, other), sketch.shingle_words) <= allowed_edits(len(text), similarity)
+            for text, own, other in zip((first, second), shingles, shingles[::-1])
+        ) and within_distance(first, second, limit)
+
     classes = classes.copy()
-    lengths = np.array([len(sequence) for sequence in sequences])
+    lengths = np.array([len(text) for text in texts])
     longer = np.maximum.outer(lengths, lengths)
     limits = allowed_edits(longer, similarity)
-    possible = np.triu(longer - _shared_counts(sequences) <= limits, 1)
+    possible = np.triu(longer - _shared_counts(texts) <= limits, 1)
     for first in np.flatnonzero(possible.any(axis=1)):
         for second in np.flatnonzero(possible[first] & (classes != classes[first])):
             low, high = sorted((int(classes[first]), int(classes[second])))
-            if low != high and within_distance(sequences[first], sequences[second], int(limits[first, second])):
+            if low != high and is_similar(texts[first], texts[second], int(limits[first, second])):
                 classes[classes == high] = low
                 yield high, low
 
@@ -92,8 +113,8 @@ def _shared_counts(sequences: Sequence[np.ndarray]) -> np.ndarray:
     is_shared = repeats[:-1] | repeats[1:]
     owners, numbers = owners[order][is_shared], np.cumsum(~repeats[:-1][is_shared]) - 1
     shared = np.zeros((len(sequences), len(sequences)))
-    for start in range(0, numbers.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
-        low, high = np.searchsorted(numbers, [start, start + _SHINGLES_PER_PRODUCT])
+    for start in range(0, numbers.max(initial=-1) + 1, _ELEMENTS_PER_PRODUCT):
+        low, high = np.searchsorted(numbers, [start, start + _ELEMENTS_PER_PRODUCT])
         holds = np.zeros((len(sequences), numbers[high - 1] - start + 1), np.float32)
         holds[owners[low:high], numbers[low:high] - start] = 1
         shared += holds @ holds.T

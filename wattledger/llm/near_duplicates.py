@@ -1,15 +1,17 @@
 """Grouping documents that are copies or near copies of each other.
 
-Two texts are linked if Order MinHash puts them in a common bucket and their sequences of word shingles have an edit
-similarity, 1 - distance / longer length, that reaches the threshold. A class is a connected component of the links.
+Two texts are linked if Order MinHash of their word shingles puts them in a common bucket, and their words have an edit
+similarity, 1 - distance / longer length, that reaches the threshold. A dozen or more words in a row that no shingle of
+the other text touches are foreign, whatever single words happen to match, and neither text may have a greater share of
+foreign words than the threshold leaves for edits. A class is a connected component of the links.
 
 No step lists the pairs of a bucket:
 
 1. Texts with the same words become one node.
-2. Each bucket is dealt into blocks of bounded size, and a task links each block by a spanning forest. Nearly all
-   buckets are one block. In a large group of near copies the blocks of different tables overlap and connect it.
-3. In buckets of several blocks, texts that share too few shingles with other classes are set aside. That is
-   exact, and it removes the texts that only have a passage in common.
+2. Each node is sent once, to the node that leads most of its buckets, in blocks of bounded size. A task links each
+   block by a spanning forest. That settles nearly all groups of near copies, however large.
+3. In crowded buckets that still hold several classes, texts with too many words that are foreign to all other classes
+   are set aside. That is exact, and it removes the texts that only have a passage in common.
 4. What is left outside a bucket's largest class meets every block of the bucket, so no link is lost.
 """
 
@@ -24,18 +26,21 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattledger.functions.sql import derive, literal, summarize
-from wattledger.llm.alignment import link_similar
-from wattledger.llm.common.arrays import columns_of, map_slices, nest, offsets_of
+from wattledger.functions.sql import derive, summarize
+from wattledger.llm.alignment import allowed_edits, foreign_words, link_similar
+from wattledger.llm.common.arrays import columns_of, map_slices, mix, nest, offsets_of, ranges
 from wattledger.llm.common.rows import ROW_KEY, ROW_KEY_DDL, having_key, keyed, lacking_key
 from wattledger.llm.common.workspace import Workspace, broadcast_if_small, lasting
-from wattledger.llm.order_minhash import OrderMinHash, label_occurrences, word_sequences
+from wattledger.llm.order_minhash import OrderMinHash, word_sequences
 from wattledger.operators.components import connected_components
 from wattledger.operators.partitioning import task_count
 
 # The least row of a class stays: the one with the smallest id, and one without an id only if none has one.
 _SENIORITY = "struct(doc_id IS NULL AS is_anonymous, id_key, text_key)"
+# A node joins the one that leads most of its buckets, and stays alone only if it leads them all.
+_PREFERENCE = "first = node, -votes, first"
 _LINKS_PER_TASK = 250_000
 _MAX_PRIVATE_HOLDERS = 64
 # The cluster and node of a mark for a shared shingle. No node is negative.
@@ -49,11 +54,11 @@ class Matching:
     similarity: float = 0.8
     sketch: OrderMinHash = OrderMinHash()
     block_texts: int = 128
-    block_shingles: int = 500_000
+    block_words: int = 500_000
 
     def blocks(self, members: str = "true") -> str:
         """An aggregate: the number of blocks for those of a bucket's texts that meet a condition."""
-        by_length = f"sum(IF({members}, length, 0)) / {self.block_shingles}"
+        by_length = f"sum(IF({members}, length, 0)) / {self.block_words}"
         return f"int(least(ceil(greatest(count_if({members}) / {self.block_texts}, {by_length})), count_if({members})))"
 
 
@@ -89,13 +94,13 @@ def _classify(documents: DataFrame, matching: Matching) -> DataFrame:
         nodes = workspace.keep(nodes.selectExpr("monotonically_increasing_id() AS node", "fingerprint", "first.*"))
         members = workspace.keep(_shared_buckets(nodes, matching, workspace))
 
-        own_block = "pmod(xxhash64(node, bucket), blocks)"
-        visits = summarize(members, ["node"], tiles=f"collect_list(xxhash64(bucket, {own_block}))")
-        visits = workspace.keep(visits.join(nodes.select("node", "senior.*"), "node"))
-        words = workspace.keep(_words(texts.join(broadcast_if_small(visits.select("node", *ROW_KEY)), ROW_KEY)))
-        stars = _components(_link_tiles(derive(visits, cluster="node"), words, matching), workspace)
+        ballots = summarize(members, ["node", "length", "first"], votes="sum(tables)")
+        favourites = summarize(ballots, ["node", "length"], favourite=f"min(struct({_PREFERENCE})).first")
+        favourites = workspace.keep(favourites.join(nodes.select("node", "senior.*"), "node"))
+        words = workspace.keep(_words(texts.join(broadcast_if_small(favourites.select("node", *ROW_KEY)), ROW_KEY)))
+        stars = _components(_link_tiles(_gatherings(favourites, matching, workspace), words, matching), workspace)
 
-        unsettled = _in_mixed_buckets(_with_cluster(members.where("blocks > 1"), stars), workspace)
+        unsettled = _in_mixed_buckets(_with_cluster(members.drop("first", "tables"), stars), workspace)
         if not unsettled.isEmpty():
             visits = _crossings(_with_enough_in_common(unsettled, words, matching, workspace), matching, workspace)
             stars = _components(stars.union(_link_tiles(visits, words, matching)), workspace)
@@ -107,12 +112,12 @@ def _classify(documents: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """For each row a 128-bit ``fingerprint`` of its words, its ``length`` in shingles and its ``buckets``."""
+    """For each row a 128-bit ``fingerprint`` of its words, its ``length`` in words and its ``buckets``."""
 
     def sketch_texts(rows: pa.RecordBatch) -> dict:
         sequences = word_sequences(rows["text"])
         shingles = [sketch.shingles(words) for words in sequences]
-        lengths = np.array([len(sequence) for sequence in shingles])
+        lengths = np.array([len(words) for words in sequences])
         contents = (words if len(words) else text.as_py().encode() for words, text in zip(sequences, rows["text"]))
         buckets = sketch.buckets([sequence for sequence in shingles if len(sequence)])
         return {
@@ -127,12 +132,15 @@ def _sketch(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
-    """The members of the buckets that have several. Of buckets with the very same members, one is enough."""
+    """The members of the buckets that have several, and the ``first`` of them.
+
+    Of buckets with the very same members, one stands for all their ``tables``.
+    """
     members = nodes.selectExpr("node", "length", "explode(buckets) AS bucket")
     signature = {"size": "count(*)", "first": "min(node)", "digest": "bit_xor(xxhash64(node))"}
     buckets = summarize(members, ["bucket"], **signature, blocks=matching.blocks())
-    different = summarize(buckets.where("size > 1"), [*signature, "blocks"], bucket="min(bucket)")
-    return members.join(workspace.lookup(different.select("bucket", "blocks")), "bucket")
+    different = summarize(buckets.where("size > 1"), [*signature, "blocks"], bucket="min(bucket)", tables="count(*)")
+    return members.join(workspace.lookup(different.select("bucket", "blocks", "first", "tables")), "bucket")
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -145,6 +153,16 @@ def _words(texts: DataFrame) -> DataFrame:
     return map_slices(texts.select("node", "text"), pack_words, "node bigint, words binary").distinct()
 
 
+def _gatherings(favourites: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
+    """The tiles in which each ``favourite`` meets the blocks of the nodes that chose it."""
+    followers = favourites.where("node != favourite")
+    crowds = workspace.keep(summarize(followers, ["favourite"], blocks=matching.blocks()))
+    seated = derive(followers.join(broadcast_if_small(crowds), "favourite"), block="int(pmod(xxhash64(node), blocks))")
+    hosts = crowds.selectExpr("favourite AS node", "favourite", "explode(sequence(0, blocks - 1)) AS block")
+    visits = seated.select(*hosts.columns).union(hosts)
+    return visits.selectExpr("node", "node AS cluster", "array(xxhash64(favourite, block)) AS tiles")
+
+
 def _link_tiles(visits: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
     """Send each node to its ``tiles``, and return links between the clusters that prove similar there."""
     sketch, similarity = matching.sketch, matching.similarity
@@ -155,8 +173,8 @@ def _link_tiles(visits: DataFrame, words: DataFrame, matching: Matching) -> Data
         for _, tile in groupby(rows, itemgetter(0)):
             _, clusters, texts = zip(*tile)
             if len(set(clusters)) > 1:
-                sequences = [sketch.shingles(np.frombuffer(text, np.uint32)) for text in texts]
-                links.extend(link_similar(sequences, np.array(clusters), similarity))
+                sequences = [mix(np.frombuffer(text, np.uint32).astype(np.uint64)) for text in texts]
+                links.extend(link_similar(sequences, np.array(clusters), similarity, sketch))
             if len(links) >= 10_000:
                 yield pa.record_batch(list(zip(*links)), ["child", "parent"])
                 links = []
@@ -187,36 +205,51 @@ def _in_mixed_buckets(members: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _with_enough_in_common(members: DataFrame, words: DataFrame, matching: Matching, workspace: Workspace) -> DataFrame:
-    """The members that may yet be similar to one of another cluster.
+    """The members, except those of crowded buckets that cannot be similar to any such member of another cluster.
 
-    Such a text has most of its shingles in common with the other, so few of them can be private to its own cluster.
-    Shingles are dealt into ranges of bounded size to be counted. One that a task finds in several clusters, or in
-    many texts, travels as a single mark, so a passage that every text holds weighs no more than any other.
+    A passage whose shingles are all private to a text's own cluster is foreign to every other text. Shingles are dealt
+    into ranges of bounded size to find the private ones. One that a task finds in several clusters, or in many places,
+    travels as a single mark, so a passage that every text holds weighs no more than any other.
     """
-    texts, sketch = members.select("node", "cluster", "length").distinct(), matching.sketch
-    ranges = texts.selectExpr("sum(length)").first()[0] // matching.block_shingles + 1
+    texts, sketch = members.where("blocks > 1").select("node", "cluster", "length").distinct(), matching.sketch
+    if (total_words := texts.selectExpr("sum(length)").first()[0]) is None:
+        return members
+    range_count, similarity = total_words // matching.block_words + 1, matching.similarity
 
     def deal_shingles(rows: pa.RecordBatch) -> dict:
         sequences = [sketch.shingles(np.frombuffer(text, np.uint32)) for text in rows["words"].to_pylist()]
-        holders = np.column_stack([rows["cluster"], rows["node"]]).repeat([len(one) for one in sequences], axis=0)
-        shingles = np.concatenate([label_occurrences(sequence) for sequence in sequences]).view(np.int64)
-        holdings = _mark_shared(np.column_stack([shingles, holders]))
-        holdings = holdings[np.argsort(holdings[:, 0] % ranges)]
-        numbers, starts = np.unique(holdings[:, 0] % ranges, return_index=True)
+        lengths = np.array([len(sequence) for sequence in sequences])
+        holders = np.column_stack([rows["cluster"], rows["node"]]).repeat(lengths, axis=0)
+        shingles, places = np.concatenate(sequences).view(np.int64), ranges(np.zeros_like(lengths), lengths)
+        holdings = _mark_shared(np.column_stack([shingles, holders, places]))
+        holdings = holdings[np.lexsort((holdings[:, 2], holdings[:, 0] % range_count))]
+        numbers, starts = np.unique(holdings[:, 0] % range_count, return_index=True)
         return {"range": numbers, "holdings": [part.tobytes() for part in np.split(holdings, starts[1:])]}
 
-    def count_private(rows: pa.Table) -> pa.Table:
-        holdings = _mark_shared(np.frombuffer(b"".join(rows["holdings"].to_pylist()), np.int64).reshape(-1, 3))
-        return pa.table(list(np.unique(holdings[:, 2], return_counts=True)), ["node", "private"])
+    def list_private(rows: pa.Table) -> pa.Table:
+        holdings = _mark_shared(np.frombuffer(b"".join(rows["holdings"].to_pylist()), np.int64).reshape(-1, 4))
+        holdings = holdings[holdings[:, 2] != _NOBODY]
+        holdings = holdings[np.argsort(holdings[:, 2])]
+        nodes, sizes = np.unique(holdings[:, 2], return_counts=True)
+        return pa.table([nodes, nest(holdings[:, 3].astype(np.int32), offsets_of(sizes))], ["node", "private"])
+
+    def judge(rows: pa.RecordBatch) -> dict:
+        verdicts = []
+        for length, private in zip(rows["length"].to_pylist(), rows["private"]):
+            is_private = np.zeros(max(length - sketch.shingle_words + 1, 1), bool)
+            is_private[private.values.to_numpy()] = True
+            verdicts.append(bool(foreign_words(is_private, sketch.shingle_words) > allowed_edits(length, similarity)))
+        return {"loner": rows["node"], "is_foreign": verdicts}
 
     dealt = map_slices(texts.join(words, "node"), deal_shingles, "range bigint, holdings binary")
-    counts = dealt.groupBy("range").applyInArrow(count_private, "node bigint, private bigint")
-    counted = members.join(workspace.lookup(summarize(counts, ["node"], private="sum(private)")), "node", "left")
-    return workspace.keep(counted.where(f"nvl(private, 0) <= length * {literal(1.0 - matching.similarity)} + 1e-6"))
+    private = dealt.groupBy("range").applyInArrow(list_private, "node bigint, private array<int>")
+    private = summarize(private, ["node"], private="flatten(collect_list(private))").join(texts, "node")
+    loners = map_slices(private, judge, "loner bigint, is_foreign boolean").where("is_foreign").select("loner")
+    return workspace.keep(members.join(workspace.lookup(loners), F.expr("node = loner AND blocks > 1"), "left_anti"))
 
 
 def _mark_shared(holdings: np.ndarray) -> np.ndarray:
-    """Of rows of shingle, cluster and node, keep those of private shingles, and one mark for each other shingle.
+    """Of rows of shingle, cluster, node and place, keep those of private shingles, and one mark for each other shingle.
 
     Taking a frequent shingle for shared only keeps texts in the search, so it loses no link.
     """
@@ -224,7 +257,7 @@ def _mark_shared(holdings: np.ndarray) -> np.ndarray:
     shingles, starts, sizes = np.unique(holdings[:, 0], return_index=True, return_counts=True)
     lowest, highest = (extreme.reduceat(holdings[:, 1], starts) for extreme in (np.minimum, np.maximum))
     is_shared = (lowest != highest) | (sizes > _MAX_PRIVATE_HOLDERS)
-    marks = np.column_stack([shingles[is_shared], np.full((is_shared.sum(), 2), _NOBODY)])
+    marks = np.column_stack([shingles[is_shared], np.full((is_shared.sum(), 3), _NOBODY)])
     return np.vstack([holdings[np.repeat(~is_shared, sizes)], marks])
 
 

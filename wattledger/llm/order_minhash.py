@@ -15,11 +15,16 @@ import pyarrow.compute as pc
 from wattledger.llm.common.arrays import HASH_BASE, hash_words, mix, split_words
 
 _NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# A character of a script that is written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 def word_sequences(texts: pa.Array) -> list[np.ndarray]:
-    """The hashes of each text's lower-cased words, which ASCII punctuation and white space separate."""
-    words, offsets = split_words(pc.utf8_lower(texts), _NOT_IN_WORDS)
+    """The hashes of each text's lower-cased words, which ASCII punctuation and white space separate.
+
+    In scripts without spaces, each character is a word.
+    """
+    words, offsets = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 "), _NOT_IN_WORDS)
     return np.split(hash_words(words), offsets[1:-1])
 
 
@@ -37,13 +42,14 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
 class OrderMinHash:
     """Each of the ``tables`` picks the ``picks`` smallest labelled shingles by its own hash, in their text order.
 
-    Long texts of edit similarity 0.8 share two thirds of their shingles or more, in order. With the defaults they
-    collide in a table with probability 0.29, and in none of the tables about twice in 10,000 times.
+    A changed word spoils five shingles, so scattered edits are the hardest to see through. With the defaults, long
+    texts that differ in a random tenth of their words collide in some table 9,995 times in 10,000. At 15% they do 97
+    times in 100, and at 20% 79 times. If the 20% are one block, they all but always do.
     """
 
     shingle_words: int = 5
-    picks: int = 3
-    tables: int = 24
+    picks: int = 2
+    tables: int = 40
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """The hash of each run of ``shingle_words`` words, from 32 bits of each. Fewer words are one shingle."""
