@@ -6,10 +6,12 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import table, with_clashing_columns
 from wattledger.llm.neighbours import Search, exact_neighbours, nearest_neighbours, recall
+from wattledger.llm.queries import embedding_neighbours
 from wattledger.llm.stable_hashing import HashFamily
 
 
@@ -35,7 +37,7 @@ def test_recall_scores_and_ties_on_vectors_of_unequal_length(spark):
     queries, search = vectors.where("vec_id % 20 = 0"), Search(rows_per_task=200, sample_queries=40)
 
     exact = exact_neighbours(vectors, queries, search)
-    assert sorted(map(tuple, exact.drop("score").collect())) == brute_force(matrix, 20)
+    assert sorted(map(tuple, exact.drop("score", "candidates").collect())) == brute_force(matrix, 20)
 
     found = nearest_neighbours(vectors, queries, search)
     assert recall(found, exact) >= 0.9
@@ -44,6 +46,8 @@ def test_recall_scores_and_ties_on_vectors_of_unequal_length(spark):
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
     products = [matrix[row.query_id].astype(float) @ matrix[row.vec_id] for row in rows]
     assert [row.score for row in rows] == pytest.approx(products, rel=1e-12)
+    assert {row.candidates for row in exact.collect()} == {1499}
+    assert all(20 <= row.candidates <= 1499 for row in rows) and np.mean([row.candidates for row in rows]) < 1400
 
 
 def test_probes_follow_the_distances_to_the_borders():
@@ -62,7 +66,24 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [(20, None), (40, []), (60, [0, 0]), (4, [9, None]), (5, [9, math.nan]), (6, [math.inf]), (None, [9])]
     vectors = vectors_of(spark, usable + unusable)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
-    assert sorted(found.collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -4.0)]
+    assert sorted(found.drop("candidates").collect()) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -4.0)]
+
+
+def test_over_long_vectors_are_scored_whole_without_widening_the_others(spark):
+    tail = [0.0] * 300_000 + [2.0]
+    rows = [(0, [0, 0, *tail]), (1, [1, 0, *tail]), *((number, [1, number / 4096]) for number in range(2, 4_000))]
+    vectors = vectors_of(spark, rows)
+    found = exact_neighbours(vectors, vectors.where("vec_id IN (0, 2048)"), Search(k=2)).drop("candidates")
+    nearest = [(2048, rank, number, 1 + number / 8192) for rank, number in ((1, 3_999), (2, 3_998))]
+    assert sorted(found.collect()) == [(0, 1, 1, 4.0), (0, 2, 2, 0.0), *nearest]
+
+
+def test_the_query_finds_the_neighbours_of_the_sample_embeddings(spark, sample_dir):
+    embeddings = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
+    assert embeddings["vec_id"].to_pylist() == list(range(len(embeddings)))
+    exact = {(query, other) for query, _, other in brute_force(np.array(embeddings["embedding"].to_pylist()), 20)}
+    found = {(row.query_id, row.vec_id) for row in embedding_neighbours(spark, sample_dir).collect()}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
 
 
 def test_empty_tables(spark):

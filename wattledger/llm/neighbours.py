@@ -1,29 +1,29 @@
 """Approximate nearest neighbours by inner product, through multiprobe hashing and exact reranking.
 
-Buckets are dealt over cells. Each vector goes to the cell of its bucket in every table, and each query to the cells of
-the buckets it probes. A task holds one bounded share of a cell and streams the queries past it.
+The vectors are dealt evenly into blocks, each vector once, and a task holds all hash tables of one block. The queries
+stream past it. What a query's probes find in the different tables is merged first, so no pair is scored twice, and a
+crowded bucket is spread over all tasks.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.sql import derive, summarize
-from wattledger.llm.common.arrays import columns_of, map_slices, nest, owners_of, ranges, unnest
-from wattledger.llm.common.workspace import Workspace, broadcast_if_small, lasting
+from wattledger.llm.common.arrays import owners_of, ranges, slices, unnest
+from wattledger.llm.common.workspace import Workspace, lasting
 from wattledger.llm.stable_hashing import HashFamily, lift
 
 _MAX_HASHES = 32
-_MIN_CELLS = 16
 # Every query becomes hundreds of probes, so few are handled at a time.
 _QUERY_BYTES = 2**17
 
@@ -40,17 +40,19 @@ class Search:
     probes: int = 64
     target_recall: float = 0.95
     sample_queries: int = 200
-    rows_per_task: int = 50_000
+    rows_per_task: int = 100_000
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
     """For each query, the ``k`` vectors of largest inner product that were found, other than those of its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact
-    ``score``; ties go to the smaller id. A query whose probes yield fewer than ``k`` vectors is compared with all.
+    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``, the exact
+    ``score`` and the number of ``candidates`` that were scored for the query; ties go to the smaller id. A query whose
+    probes yield fewer than ``k`` vectors is compared with all.
 
     Rows take no part if their id is null, or their vector is null, zero or has a component that is null or not
-    finite. Shorter vectors are padded with zeros. Rows that share an id count as one, with their best score.
+    finite. Shorter vectors are padded with zeros. One of over twice the mean size is hashed by its first components
+    and scored by all. Rows that share an id count as one, with their best score.
     """
     with Workspace(vectors.sparkSession) as workspace:
         index = _Index(workspace.keep(_usable(vectors)), workspace.keep(_usable(queries)), search, workspace)
@@ -89,9 +91,10 @@ class _Index:
         self.vectors, self.queries, self._search, self._workspace = vectors, queries, search, workspace
         length = "sqrt(aggregate(vector, 0D, (total, part) -> total + double(part) * part))"
         both = derive(vectors, length=length).unionByName(queries, allowMissingColumns=True)
-        self._count, self._radius, self._dimensions = both.selectExpr(
-            "count(length)", "max(length)", "max(size(vector))"
-        ).first()
+        self._count, self._radius, mean = both.selectExpr("count(length)", "max(length)", "avg(size(vector))").first()
+        # All rows are padded to this width, so a few far longer ones must not set it.
+        usual = both.where(f"size(vector) <= {2 * (mean or 0)}")
+        self._dimensions = usual.selectExpr("nvl(max(size(vector)), 1)").first()[0]
 
     def fit(self) -> HashFamily:
         """The family with the most hashes, and so the smallest buckets, that reaches the target recall on a sample."""
@@ -118,110 +121,84 @@ class _Index:
         return HashFamily(search.tables, hashes, width, search.probes)
 
     def rank(self, queries: DataFrame, family: HashFamily) -> DataFrame:
-        """The best ``k`` of all vectors in the buckets that each query probes."""
-        k, rows_per_task, dimensions = self._search.k, self._search.rows_per_task, self._dimensions
-        cells = max(_MIN_CELLS, 2 * self._count * family.tables // rows_per_task)
-        entries = self._entries(family, cells)
-        # A crowded cell, such as that of a vector with many copies, is split, and its queries visit every share.
-        sizes = summarize(entries, ["cell"], shares=f"ceil(count(*) / {rows_per_task})")
-        sizes = broadcast_if_small(self._workspace.keep(sizes))
-        stored = derive(entries.join(sizes, "cell"), share="pmod(xxhash64(id, vector), shares)", is_query="false")
-        asking = self._probes(queries, family, cells).join(sizes, "cell")
-        asking = derive(asking, share="explode(sequence(0, shares - 1))", is_query="true")
+        """The best ``k`` of all vectors in the buckets that each query probes, with their number."""
+        k, dimensions, radius = self._search.k, self._dimensions, self._radius
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil(self._count / self._search.rows_per_task), cores)
 
         def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, runs in groupby(_runs(batches), itemgetter(0)):
-                held, share = [], None
-                for _, is_query, rows in runs:
-                    if not is_query:
-                        held.append(rows)
-                    elif held:
-                        share = share or _Share(pa.concat_batches(held), dimensions)
-                        yield share.best(rows, k)
-
-        together = stored.unionByName(asking).drop("shares").repartition("cell", "share")
-        together = together.sortWithinPartitions("cell", "share", "is_query")
-        candidates = together.mapInArrow(rerank, "query_id bigint, vec_id bigint, score double")
-        merged = summarize(candidates.repartition("query_id"), ["query_id", "vec_id"], score="max(score)")
-        ranked = derive(merged, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
-
-    def _entries(self, family: HashFamily, cells: int) -> DataFrame:
-        """Each vector once per table, with its ``cell`` and its one bucket."""
-        dimensions, radius = self._dimensions, self._radius
-
-        def hash_vectors(rows: pa.RecordBatch) -> dict:
-            buckets = family.buckets(lift(_matrix(rows["vector"], dimensions), radius))
-            return {**columns_of(rows), "homes": nest(buckets.ravel(), np.arange(len(rows) + 1) * family.tables)}
-
-        hashed = map_slices(self.vectors, hash_vectors, f"{self.vectors.schema.toDDL()}, homes array<bigint>")
-        entries = hashed.selectExpr("id", "vector", "explode(homes) AS bucket")
-        return entries.selectExpr("id", "vector", f"pmod(bucket, {cells}) AS cell", "array(bucket) AS buckets")
-
-    def _probes(self, queries: DataFrame, family: HashFamily, cells: int) -> DataFrame:
-        """Each query once per ``cell`` that it visits, with the ``buckets`` to look in."""
-        dimensions = self._dimensions
-
-        def route_probes(rows: pa.RecordBatch) -> dict:
-            buckets = family.probe_sequences(lift(_matrix(rows["vector"], dimensions))).reshape(len(rows), -1)
-            visits = (np.arange(len(rows))[:, None] * cells + buckets % cells).ravel()
-            order = np.argsort(visits, kind="stable")
-            visits, starts = np.unique(visits[order], return_index=True)
-            probed = nest(buckets.ravel()[order], np.append(starts, len(order)))
-            return {**columns_of(rows.take(visits // cells)), "cell": visits % cells, "buckets": probed}
-
-        schema = f"{queries.schema.toDDL()}, cell bigint, buckets array<bigint>"
-        return map_slices(queries, route_probes, schema, _QUERY_BYTES)
-
-
-class _Share:
-    """The vectors that one task holds, in the order of their buckets."""
-
-    def __init__(self, rows: pa.RecordBatch, dimensions: int) -> None:
-        buckets = rows["buckets"].flatten().to_numpy()
+            held, block = [], None
+            for batch in batches:
+                if len(stored := batch.filter(pc.invert(batch["is_query"]))):
+                    held.append(stored)
+                for asking in slices(batch.filter(batch["is_query"]), _QUERY_BYTES) if held else ():
+                    block = block or _Block(pa.concat_batches(held), family, dimensions, radius)
+                    yield block.best(asking, k)
+
+        stored = derive(self.vectors, block=f"int(pmod(xxhash64(id, vector), {blocks}))", is_query="false")
+        asking = derive(queries, block=f"explode(sequence(0, {blocks - 1}))", is_query="true")
+        together = stored.unionByName(asking).repartitionById(blocks, "block").sortWithinPartitions("is_query")
+        found = together.mapInArrow(rerank, "query_id bigint, vec_id bigint, score double, scored bigint")
+        found = found.repartition("query_id")
+        merged = summarize(found, ["query_id", "vec_id"], score="max(score)", scored="sum(scored)")
+        ranked = derive(
+            merged,
+            rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)",
+            candidates="sum(scored) OVER (PARTITION BY query_id)",
+        )
+        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score", "candidates")
+
+
+class _Block:
+    """The vectors that one task holds, and their entries in all tables, in the order of the buckets."""
+
+    def __init__(self, rows: pa.RecordBatch, family: HashFamily, dimensions: int, radius: float) -> None:
+        self._family, self._ids = family, rows["id"].to_numpy()
+        self._vectors, self._tails = _matrix(rows["vector"], dimensions), _tails(rows["vector"], dimensions)
+        buckets = family.buckets(lift(self._vectors, radius)).ravel()
         order = np.argsort(buckets)
-        self._buckets, self._ids = buckets[order], rows["id"].to_numpy()[order]
-        self._vectors = _matrix(rows["vector"].take(order), dimensions)
+        self._buckets, self._rows = buckets[order], order // family.tables
         self._most_repeats = np.unique(self._ids, return_counts=True)[1].max()
 
     def best(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """Each query's ``k`` best ids in the buckets that it probes here, with their exact scores."""
-        probed, offsets = unnest(queries["buckets"])
-        starts, ends = (np.searchsorted(self._buckets, probed.to_numpy(), side) for side in ("left", "right"))
-        query_ids, found_ids, found_scores = queries["id"].to_numpy(), [], []
-        # So many rows are sure to hold k ids besides the query's own.
-        enough = (k + 1) * self._most_repeats
-        directions = _matrix(queries["vector"], self._vectors.shape[1])
-        for own, query, (low, high) in zip(query_ids, directions, pairwise(offsets)):
-            rows = ranges(starts[low:high], ends[low:high] - starts[low:high])
-            # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-            ids, scores = self._ids[rows], np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        """Each query's ``k`` best ids here, with their exact scores. Its first row tells how many were ``scored``."""
+        dimensions, query_ids, found = self._vectors.shape[1], queries["id"].to_numpy(), []
+        directions, tails = _matrix(queries["vector"], dimensions), _tails(queries["vector"], dimensions)
+        probed = self._family.probe_sequences(lift(directions)).reshape(len(queries), -1)
+        starts, ends = (np.searchsorted(self._buckets, probed, side) for side in ("left", "right"))
+        # So many rows are sure to hold k ids.
+        enough = k * self._most_repeats
+        for number, own in enumerate(query_ids):
+            is_candidate = np.zeros(len(self._ids), bool)
+            is_candidate[self._rows[ranges(starts[number], ends[number] - starts[number])]] = True
+            rows = np.flatnonzero(is_candidate)
+            rows = rows[self._ids[rows] != own]
+            ids, scores = self._ids[rows], self._scores(rows, directions[number], tails.get(number))
             if len(rows) > enough:
                 leading = scores >= np.partition(scores, -enough)[-enough]
                 ids, scores = ids[leading], scores[leading]
             order = np.lexsort((ids, -scores))[:enough]
-            order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
-            order = order[ids[order] != own][:k]
-            found_ids.append(ids[order])
-            found_scores.append(scores[order])
-        askers = np.repeat(query_ids, [len(ids) for ids in found_ids])
-        columns = [askers, np.concatenate(found_ids), np.concatenate(found_scores)]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            order = order[np.sort(np.unique(ids[order], return_index=True)[1])][:k]
+            found.append((np.full(len(order), own), ids[order], scores[order], (order == order[:1]) * len(rows)))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "scored"])
 
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
-    """Stretches of rows that belong to one share of a cell and are all vectors or all queries."""
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in ("cell", "share", "is_query")])
-        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for low, high in pairwise([0, *changes, len(batch)]):
-            cell, share, is_query = keys[low]
-            yield (cell, share), bool(is_query), batch.slice(low, high - low)
+    def _scores(self, rows: np.ndarray, query: np.ndarray, query_tail: np.ndarray | None) -> np.ndarray:
+        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        for row, tail in self._tails.items() if query_tail is not None else ():
+            scores[rows == row] += (tail[: len(query_tail)] * query_tail[: len(tail)]).sum()
+        return scores
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros."""
+    """The first components of vectors as rows of doubles, padded with zeros."""
     values, offsets = unnest(vectors)
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < np.diff(offsets)[:, None]] = values.to_numpy()
+    lengths, matrix = np.minimum(np.diff(offsets), dimensions), np.zeros((len(vectors), dimensions))
+    matrix[np.arange(dimensions) < lengths[:, None]] = values.to_numpy()[ranges(offsets[:-1], lengths)]
     return matrix
+
+
+def _tails(vectors: pa.ListArray, dimensions: int) -> dict[int, np.ndarray]:
+    """The further components of the few vectors that have any, by row."""
+    longer = np.flatnonzero(np.diff(vectors.offsets.to_numpy()) > dimensions)
+    return {row: vectors[row].values.to_numpy()[dimensions:].astype(float) for row in longer.tolist()}

@@ -17,7 +17,7 @@ def lift(vectors: np.ndarray, radius: float | None = None) -> np.ndarray:
     Indexed vectors are scaled by the ``radius`` of the longest. Queries, without a radius, each by its own length.
     """
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    scale = lengths if radius is None else radius
+    scale = np.where(lengths > 0, lengths, 1) if radius is None else radius
     return np.hstack([vectors / scale, np.sqrt(np.maximum(1 - (lengths / scale) ** 2, 0))])
 
 
