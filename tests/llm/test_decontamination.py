@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -46,7 +47,9 @@ def scanned(documents, items, window: int, slop: int) -> list[tuple]:
                 if all(word_at.get(at) == term for at, term in places):
                     hits.update(at for at, _ in places)
                     exact.add(item_id)
-                if all(term in map(word_at.get, range(at - slop, at + slop + 1)) for at, term in places):
+                shifts = range(-slop, slop + 1)
+                choices = [[at + shift for shift in shifts if word_at.get(at + shift) == term] for at, term in places]
+                if any(len(set(chosen)) == len(phrase) for chosen in product(*choices)):
                     near.add(item_id)
         listed = [sorted(map(str, found - {None})) for found in (exact, near - exact)]
         results.append((doc_id, len(words), sorted(hits), *listed))
@@ -88,6 +91,14 @@ def test_an_index_of_all_terms_gives_the_places_of_any_phrase(spark):
     assert found == [(7, 1, 0, 0), (7, 1, 3, 0), (7, 2, 1, 1), (8, 3, 2, 0)]
 
 
+def test_one_word_cannot_stand_for_several_terms(spark):
+    documents = documents_of(spark, enumerate(["no", "no no", "no, oh no no", "no no no"]))
+    found = find_contamination(documents, items_of(spark, [(7, "no no no")]), slop=2)
+    assert rows_of(found.select("doc_id", "item_ids", "near_item_ids")) == [
+        (0, [], []), (1, [], []), (2, [], ["7"]), (3, ["7"], [])
+    ]
+
+
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents_of(spark, [(1, "a b")]), items_of(spark, []))) == [(1, 2, [], [], [])]
     assert find_contamination(documents_of(spark, []), items_of(spark, [(1, PASSAGE)])).isEmpty()

@@ -59,9 +59,10 @@ class PositionalIndex:
         """Every occurrence of the ``phrases``, which have a unique ``phrase_id`` and an array of ``terms``.
 
         Each posting of a phrase's rarest term proposes a ``start``. The proposal stands if every other term lies
-        within ``slop`` positions of where the phrase puts it. ``displacement`` is the farthest that a term strays,
-        so 0 marks an exact occurrence. Terms are checked from rare to common, the earlier of equally rare ones
-        first, so the long posting lists meet only the few proposals that are left.
+        within ``slop`` positions of where the phrase puts it, with a word of its own for each repeat of a term.
+        ``displacement`` is the farthest that a term has to stray, so 0 marks an exact occurrence. Terms are checked
+        from rare to common, the earlier of equally rare ones first, so the long posting lists meet only the few
+        proposals that are left.
         """
         terms = workspace.keep(self._by_rarity(phrases, workspace))
         send = F.broadcast if is_small(terms) else lambda frame: frame
@@ -76,7 +77,7 @@ class PositionalIndex:
             candidates = workspace.keep(_intersect(expected, lists, slop))
             if step != _LATER_STEPS[-1] and is_small(remaining := candidates.select("id_key").distinct()):
                 postings = self.postings.join(F.broadcast(remaining), "id_key", "left_semi")
-        return candidates
+        return _with_own_words(candidates, terms, postings, slop, workspace) if slop else candidates
 
     def _by_rarity(self, phrases: DataFrame, workspace: Workspace) -> DataFrame:
         """The terms of each phrase, numbered from the rarest. A term that no document has comes first."""
@@ -86,6 +87,27 @@ class PositionalIndex:
         return derive(counted, rarity=rarity).drop("postings")
 
 
+def _with_own_words(
+    matches: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, workspace: Workspace
+) -> DataFrame:
+    """The matches in which every repeat of a term can have a posting of its own, with the displacement that takes.
+
+    If any assignment works, so does giving each repeat in turn the earliest posting in reach that is still free.
+    """
+    repeats = summarize(terms, ["phrase_id", "term"], offsets="sort_array(collect_list(offset))")
+    doubtful = workspace.keep(matches.where("displacement > 0").join(repeats.where("size(offsets) > 1"), "phrase_id"))
+    lists = postings.join(workspace.lookup(doubtful.select("id_key", "term").distinct()), ["id_key", "term"])
+    in_reach = f"explode(sequence(start + offsets[0] - {slop}, start + array_max(offsets) + {slop}))"
+    held = derive(doubtful, position=in_reach).join(lists, [*ROW_KEY, "term", "position"], "left_semi")
+    places = summarize(held, [*_CANDIDATE, "length", "offsets"], places="collect_set(position - start)")
+
+    earliest_free = "array_min(filter(places, place -> place > taken AND abs(place - wanted) <= reach))"
+    works = f"aggregate(offsets, {-slop - 1}, (taken, wanted) -> {earliest_free}) IS NOT NULL"
+    needs = derive(places, displacement=f"nvl(array_min(filter(sequence(0, {slop}), reach -> {works})), {slop + 1})")
+    claims = matches.unionByName(needs.select(*matches.columns))
+    return summarize(claims, [*_CANDIDATE, "length"], displacement="max(displacement)").where(f"displacement <= {slop}")
+
+
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The candidates whose expected terms all have a posting in reach. A null term, of a short phrase, expects none.
 
