@@ -8,6 +8,8 @@ from random import Random
 import corpus_pipeline
 from tests.llm.corpus import odd_documents, prose, table, with_clashing_columns
 from wattledger.llm.common.workspace import Workspace
+from wattledger.sources.files import SharedPath
+from wattledger.sources.scratch import scratch_root
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -44,10 +46,21 @@ def test_each_stage_changes_exactly_what_it_is_for(spark, tmp_path):
     assert all(len(row.packed_ids) == 4 * row.n_tokens > 0 for row in tokenized.values())
 
 
-def test_odd_rows_pass_through_every_stage(spark, tmp_path):
-    tokenized = corpus_pipeline.run(spark, write_tables(spark, tmp_path, odd_documents("one two"))).collect()
+def test_odd_rows_meet_every_stage_and_only_the_result_is_left_behind(spark, tmp_path):
+    random = Random(14)
+    item, junk = prose(random, 15), ["!! ".join(prose(random, 90).upper().split()) for _ in range(31)]
+    sound = {number: prose(random, 120) for number in range(60)}
+    odd = odd_documents(prose(random, 100)) + [(None, junk.pop()), *[(None, f"{prose(random, 90)} {item}")] * 2]
+    labels = [(number, int(not 60 <= number < 90)) for number in range(906)] + [(None, 0), (903, None)]
+    benchmark = [(1, item), (1, item), (2, None), (None, "")]
+    location = write_tables(spark, tmp_path, [*sound.items(), *enumerate(junk, start=60), *odd], labels, benchmark)
+
+    folders = set(SharedPath(spark, scratch_root(spark)).names())
+    tokenized = corpus_pipeline.run(spark, location).collect()
+    assert len(set(SharedPath(spark, scratch_root(spark)).names()) - folders) == 1
     assert sorted((row.doc_id, row.n_tokens > 0) for row in tokenized) == [
-        (900, False), (902, False), (903, True), (904, True), (905, True), (905, True)
+        *((number, True) for number in sound),
+        *[(900, False), (902, False), (903, True), (904, True), (905, True), (905, True)],
     ]
 
 

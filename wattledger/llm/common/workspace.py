@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 ARROW_BATCH_BYTES = 4 * 2**20
 _ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_results_owner: ContextVar[Workspace | None] = ContextVar("results_owner", default=None)
 
 
 class Workspace(Scratch):
@@ -43,8 +48,19 @@ class Workspace(Scratch):
 
 
 def lasting(frame: DataFrame) -> DataFrame:
-    """Store a result in a folder of its own, so that it outlives the workspace it was computed from."""
-    return Workspace(frame.sparkSession).keep(frame)
+    """Store a result so that it outlives the workspace it was computed from, by default in a folder of its own."""
+    return (_results_owner.get() or Workspace(frame.sparkSession)).keep(frame)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the results that operators stored within it. Copy what is to be kept."""
+    with Workspace(spark) as owner:
+        token = _results_owner.set(owner)
+        try:
+            yield
+        finally:
+            _results_owner.reset(token)
 
 
 def is_small(stored: DataFrame) -> bool:
