@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and the location of the ``labels`` and ``benchmark``
 tables. All but the last return the columns they were given. A null text counts as empty, rows with a null id pass
-through like any other, repeated rows end at deduplication, and an empty table stays empty.
+through like any other, repeated rows end at deduplication, and an empty table stays empty. Texts of any length are
+processed whole, and further columns pass through unchanged whatever their names. Only the result stays on disk.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py LOCATION OUTPUT
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import derive
 from wattledger.llm import bpe
-from wattledger.llm.common.workspace import Workspace, lasting
+from wattledger.llm.common.workspace import Workspace, passing_results
 from wattledger.llm.decontamination import drop_contaminated
 from wattledger.llm.near_duplicates import drop_near_duplicates
 from wattledger.llm.quality import drop_low_quality, train_quality
@@ -68,11 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the location's ``documents``. Each result is stored as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with Workspace(spark) as workspace:
-        for _, stage in earlier:
-            docs = workspace.keep(stage(spark, docs, sf_dir))
-        return lasting(last(spark, docs, sf_dir))
+    with Workspace(spark) as between_stages:
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            with passing_results(spark):
+                docs = (between_stages if number < len(STAGES) else Workspace(spark)).keep(stage(spark, docs, sf_dir))
+    return docs
 
 
 if __name__ == "__main__":

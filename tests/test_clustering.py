@@ -112,8 +112,9 @@ def forecasts(session, tmp_path_factory) -> Warehouse:
         forecast_line(plan, 3, "11.10 ", {APRIL: -5.0, MAY: -500.0}, vendor="Refunds"),
         forecast_line(plan, 4, None, {APRIL: 3.0, MAY: -3.0}, technology="Gas"),
     ]
+    monthly = dict.fromkeys((MARCH, APRIL, MAY, JUNE), 1.0)
     lines += [
-        forecast_line(lineage(f"run-{run}"), row, f"{row % 23}.{row}", dict.fromkeys((MARCH, APRIL, MAY, JUNE), 1.0), kind)
+        forecast_line(lineage(f"run-{run}"), row, f"{row % 23}.{row}", monthly, kind)
         for row in range(30)
         for kind in ("Wind", "Gas")
         for run in range(60)
