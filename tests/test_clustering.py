@@ -16,9 +16,11 @@ from wattledger import Warehouse, cli
 from wattledger.operators.selection import Selection
 from wattledger.plans.drilldown import LEVELS, Request, drill_down
 from wattledger.plans.forecast import LONG_TABLE, append_forecasts
+from wattledger.plans.maintenance import merge_small_parts
 from wattledger.plans.reprocess import reprocess_from
 from wattledger.sources import clustering
 from wattledger.sources.tables import read_table
+from wattledger.sources.warehouse import Table
 
 RUNS, ROWS_PER_RUN = 400, 500
 MARCH, APRIL, MAY, JUNE = date(2025, 3, 31), date(2025, 4, 30), date(2025, 5, 31), date(2025, 6, 30)
@@ -90,6 +92,17 @@ def test_replacing_one_run_of_a_large_load_rewrites_one_part(session, history):
     assert history.read().count() == (RUNS - 1) * ROWS_PER_RUN + 1
 
 
+def test_small_parts_are_merged_and_large_ones_left_alone(spark, history):
+    large, history = files_of(history), Table(spark, history.location)
+    for number in (901, 903, 902):
+        history.append(costs(spark, str(number), 10))
+    assert [merge_small_parts(history, small_bytes=20_000) for _ in range(2)] == [3, 0]
+    assert set(large) < set(files_of(history)) and history.version().added is None
+    assert rows_of(history.read().where("run_id > 'run-9'").groupBy("run_id").count()) == [
+        (f"run-{number}", 10) for number in (901, 902, 903)
+    ]
+
+
 def test_a_run_with_most_of_the_rows_is_spread_over_several_parts(session, tmp_path):
     table = Warehouse(session, str(tmp_path)).table("lines")
     table.append(costs(session, "IF(id % 4 = 0, id % 100, 7)", 40_000).withColumnRenamed("usd", "source_row"))

@@ -16,7 +16,7 @@ from tests.tables import Record, Run, forecast_line, lineage, rows_of, small_fac
 from wattledger import Warehouse
 from wattledger.queries import sql
 from wattledger.sources.tables import stream_table
-from wattledger.streaming import drain, forecast, lcoe, runs, snapshots
+from wattledger.streaming import batches, drain, forecast, lcoe, runs, snapshots
 
 
 def shuffled_parts(records: list[Record], count: int) -> list[list[Record]]:
@@ -82,6 +82,16 @@ def test_a_late_old_run_never_displaces_a_newer_one(spark, tmp_path):
     ]
 
 
+def test_a_stream_merges_the_small_parts_that_its_batches_leave(spark, tmp_path, monkeypatch):
+    raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
+    monkeypatch.setattr(batches, "BATCHES_PER_TIDYING", 3)
+    for project in "abcd":
+        write_table(raw, "raw_inputs", [lineage(f"run-{project}", project)])
+    drain(runs.maintain_latest_runs(stream_table(spark, str(raw), "raw_inputs", 1), warehouse))
+    result = warehouse.table(runs.RESULT_TABLE)
+    assert (result.read().count(), len(result.version().parts), result.version().batch) == (4, 2, "3")
+
+
 def test_landed_lines_are_stored_once_across_batches_and_stops(spark, sample_dir, tmp_path):
     raw, warehouse = tmp_path / "raw", Warehouse(spark, str(tmp_path / "warehouse"))
     lines = pq.read_table(Path(sample_dir, "landed_lines.parquet")).to_pylist()

@@ -16,6 +16,7 @@ from wattledger.operators.method import FROM_RATES, STANDARD
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.quality import MODEL_TABLES
 from wattledger.plans import drilldown, forecast, health, ingest, model, snapshots, views
+from wattledger.plans.maintenance import merge_small_parts
 from wattledger.plans.reforecast import refresh_reforecast_tables
 from wattledger.plans.reprocess import reprocess_runs
 from wattledger.queries.catalog import all_queries
@@ -142,8 +143,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small parts that many appends leave, and print the folders that are no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
     for name in args.tables or warehouse.table_names():
-        warehouse.table(name).compact()
-        print(*warehouse.table(name).unused_folders(), sep="\n")
+        table = warehouse.table(name)
+        if args.all:
+            table.compact()
+        else:
+            merge_small_parts(table)
+        print(*table.unused_folders(), sep="\n")
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -220,7 +225,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--run", help="a run id or label that must have reached the fact tables")
     options.add_argument("--raw", help="folder of the raw tables, if they are not in the warehouse")
 
-    add(compact, "warehouse").add_argument("--tables", nargs="+")
+    options = add(compact, "warehouse")
+    options.add_argument("--tables", nargs="+")
+    options.add_argument("--all", action="store_true", help="rewrite the large parts too, as one set of ranges")
 
     options = add(query, "source")
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")

@@ -15,7 +15,7 @@ from. The underscore keeps a plain read of the folder from mixing versions. Each
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -118,11 +118,16 @@ class Table:
 
     def replace_keys(self, keys: Selection, rows: DataFrame, batch: str | None = None) -> str:
         """Swap the stored rows of ``keys`` for ``rows``, which may be none. Only their parts are rewritten."""
-        return self._write(rows, replaced=keys, batch=batch)
+        touched = []
+        if parts := self.version().parts:
+            holders = keys.narrow(self._scan(parts, keys.column, f"{PART_NAME} AS part")).distinct()
+            touched = [row.part for row in keys.finish(holders).select("part").distinct().collect()]
+        return self._write(rows, touched, keys.drop(self._scan(touched)) if touched else None, batch)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as full parts. Streams that follow the table do not see them again."""
-        self._write(self.read(), start_over=True, is_news=False)
+    def compact(self, parts: Collection[str] | None = None) -> None:
+        """Cluster the rows of some or all parts anew. Streams that follow the table do not see them again."""
+        parts = self.version().parts if parts is None else parts
+        self._write(None, parts, self._scan(parts))
 
     def unused_folders(self) -> list[str]:
         """Parts that were replaced or never published, for a retention job to remove once streams have caught up."""
@@ -139,32 +144,30 @@ class Table:
 
     def _write(
         self,
-        rows: DataFrame,
-        start_over: bool = False,
-        replaced: Selection | None = None,
+        rows: DataFrame | None,
+        retired: Collection[str] = (),
+        carried_over: DataFrame | None = None,
         batch: str | None = None,
+        start_over: bool = False,
         unless_empty: bool = False,
-        is_news: bool = True,
     ) -> str | None:
+        """In one step, publish new ``rows`` and put those ``carried_over`` in place of the ``retired`` parts."""
         current = self.version()
         kept = Version() if start_over else current
-        columns = _widen(kept.columns, dict(rows.dtypes))
+        columns = kept.columns if rows is None else _widen(kept.columns, dict(rows.dtypes))
         load = f"{current.number + 1:08d}-{uuid4().hex[:8]}"
-        if not (written := self._save(rows, load)) and unless_empty:
+        written = [*self._save(rows, load), *self._save(carried_over, f"{load}-rest")]
+        if unless_empty and not written:
             return None
-
-        parts = {*kept.parts, *written}
-        if replaced is not None and kept.parts:
-            holders = replaced.narrow(self._scan(kept.parts, replaced.column, f"{PART_NAME} AS part")).distinct()
-            if touched := {row.part for row in replaced.finish(holders).select("part").distinct().collect()}:
-                parts = {*(parts - touched), *self._save(replaced.drop(self._scan(touched)), f"{load}-rest")}
-        added = load if is_news else None
-        version = Version(current.number + 1, columns, current.clustering, sorted(parts), added, batch or current.batch)
+        parts, added = sorted({*kept.parts, *written} - set(retired)), None if rows is None else load
+        version = Version(current.number + 1, columns, current.clustering, parts, added, batch or current.batch)
         self._marker(version.number).publish_text(json.dumps(asdict(version)))
         self._known = version
         return load
 
-    def _save(self, rows: DataFrame, load: str) -> list[str]:
+    def _save(self, rows: DataFrame | None, load: str) -> list[str]:
+        if rows is None:
+            return []
         declared, folder = self._known.clustering, f"{self.loads_folder}/load={load}"
         (Clustering(**declared) if declared else Clustering.by_run(rows.columns)).write(rows, folder)
         return [f"load={load}/{part}" for part in SharedPath(self.spark, folder).names(f"{PART}=*")]

@@ -8,22 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.operators.selection import Selection
+from wattledger.plans.maintenance import merge_small_parts
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import Feed
 from wattledger.sources.warehouse import Table
 
+BATCHES_PER_TIDYING = 25
 
-def merging_writer(feed: Feed, result: Table, merge: Callable[[DataFrame, str, Scratch], None]) -> DataStreamWriter:
+
+def merging_writer(
+    feed: Feed, result: Table, merge: Callable[[DataFrame, str, Scratch], None], *other_tables: Table
+) -> DataStreamWriter:
     """A writer that calls ``merge`` with each batch, its name and a scratch folder, and saves its progress.
 
     ``merge`` must write ``result`` last and under the batch's name. After a stop Spark delivers the unconfirmed
-    batch again; if the result already carries its name it is skipped, so nothing is counted twice.
+    batch again; if the result already carries its name it is skipped, so nothing is counted twice. Now and then the
+    small parts that batches leave in the result and in the job's ``other_tables`` are merged.
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if result.version().batch != str(batch_id) and (rows := feed.rows_of(batch)) is not None:
             with Scratch(rows.sparkSession) as scratch:
                 merge(rows, str(batch_id), scratch)
+        if (batch_id + 1) % BATCHES_PER_TIDYING == 0:
+            for table in (result, *other_tables):
+                merge_small_parts(table)
 
     return feed.stream.writeStream.foreachBatch(merge_once).option("checkpointLocation", f"{result.location}/_progress")
 

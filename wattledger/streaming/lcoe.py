@@ -41,4 +41,4 @@ def maintain_lcoe(
         raw = InputTables(warehouse.spark, raw_location, raw_inputs=received.read())
         result.replace_keys(runs, facility_lcoe(Portfolio(raw, only=runs), method), batch)
 
-    return merging_writer(raw_inputs.select(*_MODEL_COLUMNS), result, merge)
+    return merging_writer(raw_inputs.select(*_MODEL_COLUMNS), result, merge, received)

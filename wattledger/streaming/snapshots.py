@@ -53,4 +53,5 @@ def load_landed_lines(
         )
         result.replace_keys(files, derive(counts, over_limit=f"bad_records > {max_bad_records}"), batch)
 
-    return merging_writer(lines.select(*LINE, "line_text"), result, merge)
+    targets = map(warehouse.table, (table, quarantine_of(table)))
+    return merging_writer(lines.select(*LINE, "line_text"), result, merge, *targets)
