@@ -7,7 +7,15 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from wattledger.llm.common.word_tables import LEADING_WORDS, look_up
+from tests.llm.corpus import table
+from wattledger.llm.common.word_tables import LEADING_WORDS, frequent_words, look_up
+
+
+def test_a_frequent_long_word_is_broadcast_within_the_same_bound(spark):
+    url = "https://example.test/" + "x" * 70
+    rows = [(url, 9_000), ("the", 500), ("of", 300), ("rare", 2), ("y" * 5_000, 40)]
+    words = table(spark, rows, "word string, occurrences bigint")
+    assert frequent_words(words, limit=5)["word"].to_pylist() == [url, "the", "of"]
 
 
 @pytest.mark.parametrize("n_frequent", [0, 1, LEADING_WORDS, 2 * LEADING_WORDS])

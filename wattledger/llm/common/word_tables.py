@@ -12,27 +12,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import summarize
+from wattledger.functions.sql import derive, summarize
 
 FREQUENT_WORDS = 500_000
 # Each lookup goes through all the frequent words, so it should get several megabytes of text at a time.
 LOOKUP_BYTES = 8 * 2**20
-_MAX_WORD_BYTES = 32
+_SLOT_BYTES = 32
 # A hash table of this many words fits in the processor's cache.
 LEADING_WORDS = 8_000
 
 
 def frequent_words(table: DataFrame, limit: int) -> dict[str, pa.Array]:
-    """The columns of at most ``limit`` rows of a stored word table: short words with the most ``occurrences``."""
-    short = table.where(f"octet_length(word) <= {_MAX_WORD_BYTES}")
-    # Eight levels per doubling keep the histogram under about 500 rows for a corpus of any size.
-    levels = short.selectExpr("int(8 * log2(occurrences)) AS level", "occurrences")
-    histogram = summarize(levels, ["level"], words="count(*)", fewest="min(occurrences)").collect()
+    """The columns of those rows of a stored word table that have the most ``occurrences`` for their size.
+
+    They fill at most ``limit`` slots. An ordinary word takes one, and a long one, such as a URL, several.
+    """
+    slots = f"greatest(ceil(octet_length(word) / {_SLOT_BYTES}), 1)"
+    # Eight levels per doubling keep the histogram under about 700 rows for a corpus of any size.
+    graded = derive(table, level=f"floor(8 * log2(occurrences / {slots}))")
     chosen, room = "false", limit
-    for level in sorted(histogram, reverse=True):
-        if (room := room - level.words) >= 0:
-            chosen = f"occurrences >= {level.fewest}"
-    rows = short.where(chosen).toArrow().sort_by([("occurrences", "descending")])
+    for level, taken in sorted(summarize(graded, ["level"], slots=f"sum({slots})").collect(), reverse=True):
+        if (room := room - taken) >= 0:
+            chosen = f"level >= {level}"
+    rows = graded.where(chosen).drop("level").toArrow().sort_by([("occurrences", "descending")])
     return {name: rows[name].combine_chunks() for name in rows.column_names if name != "occurrences"}
 
 
