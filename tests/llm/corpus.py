@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,10 @@ def documents_of(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return with_clashing_columns(table(spark, rows, "doc_id bigint, text string").repartition(3))
 
 
+def sample_documents(folder: str) -> list[Document]:
+    return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
+
+
 def words(random: Random, count: int) -> list[str]:
     return ["".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count)]
 

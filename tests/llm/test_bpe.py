@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import struct
+from hashlib import sha256
 from random import Random
 
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents_of, in_order, odd_documents, prose, table
+from tests.llm.corpus import documents_of, in_order, odd_documents, prose, sample_documents, table
 from tests.tables import rows_of
 from wattledger.llm import bpe
-from wattledger.llm.queries import WORD_TOKENIZER
+from wattledger.llm.queries import WORD_TOKENIZER, token_round_trip
 from wattledger.llm.tables import tokenizer_file
 
 AWKWARD = (
@@ -37,6 +38,15 @@ def test_results_equal_the_tokenizer_however_many_words_are_broadcast(spark, max
     assert rows_of(bpe.decode(encoded, file)) == in_order((doc_id, *rest) for doc_id, _, *rest in expected)
 
 
+def test_the_query_gives_the_digests_of_the_tokenizer(spark, sample_dir):
+    tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER))), []
+    for doc_id, text in sample_documents(sample_dir):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        contents = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
+        expected.append((doc_id, len(ids), *(sha256(content).hexdigest() for content in contents)))
+    assert rows_of(token_round_trip(spark, sample_dir)) == in_order(expected)
+
+
 def test_decoding_skips_unknown_ids(spark):
     rows = [(1, None, "old"), (2, [], "old"), (3, [0, None, -1, 10**6, 1], "old")]
     encoded = table(spark, rows, "piece int, ids array<int>, decoded string")

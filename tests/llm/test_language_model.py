@@ -13,7 +13,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.llm.corpus import documents_of, odd_documents
-from wattledger.llm import queries, sql
+from wattledger.llm import language_model, queries, sql
 from wattledger.llm.language_model import score_documents
 from wattledger.llm.lattice import END, Lattice, Trie, UnigramModel
 
@@ -63,6 +63,26 @@ def test_scores_add_up_all_segmentations_of_every_word(spark, max_frequent_words
     assert actual == [pytest.approx(row) for row in sorted(expected, key=repr)]
 
 
+def test_adapted_scores_equal_plain_expectation_maximization(spark):
+    random, prior = Random(3), np.exp(MODEL.log_probabilities)
+    texts = [random.choices(["abab", "bb", "aba", "éa"], [1, 9, 2, 1], k=random.randint(1, 900)) for _ in range(12)]
+    training, chances = texts[:8], prior
+    ways = {word: list(segmentations(f" {word}".encode())) for text in texts for word in set(text)}
+    for _ in range(2):
+        uses = language_model._PRIOR_PIECES * prior
+        uses[END] += len(training)
+        for word, count in Counter(word for text in training for word in text).items():
+            shares = [chances[pieces].prod() for pieces in ways[word]]
+            for pieces, share in zip(ways[word], shares):
+                np.add.at(uses, pieces, count * share / sum(shares))
+        chances = uses / uses.sum()
+
+    scores = {word: math.log10(sum(chances[pieces].prod() for pieces in ways[word])) for word in ways}
+    found = score_documents(documents_of(spark, enumerate(map(" ".join, texts))), MODEL, "doc_id >= 8").collect()
+    expected = [math.log10(chances[END]) + sum(map(scores.get, text)) for text in texts]
+    assert [row.score for row in sorted(found)] == pytest.approx(expected)
+
+
 def test_training_helps_like_texts_and_never_sees_held_out_ones(spark):
     rows = [(1, "bb bbb " * 5000), (2, "bbbb"), (4, "zzzz"), (6, "zzzz " * 5000), *odd_documents("ab")]
     held_out = "doc_id % 2 = 0"

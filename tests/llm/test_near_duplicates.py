@@ -12,13 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents_of, in_order, odd_documents, prose, words
+from tests.llm.corpus import documents_of, in_order, odd_documents, prose, sample_documents, words
 from tests.tables import rows_of
 from wattledger.llm import near_duplicates
 from wattledger.llm.alignment import foreign_words, within_distance
 from wattledger.llm.common import workspace
 from wattledger.llm.near_duplicates import Matching, drop_near_duplicates, find_near_duplicates
 from wattledger.llm.order_minhash import OrderMinHash, label_occurrences
+from wattledger.llm.queries import near_duplicate_classes
 
 
 def edit_distance(first, second) -> int:
@@ -120,6 +121,16 @@ def test_recall_of_copies_with_up_to_a_fifth_of_their_words_edited(spark):
     assert len(set(classes.values())) == 600 - len(linked)
 
 
+def test_the_query_groups_the_sample_documents_as_aligning_all_pairs_does(spark, sample_dir):
+    texts = {doc_id: re.findall(r"[^\W_]+", (text or "").lower()) for doc_id, text in sample_documents(sample_dir)}
+    classes = dict(near_duplicate_classes(spark, sample_dir).collect())
+    pairs = [(one, other) for one, other in combinations(texts, 2) if texts[one] and texts[other]]
+    alike = [(one, other) for one, other in pairs if 0.8 <= len(texts[one]) / len(texts[other]) <= 1.25]
+    similar = [(one, other) for one, other in alike if is_similar(texts[one], texts[other])]
+    assert sum(classes[one] == classes[other] for one, other in similar) >= 0.9 * len(similar) > 0
+    assert {doc_id for doc_id in texts if classes[doc_id] != doc_id} <= {doc_id for pair in similar for doc_id in pair}
+
+
 def test_evenly_spread_edits_and_scripts_without_spaces(spark):
     random = Random(16)
     text, signs = words(random, 1_000), [chr(random.randint(0x4E00, 0x4FFF)) for _ in range(2_000)]

@@ -55,6 +55,24 @@ def test_a_text_is_encoded_alike_alone_and_among_others():
     assert np.array_equal(together, np.vstack([encode_passages(pa.array([text], pa.string()))[0] for text in texts]))
 
 
+def test_scores_equal_the_network_applied_passage_by_passage(spark, model):
+    net, random = model.network, Random(11)
+
+    def sigmoid(value):
+        return 1 / (1 + np.exp(-value))
+
+    def plain_score(text: str) -> float:
+        features, _ = encode_passages(pa.array([text]))
+        encoded = [np.tanh((passage - model.centre) @ net.encoder + net.encoder_bias) for passage in features]
+        weights = [np.exp((np.tanh(one @ net.content) * sigmoid(one @ net.gate)) @ net.readout) for one in encoded]
+        return sigmoid(np.average(encoded, axis=0, weights=weights) @ net.classifier + net.classifier_bias[0])
+
+    texts = ["", JUNK, *(eight_passages(random, place)[: random.randint(9, 4_000)] for place in range(12))]
+    documents = documents_of(spark, enumerate(texts))
+    found = dict(documents.select("text", model.score(documents["text"])).collect())
+    assert found == pytest.approx({text: plain_score(text) for text in texts}, abs=1e-8)
+
+
 def test_attention_finds_the_one_passage_that_spoils_a_document(spark, model):
     random = Random(10)
     documents = documents_of(spark, [(place, eight_passages(random, place)) for place in range(10)])
