@@ -16,7 +16,7 @@ malformed pattern and each of the ``UNCHECKED`` keywords is reported as ``unchec
 
 from __future__ import annotations
 
-from wattledger.functions.sql import array_of, first_match, literal
+from wattledger.functions.sql import first_match, is_in, literal
 from wattledger.functions.text import plain_decimal
 from wattledger.llm.common.expressions import let
 
@@ -61,27 +61,32 @@ def canonical_value(text: str) -> str:
     return let(f"IF({has_exponent}, coalesce({rewritten}, as_given), as_given)", as_given=f"try_parse_json({text})")
 
 
-def violations(value: str, schema: str) -> str:
+def combinator_count(schema: str) -> str:
+    """How often a schema combines others."""
+    return f"regexp_count(to_json({schema}), '{_COMBINATOR}')"
+
+
+def violations(value: str, schema: str, combinators: str | None = None) -> str:
     """The sorted array of broken keywords, such as ``$.stops[1].name: type``. It is empty if either is null.
 
     The value is walked level by level. It cannot be nested deeper than it has opening brackets, and only a circular
-    schema combines more subschemas on one value than it has combinators. Each fault is noted under its branch. Choices
-    are then settled from the innermost outwards, and a broken one becomes a fault of the branch around it.
+    schema combines more subschemas on one value than its ``combinator_count``, which may be given if it is known. Each
+    fault is noted under its branch. Choices are then settled from the innermost outwards, and a broken one becomes a
+    fault of the branch around it.
     """
     is_given = f"{value} IS NOT NULL AND {schema} IS NOT NULL"
     root = f"filter(array(struct('$', {value}, {_resolved(schema, schema)}, NULL, 0)), root -> {is_given})"
     levels = rf"sequence(1, (nvl(regexp_count(to_json({value}), r'[{{\[]'), 0) + 1) * (combinators + 1))"
-
-    def of_each_node(body: str) -> str:
-        return f"flatten(transform(walk.nodes, (node, place) -> {body}))"
-
     combined = f"IF(node.hops < combinators, {_subschemas(schema)}, array())"
-    below = of_each_node(f"concat({_with_parts(_children(schema))}, {combined})")
-    faults = f"concat(walk.faults, {of_each_node(_with_parts(_faults()))})"
-    choices = f"IF(combinators = 0, walk.choices, concat(walk.choices, {of_each_node(_choices())}))"
-    step = f"(walk, level) -> IF(size(walk.nodes) = 0, walk, CAST(struct({below}, {faults}, {choices}) AS {_STATE}))"
+    children = f"IF(fields IS NULL AND elements IS NULL, array(), {_children(schema)})"
+    visit = _with_parts(f"struct(concat({children}, {combined}) AS below, {_faults()} AS faults)")
+    offered = f"flatten(transform(walk.nodes, (node, place) -> {_choices()}))"
+    choices = f"IF(combinators = 0, walk.choices, concat(walk.choices, {offered}))"
+    state = f"struct(flatten(visits.below), concat(walk.faults, flatten(visits.faults)), {choices})"
+    advance = let(f"CAST({state} AS {_STATE})", visits=f"transform(walk.nodes, (node, place) -> {visit})")
+    step = f"(walk, level) -> IF(size(walk.nodes) = 0, walk, {advance})"
     walked = f"aggregate({levels}, CAST(struct({root}, array(), array()) AS {_STATE}), {step}, walk -> {_settled()})"
-    return let(walked, combinators=f"nvl(regexp_count(to_json({schema}), '{_COMBINATOR}'), 0)")
+    return let(walked, combinators=f"coalesce({combinators or combinator_count(schema)}, 0)")
 
 
 def _settled() -> str:
@@ -114,8 +119,15 @@ def _resolved(schema: str, document: str) -> str:
 
 
 def _with_parts(body: str) -> str:
-    """Name the node's ``fields`` and ``elements``, which are null unless it is an object or an array."""
-    return let(body, fields=f"try_cast(node.value AS {_FIELDS})", elements="try_cast(node.value AS ARRAY<VARIANT>)")
+    """Name the value's ``json`` and ``kind``, and its ``fields`` and ``elements`` if it is an object or an array."""
+    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    return let(
+        body,
+        json="coalesce(to_json(node.value), 'null')",
+        kind=first_match([(f"startswith(json, '{first}')", f"'{name}'") for first, name in kinds.items()], "'number'"),
+        fields=f"IF(kind = 'object', try_cast(node.value AS {_FIELDS}), NULL)",
+        elements="IF(kind = 'array', try_cast(node.value AS ARRAY<VARIANT>), NULL)",
+    )
 
 
 def _children(document: str) -> str:
@@ -162,17 +174,16 @@ def _choices() -> str:
 
 
 def _faults() -> str:
-    """The keywords that the node itself breaks, and those that cannot be checked."""
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    kind = first_match([(f"startswith(json, '{first}')", f"'{name}'") for first, name in kinds.items()], "'number'")
+    """The keywords that the node itself breaks, and those that cannot be checked. Only those it has are looked at."""
+    allowed = f"coalesce({_keyword('type', 'ARRAY<STRING>')}, array({_keyword('type', 'STRING')}))"
+    pattern = _keyword("pattern", "STRING")
     is_integer = "nvl(number % 1 = 0, false) AND array_contains(allowed, 'integer')"
     remainder = f"try_mod(try_cast(json AS {_DECIMAL}), {_keyword('multipleOf', _DECIMAL)})"
     has_repeats = "size(array_distinct(transform(elements, element -> to_json(element)))) < size(elements)"
     # Matching against a malformed pattern would fail the whole job.
-    compiles = "try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL"
+    compiles = f"try_reflect('java.util.regex.Pattern', 'compile', {pattern}) IS NOT NULL"
     broken = {
-        "not allowed": "to_json(node.schema) = 'false'",
-        "type": f"NOT (array_contains(allowed, kind) OR {is_integer})",
+        "type": let(f"NOT (array_contains(allowed, kind) OR {is_integer})", allowed=allowed),
         "enum": f"NOT exists({_keyword('enum', 'ARRAY<VARIANT>')}, choice -> nvl(to_json(choice), 'null') = json)",
         "const": f"to_json({_keyword('const', 'VARIANT')}) != json",
         "minimum": f"number < {_keyword('minimum', 'DOUBLE')}",
@@ -182,29 +193,27 @@ def _faults() -> str:
         "multipleOf": f"kind = 'number' AND {remainder} != 0",
         "minLength": f"length(characters) < {_keyword('minLength', 'INT')}",
         "maxLength": f"length(characters) > {_keyword('maxLength', 'INT')}",
-        "pattern": f"IF(pattern IS NOT NULL AND {compiles}, NOT regexp_like(characters, pattern), false)",
+        "pattern": f"NOT regexp_like(characters, {pattern})",
         "minItems": f"array_size(elements) < {_keyword('minItems', 'INT')}",
         "maxItems": f"array_size(elements) > {_keyword('maxItems', 'INT')}",
         "uniqueItems": f"kind = 'array' AND {_keyword('uniqueItems', 'BOOLEAN')} <=> true AND {has_repeats}",
         "minProperties": f"array_size(map_keys(fields)) < {_keyword('minProperties', 'INT')}",
         "maxProperties": f"array_size(map_keys(fields)) > {_keyword('maxProperties', 'INT')}",
     }
-    own = ", ".join(f"IF({test}, ': {keyword}', NULL)" for keyword, test in broken.items())
     absent = f"filter({_keyword('required', 'ARRAY<STRING>')}, needed -> NOT array_contains(map_keys(fields), needed))"
-    missing = f"nvl(transform({absent}, needed -> '.' || needed || ': required'), array())"
-    unknown = f"nvl(array_intersect(map_keys(try_cast(node.schema AS {_FIELDS})), {array_of(UNCHECKED)}), array())"
-    unchecked = f"concat({unknown}, IF(pattern IS NULL OR {compiles}, array(), array('pattern')))"
 
-    def as_faults(texts: str, prefix: str, branch: str) -> str:
-        return f"transform({texts}, text -> CAST(struct(concat(node.path, '{prefix}', text), {branch}) AS {_FAULT}))"
+    def fault(text: str, branch: str = "node.branch") -> str:
+        return f"CAST(struct(concat(node.path, {text}), {branch}) AS {_FAULT})"
 
-    certain = as_faults(f"concat(filter(array({own}), text -> text IS NOT NULL), {missing})", "", "node.branch")
+    is_unchecked = f"{is_in('keyword', UNCHECKED)} OR keyword = 'pattern' AND NOT {compiles}"
+    is_broken = first_match((f"keyword = '{keyword}'", test) for keyword, test in broken.items())
+    verdicts = [(is_unchecked, fault("': unchecked ', keyword", "NULL")), (is_broken, fault("': ', keyword"))]
+    own = f"filter(transform(keywords, keyword -> {first_match(verdicts)}), fault -> fault IS NOT NULL)"
+    missing = f"""coalesce(transform({absent}, needed -> {fault("'.', needed, ': required'")}), array())"""
+    refusal = f"""IF(to_json(node.schema) = 'false', array({fault("': not allowed'")}), array())"""
     return let(
-        f"concat({certain}, {as_faults(unchecked, ': unchecked ', 'NULL')})",
-        json="nvl(to_json(node.value), 'null')",
-        kind=kind,
+        f"IF(keywords IS NULL, {refusal}, concat({own}, IF(fields IS NULL, array(), {missing})))",
+        keywords=f"map_keys(try_cast(node.schema AS {_FIELDS}))",
         number="IF(kind = 'number', try_cast(json AS DOUBLE), NULL)",
         characters="IF(kind = 'string', try_cast(node.value AS STRING), NULL)",
-        pattern=f"IF(kind = 'string', {_keyword('pattern', 'STRING')}, NULL)",
-        allowed=f"nvl({_keyword('type', 'ARRAY<STRING>')}, array({_keyword('type', 'STRING')}))",
     )

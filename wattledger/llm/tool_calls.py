@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.sql import derive, running_total, summarize, union_all
 from wattledger.llm.common.expressions import let
 from wattledger.llm.common.workspace import Workspace, lasting
-from wattledger.llm.json_schema import canonical_value, violations
+from wattledger.llm.json_schema import canonical_value, combinator_count, violations
 
 # About a quarter of a million tokens.
 PART_BYTES = 2**20
@@ -167,14 +167,15 @@ def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame, work
     needed = _look_up(calls.selectExpr("call_key", "conv_id", "turn", "explode(outside) AS id"), ledger)
     unmet = needed.where("NOT nvl(first_call.turn < turn, false)").selectExpr("call_key", "true AS is_unmet").distinct()
     unmet = workspace.lookup(unmet)
-    schemas = workspace.lookup(summarize(tools, ["name"], parameters="nvl(max(parameters), '{}')"))
+    schemas = summarize(tools, ["name"], parameters="nvl(max(parameters), '{}')")
+    schemas = derive(schemas, schema=canonical_value("parameters"))
+    schemas = workspace.lookup(derive(schemas, n_combinators=combinator_count("schema")))
 
     linked = derive(
         _look_up(calls, ledger).join(unmet, "call_key", "left").join(schemas, "name", "left"),
         is_repeat=f"nvl(first_call != {_THIS_CALL}, false)",
         result=f"IF(first_call = {_THIS_CALL}, first_result, NULL)",
         valid=canonical_value("arguments"),
-        schema=canonical_value("parameters"),
     )
     tests = {
         "cycle": "in_cycle",
@@ -189,7 +190,7 @@ def _linked_calls(messages: DataFrame, tools: DataFrame, ledger: DataFrame, work
     return derive(
         linked,
         parsed="nvl(valid, CAST(arguments AS VARIANT))",
-        problems=f"concat(array_compact(array({own})), {violations('valid', 'schema')})",
+        problems=f"concat(array_compact(array({own})), {violations('valid', 'schema', 'n_combinators')})",
     )
 
 
