@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.scans import files_of, scanned
-from tests.tables import forecast_line, lineage, rows_of, write_table
-from wattledger import Warehouse, cli
+from tests.tables import forecast_line, lineage, rows_of, small_facility, write_runs, write_table
+from wattledger import Portfolio, Warehouse, cli
 from wattledger.operators.selection import Selection
+from wattledger.plans import model, prepared
 from wattledger.plans.drilldown import LEVELS, Request, drill_down
 from wattledger.plans.forecast import LONG_TABLE, append_forecasts
 from wattledger.plans.maintenance import merge_small_parts
@@ -57,6 +58,11 @@ def is_ordered(file: Path, columns: Sequence[str]) -> bool:
     return rows == sorted(rows)
 
 
+def holds_separate_runs(table: Table) -> bool:
+    runs = sorted(values_in(file, ["run_id"]) for file in files_of(table))
+    return all(max(earlier) < min(later) for earlier, later in pairwise(runs))
+
+
 def test_each_append_is_cut_into_ordered_files_of_separate_ranges(session, history):
     first_load = files_of(history)
     history.append_new(costs(session, f"id % {2 * RUNS}", 20_000))
@@ -111,6 +117,45 @@ def test_a_run_with_most_of_the_rows_is_spread_over_several_parts(session, tmp_p
     assert table.read().count() == 10_000
 
 
+def test_rows_in_ranges_are_computed_once_and_what_a_replacement_carries_over_is_cut_anew(session, tmp_path):
+    computed = session.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = costs(session, "id DIV 100", 4_000).repartitionByRange(4, "run_id")
+    table = Warehouse(session, str(tmp_path)).table("costs", in_ranges=True)
+    table.append(rows.mapInArrow(count_rows, rows.schema))
+    assert computed.value == 4_000 and len(files_of(table)) == 4 and holds_separate_runs(table)
+
+    table.replace_keys(Selection(session.sql("SELECT 'run-007' AS run_id")), rows.where("false"))
+    assert rows_of(table.read()) == rows_of(rows.where("run_id <> 'run-007'"))
+    assert len(files_of(table)) > 4 and all(is_ordered(file, ["run_id", "technology"]) for file in files_of(table))
+
+
+def test_the_model_stores_months_where_it_computes_them_and_still_in_ranges(session, tmp_path, monkeypatch):
+    raw = write_runs(tmp_path / "raw", [small_facility(f"run-{number:02d}") for number in range(12)])
+    warehouse, write, uncut = Warehouse(session, str(tmp_path / "model")), clustering.Clustering.write, {}
+
+    def record_plan(self, rows, folder, in_ranges):
+        if in_ranges:
+            uncut[Path(folder).parents[2].name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(self, rows, folder, in_ranges)
+
+    monkeypatch.setattr(clustering.Clustering, "write", record_plan)
+    monkeypatch.setattr(prepared, "MIN_RUNS_PER_PART", 4)
+    model.process_new_runs(session, raw, warehouse.location)
+
+    monthly = ("dim_month", "timeline_monthly", "generation_monthly", "opex_monthly", "depreciation_macrs")
+    assert all(len(files_of(warehouse.table(name))) == 3 for name in monthly)
+    assert all(holds_separate_runs(warehouse.table(name)) for name in monthly)
+    assert all(uncut[name].index("Generate explode(sequence(") < uncut[name].index("Exchange") for name in monthly)
+    assert {"tax_basis", "stg_insurance"} <= set(uncut)
+    assert [name for name, plan in uncut.items() if "hashpartitioning" in plan] == []
+
+
 @pytest.fixture(scope="module")
 def forecasts(session, tmp_path_factory) -> Warehouse:
     """Two appends and a reprocessing of a hand-made run among many others."""
@@ -134,9 +179,12 @@ def forecasts(session, tmp_path_factory) -> Warehouse:
     ]
     write_table(raw, "raw_forecast", lines)
     given = read_table(session, str(raw), "raw_forecast")
-    append_forecasts(given.where("run_id < 'run-3'"), warehouse)
-    append_forecasts(given, warehouse)
-    reprocess_from({"raw_forecast": given}, warehouse, ["plan"])
+    # Several row groups to a file, as in a large table, since a sampled range may end inside any run.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(clustering, "ROW_GROUP_BYTES", 2**10)
+        append_forecasts(given.where("run_id < 'run-3'"), warehouse)
+        append_forecasts(given, warehouse)
+        reprocess_from({"raw_forecast": given}, warehouse, ["plan"])
     return warehouse
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, duckdb_over
 from tests.failures import stopped_at
+from tests.scans import files_of
 from tests.tables import rows_of, write_table
 from wattledger import Portfolio, Warehouse, facility_lcoe
 from wattledger.operators.capex import monthly_spend
@@ -53,6 +54,25 @@ def test_landed_records_keep_lineage_nulls_and_months(pushed):
     assert any(record["periods"] for record in records)
 
 
+def test_a_pushed_run_lies_in_one_ordered_file_of_each_table(pushed):
+    for name in MODEL_TABLES:
+        held = [pq.ParquetFile(file).read(["run_id"])["run_id"].to_pylist() for file in files_of(pushed.table(name))]
+        assert all(run_ids == sorted(run_ids) for run_ids in held)
+        assert sum(len(set(run_ids)) for run_ids in held) == len(set().union(*held)) > 1
+
+
+def test_the_report_after_a_stop_counts_what_was_left_behind_and_what_is_new(spark, sample_dir, pushed, tmp_path):
+    source, warehouse = InputTables(spark, sample_dir), Warehouse(spark, str(tmp_path))
+    first = pushed.read("raw_opex").selectExpr("min(workbook_id)").first()[0]
+    early = InputTables(spark, sample_dir, pushes=source["pushes"].where(f"workbook_id = {first}"))
+    with stopped_at("push_report"):
+        push_from(early, warehouse, ["raw_opex"])
+    outcome = ["workbook_id", "status", "record_count"]
+    expected = pushed.read("push_report").where("table_name = 'raw_opex'").select(*outcome)
+    assert rows_of(push_from(source, warehouse, ["raw_opex"]).select(*outcome)) == rows_of(expected)
+    assert rows_of(warehouse.read("raw_opex")) == rows_of(pushed.read("raw_opex"))
+
+
 def test_snapshot_ids_come_from_the_content(pushed):
     inputs = pushed.read("raw_inputs")
     stamped = inputs.selectExpr("run_id", "right(snapshot_id, 12)").distinct()

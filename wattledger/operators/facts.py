@@ -11,6 +11,7 @@ from wattledger.functions.numbers import cents
 from wattledger.functions.sql import derive, literal
 from wattledger.operators import generation, inputs, opex, silver, tax
 from wattledger.operators.method import STANDARD, Method, OpexSource
+from wattledger.operators.parts import Part
 from wattledger.operators.portfolio import Portfolio
 from wattledger.operators.timeline import OPERATING_YEAR, all_months, each_month, operating_spans, scheduled
 from wattledger.technologies import PLANT
@@ -26,7 +27,7 @@ PRODUCTION_CREDIT_MONTHS = 120
 def timeline_monthly(portfolio: Portfolio) -> DataFrame:
     """Each month's phase and its position within the phase. A flag that depends on a missing date is false."""
     months = derive(
-        all_months(scheduled(portfolio.plants(inputs.TIMELINE))),
+        all_months(_scheduled(portfolio, inputs.TIMELINE)),
         is_development="nvl(month < construction_month, false)",
         is_construction="nvl(month >= construction_month AND month < completion_month, false)",
         is_operation="nvl(month >= completion_month, false)",
@@ -53,7 +54,7 @@ def generating_months(plants: DataFrame) -> DataFrame:
 def generation_monthly(portfolio: Portfolio) -> DataFrame:
     """Energy output of solar, wind and gas plants in each operating month."""
     return portfolio.result(
-        generating_months(scheduled(portfolio.plants(*generation.PARTS))),
+        generating_months(_scheduled(portfolio, *generation.PARTS)),
         *PLANT_MONTH,
         "operating_year_num",
         "operating_month_num",
@@ -71,7 +72,7 @@ def capex_monthly(portfolio: Portfolio) -> DataFrame:
 def opex_monthly(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
     """Every operating cost component and their total in each operating month."""
     components = opex.COMPONENTS[method.opex]
-    plants = scheduled(portfolio.plants(*opex.parts_of(components)))
+    plants = _scheduled(portfolio, *opex.parts_of(components))
     return portfolio.result(
         each_month(opex.opex_spans(plants, method.opex)),
         *PLANT_MONTH,
@@ -85,7 +86,7 @@ def opex_monthly(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
 def opex_components(portfolio: Portfolio, source: OpexSource, names: Sequence[str]) -> DataFrame:
     """Some columns of ``opex_monthly``, reading only the inputs that they need."""
     components = {name: opex.COMPONENTS[source][name] for name in names}
-    plants = scheduled(portfolio.plants(*opex.parts_of(components)))
+    plants = _scheduled(portfolio, *opex.parts_of(components))
     return portfolio.result(each_month(opex.priced_spans(plants, components)), *PLANT_MONTH, *names)
 
 
@@ -93,7 +94,7 @@ def opex_line_items(portfolio: Portfolio, source: OpexSource = OpexSource.LIFETI
     """The detail behind other expenses: one row per item and operating month in which it is in force."""
     items = opex.items.dated() if source == OpexSource.RATES else opex.items.beside_totals()
     return portfolio.result(
-        opex.items.priced_by_month(scheduled(portfolio.plants(*generation.PARTS, *items.parts)), items),
+        opex.items.priced_by_month(_scheduled(portfolio, *generation.PARTS, *items.parts), items),
         *PLANT,
         "terms.line_item_num",
         "terms.expense_name",
@@ -127,7 +128,7 @@ def depreciation_monthly(portfolio: Portfolio, method: Method = STANDARD) -> Dat
 def revenue_monthly(portfolio: Portfolio) -> DataFrame:
     """A flagged zero in each operating month. The workbook has no price curves to compute revenue from."""
     return portfolio.result(
-        each_month(operating_spans(scheduled(portfolio.plants(inputs.TIMELINE)))),
+        each_month(operating_spans(_scheduled(portfolio, inputs.TIMELINE))),
         *PLANT_MONTH,
         "operating_year_num",
         "0D AS revenue_usd",
@@ -144,7 +145,7 @@ def production_credit_monthly(portfolio: Portfolio) -> DataFrame:
     sold at its transfer price. Like the investment credit, the benefit is a negative cost. A plant without a
     rate or output gets zeros and a flag. LCOE does not use this table; it shows what the choice is worth.
     """
-    plants = scheduled(portfolio.plants(*generation.PARTS, inputs.SWITCHES, inputs.TAX_ATTRIBUTES))
+    plants = _scheduled(portfolio, *generation.PARTS, inputs.SWITCHES, inputs.TAX_ATTRIBUTES)
     last_credit_month = f"nvl({month_index('ptc_end_date')}, completion_month + {PRODUCTION_CREDIT_MONTHS - 1})"
     claiming = derive(plants.where("itc_ptc_switch = 1"), last_month=f"least(last_month, {last_credit_month})")
 
@@ -164,6 +165,10 @@ def production_credit_monthly(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def _scheduled(portfolio: Portfolio, *parts: Part) -> DataFrame:
+    return scheduled(portfolio.plants(*parts), portfolio.deal)
+
+
 def _taxed_plants(portfolio: Portfolio, method: Method) -> DataFrame:
-    plants = scheduled(portfolio.plants(inputs.TIMELINE, *silver.TAX_BASIS_PARTS))
+    plants = _scheduled(portfolio, inputs.TIMELINE, *silver.TAX_BASIS_PARTS)
     return silver.with_tax_basis(plants, method.include_fees)

@@ -109,9 +109,14 @@ def with_category(lines: DataFrame) -> DataFrame:
     return derive(_with_prefix(lines), **_CATEGORY)
 
 
-def long_form(raw_forecast: DataFrame) -> DataFrame:
-    """One row per budget line and month with spend. This is the ``spend`` that the roll-ups take."""
-    cells = spend_by_period(spend_blocks(raw_forecast, _LINE), _LINE)
+def long_form(raw_forecast: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
+    """One row per budget line and month with spend. This is the ``spend`` that the roll-ups take.
+
+    If columns of a line are given as ``ranges``, the result is partitioned by their ranges. The months are then
+    shuffled in blocks, before each gets its own copy of the line's description.
+    """
+    blocks = spend_blocks(raw_forecast, _LINE)
+    cells = spend_by_period(blocks.repartitionByRange(*ranges) if ranges else blocks, _LINE)
     return cells.withColumnsRenamed({"period_date": "forecast_date", "amount": "monthly_spend_usd"})
 
 

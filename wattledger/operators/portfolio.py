@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import capex
+from wattledger.operators.partitioning import spread
 from wattledger.operators.parts import Part, gatherers
 from wattledger.operators.runs import distinct_runs
 from wattledger.operators.selection import Selection
@@ -52,6 +53,10 @@ class Portfolio:
         plants = reduce(lambda gathered, piece: gathered.join(piece, PLANT, "left"), pieces)
         return self.stamp(plants, parts[0].rows if parts[0].table == "raw_inputs" else "true")
 
+    def deal(self, plants: DataFrame) -> DataFrame:
+        """Share whole runs out over all cores, before their plants are expanded into months."""
+        return spread(plants, "run_id")
+
     def capex_spend(self) -> DataFrame:
         """Capital spend per plant and month."""
         return self.summary_of("raw_capex", capex.monthly_spend)

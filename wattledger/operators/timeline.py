@@ -8,7 +8,7 @@ the result for each month, and a lifetime total multiplies it by the span's leng
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +19,16 @@ from wattledger.operators.partitioning import spread
 OPERATING_YEAR = "(month - completion_month) DIV 12 + 1"
 
 
-def scheduled(plants: DataFrame, **run_wide: str) -> DataFrame:
+def scheduled(plants: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None, **run_wide: str) -> DataFrame:
     """The plants whose timeline has a month, with their milestones as month indexes.
 
     A timeline holds the month ends from the development start to the end of life. ``run_wide`` names
-    aggregates over all plants of a run, including those that are dropped here.
+    aggregates over all plants of a run, including those that are dropped here. ``deal`` shares the runs out over
+    tasks, which is otherwise done by hash.
     """
     run_wide = {"run_start_month": f"min({month_index('dev_start_date')})", **run_wide}
     dated = derive(
-        spread(plants, "run_id"),
+        deal(plants) if deal else spread(plants, "run_id"),
         first_month=month_index("dev_start_date"),
         construction_month=month_index("construction_start_date"),
         completion_month=month_index("substantial_completion_date"),

@@ -93,7 +93,7 @@ def push_from(source: Mapping[str, DataFrame], warehouse: Warehouse, tables: Seq
             outcomes = derive(waiting, cells="bigint(NULL)", records="bigint(NULL)")
         else:
             present = summarize(cells, _SHEET, cells="count(*)")
-            loaded = _load_tabs(cells, runs, template, warehouse, tables)
+            loaded = _load_tabs(cells, runs, template, warehouse, tables, scratch)
             outcomes = waiting.join(present, _SHEET, "left").join(loaded, _OUTCOME, "left")
         status = first_match([("records > 0", "'loaded'"), ("cells > 0", "'empty'")], otherwise="'missing'")
         news = outcomes.where("NOT was_missing OR cells > 0").selectExpr(
@@ -131,36 +131,46 @@ def _waiting_tabs(runs: DataFrame, tables: Sequence[str], report: Table) -> Data
 
 
 def _load_tabs(
-    cells: DataFrame, runs: DataFrame, template: Layout, warehouse: Warehouse, tables: Sequence[str]
+    cells: DataFrame, runs: DataFrame, template: Layout, warehouse: Warehouse, tables: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Land and load the records of stored cells, and count the ``records`` that the tables then hold for them.
 
     The inputs are published last, because they make a run visible to the model, which must never see half of it.
+    A table's earlier loads are searched once, for what a stopped push left. New records are counted in their own load.
     """
-    arrived = Selection(cells.select("workbook_id").distinct())
-
-    def stored(name: str) -> DataFrame:
-        records = arrived.narrow(warehouse.read(name))
-        return records.selectExpr("workbook_id", "source_tab AS tab", f"{literal(name)} AS table_name")
+    existing = [name for name in tables if warehouse.table(name).exists()]
+    arrived = Selection(cells.select("workbook_id").distinct()) if existing else None
+    counts = []
 
     def land(name: str) -> DataFrame:
-        extraction, schema = EXTRACTIONS[name], stored_schema(name)
-        # A push that was stopped before its report may have loaded some tables already.
-        unloaded = cells.join(stored(name).distinct(), _SHEET, "left_anti") if warehouse.table(name).exists() else cells
+        extraction, schema, unloaded = EXTRACTIONS[name], stored_schema(name), cells
+        if name in existing:
+            counts.append(left_behind := scratch.keep(_record_counts(arrived.narrow(warehouse.read(name)), name)))
+            unloaded = cells.join(left_behind, _SHEET, "left_anti")
         records = stamp_lineage(extraction.records(unloaded, template), runs, name, schema | extraction.landed_extras)
         delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"))
         return read_delivery(warehouse.spark, delivery, schema)
 
+    def load(name: str, delivery: DataFrame) -> None:
+        table = warehouse.table(name, in_ranges=True)
+        if added := table.append_any(delivery):
+            counts.append(_record_counts(table.read_loads(added), name))
+
     def load_all_but_inputs(name: str) -> DataFrame:
         delivery = land(name)
         if name != "raw_inputs":
-            warehouse.table(name).append_any(delivery)
+            load(name, delivery)
         return delivery
 
     deliveries = for_each(warehouse.spark, tables, load_all_but_inputs)
     if "raw_inputs" in deliveries:
-        warehouse.table("raw_inputs").append_any(deliveries["raw_inputs"])
-    return summarize(union_all(map(stored, tables)), _OUTCOME, records="count(*)")
+        load("raw_inputs", deliveries["raw_inputs"])
+    return union_all(counts)
+
+
+def _record_counts(records: DataFrame, table: str) -> DataFrame:
+    named = records.selectExpr("workbook_id", "source_tab AS tab", f"{literal(table)} AS table_name")
+    return summarize(named, _OUTCOME, records="count(*)")
 
 
 def _current_outcomes(report: DataFrame) -> DataFrame:

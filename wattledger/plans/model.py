@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.sql import derive, first_match, is_in, literal, union_all
 from wattledger.operators import calendars, facts, lcoe, silver, staging
-from wattledger.operators.method import STANDARD, Method
+from wattledger.operators.method import STANDARD, Depreciation, Method
 from wattledger.operators.portfolio import FACT_LINEAGE, STAGING_LINEAGE, Portfolio
 from wattledger.operators.quality import table_census
 from wattledger.operators.runs import distinct_runs, latest_runs, run_statuses
 from wattledger.operators.selection import Selection
 from wattledger.plans.concurrency import for_each
-from wattledger.plans.prepared import PreparedPortfolio
+from wattledger.plans.prepared import PreparedPortfolio, RangedPortfolio
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, has_table
 from wattledger.sources.views import register_views
@@ -35,6 +35,15 @@ LATEST_TABLE = "latest_runs"
 RESULT_TABLES = ("lcoe_component", "lcoe_facility")
 CALENDAR_TABLES: Tables = {"dim_year": calendars.dim_year, "dim_month": calendars.dim_month}
 
+# The tables whose rows stay in the task that their run was dealt to.
+_EXPANDED = {
+    *CALENDAR_TABLES,
+    *(f"{fact}_monthly" for fact in ("timeline", "generation", "opex", "tax_credit", "revenue")),
+    *(f"depreciation_{method}" for method in Depreciation),
+}
+# The staging and silver tables that combine a run's plants. All others take each plant where it lies.
+_RUN_WIDE = {"stg_model_controls", "project_inputs"}
+
 
 def silver_tables(method: Method = STANDARD) -> Tables:
     """How each calculation-ready table is built."""
@@ -101,8 +110,8 @@ def append_fact(portfolio: Portfolio, warehouse: Warehouse, name: str, method: M
     with Scratch(warehouse.spark) as scratch:
         pending = table.pending(portfolio.runs(), scratch)
         if pending is None or pending.count:
-            chosen = Portfolio(portfolio.raw, pending or portfolio.only, FACT_LINEAGE)
-            table.append_any(fact_tables(method)[name](chosen))
+            chosen = RangedPortfolio(portfolio.raw, pending or portfolio.only, FACT_LINEAGE)
+            _target(chosen, warehouse, name).append_any(fact_tables(method)[name](chosen))
     return table.read()
 
 
@@ -111,7 +120,7 @@ def replace_facts(
 ) -> None:
     """Cost the chosen runs anew in fact tables that ``append_fact`` keeps."""
     tables = {name: fact_tables(method)[name] for name in names}
-    portfolio = Portfolio(raw, runs, FACT_LINEAGE)
+    portfolio = RangedPortfolio(raw, runs, FACT_LINEAGE)
     _write_tables(portfolio, warehouse, tables, lambda name, table, rows: table.replace_keys(runs, rows))
 
 
@@ -221,12 +230,20 @@ def _write_tables(
     portfolio: Portfolio, warehouse: Warehouse, tables: Tables, write: Callable[[str, Table, DataFrame], str]
 ) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
-        table = warehouse.table(name)
+        table = _target(portfolio, warehouse, name)
         return table.read_loads(write(name, table, tables[name](portfolio)))
 
     return for_each(warehouse.spark, tables, store)
 
 
+def _target(portfolio: Portfolio, warehouse: Warehouse, name: str) -> Table:
+    """The named table, told whether the rows that this portfolio builds for it already lie in ranges of runs."""
+    in_ranges = _EXPANDED if isinstance(portfolio, RangedPortfolio) else set()
+    if isinstance(portfolio, PreparedPortfolio):
+        in_ranges = {*in_ranges, *staging.TABLES, *silver_tables()} - _RUN_WIDE
+    return warehouse.table(name, in_ranges=name in in_ranges)
+
+
 def _stamped_fact(build: Callable[[Portfolio], DataFrame], portfolio: Portfolio) -> DataFrame:
     rows = build(portfolio).drop(*(set(STAGING_LINEAGE) - set(FACT_LINEAGE)))
     return derive(rows, created_at="current_timestamp()")

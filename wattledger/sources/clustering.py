@@ -3,6 +3,9 @@
 A write is cut into *parts* by ranges of its keys, and each file is sorted. A run then lies in one part, or in two if
 a range ends inside it, and Parquet's own statistics let every reader skip the other files, row groups and pages.
 There are ``spark.sql.shuffle.partitions`` ranges, of which adaptive execution merges the small ones.
+
+Finding the ranges takes a sampling pass, and cutting them a shuffle. A job that makes many rows out of few, such as
+months out of plants, therefore cuts the few and declares its result ``in_ranges``, which is then only sorted.
 """
 
 from __future__ import annotations
@@ -44,12 +47,17 @@ class Clustering:
         owner, detail = ([name for name in names if name in columns][:1] for names in (_OWNERS, _DETAILS))
         return cls([*owner, "technology", *detail])
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Store the rows in a new folder, as ``load_part=<n>/[<partition_by>=<value>/]*.parquet``."""
+    def write(self, rows: DataFrame, folder: str, in_ranges: bool = False) -> None:
+        """Store the rows in a new folder, as ``load_part=<n>/[<partition_by>=<value>/]*.parquet``.
+
+        Rows ``in_ranges`` keep their partitions as parts. Claiming that wrongly costs readers time, but never rows.
+        """
         partitions = [self.partition_by] if self.partition_by else []
         order = [name for name in self.order if name in rows.columns]
         ranges = [*partitions, *([name for name in self.ranges if name in rows.columns] or order)]
-        parts = derive(rows.repartitionByRange(*ranges) if ranges else rows, **{PART: "spark_partition_id()"})
+        if ranges and not in_ranges:
+            rows = rows.repartitionByRange(*ranges)
+        parts = derive(rows, **{PART: "spark_partition_id()"})
         # With the folder columns leading, the writer needs no sort of its own, which would undo this one.
         writer = parts.sortWithinPartitions(PART, *partitions, *order).write.partitionBy(PART, *partitions)
         writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
