@@ -42,6 +42,23 @@ def test_expected_counts_weigh_every_segmentation():
     assert lattice.expected_counts(np.array([*occurrences.values()])) == pytest.approx(np.trim_zeros(expected, "b"))
 
 
+@pytest.mark.parametrize("letters", ["aabé漢", "ab", "a"])
+def test_a_long_text_without_spaces_equals_the_plain_forward_recursion(letters):
+    words = ["ab", "".join(Random(4).choices(letters, k=3_000)), "ab" * 400, "é"]
+    weights, expected = dict(zip(MODEL.pieces[1:], MODEL.log_probabilities[1:])), []
+    for spelling in (f" {word}".encode() for word in words):
+        totals = [0.0]
+        for end in range(1, len(spelling) + 1):
+            arcs = [(start, spelling[start:end]) for start in range(max(end - 3, 0), end)]
+            totals.append(np.logaddexp.reduce([totals[start] + weights.get(piece, -np.inf) for start, piece in arcs]))
+        expected.append(totals[-1])
+
+    lattice = Lattice(pa.array(words), Trie.of(MODEL.pieces), MODEL.log_probabilities)
+    assert lattice.log_likelihoods() == pytest.approx(expected, rel=1e-10)
+    spelled = sum(uses * len(piece) for uses, piece in zip(lattice.expected_counts(np.arange(4)), MODEL.pieces))
+    assert spelled == pytest.approx(sum(count * len(f" {word}".encode()) for count, word in enumerate(words)))
+
+
 @pytest.mark.parametrize("max_frequent_words", [0, 8])
 def test_scores_add_up_all_segmentations_of_every_word(spark, max_frequent_words):
     random = Random(2)

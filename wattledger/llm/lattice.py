@@ -88,24 +88,31 @@ class Trie:
 
 
 class Lattice:
-    """The segmentations of one or more words, processed in step: first all arcs from byte 0, then from byte 1, ..."""
+    """The segmentations of one or more words.
+
+    All paths pass through a place that no piece spans, so a word falls there into stretches whose probabilities
+    multiply. The stretches are processed in step: first all arcs from their byte 0, then from byte 1, and so on. A text
+    without spaces thus takes as many steps as its longest stretch has bytes, however long it is.
+    """
 
     def __init__(self, words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> None:
         data, offsets = bytes_of(pc.binary_replace_slice(words, 0, 0, " "))
+        starts, ends, pieces = trie.find(data, np.repeat(offsets[1:], np.diff(offsets)))
+        cuts = _unspanned(starts, ends, len(data))
+        self._words, offsets = np.searchsorted(offsets, cuts[:-1], "right") - 1, cuts
         owners = owners_of(offsets).astype(np.int32)
-        starts, ends, pieces = trie.find(data, offsets[1:][owners])
         depths = starts - offsets[owners[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         self._steps = np.searchsorted(depths[order], np.arange(depths.max() + 2))
-        self._words, self._pieces = owners[starts[order]], pieces[order]
-        # A word of n bytes has n + 1 nodes, so each word's nodes are shifted by its number.
-        self._sources, self._targets = starts[order] + self._words, ends[order] + self._words
-        self._first, self._last = offsets[:-1] + np.arange(len(words)), offsets[1:] + np.arange(len(words))
+        self._stretches, self._pieces = owners[starts[order]], pieces[order]
+        # A stretch of n bytes has n + 1 nodes, so the nodes of each are shifted by its number.
+        self._sources, self._targets = starts[order] + self._stretches, ends[order] + self._stretches
+        self._first, self._last = (bounds + np.arange(len(self._words)) for bounds in (offsets[:-1], offsets[1:]))
         self._weights = log_probabilities[self._pieces]
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        return self._forward()[self._last]
+        return np.bincount(self._words, self._forward()[self._last])
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in so many occurrences of each word."""
@@ -113,7 +120,8 @@ class Lattice:
         steps = ((low, high) for high, low in pairwise(self._steps[::-1]))
         backward = self._sweep(self._last, self._targets, self._sources, steps)
         through = forward[self._sources] + self._weights + backward[self._targets]
-        return np.bincount(self._pieces, np.exp(through - forward[self._last][self._words]) * occurrences[self._words])
+        shares = np.exp(through - forward[self._last][self._stretches])
+        return np.bincount(self._pieces, shares * occurrences[self._words][self._stretches])
 
     def _forward(self) -> np.ndarray:
         return self._sweep(self._first, self._sources, self._targets, pairwise(self._steps))
@@ -121,9 +129,16 @@ class Lattice:
     def _sweep(
         self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: Iterable[tuple[int, int]]
     ) -> np.ndarray:
-        """The log of the total weight of all paths from its word's origin to each node."""
+        """The log of the total weight of all paths from its stretch's origin to each node."""
         totals = np.full(self._last[-1] + 1, -np.inf)
         totals[origins] = 0
         for low, high in steps:
             np.logaddexp.at(totals, targets[low:high], totals[sources[low:high]] + self._weights[low:high])
         return totals
+
+
+def _unspanned(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The places from 0 to ``length`` that lie inside none of the matches."""
+    reach = np.zeros(length + 1, ends.dtype)
+    np.maximum.at(reach, starts + 1, ends)
+    return np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(length + 1))
