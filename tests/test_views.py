@@ -86,6 +86,26 @@ def test_a_view_can_start_empty_and_takes_up_new_columns_when_published_again(
     assert table.unused_folders() == []
 
 
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_a_view_can_be_published_again_after_a_replacement_changed_a_type(
+    spark, warehouse, database, costs, starts_empty
+):
+    table, reader = warehouse.table("costs"), spark.newSession()
+    table.append(costs("('a', 1)").where(f"NOT {starts_empty}"))
+    (view,) = publish_views(spark, warehouse.location, database, ["costs"]).values()
+    table.replace(costs("('a', 'one')").where(f"NOT {starts_empty}"))
+    publish_views(spark, warehouse.location, database, ["costs"])
+    assert reader.table(view).dtypes == [("run_id", "string"), ("usd", "string")]
+    assert rows_of(reader.table(view)) == ([] if starts_empty else [("a", "one")])
+
+    # The versions pass from one digit to two.
+    for number in range(3, 12):
+        table.append(costs(f"('run-{number}', 'more')").selectExpr("*", "'new' AS note"))
+    assert rows_of(reader.table(view)) == rows_of(table.read().drop("note"))
+    publish_views(spark, warehouse.location, database, ["costs"])
+    assert rows_of(reader.table(view)) == rows_of(table.read())
+
+
 def test_the_roll_up_views_need_only_the_long_table(spark, warehouse, database, tmp_path):
     write_table(tmp_path / "raw", "raw_forecast", messy_forecasts(6, seed=7))
     append_long_table(read_table(spark, str(tmp_path / "raw"), "raw_forecast"), warehouse)

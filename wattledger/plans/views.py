@@ -33,7 +33,7 @@ def publish_views(
 
     ``names`` are stored tables or forecast roll-ups. By default they are those of the ``STANDARD_VIEWS`` that the
     warehouse has rows for. A roll-up is computed from the stored long table, so it needs no table of its own and is
-    current as soon as that is. Publishing again changes nothing, except that it takes up columns that were added.
+    current as soon as that is. Publishing again changes nothing, except that it takes up new columns and types.
     """
     warehouse = Warehouse(spark, warehouse_location)
     if names is None:

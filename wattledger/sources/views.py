@@ -8,12 +8,14 @@ anything, and writers need not know that views exist, or even share a catalog wi
 from __future__ import annotations
 
 from collections.abc import Iterable
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
-from wattledger.functions.sql import quoted
+from wattledger.functions.sql import is_in, literal, quoted
 from wattledger.sources.clustering import PART
 from wattledger.sources.files import SharedPath
+from wattledger.sources.schemas import ddl
 from wattledger.sources.warehouse import PART_NAME, Table, Warehouse
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,12 +27,9 @@ def live_rows(table: Table, without: Iterable[str] = ()) -> str:
     Spark opens only the newest marker, and prunes the parts that it does not list before reading them. The markers
     are listed before the data, so a write that ends in between is either seen whole or not at all.
     """
-    spark, columns = table.spark, table.read().drop(*without).dtypes
+    columns, versions = table.read().drop(*without).dtypes, SharedPath(table.spark, table.versions_folder).qualified()
     if not table.version().parts:
         _store_columns(table)
-    loads, versions = (SharedPath(spark, folder).qualified() for folder in (table.loads_folder, table.versions_folder))
-    # Spark takes the columns from one file. Asking all files is slower, and needed only once loads have added some.
-    is_widened = not {name for name, _ in columns} <= set(spark.read.parquet(loads).columns)
     return f"""
         WITH markers AS (SELECT version, content FROM binaryFile.{quoted(versions)}),
         published AS (
@@ -40,7 +39,7 @@ def live_rows(table: Table, without: Iterable[str] = ()) -> str:
         )
         SELECT /*+ BROADCAST(published) */
             {", ".join(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns)}
-        FROM parquet.{quoted(loads)} WITH ('mergeSchema' = '{is_widened}')
+        FROM {_stored_files(table, dict(columns))}
         LEFT SEMI JOIN published ON published_part = {PART_NAME}
     """
 
@@ -58,9 +57,41 @@ def publish_view(spark: SparkSession, database: str, name: str, statement: str)
     return view
 
 
+def _stored_files(table: Table, columns: dict[str, str]) -> str:
+    """A relation of the table's present and future files, in which Spark finds the columns with their present types."""
+    folders = loads = SharedPath(table.spark, table.loads_folder).qualified()
+    found = dict(table.spark.read.parquet(loads).dtypes)
+    if not columns.items() <= found.items() and (fitting := _loads_since_redesign(table)):
+        folders = f"{loads}/load={{{','.join(fitting)}}}"
+        found = dict(table.spark.read.option("basePath", loads).parquet(folders).dtypes)
+    # Spark takes the columns from one file. Asking all files is slower, and needed only once loads have added some.
+    is_widened = not columns.keys() <= found.keys()
+    return f"parquet.{quoted(folders)} WITH ('mergeSchema' = '{is_widened}', 'basePath' = {literal(loads)})"
+
+
+def _loads_since_redesign(table: Table) -> list[str]:
+    """Patterns for the loads from the last replacement on that dropped or retyped a column, if there was one."""
+    shape = "columns map<string, string>, added string, version int"
+    markers = table.spark.read.schema(shape).json(table.versions_folder)
+    present = [f"{name} {kind}" for name, kind in table.version().columns.items()]
+    fits = f"forall(map_entries(columns), column -> {is_in("column.key || ' ' || column.value", present)})"
+    (outdated,) = markers.where(f"NOT {fits}").selectExpr("max(version)").first()
+    if outdated is None:
+        return []
+    (replacement,) = markers.where(f"version = {outdated + 1}").select("added").first()
+    # A load's name starts with its version, padded with zeros. A later one is greater at the first digit that differs.
+    number = replacement.partition("-")[0]
+    later = [f"{number[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(number) if digit != "9"]
+    return [_columns_load(table), replacement, *later]
+
+
+def _columns_load(table: Table) -> str:
+    return f"columns{crc32(ddl(table.version().columns).encode())}"
+
+
 def _store_columns(table: Table) -> None:
     """Give a table without rows one empty file, from which Spark can tell its columns."""
-    nothing, folder = table.read(), f"{table.loads_folder}/load=columns/{PART}=0"
+    nothing, folder = table.read(), f"{table.loads_folder}/load={_columns_load(table)}/{PART}=0"
     if partition := (table.version().clustering or {}).get("partition_by"):
         nothing, folder = nothing.drop(partition), f"{folder}/{partition}={_NULL_PARTITION}"
     nothing.write.parquet(folder, mode="ignore")
