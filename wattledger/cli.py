@@ -58,7 +58,17 @@ def push(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the new JSON-lines files of a folder into a raw table. Fails if a file is rejected."""
-    return _show_load(snapshots.load_landed_files(spark, args.source, args.warehouse, args.table))
+    locations = args.source, args.warehouse
+    return _show_load(snapshots.load_landed_files(spark, *locations, args.table, reload_changed=args.reload_changed))
+
+
+def audit_landing(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare a folder of landed files with a raw table. Fails if the table holds records that no file vouches for."""
+    files = snapshots.audit_landed_files(spark, args.source, args.warehouse, args.table)
+    files.groupBy("state").count().show()
+    doubtful = files.where("stored_records <> IF(state = 'loaded', loaded_records, 0) OR state = 'changed'")
+    _deliver(doubtful, args.output)
+    return int(not doubtful.isEmpty())
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -193,7 +203,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(import_sheets)
     add(push).add_argument("--tables", nargs="+", choices=ingest.EXTRACTIONS, default=MODEL_TABLES)
-    add(load_snapshots).add_argument("--table", choices=ingest.EXTRACTIONS, default="raw_opex")
     add(restore)
     for command in (catch_up, refresh_latest, lcoe):
         add(command, with_method=True)
@@ -202,6 +211,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh_forecasts)
     add(reforecast)
 
+    loading, auditing = add(load_snapshots), add(audit_landing)
+    loading.add_argument("--reload-changed", action="store_true", help="also read files overwritten since their load")
+    auditing.add_argument("--output", help="a new folder for all the doubtful files")
+    for options in (loading, auditing):
+        options.add_argument("--table", choices=ingest.EXTRACTIONS, default="raw_opex")
+
     options = add(drill_down, "warehouse")
     options.add_argument("run_ids", nargs="+", metavar="run_id")
     options.add_argument("--from", dest="first_date", type=date.fromisoformat, default=date.min)

@@ -34,6 +34,10 @@ class SharedPath:
         """The full name, which means the same in every session and working folder."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The full name as ``_metadata.file_path`` spells it."""
+        return SharedPath(self._spark, self.qualified())._path.toUri().toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted paths below this folder that match a glob, relative to it; none if it does not exist."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
