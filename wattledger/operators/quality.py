@@ -136,15 +136,19 @@ def workbook_lcoe_drift(raw_lcoe_calcs: DataFrame, tolerance: float = 0.01) -> D
     )
 
 
+def agreement(tolerance: float) -> str:
+    """Whether ``computed_lcoe`` and ``workbook_lcoe`` differ by less than the tolerance."""
+    return f"({rounded('abs(computed_lcoe - workbook_lcoe)', 6)} < {literal(tolerance)})"
+
+
 def reconcile_lcoe(results: DataFrame, raw_lcoe_calcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Computed LCOE against the figure that the workbook itself shows, for plants that have either."""
     computed = results.selectExpr(*PLANT, "lcoe_usd_per_unit AS computed_lcoe")
     stated = summarize(raw_lcoe_calcs, PLANT, workbook_lcoe="max(lcoe_value)")
-    agree = f"({rounded('abs(computed_lcoe - workbook_lcoe)', 6)} < {literal(tolerance)})"
     return derive(
         computed.join(stated, PLANT, "full"),
         lcoe_ratio="try_divide(computed_lcoe, workbook_lcoe)",
-        status=f"CASE {agree} WHEN true THEN 'match' WHEN false THEN 'mismatch' ELSE 'unknown' END",
+        status=f"CASE {agreement(tolerance)} WHEN true THEN 'match' WHEN false THEN 'mismatch' ELSE 'unknown' END",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators import calendars, faults, lcoe, quality, runs, valuation
+from wattledger.operators import attribution, calendars, faults, lcoe, quality, runs, valuation
 from wattledger.operators.portfolio import Portfolio
 from wattledger.sources.tables import InputTables, read_table
 
@@ -45,6 +45,12 @@ def reconcile_lcoe(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_lcoe(lcoe.facility_lcoe(portfolio), portfolio.raw["raw_lcoe_calcs"])
 
 
+def explain_lcoe_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each difference from the workbook's LCOE is due to each cost and to the denominator."""
+    portfolio = Portfolio.load(spark, data_dir)
+    return attribution.explain_lcoe_gap(lcoe.facility_lcoe(portfolio), portfolio.raw["raw_lcoe_calcs"])
+
+
 def reconcile_annual_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook's own yearly figures against the computed ones, by metric and year."""
     portfolio = Portfolio.load(spark, data_dir)
