@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents_of, in_order, odd_documents, prose, table
-from wattledger.llm.common.arrays import mix
+from wattledger.llm.common.arrays import SLICE_BYTES, mix
 from wattledger.llm.fingerprints import LETTERS, ROLLING_BASE, SCRAMBLER, fingerprint, fingerprint_documents, likeness
 
 
@@ -77,6 +77,15 @@ def test_fingerprints_equal_the_plain_version_whatever_rows_are_beside_them(spar
     assert fingerprint_documents(documents_of(spark, [])).isEmpty()
 
 
+def test_texts_of_several_stretches_equal_the_plain_version(spark):
+    # Zero bytes are all triggers, and here they lie across the end of a stretch.
+    words = prose(Random(5), SLICE_BYTES // 3)[: SLICE_BYTES + 99]
+    texts = [words, words[: SLICE_BYTES - 50] + "\0" * 100, "\0" * (SLICE_BYTES + 3)]
+    assert min(map(len, texts)) > SLICE_BYTES
+    found = fingerprint_documents(documents_of(spark, list(enumerate(texts)))).collect()
+    assert in_order(found) == list(enumerate(map(plain_fingerprint, texts)))
+
+
 def test_likeness_equals_the_plain_version_at_equal_adjacent_and_distant_block_sizes(spark):
     text = prose(Random(2), 900)
     openings = [text[:size] for size in (9, 12, 700, 900, 1_500, 2_500, 4_000)]

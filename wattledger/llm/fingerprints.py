@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.common.arrays import bytes_of, mix, ranges, slices
+from wattledger.llm.common.arrays import SLICE_BYTES, bytes_of, mix, ranges, slices
 
 WINDOW_BYTES = 7
 # A text's block size, the mean distance between its triggers, is the least power of two that fits this often in it.
@@ -42,7 +42,7 @@ def fingerprint(text: Column) -> Column:
     """``<block size>:<signature>:<signature at twice the block size>`` of the UTF-8 bytes of a whole text.
 
     It depends on nothing but the text, and has about 60 characters and never more than 450, whatever the text's length.
-    A null text counts as empty, whose fingerprint is ``1::``.
+    A null text counts as empty, whose fingerprint is ``1::``. A very long text takes four bytes of memory per byte.
     """
 
     @F.arrow_udf("string")
@@ -82,12 +82,12 @@ def _comparable(own: Column, other: Column) -> Column:
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     data, offsets = bytes_of(texts)
-    lengths, powers = np.diff(offsets), 1 << np.arange(32)
-    blocks = powers[np.searchsorted(powers * MAX_BLOCKS, lengths)]
-    hashes = _rolling_hashes(data, offsets)
-    # Every trigger of a block size is also one of half that size.
-    triggers = np.flatnonzero(hashes & np.repeat((blocks - 1).astype(np.uint32), lengths) == 0)
-    signatures = (_signatures(hashes, offsets, triggers, sizes) for sizes in (blocks, 2 * blocks))
+    powers, hashes = 1 << np.arange(32), np.empty(len(data), np.uint32)
+    blocks = powers[np.searchsorted(powers * MAX_BLOCKS, np.diff(offsets))]
+    for start in range(0, len(data), SLICE_BYTES):
+        lead_in, end = max(start - WINDOW_BYTES, 0), start + SLICE_BYTES
+        hashes[start:end] = _rolling_hashes(data[lead_in:end], offsets - lead_in)[start - lead_in :]
+    signatures = (_signatures(hashes, offsets, sizes) for sizes in (blocks, 2 * blocks))
     return pc.binary_join_element_wise(pa.array(blocks).cast(pa.string()), *signatures, ":")
 
 
@@ -107,18 +107,31 @@ def _rolling_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _signatures(hashes: np.ndarray, offsets: np.ndarray, triggers: np.ndarray, blocks: np.ndarray) -> pa.Array:
-    """Each text's signature at its block size. A chunk's letter comes from the sum of the hashes of its windows."""
+def _cuts(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the places after those triggers that do not follow another too closely.
+
+    In a text of one repeated byte every place can be a trigger, so they are thinned out a stretch at a time.
+    """
+    cuts, previous = [offsets], -1
+    for start in range(0, len(hashes), SLICE_BYTES):
+        end = start + SLICE_BYTES
+        masks = np.repeat((blocks - 1).astype(np.uint32), np.diff(offsets.clip(start, end)))
+        triggers = start + np.flatnonzero(hashes[start:end] & masks == 0)
+        texts = _owners(triggers, offsets)
+        gaps = np.minimum(np.diff(triggers, prepend=previous), triggers + 1 - offsets[texts])
+        cuts.append(triggers[gaps >= blocks[texts] // CHUNK_SPREAD] + 1)
+        previous = triggers.max(initial=previous)
+    return np.unique(np.concatenate(cuts))
 
-    def owners(places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(offsets, places, "right") - 1
 
-    triggers = triggers[hashes[triggers] % blocks[owners(triggers)] == 0]
-    texts = owners(triggers)
-    gaps = np.minimum(np.diff(triggers, prepend=-1), triggers + 1 - offsets[texts])
-    cuts = np.union1d(triggers[gaps >= blocks[texts] // CHUNK_SPREAD] + 1, offsets)
+def _owners(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, places, "right") - 1
 
-    longest = blocks[owners(cuts[:-1])] * CHUNK_SPREAD
+
+def _signatures(hashes: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> pa.Array:
+    """Each text's signature at its block size. A chunk's letter comes from the sum of the hashes of its windows."""
+    cuts = _cuts(hashes, offsets, blocks)
+    longest = blocks[_owners(cuts[:-1], offsets)] * CHUNK_SPREAD
     pieces = -(-np.diff(cuts) // longest)
     starts = np.repeat(cuts[:-1], pieces) + ranges(np.zeros_like(pieces), pieces) * np.repeat(longest, pieces)
     sums = np.add.reduceat(hashes, starts, dtype=np.uint32).astype(np.uint64)
