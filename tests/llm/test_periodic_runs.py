@@ -87,6 +87,13 @@ def test_a_bare_square_is_found_for_every_period_and_offset(spark):
     assert runs == {number: [(offset, 2 * period, period)] for number, (period, offset) in enumerate(cases)}
 
 
+@pytest.mark.parametrize("min_length", [3, 11, 12])
+def test_tables_of_mostly_zeros_equal_brute_force(spark, min_length):
+    random = Random(min_length)
+    tables = [" ".join(random.choices("01", [zeros, 1], k=600)) for zeros in range(4, 24)]
+    assert_equals_brute_force(spark, list(enumerate([*tables, ("0 " * 11 + "1 ") * 40])), min_length=min_length)
+
+
 def test_odd_rows_and_neighbouring_copies(spark):
     line = prose(Random(1), 9) + " é\n"
     assert_equals_brute_force(spark, [*odd_documents(line * 3), *[(7, line)] * 9])

@@ -96,6 +96,11 @@ class _GramIndex:
             anchors = np.repeat(block, counts[block])
             yield places[anchors], index[ranges(nearest[block], counts[block])] - keys[anchors]
 
+    def recurs(self, size: int, places: np.ndarray, lags: np.ndarray) -> np.ndarray:
+        """Whether the gram at each place occurs again at its lag."""
+        own, other = (self.names[size].take(at, mode="clip") for at in (places, places + lags))
+        return (own >= 0) & (own == other) & (places + lags < self.length)
+
     def extend(self, place: int, lag: int) -> tuple[int, int]:
         """The bounds of the longest stretch around a place whose words equal those ``lag`` further on."""
         start = end = place
@@ -120,6 +125,11 @@ def _runs_of(index: _GramIndex, min_length: int) -> np.ndarray:
     covered = np.zeros(index.length, np.int64)
     for size, spacing, band in [(shortest, 1, range(1, 2 * shortest)), *bands] if bands else []:
         for places, lags in index.seeds(size, spacing, band, _reach_of_runs(periods, size, index.length)):
+            if spacing == 1:
+                # Each match has a seed at its very start, so one more gram tells whether it is long enough for a run.
+                # Tables of mostly zeros are full of matches that are not.
+                is_long = index.recurs(size, places + np.maximum(min_length - lags, lags) - size, lags)
+                places, lags = places[is_long], lags[is_long]
             is_fresh = places >= covered[lags]
             for place, lag in zip(places[is_fresh].tolist(), lags[is_fresh].tolist()):
                 if place >= covered[lag]:
