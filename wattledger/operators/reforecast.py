@@ -3,6 +3,9 @@
 Each forecast is paired with its project's current model run. Capex, the credit and depreciation come from the
 forecast; operating costs, output and tax terms stay those of the model run. All forecasts of a project share
 one model run, so joins to the model are salted.
+
+Spark takes an unpivoted sheet to be no larger than a few of its columns, however many months it has, and would
+gather it on the driver for a broadcast. The joins of such rows therefore ask for a merge.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ def paired_capex(raw_forecast: DataFrame, raw_inputs: DataFrame) -> DataFrame:
     models = current_model_runs(raw_inputs).withColumnRenamed("run_id", "lcoe_run_id")
     pairs = salted_join(distinct_runs(raw_forecast, "project_id"), models, ["project_id"], salt_by="run_id")
     spend = forecast.capex_inputs(forecast.long_form(raw_forecast))
-    return spend.join(pairs.drop("project_id"), "run_id").selectExpr(
+    return spend.hint("merge").join(pairs.drop("project_id"), "run_id").selectExpr(
         "run_id AS forecast_run_id",
         "technology",
         "major_category",
@@ -156,7 +159,7 @@ def spend_curves(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
 def _for_each_forecast(capex: DataFrame, model_rows: DataFrame) -> DataFrame:
     """A copy of a model run's rows for each forecast that is paired with it."""
     pairs = capex.select("forecast_run_id", "lcoe_run_id").distinct()
-    models = model_rows.withColumnRenamed("run_id", "lcoe_run_id")
+    models = model_rows.withColumnRenamed("run_id", "lcoe_run_id").hint("merge")
     return salted_join(pairs, models, ["lcoe_run_id"], salt_by="forecast_run_id")
 
 
