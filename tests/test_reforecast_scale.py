@@ -36,5 +36,9 @@ def joins_on(key: str, frame) -> set[str]:
     return set(re.findall(rf"(\w+Join) \[{key}#\d+\], \[{key}#\d+\], Inner", plan))
 
 
+def test_forecast_months_are_not_broadcast(paired):
+    assert joins_on("run_id", paired) == {"SortMergeJoin"}
+
+
 def test_model_months_are_not_broadcast(capex, portfolio):
     assert joins_on("lcoe_run_id", reforecast.spend_curves(capex, portfolio)) == {"SortMergeJoin"}
