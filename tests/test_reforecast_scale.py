@@ -44,6 +44,10 @@ def test_model_months_are_not_broadcast(capex, portfolio):
     assert joins_on("lcoe_run_id", reforecast.spend_curves(capex, portfolio)) == {"SortMergeJoin"}
 
 
+def test_operating_costs_are_not_broadcast(capex, portfolio):
+    assert joins_on("lcoe_run_id", reforecast.carried_opex(capex, portfolio)) == {"SortMergeJoin"}
+
+
 def test_depreciated_plants_are_not_broadcast(capex, portfolio):
     shields = reforecast.depreciation(reforecast.tax_basis(capex, portfolio), portfolio.raw["macrs_schedule"])
     assert joins_on("lcoe_run_id", shields) == {"SortMergeJoin"}
