@@ -48,6 +48,10 @@ def test_operating_costs_are_not_broadcast(capex, portfolio):
     assert joins_on("lcoe_run_id", reforecast.carried_opex(capex, portfolio)) == {"SortMergeJoin"}
 
 
+def test_tax_terms_are_not_broadcast(capex, portfolio):
+    assert joins_on("lcoe_run_id", reforecast.tax_basis(capex, portfolio)) == {"SortMergeJoin"}
+
+
 def test_depreciated_plants_are_not_broadcast(capex, portfolio):
     shields = reforecast.depreciation(reforecast.tax_basis(capex, portfolio), portfolio.raw["macrs_schedule"])
     assert joins_on("lcoe_run_id", shields) == {"SortMergeJoin"}
