@@ -44,3 +44,17 @@ def test_landed_records_are_shuffled_only_if_their_runs_are_scattered(
     assert ("partitioning" in plan) == is_shuffled
     assert rows_of(table.read().select(*records.columns)) == rows_of(records)
     assert all(is_ordered(file, records.columns) for file in files_of(table))
+
+
+def test_months_are_stored_in_order_without_being_sorted(spark, tmp_path, written):
+    raw = write_runs(tmp_path / "raw", [small_facility(f"run-{number * 7 % 24:02d}") for number in range(24)])
+    warehouse = Warehouse(spark, str(tmp_path / "model"))
+    model.build_runs(Portfolio.load(spark, raw), warehouse)
+    facts = [f"{fact}_monthly" for fact in ("timeline", "generation", "opex", "tax_credit", "revenue")]
+    for table in map(warehouse.table, [*facts, "depreciation_macrs", *model.CALENDAR_TABLES]):
+        (plan,) = [plan for folder, plan in written.items() if folder.startswith(table.loads_folder)]
+        assert plan.index("Generate explode(sequence(") < plan.index("Sort ["), table.location
+        columns = table.read().columns
+        order = [name for name in Clustering.by_run(columns).order if name in columns]
+        assert all(is_ordered(file, order) for file in files_of(table)), table.location
+        assert len(files_of(table)) > 1 and holds_separate_runs(table)
