@@ -58,3 +58,12 @@ def test_months_are_stored_in_order_without_being_sorted(spark, tmp_path, writte
         order = [name for name in Clustering.by_run(columns).order if name in columns]
         assert all(is_ordered(file, order) for file in files_of(table)), table.location
         assert len(files_of(table)) > 1 and holds_separate_runs(table)
+
+
+def test_an_ordered_write_without_rows_adds_no_part(spark, tmp_path):
+    table, rows = Warehouse(spark, str(tmp_path)).table("costs", in_order=True), costs(spark, "id", 20)
+    assert table.read_loads(table.append(rows.where("usd < 0"))).isEmpty()
+    assert table.append_any(rows.where("usd < 0")) is None and table.version().parts == []
+    last = rows.where("usd = 19")
+    assert rows_of(table.read_loads(table.append_any(last))) == rows_of(table.read()) == rows_of(last)
+    assert len(files_of(table)) == 1
