@@ -67,3 +67,18 @@ def test_an_ordered_write_without_rows_adds_no_part(spark, tmp_path):
     last = rows.where("usd = 19")
     assert rows_of(table.read_loads(table.append_any(last))) == rows_of(table.read()) == rows_of(last)
     assert len(files_of(table)) == 1
+
+
+def test_what_remains_of_large_parts_is_copied_in_order(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr("wattledger.sources.warehouse.MAX_RECUT_ROWS", 1_000)
+    rows = costs(spark, "id % 400", 8_000)
+    table = Warehouse(spark, str(tmp_path)).table("costs", in_ranges=True)
+    table.append(rows.repartitionByRange(20, "run_id"))
+    revised = rows.where("usd < 400 AND usd % 5 = 0")
+    table.replace_keys(Selection(revised.select("run_id")), revised)
+
+    ((folder, plan),) = [(folder, plan) for folder, plan in written.items() if "-rest" in folder]
+    assert "partitioning" not in plan and "Sort [" not in plan
+    assert sum(Path(folder).parent in file.parents for file in files_of(table)) == 20
+    assert all(is_ordered(file, ["run_id", "technology"]) for file in files_of(table))
+    assert rows_of(table.read()) == rows_of(rows.where("usd < 400 OR usd % 5 <> 0"))
