@@ -58,11 +58,11 @@ def content_hashes(records: DataFrame, keys: Sequence[str], fields: Schema) -> D
     )
 
 
-def stamp_lineage(records: DataFrame, runs: DataFrame, table: str, schema: Schema) -> DataFrame:
+def stamp_lineage(records: DataFrame, runs: DataFrame, table: str, schema: Schema, min_tasks: int = 1) -> DataFrame:
     """Add the lineage columns and ``snapshot_date`` to the records of pushed workbooks, and drop the others."""
     slug = table.removeprefix("raw_")
     # Hashing and stamping both read this one shuffle, so records are extracted once and widened only after it.
-    records = spread(records, "workbook_id")
+    records = spread(records, "workbook_id", min_tasks)
     snapshots = derive(
         runs.join(content_hashes(records, ["workbook_id"], content_fields(schema)), "workbook_id"),
         snapshot_id=f"concat_ws('-', {literal(slug)}, {utc_stamp('pushed_at')}, content_hash)",
