@@ -29,3 +29,13 @@ def test_a_large_push_is_cut_into_small_tasks_and_files_and_stores_the_same(spar
     assert push("cut") == whole
     lengths = [gzip.decompress(file.read_bytes()).count(b"\n") for file in (tmp_path / "cut").rglob("*.json.gz")]
     assert max(lengths) == 200 and sum(lengths) == len(whole)
+
+
+def test_waiting_tabs_are_chosen_without_moving_cells_again(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sheets = session.range(6).selectExpr("id DIV 2 AS workbook_id", "string(id % 2) AS tab")
+    waiting = session.sql("FROM VALUES (0L, '1'), (0L, '1'), (2L, '0') AS waiting(workbook_id, tab) SELECT *")
+    chosen = ingest._of_tabs(partitioning.spread(sheets, "workbook_id").distinct(), waiting)
+    assert not re.search(r"hashpartitioning\(workbook_id#\d+L, tab", plan_of(chosen))
+    assert rows_of(chosen) == [(0, "1"), (2, "0")]
