@@ -39,3 +39,13 @@ def test_waiting_tabs_are_chosen_without_moving_cells_again(spark):
     chosen = ingest._of_tabs(partitioning.spread(sheets, "workbook_id").distinct(), waiting)
     assert not re.search(r"hashpartitioning\(workbook_id#\d+L, tab", plan_of(chosen))
     assert rows_of(chosen) == [(0, "1"), (2, "0")]
+
+
+def test_cells_are_made_distinct_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "CELLS_PER_TASK", 2)
+    content = ["'Inputs' AS tab", "1 AS row_num", "1 AS col_num", "'text' AS kind", "' 5% ' AS cell_text"]
+    once = cells.normalize(spark.range(400).selectExpr("id DIV 2 AS workbook_id", *content))
+    after, before = plan_of(once).split("Exchange ")
+    assert re.match(r"hashpartitioning\(workbook_id#\d+L, 200\)", before)
+    assert "Aggregate" in after and "Aggregate" not in before
+    assert rows_of(once.select("trimmed", "value_num")) == [("5%", 5.0)] * 200

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from wattledger.functions.sql import derive, summarize
 
 SALTS = 1024
+# Sorting or hashing this many cells takes about 100 MB.
+CELLS_PER_TASK = 500_000
 
 
 def task_count(frame: DataFrame) -> int:
@@ -17,6 +20,11 @@ def task_count(frame: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for_cells(cells: DataFrame) -> int:
+    """How many tasks it takes to hold a stored table of cells in memory. Parquet's footers give their number."""
+    return math.ceil(cells.count() / CELLS_PER_TASK)
+
+
 def spread(frame: DataFrame, key: str, min_tasks: int = 1) -> DataFrame:
     """Partition by ``key`` over all cores, or ``min_tasks`` if more, before a step that multiplies the rows or work.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import any_of, array_of, derive, is_in, literal, summarize
 from wattledger.functions.text import leading_number, strict_number, stripped, trimmed
-from wattledger.operators.partitioning import distinct_within
+from wattledger.operators.partitioning import distinct_within, spread, tasks_for_cells
 from wattledger.operators.workbook.layout import CAPEX_TAB, EXPECTED_TABS, OPEX_TAB
 
 # The column in which each monthly tab's months begin, and the rows that their headers take up.
@@ -41,9 +41,14 @@ def column_letters(number: int) -> str:
 
 
 def normalize(cells: DataFrame) -> DataFrame:
-    """Every cell once, read as trimmed text, plain value, input value, leading number and date."""
+    """Every cell once, read as trimmed text, plain value, input value, leading number and date.
+
+    Copies are dropped after the shuffle, where the number of tasks follows the number of cells. Before it, a task would
+    have to hold every cell of a well compressed split.
+    """
     address = ("workbook_id", "tab", "row_num", "col_num")
-    once = derive(cells.selectExpr(*address, "kind", "cell_text").distinct(), trimmed=trimmed("cell_text"))
+    dealt = spread(cells.selectExpr(*address, "kind", "cell_text"), "workbook_id", tasks_for_cells(cells))
+    once = derive(dealt.distinct(), trimmed=trimmed("cell_text"))
     return once.selectExpr(
         *address,
         "trimmed",
