@@ -49,3 +49,15 @@ def test_cells_are_made_distinct_in_as_many_tasks_as_they_need(spark, monkeypatc
     assert re.match(r"hashpartitioning\(workbook_id#\d+L, 200\)", before)
     assert "Aggregate" in after and "Aggregate" not in before
     assert rows_of(once.select("trimmed", "value_num")) == [("5%", 5.0)] * 200
+
+
+def test_compared_inputs_are_shuffled_twice_over_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "CELLS_PER_TASK", 2)
+    runs = [Run("first"), Run("second", day=2)]
+    for number, run in enumerate(runs):
+        run.inputs("Solar", 1, {f"Input {row}": number if row == 7 else row for row in range(70)})
+    changes = history.input_changes(Portfolio.load(spark, write_runs(tmp_path, runs)).raw["raw_inputs"])
+    assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(changes)) == ["140", "70"]
+    assert rows_of(changes.select("run_id", "source_row", "previous_value_raw", "value_raw")) == [
+        ("second", 8, "0", "1")
+    ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.functions.sql import derive, first_match, is_in, summarize
-from wattledger.operators.partitioning import salted_join
+from wattledger.operators.partitioning import salted_join, spread, tasks_for_cells
 from wattledger.operators.runs import beside_previous_run, distinct_runs, latest_runs, successive_runs
 from wattledger.operators.workbook.lineage import content_fields, content_hashes
 from wattledger.sources.schemas import SCHEMAS
@@ -68,11 +68,14 @@ def input_changes(raw_inputs: DataFrame) -> DataFrame:
     """The input cells whose label or value differs from the project's previous run.
 
     A plant's column of the sheet travels as one sorted array. Cells that are equal at the same position in both
-    runs, which is nearly all of them, are dropped there, and only the rest are matched up by row.
+    runs, which is nearly all of them, are dropped there, and only the rest are matched up by row. Cells are shuffled
+    twice, to their own run and to the run that they are compared in, over enough tasks to be sorted in memory.
     """
-    columns = summarize(raw_inputs, PLANT, cells="sort_array(collect_set(struct(source_row, input_name, value_raw)))")
+    tasks = tasks_for_cells(raw_inputs)
+    by_run = spread(raw_inputs, "run_id", tasks)
+    columns = summarize(by_run, PLANT, cells="sort_array(collect_set(struct(source_row, input_name, value_raw)))")
     keys = [*PLANT, "project_id", "previous_run_id"]
-    sides = beside_previous_run(columns, successive_runs(raw_inputs))
+    sides = spread(beside_previous_run(columns, successive_runs(raw_inputs)), "run_id", 2 * tasks)
     pair = "OVER (PARTITION BY run_id, technology ORDER BY is_previous)"
     facing = derive(sides, opposite=f"nvl(lag(cells) {pair}, lead(cells) {pair})")
     unmatched = "filter(cells, (cell, position) -> NOT cell <=> get(opposite, position))"
@@ -114,7 +117,7 @@ def input_benchmarks(raw_inputs: DataFrame) -> DataFrame:
     """
     keys = ["technology", "section", "input_name"]
     values = raw_inputs.where("value_num IS NOT NULL AND NOT is_kill AND run_type <> 'test'")
-    spread = summarize(
+    ranges = summarize(
         values.select("run_id", "source_row", *keys, "value_num").distinct(),
         keys,
         value_count="count(*)",
@@ -122,4 +125,4 @@ def input_benchmarks(raw_inputs: DataFrame) -> DataFrame:
         max_value="max(value_num)",
         ranks="approx_percentile(value_num, array(0.1D, 0.5D, 0.9D), 1000)",
     )
-    return derive(spread, p10="ranks[0]", p50="ranks[1]", p90="ranks[2]").drop("ranks")
+    return derive(ranges, p10="ranks[0]", p50="ranks[1]", p90="ranks[2]").drop("ranks")
