@@ -61,3 +61,11 @@ def test_compared_inputs_are_shuffled_twice_over_as_many_tasks_as_they_need(spar
     assert rows_of(changes.select("run_id", "source_row", "previous_value_raw", "value_raw")) == [
         ("second", 8, "0", "1")
     ]
+
+
+def test_years_are_neither_grouped_nor_sorted_across_plants(spark, tmp_path):
+    portfolio = Portfolio.load(spark, write_runs(tmp_path, [small_facility("run")]))
+    statement = valuation.annual_cost_statement(valuation.cash_flows(portfolio))
+    assert not re.search("Aggregate|Window|Sort", plan_of(statement).split("Generate ")[0])
+    solar = statement.where("technology = 'Solar'").select("calendar_year", "capex_usd")
+    assert rows_of(solar) == [(2024, 1e7), (2025, 0.0), (2026, 0.0)]

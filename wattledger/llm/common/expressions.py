@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
+from wattledger.functions.sql import let
+
 
 def ascii_lower(text: str) -> str:
     """``text`` with A-Z lower-cased and nothing else changed. ``lower`` is the faster way, but right only for ASCII."""
@@ -13,13 +15,6 @@ def ascii_lower(text: str) -> str:
     return f"IF(octet_length({text}) = length({text}), lower({text}), {by_letter})"
 
 
-def let(body: str, /, **values: str) -> str:
-    """``body`` with names for the given expressions. Each is evaluated once and may use the names before it."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def running(values: str, combine: str) -> str:
     """Each element of an array combined with all before it. ``combine`` is associative over ``earlier`` and ``own``.
 

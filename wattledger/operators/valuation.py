@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.functions.months import month_index
 from wattledger.functions.numbers import present_value
-from wattledger.functions.sql import array_of, derive, literal, running_total, struct_of, summarize
+from wattledger.functions.sql import array_of, derive, let, literal, struct_of, summarize
 from wattledger.operators import lcoe, silver
 from wattledger.operators.method import STANDARD, Method
 from wattledger.operators.partitioning import spread
@@ -65,15 +65,27 @@ def cash_flows(portfolio: Portfolio, method: Method = STANDARD) -> DataFrame:
 
 
 def annual_cost_statement(plants: DataFrame) -> DataFrame:
-    """Costs and output of ``cash_flows`` by calendar year, with the net cost to date. Fuel is shown apart."""
-    years = plants.selectExpr(*PLANT, "inline(flows)").selectExpr(
-        "*", "explode(sequence(month DIV 12, (month + months - 1) DIV 12)) AS calendar_year"
-    )
-    months_in_year = "(least(month + months, 12 * calendar_year + 12) - greatest(month, 12 * calendar_year))"
-    statement = summarize(
-        years, [*PLANT, "calendar_year"], **{name: f"sum({name} * {months_in_year})" for name in _AMOUNTS}
+    """Costs and output of ``cash_flows`` by calendar year, with the net cost to date. Fuel is shown apart.
+
+    A plant's years are added up within its row, so they are neither grouped nor sorted with those of other plants.
+    """
+    touched = "transform(flows, flow -> sequence(flow.month DIV 12, (flow.month + flow.months - 1) DIV 12))"
+    in_year = "filter(flows, flow -> flow.month < 12 * year + 12 AND flow.month + flow.months > 12 * year)"
+    months = "(least(flow.month + flow.months, 12 * year + 12) - greatest(flow.month, 12 * year))"
+    nothing = struct_of(dict.fromkeys(_AMOUNTS, "0D"))
+    added = struct_of({name: f"total.{name} + flow.{name} * {months}" for name in _AMOUNTS})
+    line = {
+        "calendar_year": "years[at]",
+        **{name: f"total.{name}" for name in _AMOUNTS},
+        "cumulative_net_cost_usd": "aggregate(slice(net_costs, 1, at + 1), 0D, (so_far, cost) -> so_far + cost)",
+    }
+    statement = let(
+        f"transform(totals, (total, at) -> {struct_of(line)})",
+        years=f"sort_array(array_distinct(flatten(array_compact({touched}))))",
+        totals=f"transform(years, year -> aggregate({in_year}, {nothing}, (total, flow) -> {added}))",
+        net_costs=f"transform(totals, total -> {_net_cost('total.')})",
     )
-    return derive(statement, cumulative_net_cost_usd=running_total(_net_cost(), PLANT, "calendar_year"))
+    return plants.selectExpr(*PLANT, f"inline({statement})")
 
 
 def discounted_lcoe(plants: DataFrame) -> DataFrame:
