@@ -82,3 +82,10 @@ def test_what_remains_of_large_parts_is_copied_in_order(spark, tmp_path, written
     assert sum(Path(folder).parent in file.parents for file in files_of(table)) == 20
     assert all(is_ordered(file, ["run_id", "technology"]) for file in files_of(table))
     assert rows_of(table.read()) == rows_of(rows.where("usd < 400 OR usd % 5 <> 0"))
+
+
+def test_plants_are_not_assembled_again_to_sample_their_ranges(spark, tmp_path, written):
+    raw = write_runs(tmp_path / "raw", [small_facility("run")])
+    model.build_silver(Portfolio.load(spark, raw), Warehouse(spark, str(tmp_path / "model")))
+    assembling = [plan for plan in written.values() if "collect_set" in plan]
+    assert assembling and not any("rangepartitioning" in plan for plan in assembling)
