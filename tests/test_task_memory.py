@@ -69,3 +69,13 @@ def test_years_are_neither_grouped_nor_sorted_across_plants(spark, tmp_path):
     assert not re.search("Aggregate|Window|Sort", plan_of(statement).split("Generate ")[0])
     solar = statement.where("technology = 'Solar'").select("calendar_year", "capex_usd")
     assert rows_of(solar) == [(2024, 1e7), (2025, 0.0), (2026, 0.0)]
+
+
+def test_capex_cells_are_neither_grouped_nor_sorted_across_plants(spark, tmp_path):
+    run, april, may = Run("run"), date(2024, 4, 1), date(2024, 5, 1)
+    lines = [("Racks", {}), (None, {april: 1.0}), ("Panels", {april: 2.0, may: -4.0}), ("Roads", {may: 4.0})]
+    for label, spend in [*lines, *[(label, {april: 500.0}) for label, _ in lines]]:
+        run.capex("Solar", label, 10, spend)
+    spend = Portfolio.load(spark, write_runs(tmp_path, [run, run])).capex_spend()
+    assert not re.search(r"\bHashAggregate|Window|Sort", plan_of(spend))
+    assert rows_of(spend.drop("run_id", "technology")) == [(date(2024, 4, 30), 3.0, 1), (date(2024, 5, 31), 0.0, 2)]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattledger.functions.numbers import cents
-from wattledger.functions.sql import derive, summarize
+from wattledger.functions.sql import derive, let, summarize
 from wattledger.functions.text import strict_number
-from wattledger.operators.partitioning import distinct_within
-from wattledger.operators.periods import spend_blocks, spend_by_period
+from wattledger.operators.periods import spend_blocks
 from wattledger.technologies import PLANT
 
 _IS_COMPONENT = f"""
@@ -37,13 +36,40 @@ def monthly_spend(raw_capex: DataFrame) -> DataFrame:
     """Spend per plant and month over the rows of ``component_lines``, also outside the project's timeline.
 
     Empty months are dropped before anything is shuffled, so the cost follows the spend, not the sheet's width.
+    Each plant's blocks are gathered, without copies, and added up on their own, so no task holds all its plants' cells.
     """
-    blocks = distinct_within(spend_blocks(raw_capex.where(_IS_COMPONENT), [*PLANT, "row_label", "source_row"]), PLANT)
-    ranked = derive(blocks, first_row="min(source_row) OVER (PARTITION BY run_id, technology, row_label)")
-    cells = spend_by_period(ranked.where("source_row = first_row"), [*PLANT, "row_label"])
-    return summarize(
-        derive(cells, calendar_month_end="last_day(period_date)"),
-        [*PLANT, "calendar_month_end"],
-        monthly_capex_usd=cents("sum(amount)"),
-        component_count="count(DISTINCT row_label)",
+    lines = raw_capex.where(f"{_IS_COMPONENT} AND source_row IS NOT NULL")
+    plants = summarize(
+        spend_blocks(lines, [*PLANT, "row_label", "source_row"]),
+        PLANT,
+        blocks="sort_array(collect_set(struct(row_label, source_row, dates, amounts)))",
+    )
+    months = plants.selectExpr(*PLANT, f"explode({_by_month(_counted_cells('blocks'))}) AS spend")
+    return derive(months, total="aggregate(spend.amount, 0D, (total, amount) -> total + amount)").selectExpr(
+        *PLANT,
+        "spend[0].month AS calendar_month_end",
+        f"{cents('total')} AS monthly_capex_usd",
+        "bigint(size(array_compact(array_distinct(spend.label)))) AS component_count",
+    )
+
+
+def _counted_cells(blocks: str) -> str:
+    """The ``month``, ``label`` and ``amount`` of the spend in each label's first row. ``blocks`` are in that order."""
+    first_row = f"{blocks}[array_position(labels, array(block.row_label)) - 1].source_row"
+    counted = let(
+        f"filter({blocks}, block -> block.amounts IS NOT NULL AND block.source_row = {first_row})",
+        labels=f"transform({blocks}, block -> array(block.row_label))",
+    )
+    cell = "IF(usd <> 0, struct(last_day(day) AS month, block.row_label AS label, usd AS amount), NULL)"
+    cells = f"array_compact(zip_with(block.dates, block.amounts, (day, usd) -> {cell}))"
+    return f"flatten(transform({counted}, block -> {cells}))"
+
+
+def _by_month(cells: str) -> str:
+    """The cells, as one array for each ``month``."""
+    opens_month = "at = 0 OR NOT cells[at].month <=> cells[at - 1].month"
+    return let(
+        "transform(starts, (start, n) -> slice(cells, start + 1, coalesce(get(starts, n + 1), size(cells)) - start))",
+        cells=f"sort_array({cells})",
+        starts=f"filter(transform(cells, (cell, at) -> at), at -> {opens_month})",
     )
