@@ -55,3 +55,14 @@ def test_tax_terms_are_not_broadcast(capex, portfolio):
 def test_depreciated_plants_are_not_broadcast(capex, portfolio):
     shields = reforecast.depreciation(reforecast.tax_basis(capex, portfolio), portfolio.raw["macrs_schedule"])
     assert joins_on("lcoe_run_id", shields) == {"SortMergeJoin"}
+
+
+def broadcast_keys(frame) -> set[str]:
+    """The columns of the planned broadcast joins, but for the filters of a ``Selection``, which measures its keys."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\], \[.*?\], (?:Inner|LeftOuter)", plan)
+    return {name for keys in joins for name in re.findall(r"(\w+)#", keys)}
+
+
+def test_pairing_broadcasts_neither_forecasts_nor_model_runs(paired):
+    assert broadcast_keys(paired) == set()

@@ -5,7 +5,8 @@ forecast; operating costs, output and tax terms stay those of the model run. All
 one model run, so joins to the model are salted.
 
 Spark takes an unpivoted sheet to be no larger than a few of its columns, however many months it has, and would
-gather it on the driver for a broadcast. The joins of such rows therefore ask for a merge.
+gather it on the driver for a broadcast. The joins of such rows therefore ask for a merge, as do those of runs and
+plants, whose size Spark guesses from well compressed files.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def current_model_runs(raw_inputs: DataFrame) -> DataFrame:
 def paired_capex(raw_forecast: DataFrame, raw_inputs: DataFrame) -> DataFrame:
     """Each forecast's monthly spend by category with the id of its model run. Projects without one are left out."""
     models = current_model_runs(raw_inputs).withColumnRenamed("run_id", "lcoe_run_id")
-    pairs = salted_join(distinct_runs(raw_forecast, "project_id"), models, ["project_id"], salt_by="run_id")
+    forecasts = distinct_runs(raw_forecast, "project_id").hint("merge")
+    pairs = salted_join(forecasts, models, ["project_id"], salt_by="run_id")
     spend = forecast.capex_inputs(forecast.long_form(raw_forecast))
     return spend.hint("merge").join(pairs.drop("project_id"), "run_id").selectExpr(
         "run_id AS forecast_run_id",
