@@ -66,3 +66,8 @@ def broadcast_keys(frame) -> set[str]:
 
 def test_pairing_broadcasts_neither_forecasts_nor_model_runs(paired):
     assert broadcast_keys(paired) == set()
+
+
+def test_depreciation_does_not_broadcast_the_list_of_forecasts(capex, portfolio):
+    shields = reforecast.depreciation(reforecast.tax_basis(capex, portfolio), portfolio.raw["macrs_schedule"])
+    assert broadcast_keys(shields) & {"lcoe_run_id", "year_num"} == {"year_num"}

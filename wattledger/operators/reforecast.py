@@ -160,7 +160,7 @@ def spend_curves(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
 
 def _for_each_forecast(capex: DataFrame, model_rows: DataFrame) -> DataFrame:
     """A copy of a model run's rows for each forecast that is paired with it."""
-    pairs = capex.select("forecast_run_id", "lcoe_run_id").distinct()
+    pairs = capex.select("forecast_run_id", "lcoe_run_id").distinct().hint("merge")
     models = model_rows.withColumnRenamed("run_id", "lcoe_run_id").hint("merge")
     return salted_join(pairs, models, ["lcoe_run_id"], salt_by="forecast_run_id")
 
