@@ -71,3 +71,7 @@ def test_pairing_broadcasts_neither_forecasts_nor_model_runs(paired):
 def test_depreciation_does_not_broadcast_the_list_of_forecasts(capex, portfolio):
     shields = reforecast.depreciation(reforecast.tax_basis(capex, portfolio), portfolio.raw["macrs_schedule"])
     assert broadcast_keys(shields) & {"lcoe_run_id", "year_num"} == {"year_num"}
+
+
+def test_the_opex_totals_of_plants_are_not_broadcast(capex, portfolio):
+    assert broadcast_keys(reforecast.carried_opex(capex, portfolio)) == set()

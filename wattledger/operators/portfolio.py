@@ -50,7 +50,8 @@ class Portfolio:
     def plants(self, *parts: Part) -> DataFrame:
         """One row with the columns of all parts for at least every plant that has the first part."""
         pieces = [self.summary_of(table, gather) for table, gather in gatherers(parts)]
-        plants = reduce(lambda gathered, piece: gathered.join(piece, PLANT, "left"), pieces)
+        # The pieces are already partitioned by plant, so a broadcast would fill the driver and save no shuffle.
+        plants = reduce(lambda gathered, piece: gathered.join(piece.hint("merge"), PLANT, "left"), pieces)
         return self.stamp(plants, parts[0].rows if parts[0].table == "raw_inputs" else "true")
 
     def deal(self, plants: DataFrame) -> DataFrame:
