@@ -75,3 +75,7 @@ def test_depreciation_does_not_broadcast_the_list_of_forecasts(capex, portfolio)
 
 def test_the_opex_totals_of_plants_are_not_broadcast(capex, portfolio):
     assert broadcast_keys(reforecast.carried_opex(capex, portfolio)) == set()
+
+
+def test_the_capex_totals_of_forecasts_are_not_broadcast(capex, portfolio):
+    assert broadcast_keys(reforecast.tax_basis(capex, portfolio)) == set()

@@ -87,7 +87,8 @@ def carried_generation(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
 def tax_basis(capex: DataFrame, portfolio: Portfolio) -> DataFrame:
     """The credit and depreciable bases on forecast capex, under the model run's fees and tax terms."""
     terms = _for_each_forecast(capex, portfolio.plants(*silver.TAX_TERMS).where(inputs.TAX_ATTRIBUTES.flag))
-    spent = derive(terms.join(_capital_totals(capex), FORECAST_PLANT, "left"), forecast_capex_usd="nvl(capex_usd, 0)")
+    totals = _capital_totals(capex).hint("merge")
+    spent = derive(terms.join(totals, FORECAST_PLANT, "left"), forecast_capex_usd="nvl(capex_usd, 0)")
     return silver.with_tax_basis(spent, capex="forecast_capex_usd").selectExpr(
         *FORECAST_PLANT, "lcoe_run_id", "forecast_capex_usd", *silver.TAX_BASIS_COLUMNS, "effective_tax_rate"
     )
