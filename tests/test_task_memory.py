@@ -8,7 +8,7 @@ from datetime import date
 
 from tests.tables import Run, rows_of, small_facility, write_runs
 from wattledger import Portfolio, Warehouse
-from wattledger.operators import history, partitioning, valuation
+from wattledger.operators import history, inputs, partitioning, valuation
 from wattledger.operators.workbook import cells
 from wattledger.plans import ingest
 from wattledger.sources import landing
@@ -79,3 +79,27 @@ def test_capex_cells_are_neither_grouped_nor_sorted_across_plants(spark, tmp_pat
     spend = Portfolio.load(spark, write_runs(tmp_path, [run, run])).capex_spend()
     assert not re.search(r"\bHashAggregate|Window|Sort", plan_of(spend))
     assert rows_of(spend.drop("run_id", "technology")) == [(date(2024, 4, 30), 3.0, 1), (date(2024, 5, 31), 0.0, 2)]
+
+
+def test_line_items_are_neither_grouped_nor_sorted_across_plants(spark):
+    sheet = [
+        ("Solar", "Year 1 Rate", None, "9", 9.0),
+        ("Solar", "Expense", 2.0, "Mowing", None),
+        ("Solar", "Year 1 Rate", None, "5", 5.0),
+        ("Solar", "Year 1 Rate", 1.0, "3", 3.0),
+        ("Solar", "Expense", 3.0, "No details", None),
+        ("Solar", "Fixed-term Expense", 2.0, "Washing", None),
+        ("Solar", "Year 1 Rate", None, "7", 7.0),
+        ("Solar", "Expense", 4.0, "Blank", None),
+        ("Solar", "Unit", None, None, None),
+        ("Wind", "Expense", 1.0, "No details", None),
+    ]
+    shape = "source_row long, technology string, input_name string, line_item_num double, value_raw string"
+    rows = spark.createDataFrame([(at, *row) for at, row in enumerate(sheet)] * 2, f"{shape}, value_num double")
+    raw = rows.selectExpr("*", "'run' AS run_id", "'Other Expenses' AS section", "date(NULL) AS value_date")
+    plants = Portfolio({"raw_inputs": raw}).plants(inputs.OTHER_EXPENSES)
+    assert not re.search("Window|Sort", plan_of(plants)) and plan_of(plants).count("Aggregate(") == 2
+    (solar,) = plants.collect()
+    assert [(item.line_item_num, item.expense_name, item.yr1_rate) for item in solar.other_expenses] == [
+        (1.0, None, 3.0), (2.0, "Mowing", 7.0), (2.0, "Washing", 7.0), (4.0, "Blank", None)
+    ]

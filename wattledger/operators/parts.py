@@ -14,11 +14,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wattledger.functions.sql import any_of, derive, fill_down, first_match, struct_of, summarize
-from wattledger.operators.partitioning import distinct_within
+from wattledger.functions.sql import any_of, derive, first_match, let, struct_of, summarize
 from wattledger.technologies import PLANT
 
 _CONTENT = ("line_item_num", "value_raw", "value_num", "value_date")
+_HAS_CONTENT = any_of(f"{column} IS NOT NULL" for column in _CONTENT)
+# The number of an array of sheet rows named ``item``. Adding zero turns a negative zero into a plain one.
+_ITEM_NUMBER = "item[0].line_item_num + 0"
 
 
 class Field(NamedTuple):
@@ -88,39 +90,56 @@ class Blocks:
 
     def filled(self) -> Blocks:
         """The same items without their blank detail rows, which is all that pricing needs and half the rows."""
-        has_content = any_of(f"{column} IS NOT NULL" for column in _CONTENT)
-        return replace(self, rows=f"{self.rows} AND ({has_content} OR {self.is_header})")
+        return replace(self, rows=f"{self.rows} AND ({_HAS_CONTENT} OR {self.is_header})")
 
     @staticmethod
     def gather(kinds: Sequence[Blocks], rows: DataFrame) -> DataFrame:
-        """Carry each line number down, reduce every item to one row, and collect each plant's items by kind."""
+        """Collect each plant's rows by kind and assemble its items within its own row, so no task sorts all items.
+
+        Copies go before the shuffle, so a plant is never more than its sheet rows. Plants without items are left out.
+        """
         kind = first_match((blocks.rows, str(number)) for number, blocks in enumerate(kinds))
-        cells = rows.where(any_of(blocks.rows for blocks in kinds)).selectExpr(
-            *PLANT, f"{kind} AS kind", "source_row", "input_name", *_CONTENT
-        )
-        # Copies go first, so a plant is never more than its sheet rows. All later steps reuse this partitioning.
-        numbered = derive(
-            distinct_within(cells, PLANT),
-            item=fill_down("line_item_num", [*PLANT, "kind"], "source_row"),
-            is_header=first_match((f"kind = {number}", blocks.is_header) for number, blocks in enumerate(kinds)),
+        sheets = {
+            f"{blocks.name}_rows": f"sort_array(collect_set(IF(kind = {number}, {blocks._sheet_row()}, NULL)))"
+            for number, blocks in enumerate(kinds)
+        }
+        plants = summarize(derive(rows.where(any_of(blocks.rows for blocks in kinds)), kind=kind), PLANT, **sheets)
+        arrays = struct_of({blocks.name: blocks._entries(sheet) for blocks, sheet in zip(kinds, sheets)})
+        has_items = any_of(f"size(plant.{blocks.name}) > 0" for blocks in kinds)
+        return plants.selectExpr(*PLANT, f"inline(filter(array({arrays}), plant -> {has_items}))")
+
+    def _sheet_row(self) -> str:
+        """A row's place in the sheet, followed by what it gives its item."""
+        fields = {name: f"IF({field.when}, {field.value}, NULL)" for name, field in self.fields.items()}
+        header = {"is_header": self.is_header, "header": f"IF({self.is_header}, {struct_of(self.header)}, NULL)"}
+        details = {"details": f"IF({_HAS_CONTENT}, {struct_of(fields)}, NULL)"}
+        return struct_of({name: name for name in ("source_row", "input_name", "line_item_num")} | header | details)
+
+    def _entries(self, sheet: str) -> str:
+        """The entries of one plant, from the ordered array of each ``_sheet_row``."""
+        entry = struct_of(
+            {"line_item_num": _ITEM_NUMBER}
+            | {name: f"header.{name}" for name in self.header}
+            | {name: f"array_max(details.{name})" for name in self.fields}
         )
-
-        header = {name: value for blocks in kinds for name, value in blocks.header.items()}
-        fields = {name: field for blocks in kinds for name, field in blocks.fields.items()}
-        items = summarize(
-            numbered.where("item IS NOT NULL"),
-            [*PLANT, "kind", "item"],
-            headers=f"collect_set(IF(is_header, {struct_of(header)}, NULL))",
-            has_details="bool_or(NOT is_header)",
-            **{name: f"max(IF({field.when}, {field.value}, NULL))" for name, field in fields.items()},
+        entries = let(
+            f"transform(IF(size(headers) > 0, headers, array(NULL)), header -> {entry})",
+            headers="array_distinct(filter(item.header, header -> header IS NOT NULL))",
+            details="item.details",
         )
-
-        arrays = {}
-        for number, blocks in enumerate(kinds):
-            entry = ", ".join(["item AS line_item_num", *[f"header.{name}" for name in blocks.header], *blocks.fields])
-            arrays[blocks.name] = f"collect_list(IF(kind = {number}, struct({entry}), NULL))"
-        named_items = items.where("has_details").selectExpr("*", "explode_outer(headers) AS header")
-        return summarize(named_items, PLANT, **arrays)
+        detailed = f"filter({_items(sheet)}, item -> array_contains(item.is_header, false))"
+        return f"flatten(transform({detailed}, item -> {entries}))"
+
+
+def _items(sheet: str) -> str:
+    """An ordered array of sheet rows as one array for each line number. Rows above the first number are dropped."""
+    length = f"coalesce(get(starts, n + 1), size({sheet})) - start"
+    return let(
+        f"transform(numbers, number -> flatten(filter(blocks, item -> {_ITEM_NUMBER} = number)))",
+        starts=f"filter(transform({sheet}, (line, at) -> IF(line.line_item_num IS NULL, -1, at)), at -> at >= 0)",
+        blocks=f"transform(starts, (start, n) -> slice({sheet}, start + 1, {length}))",
+        numbers=f"sort_array(array_distinct(transform(blocks, item -> {_ITEM_NUMBER})))",
+    )
 
 
 Part = Scope | Listing | Blocks
