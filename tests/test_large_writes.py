@@ -89,3 +89,11 @@ def test_plants_are_not_assembled_again_to_sample_their_ranges(spark, tmp_path,
     model.build_silver(Portfolio.load(spark, raw), Warehouse(spark, str(tmp_path / "model")))
     assembling = [plan for plan in written.values() if "collect_set" in plan]
     assert assembling and not any("rangepartitioning" in plan for plan in assembling)
+
+
+def test_results_are_not_costed_again_to_sample_their_ranges(spark, tmp_path, written):
+    portfolio = Portfolio.load(spark, write_runs(tmp_path / "raw", [small_facility("run")]))
+    stored = model.append_fact(portfolio, Warehouse(spark, str(tmp_path / "model")), "lcoe_facility")
+    (costing,) = [plan for plan in written.values() if "collect_set" in plan]
+    assert "rangepartitioning" not in costing
+    assert stored.where("technology = 'Facility'").count() == 1

@@ -56,11 +56,13 @@ class Table:
         clustering: Clustering | None = None,
         in_ranges: bool = False,
         in_order: bool = False,
+        staged: bool = False,
     ) -> None:
         self.spark = spark
         self.location = location
         self._in_ranges = in_ranges
         self._in_order = in_order
+        self._staged = staged
         self.loads_folder = f"{location}/_table/loads"
         self.versions_folder = f"{location}/_table/versions"
         self._known = Version(clustering=clustering and asdict(clustering))
@@ -175,7 +177,7 @@ class Table:
         kept = Version() if start_over else current
         columns = kept.columns if rows is None else _widen(kept.columns, dict(rows.dtypes))
         load = f"{current.number + 1:08d}-{uuid4().hex[:8]}"
-        written = self._save(rows, load, self._in_ranges, self._in_order)
+        written = self._save_new(rows, load)
         written += self._save(carried_over, f"{load}-rest", in_order=carried_in_order)
         if unless_empty and not written:
             return None
@@ -185,6 +187,12 @@ class Table:
         self._known = version
         return load
 
+    def _save_new(self, rows: DataFrame | None, load: str) -> list[str]:
+        if rows is None or not self._staged:
+            return self._save(rows, load, self._in_ranges, self._in_order)
+        with Scratch(self.spark) as scratch:
+            return self._save(scratch.keep(rows), load)
+
     def _save(self, rows: DataFrame | None, load: str, in_ranges: bool = False, in_order: bool = False) -> list[str]:
         if rows is None:
             return []
@@ -229,14 +237,20 @@ class Warehouse:
         return cls(spark, Scratch(spark).location)
 
     def table(
-        self, name: str, clustering: Clustering | None = None, in_ranges: bool = False, in_order: bool = False
+        self,
+        name: str,
+        clustering: Clustering | None = None,
+        in_ranges: bool = False,
+        in_order: bool = False,
+        staged: bool = False,
     ) -> Table:
         """The named table. The write that creates it fixes its ``clustering``, which is by run unless one is given.
 
         With ``in_ranges``, the caller hands it new rows that are already cut, so they are stored without a shuffle.
         With ``in_order`` they are sorted as well, and are stored without being held in memory or spilled.
+        With ``staged``, new rows go to a scratch table first, so sampling their ranges does not compute them twice.
         """
-        return Table(self.spark, f"{self.location}/{name}", clustering, in_ranges, in_order)
+        return Table(self.spark, f"{self.location}/{name}", clustering, in_ranges, in_order, staged)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
