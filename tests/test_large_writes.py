@@ -12,6 +12,7 @@ from tests.tables import rows_of, small_facility, write_runs
 from tests.test_clustering import costs, holds_separate_runs, is_ordered
 from wattledger import Portfolio, Warehouse
 from wattledger.operators.selection import Selection
+from wattledger.operators.workbook import lineage
 from wattledger.plans import model, snapshots
 from wattledger.sources.clustering import Clustering
 
@@ -97,3 +98,12 @@ def test_results_are_not_costed_again_to_sample_their_ranges(spark, tmp_path, wr
     (costing,) = [plan for plan in written.values() if "collect_set" in plan]
     assert "rangepartitioning" not in costing
     assert stored.where("technology = 'Facility'").count() == 1
+
+
+def test_tabs_are_not_hashed_again_to_sample_their_ranges(spark):
+    records = spark.range(6).selectExpr("id % 2 AS workbook_id", "id DIV 2 AS source_row", "'same' AS value")
+    runs = spark.range(2).selectExpr("id AS workbook_id", "timestamp(0) AS pushed_at", "date(NULL) AS snapshot_date")
+    stamped = lineage.stamp_lineage(records, runs, "raw_tab", {"value": "string", "snapshot_id": "string"})
+    plan = stamped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(snapshot_id" in plan.split("collect_set")[0]
+    assert rows_of(stamped.groupBy("snapshot_id").count().select("count")) == [(6,)]

@@ -68,7 +68,8 @@ def stamp_lineage(records: DataFrame, runs: DataFrame, table: str, schema: Schem
         snapshot_id=f"concat_ws('-', {literal(slug)}, {utc_stamp('pushed_at')}, content_hash)",
         source_table=literal(table),
     )
-    return records.join(snapshots, "workbook_id").selectExpr(*schema, "snapshot_date")
+    # A shuffle of their own keeps the hashes, so a write that first samples its ranges does not hash every tab twice.
+    return records.join(snapshots.repartition("snapshot_id"), "workbook_id").selectExpr(*schema, "snapshot_date")
 
 
 def _as_text(column: str, kind: str) -> str:

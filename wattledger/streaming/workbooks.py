@@ -33,7 +33,7 @@ def maintain_workbook_lcoe(
     """
     pushed, warehouse = Warehouse(spark, push_location), Warehouse(spark, result_location)
     commit_to_method(warehouse, method)
-    result = warehouse.table(RESULT_TABLE, Clustering(["workbook_id", "technology"]))
+    result = warehouse.table(RESULT_TABLE, Clustering(["workbook_id", "technology"]), staged=True)
 
     def merge(rows: DataFrame, batch: str, scratch: Scratch) -> None:
         workbooks = touched(rows, "workbook_id", scratch)
