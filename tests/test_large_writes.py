@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -107,3 +108,15 @@ def test_tabs_are_not_hashed_again_to_sample_their_ranges(spark):
     plan = stamped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(snapshot_id" in plan.split("collect_set")[0]
     assert rows_of(stamped.groupBy("snapshot_id").count().select("count")) == [(6,)]
+
+
+def test_months_are_stamped_with_plain_integer_times_in_any_session(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.set(setting, "INT96")
+    portfolio = Portfolio.load(session, write_runs(tmp_path / "raw", [small_facility("run")]))
+    warehouse = Warehouse(session, str(tmp_path / "model"))
+    months = model.build_runs(portfolio, warehouse)["timeline_monthly"]
+    (file,) = files_of(warehouse.table("timeline_monthly"))
+    assert {column.physical_type for column in pq.ParquetFile(file).schema if column.name.endswith("_at")} == {"INT64"}
+    assert rows_of(months.select("run_id", "pushed_at").distinct()) == rows_of(portfolio.runs("pushed_at"))
+    assert session.conf.get(setting) == "INT96"

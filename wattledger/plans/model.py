@@ -19,6 +19,7 @@ from wattledger.operators.runs import distinct_runs, latest_runs, run_statuses
 from wattledger.operators.selection import Selection
 from wattledger.plans.concurrency import for_each
 from wattledger.plans.prepared import PreparedPortfolio, RangedPortfolio
+from wattledger.session import BULK_WRITES, with_settings
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, has_table
 from wattledger.sources.views import register_views
@@ -138,7 +139,8 @@ def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STAN
     commit_to_method(warehouse, method)
     layers = audited_layers(method)
     audited = {name: build for tables in layers.values() for name, build in tables.items()}
-    with Scratch(warehouse.spark) as scratch:
+    # Every table is built from the scratch tables, and so is written under the settings of their session.
+    with Scratch(with_settings(warehouse.spark, BULK_WRITES)) as scratch:
         prepared = PreparedPortfolio(portfolio, scratch)
         stored = _write_tables(prepared, warehouse, {**CALENDAR_TABLES, **audited}, write)
         counts = table_census({name: stored[name] for name in audited}, prepared.runs("run_label", "run_type"))

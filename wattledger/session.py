@@ -6,14 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What speeds up a job that writes many long tables. Such a job applies these to its own copy of any session.
+BULK_WRITES = {
+    # Spark's default for times is a binary form, which takes longer to encode.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Many tables share the same steps. Without stage ids in class names they also share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # The library gives the same results in any session. These settings only make it faster or quieter.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Many tables share the same steps. Without stage ids in class names they also share compiled code.
-    "spark.sql.codegen.useIdInClassName": "false",
+    **BULK_WRITES,
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Shorter batches keep all of the capex sheet's several hundred columns in the processor's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -26,3 +32,14 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
         return running
     builder = SparkSession.builder.appName("wattledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A copy of the session with some settings changed, or unset where they are None. The given one is not changed."""
+    session = spark.newSession()
+    for name, value in {**dict(spark.conf.getAll.items() - session.conf.getAll.items()), **settings}.items():
+        if value is None:
+            session.conf.unset(name)
+        else:
+            session.conf.set(name, value)
+    return session

@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.selection import Selection
+from wattledger.session import with_settings
 from wattledger.sources.clustering import PART, Clustering
 from wattledger.sources.files import SharedPath
 from wattledger.sources.schemas import ddl
@@ -206,12 +207,8 @@ class Table:
 
 def _with_a_task_per_file(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans never pack several files into one task. The given one is not changed."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return with_settings(spark, {"spark.sql.files.openCostInBytes": split, "spark.sql.files.maxPartitionNum": None})
 
 
 def _widen(stored: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
