@@ -6,6 +6,9 @@ import gzip
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
+
+from tests.scans import files_of
 from tests.tables import Run, rows_of, small_facility, write_runs
 from wattledger import Portfolio, Warehouse
 from wattledger.operators import history, inputs, partitioning, valuation
@@ -103,3 +106,14 @@ def test_line_items_are_neither_grouped_nor_sorted_across_plants(spark):
     assert [(item.line_item_num, item.expense_name, item.yr1_rate) for item in solar.other_expenses] == [
         (1.0, None, 3.0), (2.0, "Mowing", 7.0), (2.0, "Washing", 7.0), (4.0, "Blank", None)
     ]
+
+
+def test_a_task_of_a_push_sorts_the_records_of_six_files_at_most(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "RECORDS_PER_FILE", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    ingest.push_workbooks(session, sample_dir, str(tmp_path), ["raw_lcoe_calcs"])
+    table = Warehouse(session, str(tmp_path)).table("raw_lcoe_calcs")
+    lengths = [pq.read_metadata(file).num_rows for file in files_of(table)]
+    landed = sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in tmp_path.rglob("*.json.gz"))
+    assert max(lengths) <= 6 * 50 < sum(lengths) == landed

@@ -23,6 +23,7 @@ from wattledger.operators.workbook.layout import Layout
 from wattledger.operators.workbook.lineage import assign_run_ids, stamp_lineage
 from wattledger.plans.concurrency import for_each
 from wattledger.plans.identities import register_workbooks
+from wattledger.session import BULK_WRITES, with_settings
 from wattledger.sources.landing import land_records, read_delivery
 from wattledger.sources.schemas import PERIODS, Schema, stored_schema
 from wattledger.sources.scratch import Scratch
@@ -32,6 +33,14 @@ from wattledger.sources.warehouse import Table, Warehouse
 REPORT_TABLE = "push_report"
 # A tab gives a thousand records or so, and sorting those of this many workbooks takes about 100 MB.
 WORKBOOKS_PER_TASK = 128
+# Cells and records compress so well that bytes do not limit a task's rows. Their files have a bounded length, though,
+# and under these settings a task reads six files at most.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "24m",
+    "spark.sql.files.openCostInBytes": "4m",
+    "spark.sql.files.maxPartitionNum": None,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 
 _SHEET = ["workbook_id", "tab"]
 _OUTCOME = [*_SHEET, "table_name"]
@@ -81,7 +90,7 @@ def push_from(source: Mapping[str, DataFrame], warehouse: Warehouse, tables: Seq
     """
     report = warehouse.table(REPORT_TABLE)
     runs = assign_run_ids(source["pushes"])
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(with_settings(warehouse.spark, BULK_WRITES | SMALL_TASKS)) as scratch:
         waiting = scratch.keep(_waiting_tabs(runs, tables, report))
         workbooks = Selection(waiting.select("workbook_id").distinct())
         wanted = source["sheet_cells"].where(is_in("tab", [tab for name in tables for tab in EXTRACTIONS[name].tabs]))
@@ -175,7 +184,7 @@ def _load_tabs(
         extracted = extraction.records(unloaded, template)
         records = stamp_lineage(extracted, runs, name, schema | extraction.landed_extras, tasks or 1)
         delivery = land_records(records, f"{warehouse.location}/landing", name.removeprefix("raw_"), tasks)
-        return read_delivery(warehouse.spark, delivery, schema)
+        return read_delivery(cells.sparkSession, delivery, schema)
 
     def load(name: str, delivery: DataFrame) -> None:
         table = warehouse.table(name, in_ranges=True)
