@@ -120,3 +120,13 @@ def test_months_are_stamped_with_plain_integer_times_in_any_session(spark, tmp_p
     assert {column.physical_type for column in pq.ParquetFile(file).schema if column.name.endswith("_at")} == {"INT64"}
     assert rows_of(months.select("run_id", "pushed_at").distinct()) == rows_of(portfolio.runs("pushed_at"))
     assert session.conf.get(setting) == "INT96"
+
+
+def test_staged_rows_are_sorted_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattledger.operators.partitioning.CELLS_PER_TASK", 5)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    table, rows = Warehouse(spark, str(tmp_path)).table("costs", staged=True), costs(spark, "id", 5 * tasks)
+    table.append(rows)
+    assert [pq.read_metadata(file).num_rows for file in files_of(table)] == [5] * tasks
+    table.replace_keys(Selection(rows.where("usd < 2").select("run_id")), rows.where("usd = 1"))
+    assert rows_of(table.read()) == rows_of(rows.where("usd > 0"))

@@ -49,6 +49,14 @@ class Clustering:
         owner, detail = ([name for name in names if name in columns][:1] for names in (_OWNERS, _DETAILS))
         return cls([*owner, "technology", *detail])
 
+    def cut(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The rows in ranges. ``tasks`` fixes their number, which Spark would choose by their compressed size."""
+        ranges, order = ([name for name in names if name in rows.columns] for names in (self.ranges, self.order))
+        keys = [*([self.partition_by] if self.partition_by else []), *(ranges or order)]
+        if not keys:
+            return rows
+        return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+
     def write(self, rows: DataFrame, folder: str, in_ranges: bool = False) -> None:
         """Store the rows in a new folder, as ``load_part=<n>/[<partition_by>=<value>/]*.parquet``.
 
@@ -56,12 +64,11 @@ class Clustering:
         """
         partitions = [self.partition_by] if self.partition_by else []
         order = [name for name in self.order if name in rows.columns]
-        ranges = [*partitions, *([name for name in self.ranges if name in rows.columns] or order)]
         if in_ranges and not (order or partitions):
             _write_as_they_come(rows, folder)
             return
-        if ranges and not in_ranges:
-            rows = rows.repartitionByRange(*ranges)
+        if not in_ranges:
+            rows = self.cut(rows)
         parts = derive(rows, **{PART: "spark_partition_id()"})
         # With the folder columns leading, the writer needs no sort of its own, which would undo this one.
         writer = parts.sortWithinPartitions(PART, *partitions, *order).write.partitionBy(PART, *partitions)

@@ -21,6 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.operators.partitioning import tasks_for_cells
 from wattledger.operators.selection import Selection
 from wattledger.session import with_settings
 from wattledger.sources.clustering import PART, Clustering
@@ -192,15 +193,26 @@ class Table:
         if rows is None or not self._staged:
             return self._save(rows, load, self._in_ranges, self._in_order)
         with Scratch(self.spark) as scratch:
-            return self._save(scratch.keep(rows), load)
+            staged = scratch.keep(rows)
+            tasks = tasks_for_cells(staged)
+            return self._save(staged, load, tasks=tasks if tasks > self.spark.sparkContext.defaultParallelism else None)
 
-    def _save(self, rows: DataFrame | None, load: str, in_ranges: bool = False, in_order: bool = False) -> list[str]:
+    def _save(
+        self,
+        rows: DataFrame | None,
+        load: str,
+        in_ranges: bool = False,
+        in_order: bool = False,
+        tasks: int | None = None,
+    ) -> list[str]:
         if rows is None:
             return []
         declared, folder = self._known.clustering, f"{self.loads_folder}/load={load}"
         clustering = Clustering(**declared) if declared else Clustering.by_run(rows.columns)
         if in_order and not clustering.partition_by:
             clustering = replace(clustering, order=())
+        if tasks:
+            rows, in_ranges = clustering.cut(rows, tasks), True
         clustering.write(rows, folder, in_ranges or in_order)
         return [f"load={load}/{part}" for part in SharedPath(self.spark, folder).names(f"{PART}=*")]
 
@@ -246,6 +258,7 @@ class Warehouse:
         With ``in_ranges``, the caller hands it new rows that are already cut, so they are stored without a shuffle.
         With ``in_order`` they are sorted as well, and are stored without being held in memory or spilled.
         With ``staged``, new rows go to a scratch table first, so sampling their ranges does not compute them twice.
+        They are counted there, and a large write gets as many tasks as it takes to sort them in memory.
         """
         return Table(self.spark, f"{self.location}/{name}", clustering, in_ranges, in_order, staged)
 
