@@ -154,3 +154,21 @@ def test_the_standard_views_follow_appends_and_reprocessing(spark, warehouse, da
 def test_there_must_be_something_to_publish(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         publish_views(spark, warehouse.location)
+
+
+def test_a_query_of_several_roll_ups_scans_the_long_table_once(spark, tmp_path, warehouse, database):
+    spend = {date(2025, 12, 31): 1.0, date(2026, 1, 31): 2.0}
+    lines = [
+        forecast_line(lineage(run_id), row, code, spend, technology)
+        for run_id in ("plan", None)
+        for technology in ("Solar", None)
+        for row, code in enumerate(["15.10", "15.20", "14.00", None])
+    ]
+    write_table(tmp_path, "raw_forecast", lines + lines[::3])
+    append_long_table(read_table(spark, str(tmp_path), "raw_forecast"), warehouse)
+    views, stored = publish_views(spark, warehouse.location, database, ROLL_UPS), warehouse.read("forecast_long")
+
+    together = " UNION ALL ".join(f"SELECT run_id, monthly_spend_usd FROM {view}" for view in views.values())
+    assert scanned(spark.newSession().sql(together))["rows"] == stored.count()
+    for name, view in views.items():
+        assert rows_of(spark.table(view)) == rows_of(ROLL_UPS[name](stored))

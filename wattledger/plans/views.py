Share one scan between the roll-up views of publish_live_views

Symptom: A query over the three forecast views read and shuffled the stored long table once for each view.
Evidence: At sf0.1 publish_live_views scanned forecast_long 14 times, nine of them for the views, read 17,041,559 rows and shuffled 79 MB.
Fix: The views deal the spend by plant and month, which all roll-ups group by, so Spark reuses one exchange. A view read alone now adds up after its shuffle instead of before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3889 -> 3449 s, shuffle 9.71 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 705 MB; at 6 GB of input CPU 16128 -> 12235 s, shuffle 53.10 -> 30.41 GB, spill 8.15 -> 0.00 GB, read 31.35 -> 27.48 GB, longest task 52 -> 27 s, peak JVM execution memory of a task 1611 -> 707 MB; with hot keys, at 1 GB of input CPU 3572 -> 3550 s, shuffle 10.10 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.78 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 738 MB.

@@ -18,6 +18,7 @@ from wattledger.plans.model import RESULT_TABLES
 from wattledger.sources.files import SharedPath
 from wattledger.sources.views import live_rows, publish_view
 from wattledger.sources.warehouse import Warehouse
+from wattledger.technologies import PLANT
 
 DATABASE = "wattledger"
 STANDARD_VIEWS = ("forecast_by_cost_code", "forecast_by_bucket", "forecast_capex_inputs", "lcoe_facility")
@@ -51,10 +52,16 @@ def publish_views(
 
     def publish(name: str) -> str:
         rows = sources[_source_of(name)]
-        return publish_view(spark, database, name, ROLL_UPS[name].sql(rows) if name in ROLL_UPS else rows)
+        statement = ROLL_UPS[name].sql(_by_plant_and_month(rows)) if name in ROLL_UPS else rows
+        return publish_view(spark, database, name, statement)
 
     return for_each(spark, names, publish)
 
 
 def _source_of(view: str) -> str:
     return LONG_TABLE if view in ROLL_UPS else view
+
+
+def _by_plant_and_month(spend: str) -> str:
+    """Deal the spend by keys that all roll-ups have, so that a query of several scans and shuffles it only once."""
+    return f"SELECT /*+ REPARTITION({', '.join(PLANT)}, forecast_date) */ * FROM ({spend})"
