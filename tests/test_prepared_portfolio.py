@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import messy_runs
+from tests.scans import files_of
 from tests.tables import rows_of, small_facility, write_runs
-from wattledger import Portfolio
-from wattledger.operators import inputs, partitioning
+from wattledger import Portfolio, Warehouse
+from wattledger.operators import inputs, partitioning, staging
 from wattledger.operators.selection import Selection
+from wattledger.plans import model
 from wattledger.plans.prepared import PreparedPortfolio
 from wattledger.sources.scratch import Scratch
 
@@ -75,3 +78,18 @@ def test_null_keys_and_repeated_loads_are_gathered_as_by_a_plain_portfolio(spark
     columns = [f"sort_array({name})" if kind.startswith("array") else name for name, kind in expected.dtypes]
     prepared = PreparedPortfolio(plain, Scratch(spark), with_opex_tab=False).plants()
     assert rows_of(prepared.selectExpr(*columns)) == rows_of(expected.selectExpr(*columns)) != []
+
+
+def test_a_task_sorts_the_line_items_of_one_range_of_plants(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattledger.plans.prepared.PLANTS_PER_PART", 6)
+    monkeypatch.setattr(model, "CALENDAR_TABLES", {})
+    name = "stg_other_expenses"
+    monkeypatch.setattr(model, "audited_layers", lambda method: {"stg": {name: staging.TABLES[name]}})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    runs = [small_facility(f"run-{number}") for number in range(4 * spark.sparkContext.defaultParallelism)]
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    model.build_runs(Portfolio.load(session, write_runs(tmp_path / "raw", runs)), warehouse)
+    # Each run has three plants and one such item.
+    lengths = [pq.read_metadata(file).num_rows for file in files_of(warehouse.table(name))]
+    assert max(lengths) <= 3 and sum(lengths) == len(runs)

Sort staging rows one range of plants at a time for health_check

Symptom: The build that health_check runs sorted the staging rows of several files in one task, which grows with the data and spills when memory is short.
Evidence: Small, well compressed files of plants were packed into few scan tasks, and their number did not follow the number of plants. Writing stg_other_expenses held 17 MB a task at sf0.1 and 71 MB at 10 times that.
Fix: A large build cuts its plants into ranges of about 10,000, and each task reads one such file. The notes record the measurements and the limits that remain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4950 -> 3580 s, shuffle 3.71 -> 3.71 GB, spill 0.87 -> 0.00 GB, read 2.32 -> 2.77 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 309 -> 210 MB; at 6 GB of input CPU 22419 -> 20410 s, shuffle 22.95 -> 23.00 GB, spill 4.71 -> 0.00 GB, read 13.73 -> 16.56 GB, longest task 229 -> 204 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 4800 -> 5186 s, shuffle 3.72 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.81 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 309 -> 210 MB.

@@ -23,7 +23,7 @@ from wattledger.session import BULK_WRITES, with_settings
 from wattledger.sources.scratch import Scratch
 from wattledger.sources.tables import InputTables, has_table
 from wattledger.sources.views import register_views
-from wattledger.sources.warehouse import Table, Warehouse
+from wattledger.sources.warehouse import Table, Warehouse, with_a_task_per_file
 from wattledger.technologies import FACILITY
 
 _log = logging.getLogger(__name__)
@@ -140,7 +140,8 @@ def build_runs(portfolio: Portfolio, warehouse: Warehouse, method: Method = STAN
     layers = audited_layers(method)
     audited = {name: build for tables in layers.values() for name, build in tables.items()}
     # Every table is built from the scratch tables, and so is written under the settings of their session.
-    with Scratch(with_settings(warehouse.spark, BULK_WRITES)) as scratch:
+    # Their files are of bounded length, so a task that reads just one has a bounded number of rows to sort.
+    with Scratch(with_a_task_per_file(with_settings(warehouse.spark, BULK_WRITES))) as scratch:
         prepared = PreparedPortfolio(portfolio, scratch)
         stored = _write_tables(prepared, warehouse, {**CALENDAR_TABLES, **audited}, write)
         counts = table_census({name: stored[name] for name in audited}, prepared.runs("run_label", "run_type"))

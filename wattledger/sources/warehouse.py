@@ -143,7 +143,7 @@ class Table:
         if not touched:
             return self._write(rows, batch=batch)
         copied = keys.is_small and self._scan(touched).count() > MAX_RECUT_ROWS
-        source = Table(_with_a_task_per_file(self.spark), self.location) if copied else self
+        source = Table(with_a_task_per_file(self.spark), self.location) if copied else self
         return self._write(rows, touched, keys.drop(source._scan(touched)), batch, carried_in_order=copied)
 
     def compact(self, parts: Collection[str] | None = None) -> None:
@@ -217,7 +217,7 @@ class Table:
         return [f"load={load}/{part}" for part in SharedPath(self.spark, folder).names(f"{PART}=*")]
 
 
-def _with_a_task_per_file(spark: SparkSession) -> SparkSession:
+def with_a_task_per_file(spark: SparkSession) -> SparkSession:
     """A copy of the session whose scans never pack several files into one task. The given one is not changed."""
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")
     return with_settings(spark, {"spark.sql.files.openCostInBytes": split, "spark.sql.files.maxPartitionNum": None})
